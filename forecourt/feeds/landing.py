@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_day
 from forecourt.functions.paths import file_name
-from forecourt.operators.gates import GateError
 from forecourt.schemas import DELIVERED_FILE, MANIFEST, ddl
 from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
@@ -31,8 +30,6 @@ class LandingArea:
     feed: str
 
     def land(self, files: DataFrame) -> None:
-        if files.isEmpty():
-            raise GateError(f"{self.feed} delivery", "NO_FILES")
         self._raw().write_partitions(_by_day(files.select(*DELIVERED_FILE), "received_at"))
 
     def record(self, entries: DataFrame) -> None:

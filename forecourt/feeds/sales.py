@@ -46,9 +46,11 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 
 def ingest(lake: Lake, deliveries: DataFrame) -> LandingArea:
-    """Land the delivered CSV files and record them in the manifest."""
-    area = LandingArea(lake, "sales")
+    """Land the delivered CSV files and record them in the manifest; raise if there are none."""
     files = csv_files(deliveries)
+    if files.isEmpty():
+        raise gates.GateError("sales delivery", "NO_FILES")
+    area = LandingArea(lake, "sales")
     area.land(files)
     counted = files.withColumn("record_count", F.size(data_lines(F.col("body"))))
     area.record(manifest_entries(counted, SOURCE))

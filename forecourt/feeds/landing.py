@@ -1,11 +1,12 @@
 """Landing of delivered files under the UTC day on which they came.
 
-Bodies are kept unchanged in a Parquet column beside their paths. A day of a million small
-deliveries is then a handful of large files, and listing paths does not read a single body.
+Bodies are kept unchanged in a Parquet column, beside what is known about them. A day of a million
+small deliveries is then a handful of large files, and listing or counting them reads no body.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_day
 from forecourt.functions.paths import file_name
-from forecourt.schemas import DELIVERED_FILE, MANIFEST, ddl
+from forecourt.schemas import LANDED_FILE, MANIFEST, ddl
 from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
 
 # The folder levels of a landing day and their date patterns.
 DAY_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
-DAY_COLUMNS = dict.fromkeys(DAY_FOLDERS, "int")
+DAY_FOLDER = "concat('year=', year, '/month=', month, '/day=', day)"
 
 
 @dataclass(frozen=True)
@@ -28,21 +29,35 @@ class LandingArea:
 
     lake: Lake
     feed: str
-
-    def land(self, files: DataFrame) -> None:
-        self._raw().write_partitions(_by_day(files.select(*DELIVERED_FILE), "received_at"))
-
-    def record(self, entries: DataFrame) -> None:
-        """Store the `manifest_entries` of files that have landed."""
-        self._manifest().write_partitions(_by_day(entries, "ingestion_timestamp_utc"))
-
-    def files(self, delivery: DataFrame | None = None) -> DataFrame:
-        """All landed files, or those in the day folders that a delivery went to."""
-        landed = self._raw().read(ddl({**DELIVERED_FILE, **DAY_COLUMNS}))
-        if delivery is not None:
-            days = delivery.select(utc_day("received_at").alias("day")).distinct().collect()
-            landed = landed.where(F.make_date(*DAY_COLUMNS).isin([row.day for row in days]))
-        return landed.select(*DELIVERED_FILE)
+    source: str
+
+    def land(self, files: DataFrame, count_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Land delivered files, enter them in the manifest and return them as landed.
+
+        `count_records` adds each file's `record_count`.
+        """
+        day = utc_day("received_at")
+        levels = {level: F.date_format(day, pattern) for level, pattern in DAY_FOLDERS.items()}
+        counted = count_records(files).withColumn("file_size_bytes", F.octet_length("body").cast("bigint"))
+        rows = counted.select(*LANDED_FILE).withColumns(levels)
+        self._raw().write_partitions(rows)
+
+        days = files.withColumns(levels).selectExpr(DAY_FOLDER).distinct().collect()
+        landed = self._raw().read(rows.schema).where(F.expr(DAY_FOLDER).isin([row[0] for row in days]))
+        entries = landed.withColumns(
+            {
+                "landing_folder": F.expr(DAY_FOLDER),
+                "file_name": file_name("file_path"),
+                "source": F.lit(self.source),
+                "ingestion_timestamp_utc": F.col("received_at"),
+            }
+        )
+        self._manifest().write_partitions(entries.select(*MANIFEST, *DAY_FOLDERS))
+        return landed.select(*LANDED_FILE)
+
+    def files(self) -> DataFrame:
+        """The landed files of all days."""
+        return self._raw().read(ddl(LANDED_FILE))
 
     def manifest(self) -> DataFrame:
         return self._manifest().read(ddl(MANIFEST))
@@ -52,24 +67,3 @@ class LandingArea:
 
     def _manifest(self) -> Dataset:
         return self.lake.dataset(f"audit/{self.feed}_manifest", tuple(DAY_FOLDERS))
-
-
-def manifest_entries(files: DataFrame, source: str) -> DataFrame:
-    """Describe delivered files that carry a `record_count`."""
-    folder_pattern = "/".join(f"'{level}='{pattern}" for level, pattern in DAY_FOLDERS.items())
-    return files.select(
-        "file_path",
-        F.date_format(utc_day("received_at"), folder_pattern).alias("landing_folder"),
-        file_name("file_path").alias("file_name"),
-        F.lit(source).alias("source"),
-        F.col("received_at").alias("ingestion_timestamp_utc"),
-        F.octet_length("body").cast("bigint").alias("file_size_bytes"),
-        F.col("record_count").cast("bigint"),
-    )
-
-
-def _by_day(rows: DataFrame, moment: str) -> DataFrame:
-    day = utc_day(moment)
-    return rows.withColumns(
-        {level: F.date_format(day, pattern) for level, pattern in DAY_FOLDERS.items()}
-    )

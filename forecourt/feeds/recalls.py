@@ -7,33 +7,37 @@ files first, and a field that turns up tomorrow changes no table.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.feeds.landing import LandingArea, manifest_entries
+from forecourt.feeds.landing import LandingArea
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import utc_day
-from forecourt.functions.documents import leaves, members, parse_document, part_of
+from forecourt.functions.documents import MEMBERS, leaves, parse_document, part_of
 from forecourt.functions.numbers import to_number
 from forecourt.functions.paths import folder, folder_value
 from forecourt.functions.text import strip
 from forecourt.operators import gates
-from forecourt.operators.frames import computed_once
+from forecourt.operators.frames import as_rows, computed_once
 from forecourt.operators.incremental import absent_from, in_periods_of
 from forecourt.runtime import side_by_side, spread
+from forecourt.schemas import MANIFEST, ddl
 from forecourt.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 SOURCE = "recall_records_json"
+STATE = "audit/recalls_state"
 NAMES = ("vehicle_make", "vehicle_model", "recall_id")
 PARTITIONS = ("year", "ingestion_date")
 
 # A field whose name contains one of these words is read as a number.
-NUMERIC_NAME = "rating|score|year"
+NUMERIC_WORDS = ("rating", "score", "year")
 
 # The fields that get columns of their own, with underscores for dots, and what they are read as.
 CORE_FIELDS = {
@@ -60,8 +64,8 @@ def parse(files: DataFrame) -> DataFrame:
     document without a list. Document and count are null for a malformed file.
     """
     document = F.col("document")
-    lists = [part_of(document, path, "array<variant>") for path in ("", ".results", ".Results")]
-    record_count = "if(document IS NULL, NULL, coalesce(array_size(listed), 0))"
+    lists = [part_of(document, path, f"array<{MEMBERS}>") for path in ("", ".results", ".Results")]
+    record_count = "if(document IS NULL, NULL, coalesce(array_size(listed), 0L))"
     return (
         spread(json_files(files))
         .withColumn("document", computed_once(parse_document(F.col("body"))))
@@ -70,24 +74,36 @@ def parse(files: DataFrame) -> DataFrame:
     )
 
 
-def ingest(lake: Lake, deliveries: DataFrame) -> tuple[LandingArea, DataFrame]:
-    """Land the delivered record files and record them in the manifest.
+def counted(files: DataFrame) -> DataFrame:
+    """Record files with their `record_count`. Landed files bring it along and are not parsed again."""
+    return files if "record_count" in files.columns else parse(files)
+
+
+def landing_area(lake: Lake) -> LandingArea:
+    return LandingArea(lake, "recalls", SOURCE)
+
+
+def ingest(lake: Lake, deliveries: DataFrame) -> DataFrame:
+    """Land the delivered record files, update the manifest and `latest_ingestion`, and return them."""
+    area = landing_area(lake)
+    landed = area.land(json_files(deliveries), counted)
+    newest_first = area.manifest().orderBy(F.desc("ingestion_timestamp_utc"), F.desc("file_path"))
+    lake.dataset(STATE).write(newest_first.limit(1))
+    return landed
 
-    Also stores and returns the feed's state: the manifest row of the latest file.
-    """
-    area = LandingArea(lake, "recalls")
-    area.land(json_files(deliveries))
-    area.record(manifest_entries(parse(deliveries), SOURCE))
-    latest = area.manifest().orderBy(F.desc("ingestion_timestamp_utc"), F.desc("file_path")).limit(1)
-    return area, lake.dataset("audit/recalls_state").replace(latest)
+
+def latest_ingestion(lake: Lake) -> DataFrame:
+    """The feed's state: the manifest row of the file that was received last."""
+    return lake.dataset(STATE).read(ddl(MANIFEST))
 
 
 def validation_counts(files: DataFrame) -> DataFrame:
     """Per folder: its record files, the malformed ones and the records that the others list."""
-    return parse(files).groupBy(folder("file_path").alias("folder")).agg(
-        F.count("*").alias("file_count"),
-        F.expr("count_if(document IS NULL)").alias("malformed_files"),
-        F.expr("coalesce(sum(record_count), 0)").alias("record_count"),
+    folders = counted(files).groupBy(folder("file_path").alias("folder"))
+    return folders.agg(
+        F.expr("count(*) AS file_count"),
+        F.expr("count_if(record_count IS NULL) AS malformed_files"),
+        F.expr("coalesce(sum(record_count), 0) AS record_count"),
     )
 
 
@@ -117,8 +133,8 @@ def record_objects() -> Column:
     has_no_list_key = F.coalesce(
         part_of(document, ".results", "variant"), part_of(document, ".Results", "variant")
     ).isNull()
-    lone = F.when(has_no_list_key, F.array(part_of(document, "", "variant")))
-    return F.array_compact(F.transform(F.coalesce("listed", lone), members))
+    lone = F.when(has_no_list_key, F.array(part_of(document, "", MEMBERS)))
+    return F.array_compact(F.coalesce("listed", lone))
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -143,13 +159,17 @@ def cleaned_fields(raw: Column) -> Column:
     """
 
     def cleaned(leaf: Column) -> Column:
-        is_number = leaf["name"].rlike(NUMERIC_NAME) | (leaf["kind"] == "number")
-        is_list = leaf["kind"] == "list"
-        return F.struct(
-            leaf["name"].alias("field"),
-            F.when(~is_number & ~is_list, strip(leaf["value"])).alias("text"),
-            F.when(is_number, to_number(strip(leaf["value"]))).alias("number"),
-            F.when(~is_number & is_list, leaf["value"]).alias("list"),
+        name, value = leaf["name"], leaf["value"]
+
+        def field(**given: Column) -> Column:
+            values = (F.lit(given.get(kind)).alias(kind) for kind in ("text", "number", "list"))
+            return F.struct(name.alias("field"), *values)
+
+        is_number = reduce(operator.or_, map(name.contains, NUMERIC_WORDS), leaf["kind"] == "number")
+        return (
+            F.when(is_number, field(number=to_number(strip(value))))
+            .when(leaf["kind"] == "list", field(list=value))
+            .otherwise(field(text=strip(value)))
         )
 
     def has_value(field: Column) -> Column:
@@ -160,7 +180,7 @@ def cleaned_fields(raw: Column) -> Column:
 
 def field_columns(raw: Column, kinds: Mapping[str, str]) -> dict[str, Column]:
     """Pick named fields from the `leaves` of a record and clean each as `text` or as a `number`."""
-    names = F.transform(raw["name"], lambda name: F.translate(name, ".", "_"))
+    names = F.transform(raw["name"], lambda name: F.replace(name, F.lit("."), F.lit("_")))
     columns = {}
     for name, kind in kinds.items():
         text = strip(F.get(raw, F.array_position(names, name).cast("int") - 1)["value"])
@@ -168,6 +188,13 @@ def field_columns(raw: Column, kinds: Mapping[str, str]) -> dict[str, Column]:
     return columns
 
 
+def text_fields(files: DataFrame, *names: str) -> DataFrame:
+    """Per record: its file, its day and the named fields as cleaned text, null where that is empty."""
+    picked = as_rows([field_columns(F.col("leaves"), dict.fromkeys(names, "text"))])
+    filled = [f"nullif({name}, '') AS {name}" for name in names]
+    return records(parse(files)).select("*", picked).selectExpr("file_path", "ingestion_date", *filled)
+
+
 def comparable_fields(raw: Column) -> Column:
     """The `cleaned_fields` that identify a record: all but `year`, which the path overrides."""
     return cleaned_fields(F.filter(raw, lambda leaf: leaf["name"] != "year"))
@@ -194,7 +221,7 @@ def clean(files: DataFrame) -> DataFrame:
 def report_skipped(lake: Lake, files: DataFrame) -> DataFrame:
     """List the malformed files of a batch in the lake's audit area."""
     dataset = lake.dataset("audit/recalls_skipped_files")
-    malformed = parse(files).where("document IS NULL").select("file_path", "received_at")
+    malformed = counted(files).where("record_count IS NULL").select("file_path", "received_at")
     skipped = dataset.replace(malformed.hint("rebalance"))
     if count := skipped.count():
         log.warning("skipped %d malformed record files, listed in %s", count, dataset.folder)

@@ -16,7 +16,7 @@ from forecourt.operators.gates import GateError, enforce
 from forecourt.runtime import side_by_side
 from forecourt.sources.lake import Lake
 from forecourt.warehouse import star
-from forecourt.warehouse.loading import load_staged
+from forecourt.warehouse.loading import load_pending
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,8 @@ class Outcome:
 
 
 def _land_sales(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    return sales.latest_snapshot(sales.ingest(lake, deliveries).files())
+    sales.ingest(lake, deliveries)
+    return sales.latest_snapshot(sales.landing_area(lake).files())
 
 
 def _land_series(lake: Lake, deliveries: DataFrame) -> DataFrame:
@@ -54,11 +55,6 @@ def _land_series(lake: Lake, deliveries: DataFrame) -> DataFrame:
     return series.landed_payloads(lake, days)
 
 
-def _land_recalls(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    area, _ = recalls.ingest(lake, deliveries)
-    return area.files(recalls.json_files(deliveries))
-
-
 SALES_FEED = Feed(
     name="sales",
     deliveries="sheet_files",
@@ -82,7 +78,7 @@ SERIES_FEED = Feed(
 RECALL_FEED = Feed(
     name="recalls",
     deliveries="record_files",
-    land=_land_recalls,
+    land=recalls.ingest,
     validate=partial(recalls.enforce_valid, skip_malformed=True),
     transform=recalls.transform,
     quality_report=recalls.quality_report,
@@ -133,7 +129,7 @@ def _run_to_staging(lake: Lake, feed: Feed, deliveries: DataFrame, run_time: dat
 
 def _load_warehouse(lake: Lake, staged: list[Outcome]) -> None:
     try:
-        added = load_staged(lake, *(outcome.feed.fact for outcome in staged))
+        added = load_pending(lake, *(outcome.feed.fact for outcome in staged))
     except Exception as error:
         for outcome in staged:
             outcome.error = error

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.feeds.landing import LandingArea, manifest_entries
+from forecourt.feeds.landing import LandingArea
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import label_month, year_and_month
 from forecourt.functions.delimited import cell_at, data_lines, header_names, written_cells
@@ -33,6 +33,14 @@ KEY = ("sale_date", "vehicle_make", "vehicle_model")
 DESCRIPTIVE_COLUMNS = ("Make", "Model", "Logo")
 MISSING_NAMES = ("", "NA", "N/A", "null")
 
+# Why a cell gives no figure, in the order in which the reasons are tried.
+CELL_FAULTS = {
+    "bad_label": "sale_date IS NULL",
+    "missing_name": "vehicle_make IS NULL OR vehicle_model IS NULL",
+    "empty_units": "cell = ''",
+    "bad_units": "units_sold IS NULL",
+}
+
 HAS_NAME_COLUMNS = "array_contains(header, 'Make') AND array_contains(header, 'Model')"
 NO_NEGATIVE_UNITS = gates.no_row_where("no_negative_units", "units_sold < 0")
 
@@ -45,16 +53,16 @@ def csv_files(files: DataFrame) -> DataFrame:
     return files.where("file_path LIKE '%.csv'").withColumn("snapshot", folder("file_path"))
 
 
-def ingest(lake: Lake, deliveries: DataFrame) -> LandingArea:
-    """Land the delivered CSV files and record them in the manifest; raise if there are none."""
+def landing_area(lake: Lake) -> LandingArea:
+    return LandingArea(lake, "sales", SOURCE)
+
+
+def ingest(lake: Lake, deliveries: DataFrame) -> None:
+    """Land the delivered CSV files and enter them in the manifest; raise if there are none."""
     files = csv_files(deliveries)
     if files.isEmpty():
         raise gates.GateError("sales delivery", "NO_FILES")
-    area = LandingArea(lake, "sales")
-    area.land(files)
-    counted = files.withColumn("record_count", F.size(data_lines(F.col("body"))))
-    area.record(manifest_entries(counted, SOURCE))
-    return area
+    landing_area(lake).land(files, _with_record_count)
 
 
 def newest_snapshots(files: DataFrame, count: int) -> list[str]:
@@ -111,23 +119,25 @@ def cells(files: DataFrame, month_of: MonthReader = label_month) -> DataFrame:
         "vehicle_make": null_if_any(cell_at(row, F.col("make_at")), MISSING_NAMES),
         "vehicle_model": null_if_any(cell_at(row, F.col("model_at")), MISSING_NAMES),
     }
+    place = ["snapshot", "file_path", "row_no"]
     return (
         _with_header(files)
         .where(HAS_NAME_COLUMNS)
-        .select("snapshot", "body", as_rows([layout]))
-        .withColumn("line", F.explode(data_lines(F.col("body"))))
+        .select("snapshot", "file_path", "body", as_rows([layout]))
+        .select("*", F.posexplode(data_lines(F.col("body"))).alias("rows_above", "line"))
+        .selectExpr("*", "rows_above + 1 AS row_no")
         .withColumn("row", computed_once(written_cells(F.col("line"))))
-        .select("snapshot", "figures", "row", as_rows([names]))
-        .select("snapshot", "row", *names, F.inline("figures"))
+        .select(*place, "figures", "row", as_rows([names]))
+        .select(*place, "row", *names, F.inline("figures"))
         .withColumn("cell", computed_once(cell_at(row, F.col("position"))))
         .withColumn("units_sold", computed_once(to_number(F.col("cell"))))
-        .select("snapshot", "label", *KEY, "cell", "units_sold")
+        .select(*place, "label", *KEY, "cell", "units_sold")
     )
 
 
 def figures(files: DataFrame, month_of: MonthReader = label_month) -> DataFrame:
     """The `cells` that have a month, a make, a model and a number. Repeats stay."""
-    return cells(files, month_of).dropna(subset=[*KEY, "units_sold"]).drop("label", "cell")
+    return cells(files, month_of).select("snapshot", *KEY, "units_sold").dropna()
 
 
 def clean(files: DataFrame, month_of: MonthReader = label_month) -> DataFrame:
@@ -159,6 +169,10 @@ def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> Dat
     return append_staged(lake, "stg_sales", unseen, run_time)
 
 
+def _with_record_count(files: DataFrame) -> DataFrame:
+    return files.withColumn("record_count", F.size(data_lines(F.col("body"))).cast("bigint"))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     return spread(csv_files(files)).withColumn("header", computed_once(header_names(F.col("body"))))
 

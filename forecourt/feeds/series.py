@@ -25,9 +25,11 @@ LANDING_KEY = ("series_id", "ingest_date")
 LANDED_PAYLOAD = {**DELIVERIES["series_responses"], "ingest_date": "date"}
 
 # The declared shape of a payload's list. As text, a bare number reads like a quoted one; as
-# variants, the fields keep their JSON types and a null field differs from an absent one.
+# variants, the fields keep their JSON types and a null field differs from an absent one. Unread
+# is enough for counting them, and twice as fast.
 OBSERVATIONS_AS_TEXT = "array<struct<date:string,value:string>>"
 OBSERVATIONS_AS_SENT = "array<struct<date:variant,value:variant>>"
+OBSERVATIONS_UNREAD = "array<struct<>>"
 
 IS_PAYLOAD = "http_status < 400 AND body IS NOT NULL"
 
@@ -110,14 +112,15 @@ def enforce_valid(responses: DataFrame) -> None:
     gates.enforce_verdict(totals, _verdict(), "series payloads")
 
 
-def valid_observations(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row for each listed observation that has a real date and a finite value."""
+def typed_observations(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per listed observation, with null for a date or value that cannot be read."""
     typed = {"observation_date": to_iso_date(F.col("date")), "value": to_number(F.col("value"))}
-    return (
-        parsed.select(*carried, F.inline("observations"))
-        .select(*carried, as_rows([typed]))
-        .dropna(subset=list(typed))
-    )
+    return parsed.select(*carried, F.inline("observations")).select(*carried, as_rows([typed]))
+
+
+def valid_observations(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The `typed_observations` that have a real date and a finite value."""
+    return typed_observations(parsed, *carried).dropna(subset=["observation_date", "value"])
 
 
 def daily_observations(responses: DataFrame) -> DataFrame:

@@ -9,20 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_BREAK = r"\r?\n"
 BYTE_ORDER_MARK = "\ufeff"
 CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def header_names(body: Column) -> Column:
-    first_line = F.get(F.split(body, LINE_BREAK, 2), 0)
+    first_line = F.rtrim(F.substring_index(body, "\n", 1), F.lit("\r"))
     return F.transform(written_cells(F.ltrim(first_line, F.lit(BYTE_ORDER_MARK))), unquote)
 
 
 def data_lines(body: Column) -> Column:
     """The lines below the header, without the empty ones."""
-    lines = F.split(body, LINE_BREAK)
-    return F.array_remove(F.slice(lines, 2, F.size(lines)), "")
+    below_header = F.substr(body, F.length(F.substring_index(body, "\n", 1)) + 2)
+    return F.array_remove(F.split(F.replace(below_header, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def written_cells(line: Column) -> Column:

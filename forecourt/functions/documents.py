@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A JSON object as its names and values. Any other JSON value reads as null.
 MEMBERS = "map<string,variant>"
 
 
@@ -30,44 +31,38 @@ def opens_object(body: Column) -> Column:
     return body.rlike(r"\A\s*+\{")
 
 
-def members(value: Column) -> Column:
-    """The names and values of a JSON object; null for any other value."""
-    return value.try_cast(MEMBERS)
-
-
 def leaves(record: Column) -> Column:
-    """Flatten the `members` of an object, at any depth, into an array of `(name, kind, value)`.
+    """Flatten the MEMBERS of an object, at any depth, into an array of `(name, kind, value)`.
 
     Names are lower-cased and joined by dots. `kind` is text (booleans too), number or list, and
     `value` is the text itself or the JSON of any other value. Nulls are left out.
 
-    A fold opens one level of nesting per step, and takes as many steps as the record has objects.
+    A fold opens one level of a nested object per step, and takes as many steps as it has objects.
     """
 
-    def nodes_of(parent: Column, inner: Column) -> Column:
-        return F.transform(
-            F.map_entries(inner),
-            lambda member: F.struct(
-                F.concat_ws(".", parent, F.lower(member["key"])).alias("name"),
-                F.schema_of_variant(member["value"]).alias("type"),
-                member["value"].alias("value"),
-            ),
-        )
+    def nodes_of(members: Column, parent: Column | None = None) -> Column:
+        def node(member: Column) -> Column:
+            own = F.lower(member["key"])
+            name = own if parent is None else F.concat(parent, F.lit("."), own)
+            value = member["value"]
+            return F.struct(name.alias("name"), F.schema_of_variant(value).alias("type"), value.alias("value"))
+
+        return F.transform(F.map_entries(members), node)
 
     def is_object(node: Column) -> Column:
         return node["type"].startswith("OBJECT")
 
     def opened(node: Column) -> Column:
-        inner = nodes_of(node["name"], members(node["value"]))
+        inner = nodes_of(node["value"].cast(MEMBERS), node["name"])
         return F.when(is_object(node), inner).otherwise(F.array(node))
 
     def open_one_level(nodes: Column, _step: Column) -> Column:
-        deeper = F.flatten(F.transform(nodes, opened))
-        return F.when(F.exists(nodes, is_object), deeper).otherwise(nodes)
+        return F.when(F.exists(nodes, is_object), F.flatten(F.transform(nodes, opened))).otherwise(nodes)
 
-    def flattened(node: Column) -> Column:
+    def fully_opened(node: Column) -> Column:
         steps = F.array_repeat(F.lit(0), F.regexp_count(node["type"], F.lit("OBJECT<")))
-        return F.aggregate(steps, F.array(node), open_one_level)
+        alone = F.array(node)
+        return F.when(is_object(node), F.aggregate(steps, alone, open_one_level)).otherwise(alone)
 
     def leaf(node: Column) -> Column:
         kind = (
@@ -78,5 +73,5 @@ def leaves(record: Column) -> Column:
         value = node["value"].cast("string")
         return F.struct(node["name"].alias("name"), kind.alias("kind"), value.alias("value"))
 
-    nodes = F.flatten(F.transform(nodes_of(F.lit(None).cast("string"), record), flattened))
+    nodes = F.flatten(F.transform(nodes_of(record), fully_opened))
     return F.transform(F.filter(nodes, lambda node: node["type"] != "VOID"), leaf)

@@ -18,7 +18,8 @@ def is_finite(number: Column) -> Column:
 def to_number(text: Column) -> Column:
     """Read a finite decimal number. A bare cast would also take `NaN`, `12d` and `0x1p3`."""
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & is_finite(number), number)
+    # Nested, so that only matching text is cast: Spark pays for each failed cast with an exception.
+    return F.when(text.rlike(DECIMAL), F.when(is_finite(number), number))
 
 
 def to_whole_number(number: Column) -> Column:

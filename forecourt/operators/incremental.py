@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A batch with more periods than this is a backfill, for which pruning would save little.
-MAX_PRUNING_PERIODS = 100
+# A filter lists this many periods one by one, and beyond that names their range.
+MAX_LISTED_PERIODS = 100
 
 # Enough lanes for a trillion new rows to be numbered at some millions per lane.
 ID_LANES = 65_536
@@ -27,10 +27,13 @@ def absent_from(
 
 
 def in_periods_of(stored: DataFrame, batch: DataFrame, period: str) -> DataFrame:
-    """Leave out stored rows that cannot match the batch, by a filter that reaches the scan."""
-    periods = [row[0] for row in batch.select(period).distinct().take(MAX_PRUNING_PERIODS + 1)]
-    if len(periods) > MAX_PRUNING_PERIODS or None in periods:
-        return stored
+    """Keep the stored rows that may share a `period` with the batch, by a filter that reaches the scan.
+
+    `period` is a day, month or year, so the calendar bounds the number of its values. Null is no period.
+    """
+    periods = [row[0] for row in batch.select(period).dropna().distinct().collect()]
+    if len(periods) > MAX_LISTED_PERIODS:
+        return stored.where(F.col(period).between(min(periods), max(periods)))
     return stored.where(F.col(period).isin(periods))
 
 

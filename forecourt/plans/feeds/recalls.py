@@ -13,9 +13,9 @@ from forecourt.sources.lake import Lake
 def records_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the record files unchanged under their UTC day; return the manifest, the latest marked."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    area, state = recalls.ingest(lake, lake.read("record_files"))
-    is_latest = F.col("file_path") == state.selectExpr("max(file_path)").scalar()
-    return area.manifest().drop("source").withColumn("is_latest", is_latest)
+    recalls.ingest(lake, lake.read("record_files"))
+    is_latest = F.col("file_path") == recalls.latest_ingestion(lake).select("file_path").scalar()
+    return recalls.landing_area(lake).manifest().drop("source").withColumn("is_latest", is_latest)
 
 
 def records_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -111,3 +111,25 @@ def records_cleaning_counts(spark: SparkSession, data_dir: str, lake_dir: str |
         )
         .selectExpr("*", "rows_before - rows_after AS rows_removed")
     )
+
+
+def manufacturer_directory(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Keep in `marts/manufacturers` who builds where: makes, recalls and first and last sighting.
+
+    Staging keeps only a recall's vehicle, so this is the one place where manufacturers are listed.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    wanted = ("manufacturer_name", "manufacturer_site_country", "vehicle_make", "recall_id")
+    directory = (
+        recalls.text_fields(lake.read("record_files"), *wanted)
+        .withColumnsRenamed({"manufacturer_name": "manufacturer", "manufacturer_site_country": "country"})
+        .where("manufacturer IS NOT NULL")
+        .groupBy("manufacturer", "country")
+        .agg(
+            F.count_distinct("vehicle_make").alias("makes"),
+            F.count_distinct("recall_id").alias("recalls"),
+            F.min("ingestion_date").alias("first_seen"),
+            F.max("ingestion_date").alias("last_seen"),
+        )
+    )
+    return lake.dataset("marts/manufacturers").replace(directory)

@@ -8,6 +8,7 @@ SELECT file_path,
        max(text_value) FILTER (name = 'summary') AS summary,
        max(number_value) FILTER (name = 'safety_rating') AS safety_rating,
        max(number_value) FILTER (name = 'safety_score') AS safety_score,
+       max(text_value) FILTER (name = 'manufacturer_name') AS manufacturer_name,
        max(text_value) FILTER (name = 'manufacturer_site_country') AS manufacturer_site_country,
        coalesce(try_cast(regexp_extract(regexp_extract('/' || file_path, '/year=([^/]*)/', 1), '^[+-]?\d+$') AS INT),
                 0) AS year,

@@ -1 +1 @@
-SELECT DISTINCT * EXCLUDE (file_path, summary) FROM {{record_columns}}
+SELECT DISTINCT * EXCLUDE (file_path, summary, manufacturer_name) FROM {{record_columns}}

@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 def sales_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the delivered CSV files unchanged under their UTC day and return the manifest."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    return sales.ingest(lake, lake.read("sheet_files")).manifest()
+    sales.ingest(lake, lake.read("sheet_files"))
+    return sales.landing_area(lake).manifest()
 
 
 def sales_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -50,12 +51,7 @@ def sales_staging_load(spark: SparkSession, data_dir: str, lake_dir: str | None
 def sales_cleaning_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Account for every cell of every sheet, per column label: kept, duplicate, or dropped and why."""
     cells = sales.cells(Lake.open(spark, data_dir, lake_dir).read("sheet_files"))
-    faults = {
-        "bad_label": "sale_date IS NULL",
-        "missing_name": "vehicle_make IS NULL OR vehicle_model IS NULL",
-        "empty_units": "cell = ''",
-        "bad_units": "units_sold IS NULL",
-    }
+    faults = sales.CELL_FAULTS
     is_valid = f"fault = '{gates.PASSED}'"
     # Only valid cells need telling apart; all others of a label collapse before the shuffle.
     identity = [
@@ -76,6 +72,21 @@ def sales_cleaning_counts(spark: SparkSession, data_dir: str, lake_dir: str | No
     )
 
 
+def sales_rejected_cells(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """List the filled month cells of the latest sheet that give no figure, for its sender to correct.
+
+    Each comes with its file, row, label and fault. The list is kept in `audit/sales_rejected_cells`.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    rejected = (
+        sales.cells(sales.latest_snapshot(lake.read("sheet_files")))
+        .withColumn("fault", gates.verdict(**sales.CELL_FAULTS))
+        .where("cell != '' AND fault IN ('missing_name', 'bad_units')")
+        .select("file_path", "row_no", "label", "vehicle_make", "vehicle_model", "cell", "fault")
+    )
+    return lake.dataset("audit/sales_rejected_cells").replace(rejected)
+
+
 def sales_recover_french_months(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Recover the figures that are dropped because only four French months are known by default."""
     files = Lake.open(spark, data_dir, lake_dir).read("sheet_files")

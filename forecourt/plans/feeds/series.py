@@ -47,6 +47,21 @@ def series_staging_load(spark: SparkSession, data_dir: str, lake_dir: str | None
     return series.stage(lake, series_transform(spark, data_dir, lake.root))
 
 
+def series_cleaning_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Account for every observation that a series was sent: kept, or dropped for its date or value."""
+    responses = Lake.open(spark, data_dir, lake_dir).read("series_responses")
+    return (
+        series.typed_observations(series.parse(spread(responses)), "series_id")
+        .groupBy("series_id")
+        .agg(
+            F.expr("count(*) AS observations"),
+            F.expr("count_if(observation_date IS NULL) AS bad_date"),
+            F.expr("count_if(observation_date IS NOT NULL AND value IS NULL) AS bad_value"),
+            F.expr("count_if(observation_date IS NOT NULL AND value IS NOT NULL) AS kept"),
+        )
+    )
+
+
 def series_live_fetch(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +79,8 @@ def series_live_fetch(
     service = service or HttpService.from_settings(spark)
     answers = service(known.withColumn("since", F.lit(since).cast("date")))
     lake.table("series_responses").append(answers)
-    return series.parse(answers).select("series_id", "since", "http_status", "status", "record_count", "error")
+    judged = series.parse(answers, series.OBSERVATIONS_UNREAD)
+    return judged.select("series_id", "since", "http_status", "status", "record_count", "error")
 
 
 def series_incremental_fetch(
@@ -133,7 +149,7 @@ def fetch_failure_streaks(spark: SparkSession, data_dir: str, lake_dir: str | No
     The failures of one run are those that share their next good response.
     """
     responses = Lake.open(spark, data_dir, lake_dir).read("series_responses")
-    turns = series.parse(spread(responses)).selectExpr(
+    turns = series.parse(spread(responses), series.OBSERVATIONS_UNREAD).selectExpr(
         "series_id",
         "fetched_at",
         "fetch_id",

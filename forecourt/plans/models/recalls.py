@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls
-from forecourt.operators.frames import as_rows
 from forecourt.plans.models.evaluation import report_quality
 from forecourt.runtime import materialize, side_by_side
 from forecourt.sources.lake import Lake
@@ -143,14 +142,12 @@ def _ranking_quality(risks: DataFrame) -> DataFrame:
 
 def _described_recalls(files: DataFrame) -> DataFrame:
     """One row per recall that has a summary: that `summary`, its `component` and its `split`."""
-    wanted = dict.fromkeys(("recall_id", "summary", "component"), "text")
     split = f"""CASE WHEN component IS NULL THEN 'unlabelled'
                      WHEN right(recall_id, 1) IN {TEST_ID_ENDINGS} THEN 'test' ELSE 'train' END"""
     return (
-        recalls.records(recalls.parse(files))
-        .select(as_rows([recalls.field_columns(F.col("leaves"), wanted)]))
-        .where("recall_id != '' AND summary != ''")
+        recalls.text_fields(files, "recall_id", "summary", "component")
+        .dropna(subset=["recall_id", "summary"])
         .groupBy("recall_id")
-        .agg(F.expr("min(summary) AS summary"), F.expr("min(nullif(component, '')) AS component"))
+        .agg(F.min("summary").alias("summary"), F.min("component").alias("component"))
         .selectExpr("*", f"{split} AS split")
     )

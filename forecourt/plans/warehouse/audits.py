@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.feeds import sales
+from forecourt.feeds import sales, series
+from forecourt.functions.numbers import is_finite
+from forecourt.operators.frames import union_all
+from forecourt.runtime import spread
 from forecourt.sources.lake import Lake
-from forecourt.warehouse import views
+from forecourt.warehouse import star, views
 from forecourt.warehouse.integrity import integrity_report
 
 
@@ -16,6 +19,46 @@ def warehouse_integrity_check(spark: SparkSession, data_dir: str, lake_dir: str
     return integrity_report(Lake.open(spark, data_dir, lake_dir))
 
 
+def warehouse_orphan_ids(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """List the ids that facts use and their dimension lacks, with the number of facts that each hides."""
+    lake = Lake.open(spark, data_dir, lake_dir)
+    return union_all(
+        lake.read(fact.table)
+        .groupBy(dimension.id)
+        .agg(F.count("*").alias("facts"))
+        .dropna()
+        .join(lake.read(dimension.table), dimension.id, "left_anti")
+        .selectExpr(
+            f"'{fact.table}' AS table_name",
+            f"'{dimension.table}' AS dimension",
+            f"{dimension.id} AS missing_id",
+            "facts",
+        )
+        for fact in star.FACTS
+        for dimension in fact.dimensions
+    )
+
+
+def series_freshness(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Show how far each series has come: its newest date as delivered, as staged and as loaded.
+
+    A series whose dates differ is stuck between two layers, and `days_behind` says by how much.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    responses = series.parse(spread(lake.read("series_responses")))
+    layers = {
+        "delivered_to": series.valid_observations(responses, "series_id"),
+        "staged_to": lake.read("stg_series").where(is_finite(F.col("value"))),
+        "loaded_to": views.observations(lake).withColumnRenamed("full_date", "observation_date"),
+    }
+    return (
+        union_all(rows.select(*series.KEY).dropna().toDF("series_id", name) for name, rows in layers.items())
+        .groupBy("series_id")
+        .agg(*(F.max(name).alias(name) for name in layers))
+        .withColumn("days_behind", F.datediff(F.greatest(*layers), "loaded_to"))
+    )
+
+
 def staging_warehouse_reconcile(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Compare staged sales with the facts, per date: missing keys, conflicts and mismatches.
 

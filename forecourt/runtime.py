@@ -53,13 +53,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has too few splits to keep them busy.
+    """Deal the rows of a scan out to all cores if it has no more splits than there are cores.
 
     Raw bodies compress so well that one split can hold minutes of parsing. A large input has
-    splits enough and is not shuffled. Streams are left alone.
+    splits enough to even out, and is not shuffled. Streams are left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 Columns = dict[str, str]
 
 DELIVERED_FILE = {"file_path": "string", "received_at": "timestamp", "body": "string"}
+LANDED_FILE = {**DELIVERED_FILE, "file_size_bytes": "bigint", "record_count": "bigint"}
 
 DELIVERIES: dict[str, Columns] = {
     "sheet_files": DELIVERED_FILE,
@@ -96,6 +97,7 @@ AUDIT: dict[str, Columns] = {
         "detail": "string",
     },
     **{f"{table}_history": LOAD_HISTORY for table in STAGING},
+    **{f"{table}_merges": {"merged_at": "timestamp"} for table in STAGING},
 }
 
 LAYERS = {"deliveries": DELIVERIES, "staging": STAGING, "warehouse": WAREHOUSE, "audit": AUDIT}

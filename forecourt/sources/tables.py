@@ -63,6 +63,12 @@ class Table:
     def read_load(self, load: Load) -> DataFrame:
         return self._scan(load.folder)
 
+    def read_after(self, number: int) -> DataFrame:
+        """Read what was written after load `number`: everything, if the table was replaced since."""
+        current = set(self.paths())
+        later = [load.folder for load in self.loads() if load.number > number]
+        return self._scan(*(folder for folder in later if folder in current))
+
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add `rows`, all or none, as the next load or as load `number`; return them as written."""
         version = max((load.version for load in self.loads()), default=0)
@@ -81,6 +87,10 @@ class Table:
         """All finished loads, oldest first, including those of replaced versions."""
         return self._find("version=*/load=*/_SUCCESS")
 
+    def last_number(self) -> int:
+        """The number of the newest finished load, or 0 if there is none."""
+        return max((load.number for load in self.loads()), default=0)
+
     def paths(self) -> list[str]:
         """The Parquet paths that make up the table now."""
         loads = self.loads()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls, sales, series
-from forecourt.operators.frames import as_rows
 from forecourt.operators.incremental import absent_from, first_per_key
 from forecourt.runtime import spread
 from forecourt.schemas import Columns
@@ -98,11 +97,9 @@ def stream_new_recall_alerts(spark: SparkSession, data_dir: str, lake_dir: str |
     known_recalls = lake.read("fact_recalls").join(vehicles, "vehicle_id").select(*recalls.NAMES)
 
     def load(files: DataFrame) -> None:
-        names = recalls.field_columns(F.col("leaves"), dict.fromkeys(recalls.NAMES, "text"))
         sighted = (
-            recalls.records(recalls.parse(files))
-            .select("file_path", as_rows([names]))
-            .where(" AND ".join(f"{name} != ''" for name in recalls.NAMES))
+            recalls.text_fields(files, *recalls.NAMES)
+            .dropna()
             .groupBy(*recalls.NAMES)
             .agg(F.min("file_path").alias("file_path"))
         )
@@ -137,7 +134,7 @@ def stream_ingestion_monitor(spark: SparkSession, data_dir: str, lake_dir: str |
     target = _target(lake, "daily_fetches", DAILY_FETCHES)
     days = UpsertTable(target, ["fetch_day"], [F.desc("responses")])
     counts = (
-        series.parse(follow(lake, "series_responses"))
+        series.parse(follow(lake, "series_responses"), series.OBSERVATIONS_UNREAD)
         .groupBy(F.col("ingest_date").alias("fetch_day"))
         .agg(
             F.expr("count(*) AS responses"),

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
-from forecourt.operators.incremental import absent_from, new_id
+from forecourt.operators.incremental import absent_from, in_periods_of, new_id
 from forecourt.runtime import materialize, side_by_side
 from forecourt.sources.lake import Lake
-from forecourt.warehouse.star import DIMENSIONS, WAREHOUSE_NAMES, Dimension, Fact
+from forecourt.warehouse.star import DATES, DIMENSIONS, WAREHOUSE_NAMES, Dimension, Fact
 
 
 def load_staged(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
@@ -25,6 +25,25 @@ def load_staged(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
     return load_star(lake, {fact: lake.read(fact.staging) for fact in facts})
 
 
+def load_pending(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
+    """Do what `load_staged` does, at the cost of the rows that were staged since the last call.
+
+    Once the facts are written, the table `<staging>_merges` gets a load with the number of the
+    last staging load that they cover. Without such a mark, the whole staging table is loaded.
+    """
+    pending, marks = {}, []
+    now = lake.spark.sql("SELECT current_timestamp() AS merged_at")
+    for fact in facts:
+        staging, merges = lake.table(fact.staging), lake.table(f"{fact.staging}_merges")
+        staged, merged = staging.last_number(), merges.last_number()
+        pending[fact] = staging.read_after(merged) if merged else staging.read()
+        if staged > merged:
+            marks.append(partial(merges.append, now, staged))
+    added = load_star(lake, pending)
+    side_by_side(lake.spark, marks)
+    return added
+
+
 def load_star(lake: Lake, staged: Mapping[Fact, DataFrame]) -> dict[Fact, DataFrame]:
     """Load dimensions and then facts; return the rows that each fact gained."""
     load_dimensions(lake, staged)
@@ -56,16 +75,16 @@ def load_facts(lake: Lake, fact: Fact, staged: DataFrame) -> DataFrame:
     """Add one fact for each staged key that has none and return the added facts.
 
     Staged rows are reduced to one per key before any join, which also shrinks a hot key in the
-    tasks that read it.
+    tasks that read it. Of the stored facts, only those of the staged dates are read.
     """
     table = lake.table(fact.table)
-    stored = table.read_or_empty()
-    settled = (
-        staged.withColumnsRenamed(WAREHOUSE_NAMES)
-        .groupBy(*fact.named_key)
-        .agg(F.expr(fact.winner).alias(fact.measure))
-    )
-    unseen = absent_from(with_ids(lake, fact, settled), stored, fact.key, nullable=fact.own_key)
+    staged = staged.withColumnsRenamed(WAREHOUSE_NAMES)
+    stored = rivals = table.read_or_empty()
+    if DATES in fact.dimensions and table.exists():
+        dates = lake.read(DATES.table).join(staged.select(*DATES.key).distinct(), list(DATES.key))
+        rivals = in_periods_of(stored, dates, DATES.id)
+    settled = staged.groupBy(*fact.named_key).agg(F.expr(fact.winner).alias(fact.measure))
+    unseen = absent_from(with_ids(lake, fact, settled), rivals, fact.key, nullable=fact.own_key)
     return table.append(unseen.withColumn(fact.id, new_id(fact.key, stored.select(fact.id))))
 
 

@@ -108,7 +108,7 @@ RECORDS = [
     {**RECALL, "Recall_ID": " ", "Model_Year": "unknown", "Safety": {"Score": [1], "Rating": False}},
     {"vehicle_make": "Nova", "vehicle_model": "Cub", "recall_id": None, "Safety": {}},
     {"Vehicle_Make": "Zeta", "Vehicle_Model": "Arc", "Recall_ID": "R9", "Summary": 'A "{quoted}"\nline'},
-    {"Manufacturer": {"Site": {"Country": "Valdoré", "Operating_State": "active"}}, "ÉTAT": "x"},
+    {"Manufacturer": {"Name": "Acme", "Site": {"Country": "Valdoré", "Operating_State": "on"}}, "ÉTAT": "x"},
     {"a": {"b": {"c": {"d": {"e": {"f": {"g": "deep", "OBJECT<": [{"h": 1}]}}}}}}},
     {},
 ]

@@ -92,3 +92,15 @@ def assert_close(actual: list[tuple], expected: Iterable[Sequence], tolerance: f
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below `folder` with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)

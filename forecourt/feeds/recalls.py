@@ -26,13 +26,11 @@ from forecourt.operators import gates
 from forecourt.operators.frames import as_rows, computed_once
 from forecourt.operators.incremental import absent_from, in_periods_of
 from forecourt.runtime import side_by_side, spread
-from forecourt.schemas import MANIFEST, ddl
 from forecourt.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 SOURCE = "recall_records_json"
-STATE = "audit/recalls_state"
 NAMES = ("vehicle_make", "vehicle_model", "recall_id")
 PARTITIONS = ("year", "ingestion_date")
 
@@ -84,19 +82,17 @@ def landing_area(lake: Lake) -> LandingArea:
 
 
 def ingest(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    """Land the delivered record files, update the manifest and `latest_ingestion`, and return them."""
+    """Land the delivered record files, enter them in the manifest and return them as landed.
+
+    The table `recalls_state` keeps the manifest row of the file that was received last.
+    """
     area = landing_area(lake)
     landed = area.land(json_files(deliveries), counted)
     newest_first = area.manifest().orderBy(F.desc("ingestion_timestamp_utc"), F.desc("file_path"))
-    lake.dataset(STATE).write(newest_first.limit(1))
+    lake.table("recalls_state").replace(newest_first.limit(1))
     return landed
 
 
-def latest_ingestion(lake: Lake) -> DataFrame:
-    """The feed's state: the manifest row of the file that was received last."""
-    return lake.dataset(STATE).read(ddl(MANIFEST))
-
-
 def validation_counts(files: DataFrame) -> DataFrame:
     """Per folder: its record files, the malformed ones and the records that the others list."""
     folders = counted(files).groupBy(folder("file_path").alias("folder"))
@@ -246,5 +242,5 @@ def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> Dat
     key = (*NAMES, "year")
     staged = in_periods_of(lake.table("stg_recalls").read_or_empty(), batch, "year")
     first_landed = batch.groupBy(*key).agg(F.min("ingestion_date").alias("ingestion_date"))
-    unseen = absent_from(first_landed, staged.select(*key).distinct(), key, nullable=NAMES)
+    unseen = absent_from(first_landed, staged, key, nullable=NAMES)
     return append_staged(lake, "stg_recalls", unseen, run_time)

@@ -165,7 +165,7 @@ def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> Dat
     """Append and return the rows whose vehicle and month are not staged yet."""
     key = (*KEY, "year", "month")
     staged = in_periods_of(lake.table("stg_sales").read_or_empty(), batch, "sale_date")
-    unseen = absent_from(with_whole_units(batch), staged.select(*key).distinct(), key)
+    unseen = absent_from(with_whole_units(batch), staged, key)
     return append_staged(lake, "stg_sales", unseen, run_time)
 
 

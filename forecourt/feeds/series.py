@@ -162,7 +162,7 @@ def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> Dat
     """Append and return the observations that are not staged yet, as they were first published."""
     staged = in_periods_of(lake.table("stg_series").read_or_empty(), batch, "observation_date")
     first_days = batch.groupBy(*KEY).agg(F.min("ingest_date").alias("ingest_date"))
-    unseen = absent_from(first_days, staged.select(*KEY).distinct(), KEY)
+    unseen = absent_from(first_days, staged, KEY)
     first_published = batch.join(unseen, [*KEY, "ingest_date"], "left_semi")
     return append_staged(lake, "stg_series", first_published, run_time)
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.frames import look_up
 from forecourt.runtime import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -35,8 +36,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         merged = stars.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
         merges.append(merged)
         edges = (
-            stars.join(merged.toDF("node", "a"), "node")
-            .join(merged.toDF("root", "b"), "root")
+            look_up(stars.join(merged.toDF("node", "a"), "node"), merged.toDF("root", "b"), ["root"])
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        relabelled = earlier.join(labels.toDF("component", "later"), "component", "left")
+        relabelled = look_up(earlier, labels.toDF("component", "later"), ["component"], "left")
         labels = relabelled.selectExpr("node", "coalesce(later, component) AS component")
     return labels
 

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# More partitions than any shuffle has.
+ALL_PARTITIONS = 10_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a frame with one row per key, in such a way that Spark can split hot keys.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate by
+    the same keys does not: it is joined in place. Coalescing to more partitions than there are
+    moves nothing, but makes Spark forget the aggregate's partitioning.
+    """
+    return rows.join(per_key.coalesce(ALL_PARTITIONS), list(keys), how)
+
+
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that gives one row for each record of columns or constants."""
     structs = [

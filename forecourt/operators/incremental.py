@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.frames import look_up
+
 # A filter lists this many periods one by one, and beyond that names their range.
 MAX_LISTED_PERIODS = 100
 
@@ -19,11 +21,16 @@ def absent_from(
 ) -> DataFrame:
     """The rows of `batch` whose key `stored` lacks. In `nullable` keys, null equals null.
 
-    A task takes all stored copies of its keys, so pass distinct keys if they may be repeated.
+    The stored copies of a hot key collapse where they are read, and the batch's can be split.
     """
-    held = stored.selectExpr(*(f"{key} AS held_{key}" for key in keys))
-    matches = [f"{key} {'<=>' if key in nullable else '='} held_{key}" for key in keys]
-    return batch.join(held, F.expr(" AND ".join(matches)), "left_anti")
+
+    def with_match_keys(rows: DataFrame) -> DataFrame:
+        # Structs are equal if their fields are equal or both null.
+        return rows.selectExpr("*", *(f"struct({key}) AS {key}_or_null" for key in nullable))
+
+    on = [f"{key}_or_null" if key in nullable else key for key in keys]
+    held = with_match_keys(stored.select(*keys).distinct())
+    return look_up(with_match_keys(batch), held, on, "left_anti").select(*batch.columns)
 
 
 def in_periods_of(stored: DataFrame, batch: DataFrame, period: str) -> DataFrame:

@@ -14,7 +14,7 @@ def records_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     """Land the record files unchanged under their UTC day; return the manifest, the latest marked."""
     lake = Lake.open(spark, data_dir, lake_dir)
     recalls.ingest(lake, lake.read("record_files"))
-    is_latest = F.col("file_path") == recalls.latest_ingestion(lake).select("file_path").scalar()
+    is_latest = F.col("file_path") == lake.read("recalls_state").select("file_path").scalar()
     return recalls.landing_area(lake).manifest().drop("source").withColumn("is_latest", is_latest)
 
 

@@ -23,7 +23,7 @@ def daily_run_all_feeds(
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     before = _table_sizes(lake, "rows_before")
-    run_feeds(lake, {feed: lake.read(feed.deliveries) for feed in FEEDS}, run_time)
+    run_feeds(lake, {feed: lake.table(feed.deliveries).read_or_empty() for feed in FEEDS}, run_time)
     return before.join(_table_sizes(lake, "rows_after"), "table_name").selectExpr(
         "table_name", "rows_before", "rows_after - rows_before AS rows_added", "rows_after"
     )

@@ -71,13 +71,15 @@ def series_live_fetch(
 ) -> DataFrame:
     """Fetch every series of the warehouse from the service and return how each request went.
 
+    Requests start at `since`, else at the series' newest date in `series_state`, else at its beginning.
     The answers are appended to `series_responses`, where the series feed picks them up. The
     service's address is the setting `spark.forecourt.series.url`; without it every request fails.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     known = lake.read("dim_indicator").select("series_id").dropna().distinct()
+    states = known.join(lake.table("series_state").read_or_empty(), "series_id", "left")
     service = service or HttpService.from_settings(spark)
-    answers = service(known.withColumn("since", F.lit(since).cast("date")))
+    answers = service(states.withColumn("since", F.coalesce(F.lit(since), "newest_date")))
     lake.table("series_responses").append(answers)
     judged = series.parse(answers, series.OBSERVATIONS_UNREAD)
     return judged.select("series_id", "since", "http_status", "status", "record_count", "error")
@@ -97,7 +99,10 @@ def series_incremental_fetch(
 
 
 def ingestion_state(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store in `audit/series_state` where each series stands: its last attempt and last success."""
+    """Derive where each series stands: its last attempt, its last success and its newest date.
+
+    The result replaces the table `series_state`, from which `series_live_fetch` goes on.
+    """
     lake = Lake.open(spark, data_dir, lake_dir)
     turn = "struct(fetched_at, fetch_id)"
     fetched = (
@@ -116,7 +121,7 @@ def ingestion_state(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     )
     known = lake.read("dim_indicator").select("series_id").dropna().distinct()
     state = fetched.join(known, "series_id", "full").fillna({"attempts": 0, "failures": 0})
-    return lake.dataset("audit/series_state").replace(state)
+    return lake.table("series_state").replace(state)
 
 
 def series_revision_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls
+from forecourt.operators.frames import look_up
 from forecourt.plans.models.evaluation import report_quality
 from forecourt.runtime import materialize, side_by_side
 from forecourt.sources.lake import Lake
@@ -120,7 +121,7 @@ def risk_examples(lake: Lake, last_year: int) -> DataFrame:
     )
     # Rates are per year on the market and start from a prior of one recall in four years.
     siblings = "(coalesce(make_bad_years - bad_years, 0) + 1) / (coalesce(make_age - age, 0) + 4)"
-    return vehicles.join(makes, ["make", "outlook"], "left").selectExpr(
+    return look_up(vehicles, makes, ["make", "outlook"], "left").selectExpr(
         "*", "ln((past_recalls + 1) / (age + 4)) AS own_rate", f"ln({siblings}) AS make_rate"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_number, month_start
+from forecourt.operators.frames import look_up, union_all
 from forecourt.operators.sequences import smooth_exponentially
 from forecourt.operators.statistics import correlation
 from forecourt.runtime import broadcast_if_small
@@ -53,7 +54,11 @@ def macro_monthly_panel(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def indicator_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Give each observation its change in percent on the previous one and on a year before."""
+    """Give each observation its change in percent on the previous one and on a year before.
+
+    The window runs over a series' distinct dates, so the calendar bounds it whatever the facts hold.
+    """
+    observations = views.observations(Lake.open(spark, data_dir, lake_dir))
     days = Window.partitionBy("series_id").orderBy("day")
 
     def as_of(days_back: int) -> Column:
@@ -61,21 +66,20 @@ def indicator_changes(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     # A year back is 365 or 366 days, so two fixed frames do the work of an as-of join.
     spans_leap_day = F.expr("datediff(full_date, add_months(full_date, -12)) = 366")
-    return (
-        views.observations(Lake.open(spark, data_dir, lake_dir))
+    bases = (
+        _one_per_day(observations)
         .withColumn("day", F.unix_date("full_date"))
         .select(
             "series_id",
             "full_date",
-            "value",
-            F.last("value").over(days.rangeBetween(Window.unboundedPreceding, -1)).alias("previous_value"),
+            F.lag("value").over(days).alias("previous_value"),
             F.when(spans_leap_day, as_of(366)).otherwise(as_of(365)).alias("year_ago_value"),
         )
-        .selectExpr(
-            "*",
-            "try_divide(100 * (value - previous_value), abs(previous_value)) AS change_pct",
-            "try_divide(100 * (value - year_ago_value), abs(year_ago_value)) AS yearly_pct",
-        )
+    )
+    return look_up(observations, bases, ["series_id", "full_date"]).selectExpr(
+        "*",
+        "try_divide(100 * (value - previous_value), abs(previous_value)) AS change_pct",
+        "try_divide(100 * (value - year_ago_value), abs(year_ago_value)) AS yearly_pct",
     )
 
 
@@ -96,26 +100,24 @@ def sales_macro_extract(
     The indicators are looked up once per date and not once per fact.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
-    dates = views.calendar(lake)
     series_ids = list(headline_series)
     observed = views.observations(lake).where(F.col("series_id").isin(series_ids))
-    asked = dates.withColumn("series_id", F.explode(F.lit(series_ids)))
+    asked = views.calendar(lake).select("full_date", F.explode(F.lit(series_ids)).alias("series_id"))
     up_to_date = Window.partitionBy("series_id").orderBy("full_date")
     indicators = [
         F.max(F.when(F.col("series_id") == series_id, F.col("value"))).alias(column)
         for series_id, column in headline_series.items()
     ]
     in_force = (
-        observed.unionByName(asked, allowMissingColumns=True)
+        _one_per_day(union_all([observed, asked]))
         .withColumn("value", F.last("value", ignorenulls=True).over(up_to_date))
-        .where("date_id IS NOT NULL")
-        .groupBy("date_id", "full_date")
+        .groupBy("full_date")
         .agg(*indicators)
     )
     extract = (
-        lake.read("fact_sales")
+        views.dated_sales(lake)
         .join(lake.read("dim_vehicle"), "vehicle_id", "left")
-        .join(broadcast_if_small(in_force, dates.count()), "date_id")
+        .join(broadcast_if_small(in_force, lake.read("dim_date").count()), "full_date")
         .select("id", "full_date", "make", "model", "units_sold", *headline_series.values())
     )
     return lake.dataset("marts/sales_macro").replace(extract)
@@ -139,3 +141,7 @@ def sales_leading_indicators(spark: SparkSession, data_dir: str, lake_dir: str |
         .agg(F.count("*").alias("months"), correlation("value", "units").alias("correlation"))
         .where(f"months >= {MIN_PAIRED_MONTHS}")
     )
+
+
+def _one_per_day(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("series_id", "full_date").agg(F.min("value").alias("value"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.feeds.recalls import NAMES
 from forecourt.functions.dates import month_number
+from forecourt.operators.frames import look_up
 from forecourt.sources.lake import Lake
 from forecourt.warehouse import views
 
@@ -60,14 +61,16 @@ def recall_sales_impact(spark: SparkSession, data_dir: str, lake_dir: str | None
         .toDF(*vehicle_month, "facts", "units")
     )
     shifts = [shift for shift in range(-IMPACT_MONTHS, IMPACT_MONTHS + 1) if shift]
-    return (
+    asked = (
         lake.read("stg_recalls")
         .dropna(subset=[*NAMES, "ingestion_date"])
         .groupBy(*NAMES)
         .agg(F.min("ingestion_date").alias("first_seen"))
         .withColumn("shift", F.explode(F.lit(shifts)))
         .withColumn("month_no", month_number("first_seen") + F.col("shift"))
-        .join(monthly, vehicle_month, "left")
+    )
+    return (
+        look_up(asked, monthly, vehicle_month, "left")
         .groupBy(*NAMES, "first_seen")
         .agg(
             F.expr("coalesce(sum(facts) FILTER (WHERE shift < 0), 0) AS facts_before"),

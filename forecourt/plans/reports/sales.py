@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_number, month_start, year_and_month
+from forecourt.operators.frames import look_up
 from forecourt.runtime import materialize
 from forecourt.sources.lake import Lake
 from forecourt.warehouse import views
@@ -170,7 +171,7 @@ def sales_outlier_months(spark: SparkSession, data_dir: str, lake_dir: str | Non
         .where(f"facts >= {OUTLIER_MIN_FACTS} AND spread > 0")
     )
     return (
-        facts.join(levels, "vehicle_id")
+        look_up(facts, levels, ["vehicle_id"])
         .where(f"abs(units_sold - median_units) > {OUTLIER_SPREADS} * spread")
         .select("id", "vehicle_id", "full_date", "units_sold", "median_units", "spread")
     )

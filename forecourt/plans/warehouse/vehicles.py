@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_name
 from forecourt.operators.components import connected_components
+from forecourt.operators.frames import look_up
 from forecourt.operators.fuzzy import closest_names
 from forecourt.runtime import materialize
 from forecourt.sources.lake import Lake
@@ -29,7 +30,7 @@ def vehicle_name_standardize(spark: SparkSession, data_dir: str, lake_dir: str |
         .groupBy("name")
         .agg(F.expr(f"{most_sold} AS standard"), F.count("*").alias("spellings"))
     )
-    mapping = vehicles.join(standards, "name").selectExpr(
+    mapping = look_up(vehicles, standards, ["name"]).selectExpr(
         "vehicle_id",
         "standard.vehicle_id AS standard_id",
         "standard.make AS standard_make",
@@ -68,7 +69,7 @@ def recall_vehicle_families(spark: SparkSession, data_dir: str, lake_dir: str |
     facts = Lake.open(spark, data_dir, lake_dir).read("fact_recalls")
     listed = facts.where("recall_id IS NOT NULL")
     hubs = listed.groupBy("recall_id").agg(F.min("vehicle_id").alias("hub"))
-    links = listed.join(hubs, "recall_id").selectExpr("hub AS a", "vehicle_id AS b")
+    links = look_up(listed, hubs, ["recall_id"]).selectExpr("hub AS a", "vehicle_id AS b")
     components = connected_components(links.where("a != b").distinct()).toDF("vehicle_id", "label")
 
     vehicles = (
@@ -84,4 +85,4 @@ def recall_vehicle_families(spark: SparkSession, data_dir: str, lake_dir: str |
         F.count("*").alias("family_size"),
         F.sum("recalls").alias("family_recalls"),
     )
-    return vehicles.select("vehicle_id", "label").join(families, "label").drop("label")
+    return look_up(vehicles.select("vehicle_id", "label"), families, ["label"]).drop("label")

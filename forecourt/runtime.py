@@ -52,16 +52,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has no more splits than there are cores.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal scanned rows out to all cores if their scan has no more splits than there are cores.
 
     Raw bodies compress so well that one split can hold minutes of parsing. A large input has
-    splits enough to even out, and is not shuffled. Streams are left alone.
+    splits enough to even out, and is not shuffled. A stream is judged by a batch `scan` of its files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    scan = rows if scan is None else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+        return rows
+    return rows.repartition(cores)
 
 
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:

@@ -89,6 +89,17 @@ AUDIT: dict[str, Columns] = {
         "max_date": "string",
         "landed": "boolean",
     },
+    "series_state": {
+        "series_id": "string",
+        "attempts": "bigint",
+        "failures": "bigint",
+        "last_attempt_at": "timestamp",
+        "last_status": "string",
+        "last_ingestion_at": "timestamp",
+        "record_count": "bigint",
+        "newest_date": "date",
+    },
+    "recalls_state": MANIFEST,
     "run_log": {
         "run_time": "timestamp",
         "feed": "string",

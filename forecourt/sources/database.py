@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from forecourt.operators.incremental import absent_from
 from forecourt.runtime import materialize
 
+BATCH_ROWS = 10_000
+WRITE_ATTEMPTS = 3
+
 
 def embedded_database_url() -> str:
     """A new in-memory Derby database. Only tasks in the same process, as in local mode, see it."""
@@ -33,11 +37,10 @@ class DatabaseTable:
 
     def create(self, like: DataFrame) -> None:
         """Create the table, empty and with the columns of `like`, unless it exists."""
-        self._write(like.limit(0), "ignore")
+        self._write(like.limit(0), self.name, "ignore")
 
     def read(self) -> DataFrame:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(self.split_by)
+        column = self._quoted(self.split_by)
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}"
         lowest, highest = self._reader().load(query=bounds).first()
         if lowest is None:
@@ -53,17 +56,42 @@ class DatabaseTable:
     def append_absent(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key the table lacks.
 
-        Keys are compared in Spark, exactly and with null equal to null, whatever the database's
-        collation. They are all looked up before the first insert, and rows that share a key go
-        into one transaction, so a load that stops halfway is completed by running it again.
+        Keys are compared in Spark, exactly and with null equal to null, whatever the database's collation.
         """
-        held = self.read().select(*keys).distinct()
-        unseen = materialize(absent_from(batch, held, keys, nullable=keys), "database-batch")
-        self._write(unseen.repartition(self.connections, *keys), "append")
+        self.append(materialize(absent_from(batch, self.read(), keys, nullable=keys), "database-batch"))
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.options)
+    def append(self, rows: DataFrame) -> None:
+        """Append stored rows, all or none and exactly once.
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {"url": self.url, "dbtable": self.name, "batchsize": 10_000, **self.options}
-        rows.write.format("jdbc").options(**options).mode(mode).save()
+        Tasks commit one by one, and a task whose executor is lost just after its commit runs again.
+        They therefore fill a table of their own, which one statement copies over if its count is right.
+        """
+        columns, expected = ", ".join(map(self._quoted, rows.columns)), rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            incoming = f"{self.name}_{uuid.uuid4().hex[:12]}"
+            self._write(rows.limit(0), incoming, "errorifexists")
+            try:
+                self._write(rows, incoming, "append")
+                if self._reader().load(query=f"SELECT COUNT(*) AS n FROM {incoming}").first()[0] == expected:
+                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {incoming}")
+                    return
+            finally:
+                self._execute(f"DROP TABLE {incoming}")
+        raise RuntimeError(f"{self.name}: the rows did not arrive exactly once in {WRITE_ATTEMPTS} attempts")
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=BATCH_ROWS, **self.options)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
+        writer.jdbc(self.url, table, mode, dict(self.options))
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)

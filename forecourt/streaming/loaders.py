@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls, sales, series
+from forecourt.operators.frames import look_up, union_all
 from forecourt.operators.incremental import absent_from, first_per_key
-from forecourt.runtime import spread
 from forecourt.schemas import Columns
 from forecourt.sources.lake import Lake
 from forecourt.sources.tables import Table
@@ -72,15 +72,14 @@ def stream_series_load(spark: SparkSession, data_dir: str, lake_dir: str | None
     lake = Lake.open(spark, data_dir, lake_dir)
     target = _target(lake, "first_observations", FIRST_OBSERVATIONS)
     first = UpsertTable(target, series.KEY, ["fetched_at", "fetch_id", "value"])
-    staged = lake.read("stg_series").select(*series.KEY).distinct()
+    parsed = series.parse(follow(lake, "series_responses"))
+    observations = series.valid_observations(parsed, "series_id", "fetch_id", "fetched_at")
 
-    def load(responses: DataFrame) -> None:
-        parsed = series.parse(spread(responses))
-        observations = series.valid_observations(parsed, "series_id", "fetch_id", "fetched_at")
-        earliest = first_per_key(observations, first.key, first.precedence)
-        first.upsert(absent_from(earliest, staged, series.KEY))
+    def load(batch: DataFrame) -> None:
+        earliest = first_per_key(batch, first.key, first.precedence)
+        first.upsert(absent_from(earliest, lake.read("stg_series"), series.KEY))
 
-    drain(lake, "first_observations", follow(lake, "series_responses"), load)
+    drain(lake, "first_observations", observations, load)
     return first.read()
 
 
@@ -96,18 +95,13 @@ def stream_new_recall_alerts(spark: SparkSession, data_dir: str, lake_dir: str |
     known_vehicles = vehicles.selectExpr(*vehicle, "true AS known_vehicle").distinct()
     known_recalls = lake.read("fact_recalls").join(vehicles, "vehicle_id").select(*recalls.NAMES)
 
-    def load(files: DataFrame) -> None:
-        sighted = (
-            recalls.text_fields(files, *recalls.NAMES)
-            .dropna()
-            .groupBy(*recalls.NAMES)
-            .agg(F.min("file_path").alias("file_path"))
-        )
-        known = known_recalls.union(alerts.read_or_empty().select(*recalls.NAMES)).distinct()
-        unseen = absent_from(sighted, known, recalls.NAMES)
-        alerts.append(unseen.join(known_vehicles, vehicle, "left").fillna({"known_vehicle": False}))
+    def load(batch: DataFrame) -> None:
+        sighted = batch.groupBy(*recalls.NAMES).agg(F.min("file_path").alias("file_path"))
+        unseen = absent_from(sighted, union_all([known_recalls, alerts.read_or_empty()]), recalls.NAMES)
+        alerts.append(look_up(unseen, known_vehicles, vehicle, "left").fillna({"known_vehicle": False}))
 
-    drain(lake, "recall_alerts", follow(lake, "record_files"), load)
+    sightings = recalls.text_fields(follow(lake, "record_files"), *recalls.NAMES).dropna()
+    drain(lake, "recall_alerts", sightings, load)
     return alerts.read_or_empty()
 
 

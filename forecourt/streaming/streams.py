@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from forecourt.runtime import spread
 from forecourt.schemas import ddl
 from forecourt.sources.folders import escape_glob, path_exists
 from forecourt.sources.lake import Lake
@@ -24,7 +25,7 @@ def follow(lake: Lake, name: str) -> DataFrame:
     # Spark takes a plain path for a folder; as a glob pattern it may name a file as well.
     pattern = f"{escape_glob(lake.base)}/{{{name}.parquet}}"
     reader = lake.spark.readStream.schema(ddl(table.columns))
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return spread(reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern), table.read())
 
 
 def replay(lake: Lake, name: str, batches: int) -> DataFrame:

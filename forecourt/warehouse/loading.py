@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import look_up, union_all
 from forecourt.operators.incremental import absent_from, in_periods_of, new_id
 from forecourt.runtime import materialize, side_by_side
 from forecourt.sources.lake import Lake
@@ -122,7 +122,7 @@ def with_ids(lake: Lake, fact: Fact, rows: DataFrame) -> DataFrame:
     """Look up the dimension ids of natural keys. Keys that hold a null find none and drop out."""
     for dimension in fact.dimensions:
         members = lake.read(dimension.table).groupBy(*dimension.key)
-        rows = rows.join(members.agg(F.min(dimension.id).alias(dimension.id)), list(dimension.key))
+        rows = look_up(rows, members.agg(F.min(dimension.id).alias(dimension.id)), dimension.key)
     return rows
 
 

@@ -40,11 +40,7 @@ def vehicles(lake: Lake, *names: str) -> DataFrame:
 
 
 def observations(lake: Lake) -> DataFrame:
-    """Macro facts with a finite value, as `series_id`, `full_date` and `value`.
-
-    The warehouse holds one fact per series and day. However often a series was fetched, it has
-    at most 366 rows a year here, which is what makes a window over one series safe.
-    """
+    """Macro facts with a finite value, as `series_id`, `full_date` and `value`."""
     indicators = lake.read("dim_indicator").where("series_id IS NOT NULL")
     return (
         lake.read("fact_macro")

@@ -38,7 +38,7 @@ def test_landing_a_day_again_replaces_that_day_alone(spark, lake):
     counts = ["file_path", "record_count"]
     assert rows_of(landed.select(*counts)) == [("c.json", None)]
     assert rows_of(recalls.landing_area(lake).manifest().select(*counts)) == [("b.json", 1), ("c.json", None)]
-    assert rows_of(recalls.latest_ingestion(lake).select(*counts)) == [("b.json", 1)]
+    assert rows_of(lake.read("recalls_state").select(*counts)) == [("b.json", 1)]
     assert files_under(lake.path("raw/recalls/year=2025/month=01/day=06")) == next_day
 
 

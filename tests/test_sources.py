@@ -6,13 +6,13 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from forecourt import Lake
-from forecourt.plans.feeds.series import series_incremental_fetch, series_live_fetch
+from forecourt.plans.feeds.series import ingestion_state, series_incremental_fetch, series_live_fetch
 from forecourt.plans.feeds.staging import staging_database_load
-from forecourt.sources.database import embedded_database_url
+from forecourt.sources.database import DatabaseTable, embedded_database_url
 from forecourt.sources.files import read_files, read_series_files
 from forecourt.sources.service import URL_SETTING, HttpService
 from tests.odd_tables import payload
-from tests.support import day, moment, rows_of, write_files
+from tests.support import day, frame, moment, rows_of, write_files
 
 NOON = moment("2025-01-05T12:00")
 
@@ -63,6 +63,14 @@ def test_without_an_address_every_request_fails_and_says_why(spark, tables):
     assert rows_of(result.select("status", "error")) == [("FAILED", f"{URL_SETTING} is not set")]
 
 
+def test_a_fetch_goes_on_from_the_stored_state(spark, tables, lake_dir):
+    fetched = [(1, "A", NOON, 200, payload(("2024-12-01", ".")))]
+    data_dir = tables(dim_indicator=[(1, "A"), (2, "B")], series_responses=fetched)
+    ingestion_state(spark, data_dir, lake_dir)
+    requests = series_live_fetch(spark, data_dir, lake_dir).select("series_id", "since")
+    assert rows_of(requests) == [("A", day("2024-12-01")), ("B", None)]
+
+
 def test_an_incremental_fetch_asks_the_service_from_the_last_staged_date(spark, tables, tmp_path):
     observations = payload(("2020-01-01", "1"), ("2020-02-01", "2"), ("2020-03-01", "3"))
     answers = {
@@ -87,3 +95,17 @@ def test_loading_a_database_again_appends_nothing(spark, odd_dir):
     url = embedded_database_url()
     loaded = rows_of(staging_database_load(spark, odd_dir, url=url))
     assert rows_of(staging_database_load(spark, odd_dir, url=url)) == loaded
+
+
+def test_a_task_that_commits_twice_doubles_no_database_row(spark, monkeypatch):
+    rows = frame(spark, "name string, year int", [("a", 2024), ("a", 2024), (None, None)])
+    table = DatabaseTable(spark, embedded_database_url(), "names", split_by="year")
+    table.create(like=rows)
+    write, repeats = DatabaseTable._write, [rows.limit(1)]
+
+    def write_with_a_repeated_task(self, batch, name, mode):
+        write(self, batch.union(repeats.pop()) if mode == "append" and repeats else batch, name, mode)
+
+    monkeypatch.setattr(DatabaseTable, "_write", write_with_a_repeated_task)
+    table.append(rows)
+    assert not repeats and rows_of(table.read()) == rows_of(rows)

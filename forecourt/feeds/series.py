@@ -92,7 +92,7 @@ def ingest(lake: Lake, responses: DataFrame) -> tuple[DataFrame, list[date]]:
         .withColumnRenamed("fetched_at", "ingestion_timestamp_utc")
         .select(*history.columns)
     )
-    history.append(absent_from(audit, history.read_or_empty(), ["fetch_id"]))
+    history.append(absent_from(audit, history.read_or_empty(), ["fetch_id"], unique=True))
     return audit, days
 
 
@@ -175,7 +175,8 @@ def _land(lake: Lake, responses: DataFrame, days: Sequence[date]) -> None:
     """Rewrite the folders of `days`, keeping the payloads of the series that did not come again."""
     payloads = responses.withColumn("ingest_date", utc_day("fetched_at")).select(*LANDED_PAYLOAD)
     if _raw(lake).exists():
-        payloads = payloads.union(absent_from(landed_payloads(lake, days), payloads, LANDING_KEY))
+        kept = absent_from(landed_payloads(lake, days), payloads, LANDING_KEY, unique=True)
+        payloads = payloads.union(kept)
     _raw(lake).write_partitions(payloads)
 
 

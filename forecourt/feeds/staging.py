@@ -14,35 +14,26 @@ from forecourt.sources.lake import Lake
 HISTORY_GROUPS = ("series_id", "year", "month")
 
 
-def append_staged(
-    lake: Lake, table_name: str, rows: DataFrame, run_time: datetime | None = None
-) -> DataFrame:
-    """Append rows to a staging table, record them in its history and return them as written."""
-    appended = lake.table(table_name).append(rows)
-    _record_new_loads(lake, table_name, run_time or datetime.now(UTC))
+def append_staged(lake: Lake, table_name: str, rows: DataFrame, run_time: datetime | None) -> DataFrame:
+    """Append rows to a staging table, record them in its history and return them as written.
+
+    All appends after the last recorded one are counted, which catches up on a run that stopped
+    between its append and its record.
+    """
+    table, history = lake.table(table_name), lake.table(f"{table_name}_history")
+    appended = table.append(rows)
+
+    unrecorded = table.appends_after(history.greatest("load_no"))
+    groups = [F.col(name) if name in table.columns else F.lit(None).alias(name) for name in HISTORY_GROUPS]
+    history.append(
+        union_all(load.withColumn("load_no", F.lit(number)) for number, load in unrecorded.items())
+        .groupBy("load_no", *groups)
+        .agg(F.count("*").alias("rows_loaded"))
+        .withColumns({"table_name": F.lit(table_name), "loaded_at": F.lit(run_time or datetime.now(UTC))})
+    )
     return appended
 
 
 def load_history(lake: Lake) -> DataFrame:
     """Rows added per table, load and period; groups that a table does not have are null."""
-    return union_all(lake.table(f"{name}_history").read_or_empty() for name in STAGING)
-
-
-def _record_new_loads(lake: Lake, table_name: str, run_time: datetime) -> None:
-    """Give each append a history load of the same number.
-
-    Matching by number also catches up on a run that stopped between its append and its record.
-    """
-    table, history = lake.table(table_name), lake.table(f"{table_name}_history")
-    recorded = {load.number for load in history.loads()}
-    absent_groups = {name: F.lit(None) for name in HISTORY_GROUPS if name not in table.columns}
-    stamps = {"table_name": F.lit(table_name), "loaded_at": F.lit(run_time), **absent_groups}
-    for load in table.loads():
-        if load.number in recorded or load.number == load.version:
-            continue
-        counts = (
-            table.read_load(load)
-            .groupBy(*(name for name in HISTORY_GROUPS if name in table.columns))
-            .agg(F.count("*").alias("rows_loaded"))
-        )
-        history.append(counts.withColumns(stamps), load.number)
+    return union_all(lake.table(f"{name}_history").read_or_empty() for name in STAGING).drop("load_no")

@@ -44,8 +44,8 @@ def leaves(record: Column) -> Column:
         def node(member: Column) -> Column:
             own = F.lower(member["key"])
             name = own if parent is None else F.concat(parent, F.lit("."), own)
-            value = member["value"]
-            return F.struct(name.alias("name"), F.schema_of_variant(value).alias("type"), value.alias("value"))
+            value_type = F.schema_of_variant(member["value"])
+            return F.struct(name.alias("name"), value_type.alias("type"), member["value"].alias("value"))
 
         return F.transform(F.map_entries(members), node)
 

@@ -17,11 +17,16 @@ ID_LANES = 65_536
 
 
 def absent_from(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    nullable: Sequence[str] = (),
+    unique: bool = False,
 ) -> DataFrame:
     """The rows of `batch` whose key `stored` lacks. In `nullable` keys, null equals null.
 
-    The stored copies of a hot key collapse where they are read, and the batch's can be split.
+    The stored copies of a hot key collapse where they are read, and those of the batch can be
+    split over tasks. That takes a further shuffle, which is saved if keys are `unique` on both sides.
     """
 
     def with_match_keys(rows: DataFrame) -> DataFrame:
@@ -29,8 +34,10 @@ def absent_from(
         return rows.selectExpr("*", *(f"struct({key}) AS {key}_or_null" for key in nullable))
 
     on = [f"{key}_or_null" if key in nullable else key for key in keys]
-    held = with_match_keys(stored.select(*keys).distinct())
-    return look_up(with_match_keys(batch), held, on, "left_anti").select(*batch.columns)
+    offered, held = with_match_keys(batch), with_match_keys(stored).select(*on)
+    if unique:
+        return offered.join(held, on, "left_anti").select(*batch.columns)
+    return look_up(offered, held.distinct(), on, "left_anti").select(*batch.columns)
 
 
 def in_periods_of(stored: DataFrame, batch: DataFrame, period: str) -> DataFrame:

@@ -7,6 +7,7 @@ summary row per block along the key.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,9 @@ from forecourt.runtime import cached, materialize
 # A smoothing block ends before the weight of its first row has fallen below this.
 LEAST_WEIGHT = 1e-12
 
+# The logarithm of the weight that turns even the largest double into zero.
+VANISHING_LOG_WEIGHT = math.log(math.ulp(0.0)) - math.log(sys.float_info.max)
+
 
 def fill_backward(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
     """Replace each null in `column` by the key's next value that is not null, if there is one.
@@ -71,31 +75,41 @@ def smooth_exponentially(rows: DataFrame, key: str, day: str, value: str, alpha:
             F.max(value).over(so_far).alias("high"),
         )
     )
+    summaries = local.groupBy(*block).agg(
+        F.min_by(value, "step").alias("opening"),
+        F.max("step").alias("steps"),
+        F.min("fade").alias("fade"),
+        F.max_by("own", "step").alias("own"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    reach = math.ceil(VANISHING_LOG_WEIGHT / math.log(keep)) + steps
+
+    # The bounds only absorb floating-point error, so that a constant series stays constant.
+    smoothed = """least(greatest(history * fade + own, least(low, low_before)),
+                        greatest(high, high_before)) AS smoothed"""
+    return local.join(_before_blocks(summaries, key, reach), block).selectExpr(*rows.columns, smoothed)
+
+
+def _before_blocks(summaries: DataFrame, key: str, reach: int) -> DataFrame:
+    """The smoothed value, as `history`, and the range of values with which each block is entered.
 
-    blocks = Window.partitionBy(key).orderBy("year", "part")
-    before = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    Whatever lies more than `reach` steps back adds exactly zero in floating point, so leaving it
+    out of the fold changes no result and keeps the work linear in the number of blocks.
+    """
+    in_turn = Window.partitionBy(key).orderBy("start")
+    before = in_turn.rangeBetween(Window.unboundedPreceding, -1)
     history = F.aggregate(
-        F.collect_list(F.struct("fade", "own")).over(before),
-        F.first("opening").over(blocks),
+        F.collect_list(F.struct("fade", "own")).over(in_turn.rangeBetween(-reach, -1)),
+        F.first("opening").over(in_turn.rangeBetween(-reach, 0)),
         lambda level, earlier: level * earlier["fade"] + earlier["own"],
     )
-    carried = (
-        local.groupBy(*block)
-        .agg(
-            F.min_by(value, "step").alias("opening"),
-            F.min("fade").alias("fade"),
-            F.max_by("own", "step").alias("own"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
-        .select(
-            *block,
-            history.alias("history"),
-            F.min("low").over(before).alias("low_before"),
-            F.max("high").over(before).alias("high_before"),
-        )
+    start = F.sum("steps").over(Window.partitionBy(key).orderBy("year", "part")) - F.col("steps")
+    return summaries.withColumn("start", start).select(
+        key,
+        "year",
+        "part",
+        history.alias("history"),
+        F.min("low").over(before).alias("low_before"),
+        F.max("high").over(before).alias("high_before"),
     )
-    # The bounds only absorb floating-point error, so that a constant series stays constant.
-    smoothed = """least(greatest(history * fade + own, least(low, low_before)),
-                        greatest(high, high_before)) AS smoothed"""
-    return local.join(carried, block).selectExpr(*rows.columns, smoothed)

@@ -11,7 +11,7 @@ from forecourt.functions.dates import month_number, month_start
 from forecourt.operators.frames import look_up, union_all
 from forecourt.operators.sequences import smooth_exponentially
 from forecourt.operators.statistics import correlation
-from forecourt.runtime import broadcast_if_small
+from forecourt.runtime import broadcast_if_small, materialize
 from forecourt.sources.lake import Lake
 from forecourt.warehouse import views
 
@@ -36,12 +36,11 @@ def macro_monthly_panel(spark: SparkSession, data_dir: str, lake_dir: str | None
 
     Every observed month is stretched up to the next one, so no grid has to be built and joined.
     """
-    lake = Lake.open(spark, data_dir, lake_dir)
-    last_month = views.observations(lake).select(month_number(F.max("full_date"))).scalar()
+    observed = materialize(views.monthly_observations(Lake.open(spark, data_dir, lake_dir)), "series-months")
+    last_month = observed.selectExpr("max(month_no)").scalar()
     next_observed = F.lead("month_no").over(Window.partitionBy("series_id").orderBy("month_no"))
     return (
-        views.monthly_observations(lake)
-        .withColumn("held_until", F.coalesce(next_observed - 1, last_month))
+        observed.withColumn("held_until", F.coalesce(next_observed - 1, last_month))
         .selectExpr("*", "explode(sequence(month_no, held_until)) AS grid_month")
         .select(
             "series_id",

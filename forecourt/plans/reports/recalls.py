@@ -52,25 +52,19 @@ def recall_sales_impact(spark: SparkSession, data_dir: str, lake_dir: str | None
     A recall asks for its six months by key, and never meets the rest of its vehicle's history.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
-    vehicle_month = ["vehicle_make", "vehicle_model", "month_no"]
-    monthly = (
-        views.sales(lake)
-        .join(views.vehicles(lake, "make", "model"), "vehicle_id")
-        .groupBy("make", "model", month_number("full_date"))
-        .agg(F.count("*"), F.sum("units_sold"))
-        .toDF(*vehicle_month, "facts", "units")
-    )
+    vehicles = views.vehicles(lake, "make", "model").toDF("vehicle_id", "vehicle_make", "vehicle_model")
     shifts = [shift for shift in range(-IMPACT_MONTHS, IMPACT_MONTHS + 1) if shift]
     asked = (
         lake.read("stg_recalls")
         .dropna(subset=[*NAMES, "ingestion_date"])
         .groupBy(*NAMES)
         .agg(F.min("ingestion_date").alias("first_seen"))
+        .join(vehicles, ["vehicle_make", "vehicle_model"], "left")
         .withColumn("shift", F.explode(F.lit(shifts)))
         .withColumn("month_no", month_number("first_seen") + F.col("shift"))
     )
     return (
-        look_up(asked, monthly, vehicle_month, "left")
+        look_up(asked, views.monthly_sales(lake), ["vehicle_id", "month_no"], "left")
         .groupBy(*NAMES, "first_seen")
         .agg(
             F.expr("coalesce(sum(facts) FILTER (WHERE shift < 0), 0) AS facts_before"),

@@ -51,8 +51,12 @@ def series_freshness(spark: SparkSession, data_dir: str, lake_dir: str | None =
         "staged_to": lake.read("stg_series").where(is_finite(F.col("value"))),
         "loaded_to": views.observations(lake).withColumnRenamed("full_date", "observation_date"),
     }
+    newest = (
+        rows.dropna(subset=list(series.KEY)).groupBy("series_id").agg(F.max("observation_date").alias(name))
+        for name, rows in layers.items()
+    )
     return (
-        union_all(rows.select(*series.KEY).dropna().toDF("series_id", name) for name, rows in layers.items())
+        union_all(newest)
         .groupBy("series_id")
         .agg(*(F.max(name).alias(name) for name in layers))
         .withColumn("days_behind", F.datediff(F.greatest(*layers), "loaded_to"))

@@ -76,6 +76,7 @@ LOAD_HISTORY = {
     "month": "int",
     "rows_loaded": "bigint",
     "loaded_at": "timestamp",
+    "load_no": "int",
 }
 
 AUDIT: dict[str, Columns] = {
@@ -108,7 +109,7 @@ AUDIT: dict[str, Columns] = {
         "detail": "string",
     },
     **{f"{table}_history": LOAD_HISTORY for table in STAGING},
-    **{f"{table}_merges": {"merged_at": "timestamp"} for table in STAGING},
+    **{f"{table}_merges": {"load_no": "int", "merged_at": "timestamp"} for table in STAGING},
 }
 
 LAYERS = {"deliveries": DELIVERIES, "staging": STAGING, "warehouse": WAREHOUSE, "audit": AUDIT}

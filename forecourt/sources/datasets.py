@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folders import path_exists
+from forecourt.sources.folders import escape_glob, path_exists
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Dataset:
         """Read the dataset, partition columns included, also if it has no rows."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return self.spark.read.schema(schema).parquet(self.folder).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(escape_glob(self.folder)).select(*schema.names)
 
     def write(self, rows: DataFrame) -> None:
         """Make `rows` the whole dataset."""

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import Columns, ddl
-from forecourt.sources.folders import list_paths, path_exists
+from forecourt.sources.folders import escape_glob, list_paths, path_exists
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 LOAD_FOLDER = re.compile(r".*/version=(\d+)/load=(\d+)")
@@ -58,10 +58,7 @@ class Table:
 
     def read_as_stored(self) -> DataFrame:
         """Read the columns that the files really have instead of the declared ones."""
-        return self.spark.read.parquet(*self._existing_paths())
-
-    def read_load(self, load: Load) -> DataFrame:
-        return self._scan(load.folder)
+        return self.spark.read.parquet(*map(escape_glob, self._existing_paths()))
 
     def read_after(self, number: int) -> DataFrame:
         """Read what was written after load `number`: everything, if the table was replaced since."""
@@ -69,10 +66,15 @@ class Table:
         later = [load.folder for load in self.loads() if load.number > number]
         return self._scan(*(folder for folder in later if folder in current))
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add `rows`, all or none, as the next load or as load `number`; return them as written."""
+    def appends_after(self, number: int) -> dict[int, DataFrame]:
+        """The rows of each append after load `number`, by its number, even if they were compacted since."""
+        appends = [load for load in self.loads() if load.number > number and load.number != load.version]
+        return {load.number: self._scan(load.folder) for load in appends}
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows`, all or none, and return them as written."""
         version = max((load.version for load in self.loads()), default=0)
-        return self._write(rows, version, number or self._next_number())
+        return self._write(rows, version, self._next_number())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. The earlier version stays current until they are written."""
@@ -87,6 +89,10 @@ class Table:
         """All finished loads, oldest first, including those of replaced versions."""
         return self._find("version=*/load=*/_SUCCESS")
 
+    def greatest(self, column: str) -> int:
+        """The greatest number in a column, or 0 if there is none."""
+        return (self.exists() and self.read().selectExpr(f"max({column})").first()[0]) or 0
+
     def last_number(self) -> int:
         """The number of the newest finished load, or 0 if there is none."""
         return max((load.number for load in self.loads()), default=0)
@@ -115,7 +121,7 @@ class Table:
 
     def _scan(self, *paths: str) -> DataFrame:
         if paths:
-            return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+            return self.spark.read.schema(ddl(self.columns)).parquet(*map(escape_glob, paths))
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 

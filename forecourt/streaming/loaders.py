@@ -112,8 +112,11 @@ def stream_sales_warehouse_load(spark: SparkSession, data_dir: str, lake_dir: st
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     warehouse = Lake(spark, lake.path("streams/sales_star"))
-    staged = replay(lake, "stg_sales", MIN_WAREHOUSE_BATCHES)
-    drain(lake, "sales_star", staged, lambda batch: load_star(warehouse, {star.SALES: batch}))
+
+    def load(batch: DataFrame) -> None:
+        load_star(warehouse, {star.SALES: batch}, increments=[star.SALES])
+
+    drain(lake, "sales_star", replay(lake, "stg_sales", MIN_WAREHOUSE_BATCHES), load)
     facts = views.dated_sales(warehouse).join(warehouse.read("dim_vehicle"), "vehicle_id")
     return facts.select("id", *star.SALES.key, *star.SALES.named_key, "units_sold")
 

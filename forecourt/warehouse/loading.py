@@ -7,7 +7,7 @@ leaves no fact without its dimension rows, and running it again completes it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,26 +28,31 @@ def load_staged(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
 def load_pending(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
     """Do what `load_staged` does, at the cost of the rows that were staged since the last call.
 
-    Once the facts are written, the table `<staging>_merges` gets a load with the number of the
-    last staging load that they cover. Without such a mark, the whole staging table is loaded.
+    Once the facts are written, the table `<staging>_merges` gets the number of the last staging
+    load that they cover. Without such a mark, the whole staging table is loaded.
     """
-    pending, marks = {}, []
-    now = lake.spark.sql("SELECT current_timestamp() AS merged_at")
+    pending, increments, marks = {}, [], []
     for fact in facts:
         staging, merges = lake.table(fact.staging), lake.table(f"{fact.staging}_merges")
-        staged, merged = staging.last_number(), merges.last_number()
+        mark = lake.spark.sql(f"SELECT {staging.last_number()} AS load_no, now() AS merged_at")
+        marks.append(partial(merges.append, mark))
+        if merged := merges.greatest("load_no"):
+            increments.append(fact)
         pending[fact] = staging.read_after(merged) if merged else staging.read()
-        if staged > merged:
-            marks.append(partial(merges.append, now, staged))
-    added = load_star(lake, pending)
+    added = load_star(lake, pending, increments)
     side_by_side(lake.spark, marks)
     return added
 
 
-def load_star(lake: Lake, staged: Mapping[Fact, DataFrame]) -> dict[Fact, DataFrame]:
-    """Load dimensions and then facts; return the rows that each fact gained."""
+def load_star(
+    lake: Lake, staged: Mapping[Fact, DataFrame], increments: Collection[Fact] = ()
+) -> dict[Fact, DataFrame]:
+    """Load dimensions and then facts; return the rows that each fact gained.
+
+    `increments` names the facts whose staged rows are only a recent part of their history.
+    """
     load_dimensions(lake, staged)
-    steps = [partial(load_facts, lake, fact, rows) for fact, rows in staged.items()]
+    steps = [partial(load_facts, lake, fact, rows, fact in increments) for fact, rows in staged.items()]
     return dict(zip(staged, side_by_side(lake.spark, steps)))
 
 
@@ -66,25 +71,25 @@ def load_dimension(lake: Lake, dimension: Dimension, *staged: DataFrame) -> Data
     stored = table.read_or_empty()
     key = dimension.key
     members = union_all(rows.withColumnsRenamed(WAREHOUSE_NAMES).select(*key) for rows in staged)
-    unseen = absent_from(members.distinct(), stored, key, nullable=key)
+    unseen = absent_from(members.distinct(), stored, key, nullable=key, unique=True)
     derived = {dimension.id: new_id(key, stored.select(dimension.id)), **dimension.attributes()}
     return table.append(unseen.withColumns(derived))
 
 
-def load_facts(lake: Lake, fact: Fact, staged: DataFrame) -> DataFrame:
+def load_facts(lake: Lake, fact: Fact, staged: DataFrame, is_increment: bool = False) -> DataFrame:
     """Add one fact for each staged key that has none and return the added facts.
 
     Staged rows are reduced to one per key before any join, which also shrinks a hot key in the
-    tasks that read it. Of the stored facts, only those of the staged dates are read.
+    tasks that read it. An increment is compared only with the stored facts of its own dates.
     """
     table = lake.table(fact.table)
     staged = staged.withColumnsRenamed(WAREHOUSE_NAMES)
     stored = rivals = table.read_or_empty()
-    if DATES in fact.dimensions and table.exists():
+    if is_increment and DATES in fact.dimensions and table.exists():
         dates = lake.read(DATES.table).join(staged.select(*DATES.key).distinct(), list(DATES.key))
         rivals = in_periods_of(stored, dates, DATES.id)
     settled = staged.groupBy(*fact.named_key).agg(F.expr(fact.winner).alias(fact.measure))
-    unseen = absent_from(with_ids(lake, fact, settled), rivals, fact.key, nullable=fact.own_key)
+    unseen = absent_from(with_ids(lake, fact, settled), rivals, fact.key, nullable=fact.own_key, unique=True)
     return table.append(unseen.withColumn(fact.id, new_id(fact.key, stored.select(fact.id))))
 
 
@@ -113,7 +118,7 @@ def upsert_facts(lake: Lake, fact: Fact, latest: DataFrame) -> DataFrame:
     )
     changes = materialize(changed, "fact-changes")
     if not changes.isEmpty():
-        untouched = absent_from(stored, changes, [fact.id])
+        untouched = absent_from(stored, changes, [fact.id], unique=True)
         table.replace(untouched.unionByName(changes.select(*stored.columns)))
     return changes
 

@@ -29,9 +29,9 @@ def sales(lake: Lake) -> DataFrame:
 
 
 def monthly_sales(lake: Lake) -> DataFrame:
-    """`units` per `vehicle_id` and `month_no`: at most twelve rows a year for any vehicle."""
+    """`units` and `facts` per `vehicle_id` and `month_no`: at most twelve rows a year for any vehicle."""
     months = sales(lake).groupBy("vehicle_id", month_number("full_date").alias("month_no"))
-    return months.agg(F.sum("units_sold").alias("units"))
+    return months.agg(F.sum("units_sold").alias("units"), F.count("*").alias("facts"))
 
 
 def vehicles(lake: Lake, *names: str) -> DataFrame:

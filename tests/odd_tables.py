@@ -41,7 +41,7 @@ SHEET_FILES = [
     ("export_3/a.csv", moment("2025-03-05T12:00"), "Make,Model,Jan-25\r\n\r\n"),
     ("export_3/b.csv", moment("2025-03-05T12:00"), ""),
     ("export_4/a.csv", moment("2025-04-05T12:00"), "Make,Model,Total\nAcme,Bolt,7"),
-    ("export_5/deep/a.csv", moment("2025-09-05T12:00"), "Make,Model,Jan-25,Feb-25,Jun-24\nAcme,Bolt,10.0,21,2"),
+    ("export_5/x/a.csv", moment("2025-09-05T12:00"), "Make,Model,Jan-25,Feb-25,Jun-24\nAcme,Bolt,10.0,21,2"),
     ("export_6/a.csv", moment("2025-06-05T12:00"), LATEST_SHEET),
     ("export_6/b.csv", moment("2025-06-06T12:00"), "juil-24,Model,Make\r\n7,Cub,Nova\r\n8,Cub\r\n"),
     ("export_7/a.csv.tmp", moment("2025-07-05T12:00"), "Make,Model,Jan-25\nAcme,Bolt,1"),
@@ -154,8 +154,8 @@ STG_SERIES = [
     (day("2025-02-01"), "PRICES", math.nan, 2025, 2),
     (day("2025-02-01"), None, 0.0, 2025, 2),
     (None, " NEW", -0.0, None, None),
-    *((day("2024-01-01") + timedelta(days), "DAILY", 1.0, 2024, 1) for days in (0, 1, 1, 2, 5, 6, 10, 11, 30)),
-    *((day("2024-01-01") + timedelta(days), "PAIR", 1.0, 2024, 1) for days in (0, 4, 11)),
+    *((date(2024, 1, number), "DAILY", 1.0, 2024, 1) for number in (1, 2, 2, 3, 6, 7, 11, 12, 31)),
+    *((date(2024, 1, number), "PAIR", 1.0, 2024, 1) for number in (1, 5, 12)),
 ]
 
 STG_RECALLS = [

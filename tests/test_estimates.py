@@ -30,7 +30,8 @@ def test_distinct_vehicles_are_within_five_percent(spark, data_dir):
              FROM stg_sales WHERE units_sold > 0 AND COLUMNS('sale_date|vehicle') IS NOT NULL
              GROUP BY ROLLUP (1, 2) HAVING count(*) > 0"""
     estimated = rows_of(estimates.approx_distinct_vehicles(spark, data_dir))
-    for (*group, vehicles), (*exact_group, exact) in zip(estimated, rows_of(run_sql(data_dir, sql)), strict=True):
+    counted = rows_of(run_sql(data_dir, sql))
+    for (*group, vehicles), (*exact_group, exact) in zip(estimated, counted, strict=True):
         assert group == exact_group
         assert abs(vehicles - exact) <= max(2, 0.05 * exact)
 
@@ -40,7 +41,8 @@ def test_stored_sketches_answer_for_any_span_of_months(spark, crowded_dir, lake_
     winter = spark.read.parquet(f"{lake_dir}/marts/vehicle_sketches").where("month IN (12, 1)")
     sql = "SELECT count(DISTINCT vehicle_model) FROM stg_sales WHERE month(sale_date) IN (12, 1)"
     ((exact,),) = rows_of(run_sql(crowded_dir, sql))
-    assert winter.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").first()[0] == pytest.approx(exact, 0.05)
+    (estimate,) = winter.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").first()
+    assert estimate == pytest.approx(exact, rel=0.05)
 
 
 def test_quantiles_are_values_within_a_percent_of_their_rank(spark, data_dir):

@@ -7,12 +7,13 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt import GateError, Lake
 from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds
 from forecourt.feeds.staging import load_history
 from forecourt.schemas import STORED_TABLES
-from forecourt.sources.tables import Table
+from forecourt.sources.tables import MARK_SUCCESS
 from forecourt.warehouse import star
 from forecourt.warehouse.integrity import enforce_integrity
 from forecourt.warehouse.loading import with_names
@@ -30,11 +31,12 @@ SALES_FACTS = [
 
 
 def deliveries(spark, received=MONDAY, sheet=SHEET, observations=(("2020-01-01", "3.5"),), records=(RECALL,)):
-    return {
-        SALES_FEED: frame(spark, "sheet_files", [(f"export_{received:%Y%m%d}/a.csv", received, sheet)]),
-        SERIES_FEED: frame(spark, "series_responses", [(received.day, "A", received, 200, payload(*observations))]),
-        RECALL_FEED: frame(spark, "record_files", [(f"year=2025/{received.day}.json", received, json.dumps(records))]),
+    rows = {
+        SALES_FEED: (f"export_{received:%Y%m%d}/a.csv", received, sheet),
+        SERIES_FEED: (received.day, "A", received, 200, payload(*observations)),
+        RECALL_FEED: (f"year=2025/{received.day}.json", received, json.dumps(records)),
     }
+    return {feed: frame(spark, feed.deliveries, [row]) for feed, row in rows.items()}
 
 
 def contents(lake):
@@ -76,11 +78,13 @@ def test_a_second_run_adds_nothing_and_the_next_day_only_what_is_new(spark, lake
 
 
 def test_a_failed_gate_stops_its_own_feed_only(spark, lake):
-    faulty = deliveries(spark, sheet="Make,Model,Jan-20\nZeta,Arc,-1\n", observations=[{"date": "2020-01-01"}])
-    outcomes = run_feeds(lake, faulty, MONDAY)
+    sheet = "Make,Model,Jan-20\nZeta,Arc,-1\n"
+    outcomes = run_feeds(lake, deliveries(spark, sheet=sheet, observations=[{"date": "2020-01-01"}]), MONDAY)
 
-    assert [one.error and one.error.rule for one in outcomes] == ["no_negative_units", "MISSING_COLUMNS", None]
-    assert {name for name, rows in contents(lake).items() if rows} == {"stg_recalls", "dim_vehicle", "fact_recalls"}
+    failed_rules = [one.error and one.error.rule for one in outcomes]
+    assert failed_rules == ["no_negative_units", "MISSING_COLUMNS", None]
+    filled = {name for name, rows in contents(lake).items() if rows}
+    assert filled == {"stg_recalls", "dim_vehicle", "fact_recalls"}
     assert rows_of(lake.read("run_log").drop("detail")) == [
         (MONDAY, "recalls", "warehouse", "SUCCESS"),
         (MONDAY, "sales", "quality", "FAILED"),
@@ -102,18 +106,20 @@ def test_an_unforeseen_error_is_raised_after_the_other_feeds_are_loaded(spark, l
     assert rows_of(failures) == [("sales", "ingest", "no space left")]
 
 
-def test_a_run_that_stops_before_each_of_its_writes_in_turn_still_completes(spark, lake_dir, monkeypatch):
+def test_a_run_that_dies_within_each_of_its_writes_in_turn_still_completes(spark, lake_dir, monkeypatch):
     sheets = {SALES_FEED: deliveries(spark)[SALES_FEED]}
-    append = Table.append
+    write = DataFrameWriter.parquet
     for doomed in ("stg_sales", "stg_sales_history", "dim_vehicle", "fact_sales", "stg_sales_merges"):
 
-        def stopping(table, *arguments, doomed=doomed):
-            if table.folder.endswith(doomed):
-                raise OSError(f"stopped before {doomed}")
-            return append(table, *arguments)
+        def dying(writer, folder, doomed=doomed):
+            """Leaves the files of the doomed table in place, but not their marker."""
+            if f"/{doomed}/" not in folder:
+                return write(writer, folder)
+            write(writer.option(MARK_SUCCESS, False), folder)
+            raise OSError(f"died in {doomed}")
 
         with monkeypatch.context() as patch, pytest.raises(OSError, match=doomed):
-            patch.setattr(Table, "append", stopping)
+            patch.setattr(DataFrameWriter, "parquet", dying)
             run_feeds(Lake.open(spark, None, lake_dir), sheets)
 
     lake = Lake.open(spark, None, lake_dir)

@@ -8,6 +8,7 @@ import pytest
 from forecourt import Lake
 from forecourt.runtime import scratch_folder
 from forecourt.schemas import STORED_TABLES
+from forecourt.sources.tables import MARK_SUCCESS
 from tests.support import TABLES, files_under, frame, rows_of
 
 
@@ -46,8 +47,7 @@ def test_a_write_that_fails_changes_nothing(spark, lake, write):
 
 def test_files_without_a_success_marker_do_not_count(spark, lake):
     table = lake.table("dim_indicator")
-    unmarked = indicators(spark, (1, "A")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.folder}/version=0/load=1")
+    indicators(spark, (1, "A")).write.option(MARK_SUCCESS, False).parquet(f"{table.folder}/version=0/load=1")
 
     assert not table.exists()
     table.append(indicators(spark, (2, "B")))

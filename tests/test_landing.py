@@ -97,8 +97,9 @@ def test_cleaned_records_keep_all_fields_and_skipped_files_are_listed(spark, lak
     recalls.transform(lake, frame(spark, "record_files", RECORD_FILES))
 
     cleaned = spark.read.parquet(lake.path("cleaned/recalls")).where("recall_id = 'R3'")
-    others = ["fields['units_affected'].text", "fields['units_affected'].number", "fields['remedy.steps'].list"]
-    assert rows_of(cleaned.selectExpr(*others)) == [(None, 5.0, "[]"), ("5", None, "[]")]
+    others = cleaned.select("fields.units_affected.text", "fields.units_affected.number")
+    assert rows_of(others) == [(None, 5.0), ("5", None)]
+    assert rows_of(cleaned.selectExpr("fields['remedy.steps'].list")) == [("[]",), ("[]",)]
     skipped = spark.read.parquet(lake.path("audit/recalls_skipped_files")).select("file_path")
     assert rows_of(skipped) == [(f"year=2025/month=01/day=02/{name}.json",) for name in "abc"]
 

@@ -41,7 +41,8 @@ def quality(spark, lake_dir, model):
 @pytest.mark.parametrize("data", ALL_DATA)
 def test_imputed_months_equal_plain_proportional_fitting(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    sql = f"SELECT vehicle_id, month_start - DATE '1970-01-01', sum(units_sold)::DOUBLE FROM {SALES} GROUP BY ALL"
+    sql = f"""SELECT vehicle_id, month_start - DATE '1970-01-01', sum(units_sold)::DOUBLE
+              FROM {SALES} GROUP BY ALL"""
     cells = rows_of(run_sql(data_dir, sql))
     positive, reported = [cell for cell in cells if cell[2] > 0], {cell[:2] for cell in cells}
     gaps = brute_force.raked_gaps(positive) if positive else []
@@ -54,15 +55,16 @@ def test_imputed_months_equal_plain_proportional_fitting(request, spark, data):
 @pytest.mark.parametrize("data", ALL_DATA)
 def test_regressions_equal_those_of_numpy(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    last_values = ", ".join(f"arg_max(value, full_date) FILTER (series_id = '{one}')" for one in sales.PREDICTOR_SERIES)
+    last_values = ", ".join(
+        f"arg_max(value, full_date) FILTER (series_id = '{one}')" for one in sales.PREDICTOR_SERIES
+    )
     sql = f"""SELECT make, list([target] || predictors)
               FROM (SELECT make, month_start, avg(units_sold) AS target FROM {SALES} GROUP BY ALL)
               JOIN (SELECT month_start + INTERVAL 1 MONTH AS month_start, [{last_values}] AS predictors
                     FROM {OBSERVATIONS} GROUP BY 1) USING (month_start)
               WHERE make IS NOT NULL AND list_count(predictors) = 3 GROUP BY make HAVING count(*) >= 36"""
-    expected = [
-        (make, len(points), *brute_force.least_squares(points)) for make, points in rows_of(run_sql(data_dir, sql))
-    ]
+    makes = rows_of(run_sql(data_dir, sql))
+    expected = [(make, len(points), *brute_force.least_squares(points)) for make, points in makes]
     assert expected or data == "empty_dir"
     assert_close(rows_of(sales.make_macro_regression(spark, data_dir)), expected, tolerance=1e-8)
 
@@ -81,14 +83,16 @@ def test_every_vehicle_on_sale_in_december_gets_twelve_sound_forecasts(request,
 
 def test_forecasts_beat_repeating_december_without_seeing_their_year(spark, sample_dir, past_dir, lake_dir):
     forecasts = rows_of(sales.vehicle_sales_forecast(spark, sample_dir, lake_dir))
-    sql = f"SELECT vehicle_id, sum(units_sold)::BIGINT FROM {SALES} WHERE month_start = '2023-12-01' GROUP BY 1"
+    sql = f"""SELECT vehicle_id, sum(units_sold)::BIGINT
+              FROM {SALES} WHERE month_start = '2023-12-01' GROUP BY ALL"""
     december = dict(rows_of(run_sql(sample_dir, sql)))
     held_out = [row for row in forecasts if row[3] is not None]
     error = np.mean([abs(actual - forecast) for _, _, forecast, actual in held_out])
     baseline = np.mean([abs(actual - december[vehicle]) for vehicle, _, _, actual in held_out])
 
     assert error < 0.6 * baseline
-    assert tuple(quality(spark, lake_dir, "sales_forecast")) == pytest.approx((len(held_out), error, baseline))
+    reported = tuple(quality(spark, lake_dir, "sales_forecast"))
+    assert reported == pytest.approx((len(held_out), error, baseline))
     blind = sales.vehicle_sales_forecast(spark, past_dir).drop("actual_units")
     assert rows_of(blind) == [row[:3] for row in forecasts]
 
@@ -102,7 +106,8 @@ def test_segments_are_settled_and_tight(request, spark, lake_dir, data):
               GROUP BY ALL HAVING count(*) = 12"""
     vehicles, means = zip(*rows_of(run_sql(data_dir, sql)))
     profiles = np.array(means) / np.sum(means, axis=1, keepdims=True)
-    ids, segments, distances, peaks = map(np.array, zip(*rows_of(sales.vehicle_season_segments(spark, data_dir, lake_dir))))
+    result = rows_of(sales.vehicle_season_segments(spark, data_dir, lake_dir))
+    ids, segments, distances, peaks = map(np.array, zip(*result))
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(4)])
     to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)
 
@@ -130,8 +135,8 @@ def test_every_vehicle_sold_last_year_gets_a_risk(request, spark, data):
 
 def test_risks_rank_next_years_recalls_without_seeing_them(spark, sample_dir, past_dir, lake_dir):
     risks = rows_of(recalls.recall_risk_model(spark, sample_dir, lake_dir))
-    hit, spared = (np.array([risk for _, risk, recalled in risks if recalled is side]) for side in (True, False))
-    area = (np.sign(hit[:, None] - spared).mean() + 1) / 2
+    _, risk, recalled = map(np.array, zip(*risks))
+    area = (np.sign(risk[recalled, None] - risk[~recalled]).mean() + 1) / 2
 
     assert area > 0.66
     assert quality(spark, lake_dir, "recall_risk").area_under_roc == pytest.approx(area, abs=0.005)
@@ -145,7 +150,7 @@ def test_components_are_named_for_recalls_that_were_held_out(spark, sample_dir,
     named = rows_of(recalls.recall_component_classifier(spark, sample_dir, lake_dir))
     sql = f"""SELECT recall_id, min(nullif(component, '')) FROM ({sql_definition("record_columns")})
               WHERE recall_id <> '' AND summary <> '' GROUP BY 1"""
-    accuracy = np.mean([component == predicted for _, split, component, predicted in named if split == "test"])
+    accuracy = np.mean([known == predicted for _, split, known, predicted in named if split == "test"])
 
     assert [(row[0], row[2]) for row in named] == rows_of(run_sql(sample_dir, sql))
     assert accuracy > 0.7

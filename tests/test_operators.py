@@ -79,7 +79,7 @@ def test_a_gate_names_the_first_failed_rule_and_the_report_has_them_all(spark):
 def test_filling_backward_crosses_the_blocks_of_a_hot_key(scattered):
     marks = {("hot", 3), ("hot", 700), ("hot", 701), ("cold", 2)}
     sizes = {"cold": 5, "hot": 900, "unmarked": 3}
-    rows = [(key, at, at if (key, at) in marks else None) for key, size in sizes.items() for at in range(size)]
+    rows = [(key, at, at if (key, at) in marks else None) for key in sizes for at in range(sizes[key])]
     expected = [
         (key, at, min((mark for of, mark in marks if of == key and mark >= at), default=None))
         for key, at, _ in rows
@@ -113,7 +113,8 @@ def test_smoothing_in_blocks_equals_the_recurrence(scattered, alpha):
 def test_components_of_chains_hubs_and_loops_that_no_task_sees_whole(scattered):
     chance = random.Random(5)
     chain = chance.sample(range(-300, 0), 300)
-    edges = [*pairwise(chain), *((1_000, leaf) for leaf in range(500, 700)), (5_000, 5_000), (2**62, -(2**62))]
+    edges = [*pairwise(chain), *((1_000, leaf) for leaf in range(500, 700))]
+    edges += [(5_000, 5_000), (2**62, -(2**62))]
     edges += [(chance.randrange(400), chance.randrange(400)) for _ in range(220)] * 2
     chance.shuffle(edges)
 
@@ -185,6 +186,7 @@ def test_least_squares_is_null_where_the_fit_is_not_unique(spark):
         "collinear": [(noise, a, 0.3 * a + 0.7) for noise, a, _ in draws],
     }
     rows = [(key, *point) for key, points in groups.items() for point in points]
-    fits = least_squares(frame(spark, "key string, y double, a double, b double", rows), "key", "y", ["a", "b"])
+    table = frame(spark, "key string, y double, a double, b double", rows)
+    fits = least_squares(table, "key", "y", ["a", "b"])
     expected = [(key, 30, *brute_force.least_squares(points)) for key, points in groups.items()]
     assert_close(rows_of(fits), expected)

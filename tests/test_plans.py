@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from forecourt import Lake
 from forecourt.catalog import all_jobs
 from forecourt.feeds import recalls, sales, series
+from forecourt.feeds.runs import SALES_FEED, run_feeds
 from forecourt.operators.frames import look_up
 from forecourt.plans.feeds.runs import daily_run_all_feeds
 from forecourt.plans.reports.sales import top_models_by_make_year
 from forecourt.runtime import MAX_BROADCAST_ROWS, broadcast_if_small
+from tests.support import frame, moment
 
 # A join without keys, Python on executors, or a window that is not partitioned.
 UNSCALABLE = re.compile(
@@ -61,13 +63,18 @@ def test_reports_are_keyed_and_partitioned_throughout(large, odd_dir, written_pl
         assert not UNSCALABLE.search(plan)
 
 
-def test_the_daily_run_needs_no_broadcast_and_prunes_the_stored_tables(large, odd_dir, lake_dir, written_plans):
+def test_daily_runs_need_no_broadcast_and_do_not_reread_history(large, odd_dir, lake_dir, written_plans):
     daily_run_all_feeds(large, odd_dir, lake_dir)
+    next_sheet = ("export_9/a.csv", moment("2025-10-05T12:00"), "Make,Model,Aug-25,Sep-25\nAcme,Bolt,1,2")
+    run_feeds(Lake.open(large, odd_dir, lake_dir), {SALES_FEED: frame(large, "sheet_files", [next_sheet])})
     for folder, plan in written_plans.items():
         assert not UNSCALABLE.search(plan) and "Broadcast" not in plan, folder
 
-    assert re.search(r"PushedFilters: [^\n]*In\(sale_date", written_plans[f"{lake_dir}/staging/stg_sales/version=0/load=1"])
-    assert re.search(r"PushedFilters: [^\n]*In\(date_id", written_plans[f"{lake_dir}/warehouse/fact_sales/version=0/load=1"])
+    staging = written_plans[f"{lake_dir}/staging/stg_sales/version=0/load=2"]
+    facts = written_plans[f"{lake_dir}/warehouse/fact_sales/version=0/load=2"]
+    assert re.search(r"PushedFilters: [^\n]*In\(sale_date", staging)
+    assert re.search(r"PushedFilters: [^\n]*In\(date_id", facts)
+    assert "stg_sales/version=0/load=2" in facts and "stg_sales.parquet" not in facts
 
 
 def test_the_latest_snapshot_is_picked_in_the_scan(large, odd_dir):
@@ -77,7 +84,8 @@ def test_the_latest_snapshot_is_picked_in_the_scan(large, odd_dir):
 
 def test_bodies_are_parsed_in_one_place_of_a_plan(large, odd_dir):
     lake = Lake.open(large, odd_dir)
-    for rows in (series.daily_observations(lake.read("series_responses")), recalls.clean(lake.read("record_files"))):
+    observations = series.daily_observations(lake.read("series_responses"))
+    for rows in (observations, recalls.clean(lake.read("record_files"))):
         assert sum("parseJson" in line for line in plan_of(rows).splitlines()) == 1
 
 

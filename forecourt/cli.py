@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from forecourt.catalog import all_jobs
 from forecourt.feeds.fetching import incremental_requests
 from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds
+from forecourt.operators.gates import GateError
 from forecourt.schemas import STORED_TABLES
 from forecourt.session import build_session
 from forecourt.sources.files import read_files, read_series_files
 from forecourt.sources.lake import Lake
-from forecourt.sources.service import HttpService
+from forecourt.sources.service import URL_SETTING, HttpService
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -25,7 +26,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    return arguments.command(arguments)
+    try:
+        return arguments.command(arguments)
+    except (FileNotFoundError, GateError) as error:
+        raise SystemExit(f"forecourt: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -106,8 +110,11 @@ def _run_daily(arguments: argparse.Namespace) -> int:
 
 
 def _fetch(lake: Lake, series_ids: Sequence[str]) -> DataFrame:
+    service = HttpService.from_settings(lake.spark)
+    if not service.url:
+        raise SystemExit(f"forecourt daily: --fetch needs the setting {URL_SETTING}")
     wanted = lake.spark.createDataFrame([(series_id,) for series_id in series_ids], "series_id string")
-    return HttpService.from_settings(lake.spark)(incremental_requests(wanted, lake.read("stg_series")))
+    return service(incremental_requests(wanted, lake.read("stg_series")))
 
 
 def _compact(arguments: argparse.Namespace) -> int:

@@ -38,12 +38,12 @@ class LandingArea:
         """
         day = utc_day("received_at")
         levels = {level: F.date_format(day, pattern) for level, pattern in DAY_FOLDERS.items()}
+        days = [row[0] for row in files.withColumns(levels).selectExpr(DAY_FOLDER).distinct().collect()]
         counted = count_records(files).withColumn("file_size_bytes", F.octet_length("body").cast("bigint"))
         rows = counted.select(*LANDED_FILE).withColumns(levels)
-        self._raw().write_partitions(rows)
+        self._raw().write_partitions(rows, len(days))
 
-        days = files.withColumns(levels).selectExpr(DAY_FOLDER).distinct().collect()
-        landed = self._raw().read(rows.schema).where(F.expr(DAY_FOLDER).isin([row[0] for row in days]))
+        landed = self._raw().read(rows.schema).where(F.expr(DAY_FOLDER).isin(days))
         entries = landed.withColumns(
             {
                 "landing_folder": F.expr(DAY_FOLDER),
@@ -67,3 +67,16 @@ class LandingArea:
 
     def _manifest(self) -> Dataset:
         return self.lake.dataset(f"audit/{self.feed}_manifest", tuple(DAY_FOLDERS))
+
+
+def last_deliveries(landed: DataFrame) -> DataFrame:
+    """Leave out the files that were delivered again on a later day, as after a correction."""
+    repeated = (
+        landed.groupBy("file_path")
+        .agg(F.max("received_at").alias("last_received_at"), F.count("*").alias("deliveries"))
+        .where("deliveries > 1")
+    )
+    if repeated.isEmpty():
+        return landed
+    is_last = "last_received_at IS NULL OR received_at = last_received_at"
+    return landed.join(repeated, "file_path", "left").where(is_last).select(*landed.columns)

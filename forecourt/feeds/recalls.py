@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from forecourt.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 SOURCE = "recall_records_json"
+SKIPPED_FILES = "audit/recalls_skipped_files"
 NAMES = ("vehicle_make", "vehicle_model", "recall_id")
 PARTITIONS = ("year", "ingestion_date")
 
@@ -133,16 +135,20 @@ def record_objects() -> Column:
     return F.array_compact(F.coalesce("listed", lone))
 
 
-def records(parsed: DataFrame) -> DataFrame:
+def records(parsed: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """One row per record of `parse`d files: its place, its partitions and its raw `leaves`.
 
-    `year` is that of the path, or 0, and not any year that the record states.
+    `year` is that of the path, or 0, and not any year that the record states. `only` names, in
+    lower case, the top-level members that are worth flattening.
     """
     year = F.coalesce(folder_value("file_path", "year").try_cast("int"), F.lit(0))
+    record = F.col("record")
+    if only is not None:
+        record = F.map_filter(record, lambda name, _value: F.lower(name).isin(*sorted(only)))
     return (
         parsed.withColumns({"year": year, "ingestion_date": utc_day("received_at")})
         .select("file_path", *PARTITIONS, F.posexplode(record_objects()).alias("position", "record"))
-        .withColumn("leaves", computed_once(leaves(F.col("record"))))
+        .withColumn("leaves", computed_once(leaves(record)))
         .selectExpr("file_path", "position + 1 AS record_no", *PARTITIONS, "leaves")
     )
 
@@ -186,9 +192,12 @@ def field_columns(raw: Column, kinds: Mapping[str, str]) -> dict[str, Column]:
 
 def text_fields(files: DataFrame, *names: str) -> DataFrame:
     """Per record: its file, its day and the named fields as cleaned text, null where that is empty."""
+    # Any underscore in a name may stand for a level of nesting.
+    members = {start for name in names for start in accumulate(name.split("_"), "{}_{}".format)}
     picked = as_rows([field_columns(F.col("leaves"), dict.fromkeys(names, "text"))])
     filled = [f"nullif({name}, '') AS {name}" for name in names]
-    return records(parse(files)).select("*", picked).selectExpr("file_path", "ingestion_date", *filled)
+    flattened = records(parse(files), members).select("*", picked)
+    return flattened.selectExpr("file_path", "ingestion_date", *filled)
 
 
 def comparable_fields(raw: Column) -> Column:
@@ -214,14 +223,11 @@ def clean(files: DataFrame) -> DataFrame:
     return distinct.withColumn("fields", F.map_from_arrays("fields.field", values))
 
 
-def report_skipped(lake: Lake, files: DataFrame) -> DataFrame:
+def report_skipped(lake: Lake, files: DataFrame) -> None:
     """List the malformed files of a batch in the lake's audit area."""
-    dataset = lake.dataset("audit/recalls_skipped_files")
     malformed = counted(files).where("record_count IS NULL").select("file_path", "received_at")
-    skipped = dataset.replace(malformed.hint("rebalance"))
-    if count := skipped.count():
-        log.warning("skipped %d malformed record files, listed in %s", count, dataset.folder)
-    return skipped
+    if count := lake.publish(SKIPPED_FILES, malformed.hint("rebalance")).count():
+        log.warning("skipped %d malformed record files, listed in %s", count, lake.path(SKIPPED_FILES))
 
 
 def transform(lake: Lake, files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from forecourt.feeds import recalls, sales, series
+from forecourt.feeds.landing import last_deliveries
 from forecourt.operators.frames import as_rows
 from forecourt.operators.gates import GateError, enforce
 from forecourt.runtime import side_by_side
@@ -47,7 +48,7 @@ class Outcome:
 
 def _land_sales(lake: Lake, deliveries: DataFrame) -> DataFrame:
     sales.ingest(lake, deliveries)
-    return sales.latest_snapshot(sales.landing_area(lake).files())
+    return last_deliveries(sales.latest_snapshot(sales.landing_area(lake).files()))
 
 
 def _land_series(lake: Lake, deliveries: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from forecourt.sources.lake import Lake
 
 SOURCE = "used_cars_csv"
 KEY = ("sale_date", "vehicle_make", "vehicle_model")
+PERIOD = ("year", "month")
 
 # The sheet's columns that hold no figures, and the cells that stand for a missing name.
 DESCRIPTIVE_COLUMNS = ("Make", "Model", "Logo")
@@ -146,9 +147,9 @@ def clean(files: DataFrame, month_of: MonthReader = label_month) -> DataFrame:
     return distinct.withColumns(year_and_month("sale_date"))
 
 
-def transform(lake: Lake, snapshot: DataFrame) -> DataFrame:
+def transform(lake: Lake, snapshot: DataFrame, month_of: MonthReader = label_month) -> DataFrame:
     """Write the cleaned snapshot by year and month, in place of the last one, and read it back."""
-    return lake.dataset("cleaned/sales", ("year", "month")).replace(clean(snapshot))
+    return lake.dataset("cleaned/sales", PERIOD).replace(clean(snapshot, month_of))
 
 
 def quality_report(rows: DataFrame) -> DataFrame:
@@ -163,9 +164,8 @@ def with_whole_units(rows: DataFrame) -> DataFrame:
 
 def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Append and return the rows whose vehicle and month are not staged yet."""
-    key = (*KEY, "year", "month")
     staged = in_periods_of(lake.table("stg_sales").read_or_empty(), batch, "sale_date")
-    unseen = absent_from(with_whole_units(batch), staged, key)
+    unseen = absent_from(with_whole_units(batch), staged, [*KEY, *PERIOD])
     return append_staged(lake, "stg_sales", unseen, run_time)
 
 

@@ -177,7 +177,7 @@ def _land(lake: Lake, responses: DataFrame, days: Sequence[date]) -> None:
     if _raw(lake).exists():
         kept = absent_from(landed_payloads(lake, days), payloads, LANDING_KEY, unique=True)
         payloads = payloads.union(kept)
-    _raw(lake).write_partitions(payloads)
+    _raw(lake).write_partitions(payloads, len(days))
 
 
 def _validation_counts() -> list[Column]:

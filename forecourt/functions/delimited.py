@@ -14,8 +14,8 @@ CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def header_names(body: Column) -> Column:
-    first_line = F.rtrim(F.substring_index(body, "\n", 1), F.lit("\r"))
-    return F.transform(written_cells(F.ltrim(first_line, F.lit(BYTE_ORDER_MARK))), unquote)
+    first_line = F.regexp_replace(F.substring_index(body, "\n", 1), rf"\A{BYTE_ORDER_MARK}|\r\z", "")
+    return F.transform(written_cells(first_line), unquote)
 
 
 def data_lines(body: Column) -> Column:

@@ -19,7 +19,10 @@ def records_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def records_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check that record files are well-formed and list records, per folder and for the whole feed."""
+    """Check that record files are well-formed and list records, per folder and for the whole feed.
+
+    This only reports. The gate that stops the feed is `feeds.recalls.enforce_valid`.
+    """
     files = Lake.open(spark, data_dir, lake_dir).read("record_files")
     counts = materialize(recalls.validation_counts(files), "record-counts")
     feed_verdict = recalls.feed_totals(counts).select(recalls.verdict()).scalar()
@@ -33,7 +36,10 @@ def records_transform(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def recalls_quality_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check staged recalls for emptiness, a year column and duplicate rows."""
+    """Check staged recalls for emptiness, a year column and duplicate rows.
+
+    Hand the report to `operators.gates.enforce` to stop a load at the first failed rule.
+    """
     staged = Lake.open(spark, data_dir, lake_dir).table("stg_recalls")
     return recalls.quality_report(staged.read_as_stored())
 
@@ -71,7 +77,7 @@ def records_schema_drift(spark: SparkSession, data_dir: str, lake_dir: str | Non
     records = recalls.records(recalls.parse(lake.read("record_files"))).selectExpr(
         "file_path", "record_no", "ingestion_date", "map_from_arrays(leaves.name, leaves.value) AS fields"
     )
-    united = lake.dataset("history/recall_records").replace(records)
+    united = lake.publish("history/recall_records", records)
 
     # Both collections below hold one entry per calendar day.
     days = united.groupBy("ingestion_date").agg(F.count("*").alias("records"))
@@ -132,4 +138,4 @@ def manufacturer_directory(spark: SparkSession, data_dir: str, lake_dir: str | N
             F.max("ingestion_date").alias("last_seen"),
         )
     )
-    return lake.dataset("marts/manufacturers").replace(directory)
+    return lake.publish("marts/manufacturers", directory)

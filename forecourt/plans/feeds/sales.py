@@ -12,10 +12,13 @@ from forecourt.functions.dates import ALL_FRENCH_MONTHS, label_month, year_and_m
 from forecourt.operators import gates
 from forecourt.operators.incremental import first_per_key
 from forecourt.runtime import materialize
+from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+REJECTED_SNAPSHOTS = "audit/sales_rejected_snapshots"
+
 
 def sales_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the delivered CSV files unchanged under their UTC day and return the manifest."""
@@ -25,7 +28,10 @@ def sales_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 
 def sales_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check every snapshot for rows and for Make and Model, and mark the latest one."""
+    """Check every snapshot for rows and for Make and Model, and mark the latest one.
+
+    This only reports. The gate that stops the feed is `feeds.sales.enforce_valid`.
+    """
     files = Lake.open(spark, data_dir, lake_dir).read("sheet_files")
     latest = sales.csv_files(files).selectExpr("max(snapshot)").scalar()
     return sales.validation_report(files).withColumn("is_latest", F.col("snapshot") == latest)
@@ -38,7 +44,10 @@ def sales_transform(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 
 def sales_quality_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check staged sales for emptiness, negative units and duplicate rows."""
+    """Check staged sales for emptiness, negative units and duplicate rows.
+
+    Hand the report to `operators.gates.enforce` to stop a load at the first failed rule.
+    """
     return sales.quality_report(Lake.open(spark, data_dir, lake_dir).read("stg_sales"))
 
 
@@ -84,7 +93,7 @@ def sales_rejected_cells(spark: SparkSession, data_dir: str, lake_dir: str | Non
         .where("cell != '' AND fault IN ('missing_name', 'bad_units')")
         .select("file_path", "row_no", "label", "vehicle_make", "vehicle_model", "cell", "fault")
     )
-    return lake.dataset("audit/sales_rejected_cells").replace(rejected)
+    return lake.publish("audit/sales_rejected_cells", rejected)
 
 
 def sales_recover_french_months(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -113,15 +122,13 @@ def sales_snapshot_backfill(spark: SparkSession, data_dir: str, lake_dir: str |
                            WHEN least_units < 0 THEN '{sales.NO_NEGATIVE_UNITS.name}' END AS rule"""
     least_units = figures.groupBy("snapshot").agg(F.min("units_sold").alias("least_units"))
     judged = sales.validation_report(files).join(least_units, "snapshot", "left")
-    audit = lake.dataset("audit/sales_rejected_snapshots")
-    rejected = audit.replace(judged.selectExpr("snapshot", failed_rule).dropna())
+    rejected = lake.publish(REJECTED_SNAPSHOTS, judged.selectExpr("snapshot", failed_rule).dropna())
     if count := rejected.count():
-        log.warning("rejected %d sales snapshots, listed in %s", count, audit.folder)
+        log.warning("rejected %d sales snapshots, listed in %s", count, lake.path(REJECTED_SNAPSHOTS))
 
     accepted = figures.join(rejected, "snapshot", "left_anti")
     history = first_per_key(accepted, sales.KEY, ["snapshot", "units_sold"])
-    dataset = lake.dataset("history/sales", ("year", "month"))
-    written = dataset.replace(history.withColumns(year_and_month("sale_date")))
+    written = lake.publish("history/sales", history.withColumns(year_and_month("sale_date")), sales.PERIOD)
     return written.select(*sales.KEY, "units_sold", "snapshot")
 
 
@@ -151,7 +158,7 @@ def staged_partition_reprocess(spark: SparkSession, data_dir: str, lake_dir: str
     runs twice, as in a retried job, which must change nothing.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
-    monthly = lake.dataset("history/sales_by_month", ("year", "month"))
+    monthly = Dataset(spark, lake.new_output("history/sales_by_month"), sales.PERIOD)
     staged = (
         lake.read("stg_sales")
         .where("sale_date IS NOT NULL")

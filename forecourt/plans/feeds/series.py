@@ -26,7 +26,10 @@ def series_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 
 
 def series_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check the payloads of every series for observations and for date and value fields."""
+    """Check the payloads of every series for observations and for date and value fields.
+
+    This only reports. The gate that stops the feed is `feeds.series.enforce_valid`.
+    """
     return series.validation_report(Lake.open(spark, data_dir, lake_dir).read("series_responses"))
 
 
@@ -37,7 +40,10 @@ def series_transform(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def series_quality_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check staged observations for emptiness, null values and nothing but zeros."""
+    """Check staged observations for emptiness, null values and nothing but zeros.
+
+    Hand the report to `operators.gates.enforce` to stop a load at the first failed rule.
+    """
     return series.quality_report(Lake.open(spark, data_dir, lake_dir).read("stg_series"))
 
 
@@ -145,7 +151,7 @@ def series_revision_history(spark: SparkSession, data_dir: str, lake_dir: str |
             F.lead("valid_from").over(in_turn).alias("valid_to"),
         )
     )
-    return lake.dataset("history/series_revisions").replace(versions)
+    return lake.publish("history/series_revisions", versions)
 
 
 def fetch_failure_streaks(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -13,5 +13,5 @@ log = logging.getLogger(__name__)
 
 def report_quality(lake: Lake, model: str, measures: DataFrame) -> None:
     """Log one row of held-out measures and keep it in `models/<model>_quality`."""
-    written = lake.dataset(f"models/{model}_quality").replace(measures)
+    written = lake.publish(f"models/{model}_quality", measures)
     log.info("held-out quality of %s: %s", model, written.first().asDict())

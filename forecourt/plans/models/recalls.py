@@ -127,11 +127,8 @@ def risk_examples(lake: Lake, last_year: int) -> DataFrame:
 
 
 def _keep(lake: Lake, name: str, model: PipelineModel, quality: DataFrame) -> None:
-    steps = [
-        lambda: model.write().overwrite().save(lake.path(f"models/{name}")),
-        lambda: report_quality(lake, name, quality),
-    ]
-    side_by_side(lake.spark, steps)
+    folder = lake.new_output(f"models/{name}")
+    side_by_side(lake.spark, [lambda: model.save(folder), lambda: report_quality(lake, name, quality)])
 
 
 def _ranking_quality(risks: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def vehicle_sales_forecast(
             "december_units",
         )
     )
-    written = lake.dataset("models/sales_forecast").replace(forecasts)
+    written = lake.publish("models/sales_forecast", forecasts)
     errors = written.selectExpr(
         "count(actual_units) AS held_out_months",
         "avg(abs(actual_units - forecast_units)) AS mean_absolute_error",
@@ -106,7 +106,7 @@ def vehicle_season_segments(spark: SparkSession, data_dir: str, lake_dir: str |
     mean_profiles = segments.groupBy("segment").agg(
         F.count("*").alias("vehicles"), *(F.avg(name).alias(name) for name in months)
     )
-    lake.dataset("models/season_profiles").write(mean_profiles)
+    lake.publish("models/season_profiles", mean_profiles)
     return segments.select("vehicle_id", "segment", "distance", "peak_month")
 
 

@@ -43,7 +43,7 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str, lake_dir: str |
         .groupBy("year", "month")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(vehicle, DISTINCT_SKETCH_BITS).alias("sketch"))
     )
-    sketches = lake.dataset("marts/vehicle_sketches").replace(monthly)
+    sketches = lake.publish("marts/vehicle_sketches", monthly)
     return sketches.rollup("year", "month").agg(
         F.sum("rows").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles")
     )

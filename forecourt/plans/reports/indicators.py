@@ -119,7 +119,7 @@ def sales_macro_extract(
         .join(broadcast_if_small(in_force, lake.read("dim_date").count()), "full_date")
         .select("id", "full_date", "make", "model", "units_sold", *headline_series.values())
     )
-    return lake.dataset("marts/sales_macro").replace(extract)
+    return lake.publish("marts/sales_macro", extract)
 
 
 def sales_leading_indicators(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_number, month_start, year_and_month
 from forecourt.operators.frames import look_up
 from forecourt.runtime import materialize
+from forecourt.sources.folders import MARK_SUCCESS
 from forecourt.sources.lake import Lake
 from forecourt.warehouse import views
 
@@ -145,8 +146,8 @@ def sales_wide_export(spark: SparkSession, data_dir: str, lake_dir: str | None =
         .groupBy("make", "model", "year")
         .agg(*map(F.expr, months))
     )
-    folder = lake.path("exports/sales_by_month")
-    sheet.write.mode("overwrite").options(**SHEET_FORMAT).csv(folder)
+    folder = lake.new_output("exports/sales_by_month")
+    sheet.write.option(MARK_SUCCESS, True).options(**SHEET_FORMAT).csv(folder)
     exported = spark.read.schema(sheet.schema).options(multiLine=True, **SHEET_FORMAT).csv(folder)
     # The reader takes an empty name for null, and no exported name is null.
     return exported.fillna({"make": "", "model": ""})

@@ -15,7 +15,10 @@ from forecourt.warehouse.integrity import integrity_report
 
 
 def warehouse_integrity_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Count the violations of every primary, natural and foreign key of the star schema."""
+    """Count the violations of every primary, natural and foreign key of the star schema.
+
+    This only reports. The gate that fails on any violation is `warehouse.integrity.enforce_integrity`.
+    """
     return integrity_report(Lake.open(spark, data_dir, lake_dir))
 
 

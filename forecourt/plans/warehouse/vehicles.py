@@ -37,7 +37,7 @@ def vehicle_name_standardize(spark: SparkSession, data_dir: str, lake_dir: str |
         "standard.model AS standard_model",
         "spellings",
     )
-    return lake.dataset("marts/vehicle_names").replace(mapping)
+    return lake.publish("marts/vehicle_names", mapping)
 
 
 def recall_vehicle_fuzzy_match(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -114,6 +114,15 @@ AUDIT: dict[str, Columns] = {
 
 LAYERS = {"deliveries": DELIVERIES, "staging": STAGING, "warehouse": WAREHOUSE, "audit": AUDIT}
 
+# The column by which a table's files are sorted, so that a scan for a few periods skips the rest.
+SORTED_BY = {
+    "stg_sales": "sale_date",
+    "stg_series": "observation_date",
+    "stg_recalls": "year",
+    "fact_sales": "date_id",
+    "fact_macro": "date_id",
+}
+
 # The nine tables that the daily run keeps.
 STORED_TABLES = (*STAGING, *WAREHOUSE)
 

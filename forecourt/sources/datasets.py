@@ -1,4 +1,4 @@
-"""Plain Parquet datasets for what a rerun replaces: landed days, cleaned batches and reports."""
+"""Plain Parquet datasets, partitioned or not."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folders import escape_glob, path_exists
+from forecourt.sources.folders import MARK_SUCCESS, escape_glob, path_exists
+
+# With this few partitions, every task may write a file to each of them, and no shuffle is due.
+FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -33,20 +36,20 @@ class Dataset:
         """Make `rows` the whole dataset."""
         self._write(rows, "static")
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in and leave the files of the others alone."""
-        self._write(rows, "dynamic")
+    def write_partitions(self, rows: DataFrame, count: int | None = None) -> None:
+        """Replace the partitions that `rows` fall in, `count` of them if that is known, and keep the rest."""
+        self._write(rows, "dynamic", gather=count is None or count > FEW_PARTITIONS)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole dataset and read it back."""
         self.write(rows)
         return self.read(rows.schema)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, overwrite_mode: str, gather: bool = True) -> None:
+        if self.partition_by and gather:
             # Gathers a small partition into one file and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.folder)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).option(MARK_SUCCESS, True)
+        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.folder)

@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The write option that makes Spark leave a `_SUCCESS` file. Some clusters turn it off by default.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import scratch_folder, side_by_side
-from forecourt.schemas import LAYERS, STORED_TABLES
+from forecourt.schemas import LAYERS, SORTED_BY, STORED_TABLES
 from forecourt.session import apply_job_settings
 from forecourt.sources.datasets import Dataset
+from forecourt.sources.folders import list_paths
 from forecourt.sources.tables import Table
 
 
@@ -31,10 +33,6 @@ class Lake:
         apply_job_settings(spark)
         return cls(spark, (lake_dir or scratch_folder(spark, "lake")).rstrip("/"), data_dir)
 
-    def without_base(self) -> Lake:
-        """The same root without the given tables, for jobs that start from an empty warehouse."""
-        return Lake(self.spark, self.root)
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -42,7 +40,8 @@ class Lake:
         for layer, tables in LAYERS.items():
             if name in tables:
                 base = self.base and f"{self.base.rstrip('/')}/{name}.parquet"
-                return Table(self.spark, self.path(f"{layer}/{name}"), tables[name], base)
+                folder = self.path(f"{layer}/{name}")
+                return Table(self.spark, folder, tables[name], base, SORTED_BY.get(name))
         raise KeyError(f"no table is called {name}")
 
     def read(self, name: str) -> DataFrame:
@@ -53,4 +52,20 @@ class Lake:
         side_by_side(self.spark, [self.table(name).create for name in STORED_TABLES])
 
     def dataset(self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> Dataset:
+        """A dataset in a fixed place, which a rerun replaces as a whole or partition by partition."""
         return Dataset(self.spark, self.path(name), partition_by, sort_by)
+
+    def new_output(self, name: str) -> str:
+        """A new folder for this run's edition of an output. Earlier editions stay readable."""
+        return self.path(f"{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+    def latest_output(self, name: str) -> str:
+        """The folder of the newest finished edition of an output, be it rows or a saved model."""
+        finished = list_paths(self.spark, self.path(name), "run=*/{_SUCCESS,metadata}")
+        if not finished:
+            raise FileNotFoundError(f"nothing has been written to {self.path(name)}")
+        return finished[-1].rpartition("/")[0]
+
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write `rows` as a new edition of an output and read them back."""
+        return Dataset(self.spark, self.new_output(name), partition_by).replace(rows)

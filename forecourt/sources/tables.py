@@ -14,19 +14,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import Columns, ddl
-from forecourt.sources.folders import escape_glob, list_paths, path_exists
+from forecourt.sources.folders import MARK_SUCCESS, escape_glob, list_paths, path_exists
 
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-LOAD_FOLDER = re.compile(r".*/version=(\d+)/load=(\d+)")
+LOAD_FOLDER = re.compile(r".*/version=(\w+)/load=(\d+)")
+
+# A table's first version, depending on whether its loads add to given data or to nothing.
+ON_BASE = "base"
+FROM_EMPTY = "0"
 
 
 class Load(NamedTuple):
     """One write to a table. A load that replaces the table gives its number to a new version."""
 
-    version: int
     number: int
+    version: str
     folder: str
 
+    @property
+    def is_append(self) -> bool:
+        return self.version != str(self.number)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,6 +47,7 @@ class Table:
     folder: str
     columns: Columns
     base: str | None = None
+    sort_by: str | None = None
 
     def exists(self) -> bool:
         return bool(self.paths())
@@ -62,49 +70,64 @@ class Table:
 
     def read_after(self, number: int) -> DataFrame:
         """Read what was written after load `number`: everything, if the table was replaced since."""
-        current = set(self.paths())
-        later = [load.folder for load in self.loads() if load.number > number]
-        return self._scan(*(folder for folder in later if folder in current))
+        _, current = self._current()
+        return self._scan(*(load.folder for load in current if load.number > number))
+
+    def read_newest(self) -> DataFrame:
+        """Read the last write that had any rows."""
+        paths = self.paths()
+        for path in reversed(paths[1:]):
+            if not (rows := self._scan(path)).isEmpty():
+                return rows
+        return self._scan(*paths[:1])
 
     def appends_after(self, number: int) -> dict[int, DataFrame]:
         """The rows of each append after load `number`, by its number, even if they were compacted since."""
-        appends = [load for load in self.loads() if load.number > number and load.number != load.version]
+        appends = [load for load in self.loads() if load.is_append and load.number > number]
         return {load.number: self._scan(load.folder) for load in appends}
 
+    def greatest(self, column: str) -> int:
+        """The greatest number in a column, or 0 if there is none."""
+        return (self.exists() and self.read().selectExpr(f"max({column})").first()[0]) or 0
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, all or none, and return them as written."""
-        version = max((load.version for load in self.loads()), default=0)
+        version, _ = self._current()
         return self._write(rows, version, self._next_number())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. The earlier version stays current until they are written."""
         number = self._next_number()
-        return self._write(rows, number, number)
+        return self._write(rows, str(number), number)
 
     def compact(self) -> None:
-        """Rewrite the many small loads of a long-lived table as one load of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the table as one load. The scan packs small files together, so no shuffle is needed."""
+        self.replace(self.read())
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first, including those of replaced versions."""
         return self._find("version=*/load=*/_SUCCESS")
 
-    def greatest(self, column: str) -> int:
-        """The greatest number in a column, or 0 if there is none."""
-        return (self.exists() and self.read().selectExpr(f"max({column})").first()[0]) or 0
-
     def last_number(self) -> int:
         """The number of the newest finished load, or 0 if there is none."""
         return max((load.number for load in self.loads()), default=0)
 
     def paths(self) -> list[str]:
         """The Parquet paths that make up the table now."""
+        version, current = self._current()
+        folders = [load.folder for load in current]
+        return [self.base, *folders] if version == ON_BASE else folders
+
+    def _current(self) -> tuple[str, list[Load]]:
+        """The current version and its loads."""
         loads = self.loads()
-        version = max((load.version for load in loads), default=0)
-        paths = [load.folder for load in loads if load.version == version]
-        if version == 0 and self.base and path_exists(self.spark, self.base):
-            return [self.base, *paths]
-        return paths
+        has_base = self.base is not None and path_exists(self.spark, self.base)
+        if not loads:
+            return (ON_BASE if has_base else FROM_EMPTY), []
+        version = loads[-1].version
+        if version == ON_BASE and not has_base:
+            raise FileNotFoundError(f"{self.folder} only adds to a given table: name its data folder too")
+        return version, [load for load in loads if load.version == version]
 
     def _existing_paths(self) -> list[str]:
         if paths := self.paths():
@@ -113,7 +136,7 @@ class Table:
 
     def _find(self, pattern: str) -> list[Load]:
         matches = map(LOAD_FOLDER.match, list_paths(self.spark, self.folder, pattern))
-        return sorted(Load(int(match[1]), int(match[2]), match[0]) for match in matches if match)
+        return sorted(Load(int(match[2]), match[1], match[0]) for match in matches if match)
 
     def _next_number(self) -> int:
         """Unfinished loads keep their numbers, so that no folder is ever written twice."""
@@ -125,8 +148,11 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, version: int, number: int) -> DataFrame:
+    def _write(self, rows: DataFrame, version: str, number: int) -> DataFrame:
         folder = f"{self.folder}/version={version}/load={number}"
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        rows.selectExpr(*typed).write.option(MARK_SUCCESS, True).parquet(folder)
+        rows = rows.selectExpr(*typed)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
+        rows.write.option(MARK_SUCCESS, True).parquet(folder)
         return self._scan(folder)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from forecourt.runtime import spread
 from forecourt.schemas import ddl
-from forecourt.sources.folders import escape_glob, path_exists
+from forecourt.sources.folders import MARK_SUCCESS, escape_glob, path_exists
 from forecourt.sources.lake import Lake
-from forecourt.sources.tables import MARK_SUCCESS
 
 # Bounds the work that a stop can cost when a stream has a long backlog.
 MAX_BATCH_BYTES = 256 * 1024**3

@@ -80,17 +80,19 @@ def load_facts(lake: Lake, fact: Fact, staged: DataFrame, is_increment: bool = F
     """Add one fact for each staged key that has none and return the added facts.
 
     Staged rows are reduced to one per key before any join, which also shrinks a hot key in the
-    tasks that read it. An increment is compared only with the stored facts of its own dates.
+    tasks that read it. An increment is compared only with the stored facts of its own dates, and
+    finds the highest id among the newest facts, since every load numbers above those before it.
     """
     table = lake.table(fact.table)
     staged = staged.withColumnsRenamed(WAREHOUSE_NAMES)
-    stored = rivals = table.read_or_empty()
+    stored = table.read_or_empty()
+    stored_ids = (table.read_newest() if is_increment else stored).select(fact.id)
     if is_increment and DATES in fact.dimensions and table.exists():
         dates = lake.read(DATES.table).join(staged.select(*DATES.key).distinct(), list(DATES.key))
-        rivals = in_periods_of(stored, dates, DATES.id)
+        stored = in_periods_of(stored, dates, DATES.id)
     settled = staged.groupBy(*fact.named_key).agg(F.expr(fact.winner).alias(fact.measure))
-    unseen = absent_from(with_ids(lake, fact, settled), rivals, fact.key, nullable=fact.own_key, unique=True)
-    return table.append(unseen.withColumn(fact.id, new_id(fact.key, stored.select(fact.id))))
+    unseen = absent_from(with_ids(lake, fact, settled), stored, fact.key, nullable=fact.own_key, unique=True)
+    return table.append(unseen.withColumn(fact.id, new_id(fact.key, stored_ids)))
 
 
 def upsert_facts(lake: Lake, fact: Fact, latest: DataFrame) -> DataFrame:

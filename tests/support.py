@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt import Lake
 from forecourt.schemas import DELIVERIES, STAGING, WAREHOUSE
 
 TABLES = {**DELIVERIES, **STAGING, **WAREHOUSE}
@@ -52,6 +53,10 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def published(lake: Lake, name: str) -> DataFrame:
+    return lake.spark.read.parquet(lake.latest_output(name))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from forecourt.plans.reports import estimates
-from tests.support import day, rows_of, run_sql, write_tables
+from tests.support import day, published, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +36,9 @@ def test_distinct_vehicles_are_within_five_percent(spark, data_dir):
         assert abs(vehicles - exact) <= max(2, 0.05 * exact)
 
 
-def test_stored_sketches_answer_for_any_span_of_months(spark, crowded_dir, lake_dir):
-    estimates.approx_distinct_vehicles(spark, crowded_dir, lake_dir)
-    winter = spark.read.parquet(f"{lake_dir}/marts/vehicle_sketches").where("month IN (12, 1)")
+def test_stored_sketches_answer_for_any_span_of_months(spark, crowded_dir, lake):
+    estimates.approx_distinct_vehicles(spark, crowded_dir, lake.root)
+    winter = published(lake, "marts/vehicle_sketches").where("month IN (12, 1)")
     sql = "SELECT count(DISTINCT vehicle_model) FROM stg_sales WHERE month(sale_date) IN (12, 1)"
     ((exact,),) = rows_of(run_sql(crowded_dir, sql))
     (estimate,) = winter.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").first()

@@ -13,7 +13,7 @@ from forecourt import GateError, Lake
 from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds
 from forecourt.feeds.staging import load_history
 from forecourt.schemas import STORED_TABLES
-from forecourt.sources.tables import MARK_SUCCESS
+from forecourt.sources.folders import MARK_SUCCESS
 from forecourt.warehouse import star
 from forecourt.warehouse.integrity import enforce_integrity
 from forecourt.warehouse.loading import with_names
@@ -92,6 +92,17 @@ def test_a_failed_gate_stops_its_own_feed_only(spark, lake):
     ]
 
 
+def test_a_corrected_file_takes_the_place_of_the_one_that_failed(spark, lake):
+    def deliver(*files):
+        (outcome,) = run_feeds(lake, {SALES_FEED: frame(spark, "sheet_files", files)})
+        return outcome.error
+
+    faulty, corrected = "Make,Model,Feb-20\nZeta,Arc,-3", "Make,Model,Feb-20\nZeta,Arc,3"
+    assert deliver(("export/a.csv", MONDAY, SHEET), ("export/b.csv", MONDAY, faulty))
+    assert not deliver(("export/b.csv", TUESDAY, corrected))
+    assert named(lake, star.SALES) == SALES_FACTS
+
+
 def test_an_unforeseen_error_is_raised_after_the_other_feeds_are_loaded(spark, lake):
     def no_space(_lake, _deliveries):
         raise OSError("no space left")

@@ -8,8 +8,8 @@ import pytest
 from forecourt import Lake
 from forecourt.runtime import scratch_folder
 from forecourt.schemas import STORED_TABLES
-from forecourt.sources.tables import MARK_SUCCESS
-from tests.support import TABLES, files_under, frame, rows_of
+from forecourt.sources.folders import MARK_SUCCESS
+from tests.support import TABLES, files_under, frame, published, rows_of
 
 
 def indicators(spark, *rows):
@@ -33,6 +33,13 @@ def test_a_lake_is_a_working_copy_of_its_base(spark, tables, lake_dir):
     assert files_under(data_dir) == given
 
 
+def test_a_working_copy_cannot_be_read_without_its_base(spark, tables, lake_dir):
+    lake = Lake.open(spark, tables(dim_indicator=[(1, "A")]), lake_dir)
+    lake.table("dim_indicator").append(indicators(spark, (2, "B")))
+    with pytest.raises(FileNotFoundError, match="name its data folder too"):
+        Lake.open(spark, None, lake_dir).table("dim_indicator").read_or_empty()
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_write_that_fails_changes_nothing(spark, lake, write):
     table = lake.table("dim_indicator")
@@ -64,7 +71,7 @@ def test_compaction_keeps_the_rows_and_frees_the_table_from_its_base(spark, tabl
 
     table.compact()
     assert len(table.paths()) == 1
-    assert rows_of(lake.without_base().read("dim_indicator")) == rows_of(before)
+    assert rows_of(Lake.open(spark, None, lake_dir).read("dim_indicator")) == rows_of(before)
     assert rows_of(table.read_after(9)) == rows_of(before)
 
 
@@ -91,6 +98,16 @@ def test_writing_partitions_leaves_the_files_of_the_others_alone(spark, lake):
     assert rows_of(dataset.replace(frame(spark, "units int, month int", []))) == []
 
 
+def test_the_latest_output_is_the_newest_finished_edition(spark, lake):
+    first = lake.publish("marts/names", indicators(spark, (1, "A")))
+    lake.publish("marts/names", indicators(spark, (2, "B")))
+    with pytest.raises(Exception, match="disk full"):
+        lake.publish("marts/names", failing_rows(spark))
+
+    assert rows_of(published(lake, "marts/names")) == [(2, "B")]
+    assert rows_of(first) == [(1, "A")]
+
+
 def session_with(master, settings):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -8,7 +8,7 @@ import pytest
 from forecourt import GateError
 from forecourt.feeds import recalls, sales, series
 from tests.odd_tables import RECALL, RECORD_FILES, SHEET_FILES, payload
-from tests.support import day, files_under, frame, in_order, moment, rows_of
+from tests.support import day, files_under, frame, in_order, moment, published, rows_of
 
 NOON = moment("2025-01-05T12:00")
 NEXT_NOON = moment("2025-01-06T12:00")
@@ -100,7 +100,7 @@ def test_cleaned_records_keep_all_fields_and_skipped_files_are_listed(spark, lak
     others = cleaned.select("fields.units_affected.text", "fields.units_affected.number")
     assert rows_of(others) == [(None, 5.0), ("5", None)]
     assert rows_of(cleaned.selectExpr("fields['remedy.steps'].list")) == [("[]",), ("[]",)]
-    skipped = spark.read.parquet(lake.path("audit/recalls_skipped_files")).select("file_path")
+    skipped = published(lake, recalls.SKIPPED_FILES).select("file_path")
     assert rows_of(skipped) == [(f"year=2025/month=01/day=02/{name}.json",) for name in "abc"]
 
 

@@ -13,7 +13,7 @@ from forecourt import Lake
 from forecourt.definitions import sql_definition
 from forecourt.plans.models import recalls, sales
 from tests import brute_force
-from tests.support import TABLES, assert_close, frame, moment, rows_of, run_sql
+from tests.support import TABLES, assert_close, frame, moment, published, rows_of, run_sql
 
 ALL_DATA = ["odd_dir", "sample_dir", "empty_dir"]
 SALES = f"({sql_definition('named_sales')})"
@@ -34,8 +34,8 @@ def past_dir(tmp_path_factory, sample_dir):
     return str(folder)
 
 
-def quality(spark, lake_dir, model):
-    return spark.read.parquet(f"{lake_dir}/models/{model}_quality").first()
+def quality(lake, model):
+    return published(lake, f"models/{model}_quality").first()
 
 
 @pytest.mark.parametrize("data", ALL_DATA)
@@ -81,8 +81,8 @@ def test_every_vehicle_on_sale_in_december_gets_twelve_sound_forecasts(request,
     assert all(0 <= row[2] < math.inf for row in forecasts)
 
 
-def test_forecasts_beat_repeating_december_without_seeing_their_year(spark, sample_dir, past_dir, lake_dir):
-    forecasts = rows_of(sales.vehicle_sales_forecast(spark, sample_dir, lake_dir))
+def test_forecasts_beat_repeating_december_without_seeing_their_year(spark, sample_dir, past_dir, lake):
+    forecasts = rows_of(sales.vehicle_sales_forecast(spark, sample_dir, lake.root))
     sql = f"""SELECT vehicle_id, sum(units_sold)::BIGINT
               FROM {SALES} WHERE month_start = '2023-12-01' GROUP BY ALL"""
     december = dict(rows_of(run_sql(sample_dir, sql)))
@@ -91,14 +91,14 @@ def test_forecasts_beat_repeating_december_without_seeing_their_year(spark, samp
     baseline = np.mean([abs(actual - december[vehicle]) for vehicle, _, _, actual in held_out])
 
     assert error < 0.6 * baseline
-    reported = tuple(quality(spark, lake_dir, "sales_forecast"))
+    reported = tuple(quality(lake, "sales_forecast"))
     assert reported == pytest.approx((len(held_out), error, baseline))
     blind = sales.vehicle_sales_forecast(spark, past_dir).drop("actual_units")
     assert rows_of(blind) == [row[:3] for row in forecasts]
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
-def test_segments_are_settled_and_tight(request, spark, lake_dir, data):
+def test_segments_are_settled_and_tight(request, spark, lake, data):
     data_dir = request.getfixturevalue(data)
     sql = f"""SELECT vehicle_id, list(units ORDER BY month)
               FROM (SELECT vehicle_id, month(full_date) AS month, avg(units_sold) AS units
@@ -106,7 +106,7 @@ def test_segments_are_settled_and_tight(request, spark, lake_dir, data):
               GROUP BY ALL HAVING count(*) = 12"""
     vehicles, means = zip(*rows_of(run_sql(data_dir, sql)))
     profiles = np.array(means) / np.sum(means, axis=1, keepdims=True)
-    result = rows_of(sales.vehicle_season_segments(spark, data_dir, lake_dir))
+    result = rows_of(sales.vehicle_season_segments(spark, data_dir, lake.root))
     ids, segments, distances, peaks = map(np.array, zip(*result))
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(4)])
     to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)
@@ -115,7 +115,7 @@ def test_segments_are_settled_and_tight(request, spark, lake_dir, data):
     assert distances == pytest.approx(to_centres[np.arange(len(ids)), segments])
     assert (to_centres.argmin(axis=1) == segments).mean() >= 0.99
     assert (distances**2).sum() <= 0.55 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    written = rows_of(spark.read.parquet(f"{lake_dir}/models/season_profiles"))
+    written = rows_of(published(lake, "models/season_profiles"))
     assert np.array(written)[:, 2:] == pytest.approx(centres)
 
 
@@ -133,28 +133,28 @@ def test_every_vehicle_sold_last_year_gets_a_risk(request, spark, data):
     assert all(0 <= risk <= 1 for _, risk, _ in risks)
 
 
-def test_risks_rank_next_years_recalls_without_seeing_them(spark, sample_dir, past_dir, lake_dir):
-    risks = rows_of(recalls.recall_risk_model(spark, sample_dir, lake_dir))
+def test_risks_rank_next_years_recalls_without_seeing_them(spark, sample_dir, past_dir, lake):
+    risks = rows_of(recalls.recall_risk_model(spark, sample_dir, lake.root))
     _, risk, recalled = map(np.array, zip(*risks))
     area = (np.sign(risk[recalled, None] - risk[~recalled]).mean() + 1) / 2
 
     assert area > 0.66
-    assert quality(spark, lake_dir, "recall_risk").area_under_roc == pytest.approx(area, abs=0.005)
+    assert quality(lake, "recall_risk").area_under_roc == pytest.approx(area, abs=0.005)
     blind = recalls.recall_risk_model(spark, past_dir).drop("recalled")
     assert_close(rows_of(blind), [row[:2] for row in risks], tolerance=1e-7)
     examples = recalls.risk_examples(Lake.open(spark, sample_dir), 2025)
-    assert not PipelineModel.load(f"{lake_dir}/models/recall_risk").transform(examples).isEmpty()
+    assert not PipelineModel.load(lake.latest_output("models/recall_risk")).transform(examples).isEmpty()
 
 
-def test_components_are_named_for_recalls_that_were_held_out(spark, sample_dir, lake_dir):
-    named = rows_of(recalls.recall_component_classifier(spark, sample_dir, lake_dir))
+def test_components_are_named_for_recalls_that_were_held_out(spark, sample_dir, lake):
+    named = rows_of(recalls.recall_component_classifier(spark, sample_dir, lake.root))
     sql = f"""SELECT recall_id, min(nullif(component, '')) FROM ({sql_definition("record_columns")})
               WHERE recall_id <> '' AND summary <> '' GROUP BY 1"""
     accuracy = np.mean([known == predicted for _, split, known, predicted in named if split == "test"])
 
     assert [(row[0], row[2]) for row in named] == rows_of(run_sql(sample_dir, sql))
     assert accuracy > 0.7
-    assert quality(spark, lake_dir, "recall_component").accuracy == pytest.approx(accuracy)
+    assert quality(lake, "recall_component").accuracy == pytest.approx(accuracy)
 
 
 def described(tables, *records):
@@ -163,7 +163,7 @@ def described(tables, *records):
     return tables(record_files=[("a.json", moment("2025-01-01T00:00"), json.dumps(listed))])
 
 
-def test_the_classifier_learns_from_training_rows_only_and_can_be_loaded_again(spark, tables, lake_dir):
+def test_the_classifier_learns_from_training_rows_only_and_can_be_loaded_again(spark, tables, lake):
     data_dir = described(
         tables,
         ("R3", "The brake hose leaks", "Brakes"),
@@ -174,14 +174,14 @@ def test_the_classifier_learns_from_training_rows_only_and_can_be_loaded_again(s
         ("R7", "?! 42", ""),
         ("R0", "A lamp is dark", "Wiring"),
     )
-    assert rows_of(recalls.recall_component_classifier(spark, data_dir, lake_dir)) == [
+    assert rows_of(recalls.recall_component_classifier(spark, data_dir, lake.root)) == [
         ("R0", "test", "Wiring", "Lights"),
         ("R3", "train", "Brakes", "Brakes"),
         ("R4", "train", "Lights", "Lights"),
         ("R5", "train", "Brakes", "Brakes"),
         ("R7", "unlabelled", None, "Brakes"),
     ]
-    model = PipelineModel.load(f"{lake_dir}/models/recall_component")
+    model = PipelineModel.load(lake.latest_output("models/recall_component"))
     assert model.transform(frame(spark, "summary string", [("lamp",)])).first().predicted == "Lights"
 
 

@@ -70,11 +70,11 @@ def test_daily_runs_need_no_broadcast_and_do_not_reread_history(large, odd_dir,
     for folder, plan in written_plans.items():
         assert not UNSCALABLE.search(plan) and "Broadcast" not in plan, folder
 
-    staging = written_plans[f"{lake_dir}/staging/stg_sales/version=0/load=2"]
-    facts = written_plans[f"{lake_dir}/warehouse/fact_sales/version=0/load=2"]
+    staging = written_plans[f"{lake_dir}/staging/stg_sales/version=base/load=2"]
+    facts = written_plans[f"{lake_dir}/warehouse/fact_sales/version=base/load=2"]
     assert re.search(r"PushedFilters: [^\n]*In\(sale_date", staging)
     assert re.search(r"PushedFilters: [^\n]*In\(date_id", facts)
-    assert "stg_sales/version=0/load=2" in facts and "stg_sales.parquet" not in facts
+    assert "stg_sales/version=base/load=2" in facts and "stg_sales.parquet" not in facts
 
 
 def test_the_latest_snapshot_is_picked_in_the_scan(large, odd_dir):

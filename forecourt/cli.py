@@ -16,9 +16,11 @@ from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds
 from forecourt.operators.gates import GateError
 from forecourt.schemas import STORED_TABLES
 from forecourt.session import build_session
+from forecourt.sources.database import DATABASE_URL_SETTING
 from forecourt.sources.files import read_files, read_series_files
 from forecourt.sources.lake import Lake
 from forecourt.sources.service import URL_SETTING, HttpService
+from forecourt.warehouse.export import export_star
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -60,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("tables", nargs="+", choices=STORED_TABLES, metavar="TABLE")
     compact.add_argument("--lake", required=True, help="folder of the lake")
     compact.set_defaults(command=_compact)
+
+    export = commands.add_parser("export", parents=[given], help="copy the star schema to a database")
+    export.add_argument("--lake", required=True, help="folder of the lake")
+    export.add_argument("--url", help=f"JDBC URL (default: the setting {DATABASE_URL_SETTING})")
+    export.set_defaults(command=_export)
     return parser
 
 
@@ -122,3 +129,12 @@ def _compact(arguments: argparse.Namespace) -> int:
     for name in arguments.tables:
         lake.table(name).compact()
     return 0
+
+
+def _export(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    url = arguments.url or spark.conf.get(DATABASE_URL_SETTING, None)
+    if not url:
+        raise SystemExit(f"forecourt export: give --url or the setting {DATABASE_URL_SETTING}")
+    export_star(Lake.open(spark, arguments.data, arguments.lake), url)
+    return 0

@@ -53,14 +53,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal scanned rows out to all cores if their scan has no more splits than there are cores.
+    """Deal scanned rows out to all cores if their scan has fewer splits than there are cores.
 
     Raw bodies compress so well that one split can hold minutes of parsing. A large input has
-    splits enough to even out, and is not shuffled. A stream is judged by a batch `scan` of its files.
+    splits enough and is not shuffled. A stream is judged by a batch `scan` of its files.
     """
     scan = rows if scan is None else scan
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores)
 

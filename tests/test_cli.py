@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from forecourt import cli
+from forecourt import Lake, cli
 from forecourt.catalog import all_jobs
+from forecourt.schemas import WAREHOUSE
+from forecourt.sources.database import embedded_database_url
 from tests.odd_tables import RECALL, payload
 from tests.support import rows_of, write_files
 
@@ -21,7 +23,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _purpose in lines] == list(all_jobs())
 
 
-def test_raw_folders_become_a_lake_that_reports_can_read(spark, tmp_path, lake_dir, capsys):
+def test_raw_folders_become_a_lake_for_reports_and_databases(spark, tmp_path, lake_dir, capsys):
     files = {
         "sheets/export_1/a.csv": "Make,Model,Jan-25,Feb-25\nAcme,Bolt,150,50\n",
         "series/series_id=JOBLESS/2025-03-01.json": payload(("2025-01-01", "0")),
@@ -40,3 +42,13 @@ def test_raw_folders_become_a_lake_that_reports_can_read(spark, tmp_path, lake_d
     report = str(tmp_path / "report")
     assert cli.main(["run", "recalls_per_units_sold", "--lake", lake_dir, "--output", report]) == 0
     assert rows_of(spark.read.parquet(report)) == [("Acme", 2025, 200, 1, 1, 500.0)]
+
+    url = embedded_database_url()
+    assert cli.main(["export", "--lake", lake_dir, "--url", url]) == 0
+    for table in WAREHOUSE:
+        assert rows_of(spark.read.jdbc(url, table)) == rows_of(Lake(spark, lake_dir).read(table))
+
+
+def test_a_missing_table_is_one_line_and_not_a_traceback(lake_dir):
+    with pytest.raises(SystemExit, match="there is no table at .*fact_sales"):
+        cli.main(["run", "sales_rollup", "--lake", lake_dir])

@@ -1,29 +1,33 @@
-"""Iterative proportional fitting of a sparse table of entities by periods.
+"""Proportional fitting (raking) of a sparse table of entities by periods.
 
 Given the period factors, each entity's factor follows from its own total, so only the period
-factors are iterated: one number per calendar period, and one aggregation per pass. Anderson
-acceleration (Walker and Ni, 2011) cuts the number of passes to a third or less.
+factors are unknown: one number per calendar period. Scaling rows and columns in turn would find
+them, but can take thousands of passes if entities overlap little or one figure dwarfs the rest.
+Newton's method takes a handful. In each pass the tasks reduce their entities to a matrix of
+periods by periods, whose size depends on the calendar alone.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.runtime import cached, materialize
+from forecourt.runtime import materialize
 
-TOLERANCE = 1e-11
-MAX_PASSES = 2_000
+MAX_PASSES = 200
 
-# The most by which an extrapolation may move the logarithm of a factor beyond the plain pass.
-MAX_LEAP = 5.0
+# Limits on how far a pass moves the logarithm of a factor. Near the solution each step is about
+# the square of the one before, so the error after the last one is far below LAST_STEP.
+MAX_STEP = 2.0
+LAST_STEP = 1e-6
 
-# From the logarithms of the period factors to their next ones and the loss at the given ones.
-Pass = Callable[[np.ndarray], tuple[np.ndarray, float]]
+# Only the ratios of factors are determined. This much stiffness pins down their common scale.
+RIDGE = 1e-14
 
 
 def estimate_gaps(cells: DataFrame, entity: str, period: str, value: str) -> DataFrame:
@@ -33,67 +37,60 @@ def estimate_gaps(cells: DataFrame, entity: str, period: str, value: str) -> Dat
     fit reproduces every entity's and every period's total. A gap is a period between an entity's
     first and last one in which only other entities have cells.
     """
-    totals = dict(cells.groupBy(period).agg(F.sum(value)).collect())
-    first, last = min(totals, default=0), max(totals, default=0)
-    wanted = np.array([totals.get(at, 0) for at in range(first, last + 1)], float)
-    spans = cells.groupBy(entity).agg(
-        F.sort_array(F.collect_list(F.col(period) - first)).alias("slots"),
-        F.sum(value).alias("total"),
-    )
+    spans = cells.groupBy(entity).agg(F.collect_list(period).alias("periods"), F.sum(value).alias("total"))
     entities = materialize(spans, "raking")
+    totals = dict(sorted(cells.groupBy(period).agg(F.sum(value)).collect()))
+    fitted = dict(zip(totals, _period_factors(entities, totals))) if totals else {}
 
-    # Entities with cells in the same periods act as one.
-    with cached(entities.groupBy("slots").agg(F.sum("total").alias("total"))) as patterns:
-        logs = _fixed_point(lambda logs: _rake(patterns, wanted, logs), np.zeros_like(wanted))
-
-    factors = _as_array(np.where(wanted > 0, np.exp(logs), 0))
-    slot = F.col("slot")
+    first, last = min(totals, default=0), max(totals, default=0)
+    listed = json.dumps([fitted.get(at) for at in range(first, last + 1)])
+    factors = F.from_json(F.lit(listed), "array<double>")
+    reach = F.aggregate("periods", F.lit(0.0), lambda so_far, at: so_far + factors[at - first])
+    gaps = "array_except(sequence(array_min(periods), array_max(periods)), periods)"
     return (
-        entities.withColumn("factor", F.col("total") / _sum_over_slots(factors))
-        .selectExpr("*", "explode(array_except(sequence(slots[0], array_max(slots)), slots)) AS slot")
-        .select(entity, (slot + first).alias(period), (F.col("factor") * factors[slot]).alias("estimate"))
-        .where("estimate > 0")
+        entities.withColumn("factor", F.col("total") / reach)
+        .selectExpr(entity, "factor", f"explode({gaps}) AS {period}")
+        .select(entity, period, (F.col("factor") * factors[F.col(period) - first]).alias("estimate"))
+        .where("estimate IS NOT NULL")
     )
 
 
-def _rake(patterns: DataFrame, wanted: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Fit all entities to the period factors, then scale those to the `wanted` period totals."""
-    per_slot = (
-        patterns.withColumn("reach", _sum_over_slots(_as_array(np.exp(logs))))
-        .selectExpr("slots", "total / reach AS factor", "total * ln(reach) / size(slots) AS loss")
-        .selectExpr("explode(slots) AS slot", "factor", "loss")
-        .groupBy("slot")
-        .sum("factor", "loss")
-    )
-    raked, loss = logs.copy(), -wanted @ logs
-    for slot, factor_sum, loss_sum in per_slot.collect():
-        raked[slot] = np.log(wanted[slot] / factor_sum)
-        loss += loss_sum
-    return raked, loss / max(wanted.sum(), 1)
-
-
-def _fixed_point(one_pass: Pass, point: np.ndarray) -> np.ndarray:
-    """Iterate with extrapolation, and fall back on the plain pass whenever that raises the loss."""
-    images, residuals, best = [], [], np.inf
+def _period_factors(entities: DataFrame, totals: dict[int, float]) -> np.ndarray:
+    """Damping each period by its own shortfall keeps steps within MAX_STEP and fades at the solution."""
+    periods, wanted = np.array(list(totals)), np.array(list(totals.values()), float)
+    logs = np.zeros(len(periods))
     for _ in range(MAX_PASSES):
-        image, loss = one_pass(point)
-        if np.abs(image - point).max() < TOLERANCE:
-            return image
-        if len(images) > 1 and loss > best + TOLERANCE:
-            point, images, residuals = images[-1], images[-1:], residuals[-1:]
-            continue
-        images.append(image)
-        residuals.append(image - point)
-        mix = np.linalg.lstsq(np.diff(residuals, axis=0).T, residuals[-1], rcond=None)[0]
-        leap = -mix @ np.diff(images, axis=0)
-        point, best = image + leap / max(1, np.abs(leap).max() / MAX_LEAP), loss
+        coupling = _coupling(entities, periods, np.exp(logs))
+        shortfall = wanted - coupling.sum(axis=1)
+        np.fill_diagonal(coupling, 0)
+        stiffness = coupling.sum(axis=1) + np.abs(shortfall) / MAX_STEP + RIDGE * wanted
+        step = np.linalg.solve(np.diag(stiffness) - coupling, shortfall)
+        logs += step
+        if np.abs(step[:, None] - step)[coupling > 0].max(initial=0) < LAST_STEP:
+            return np.exp(logs)
     raise ArithmeticError(f"the factors did not settle within {MAX_PASSES} passes")
 
 
-def _as_array(numbers: np.ndarray) -> Column:
-    """One constant for the whole array, where `lit` would send Spark its elements one by one."""
-    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<double>")
+def _coupling(entities: DataFrame, periods: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Sum `total * share of one period * share of another` over all entities.
 
-
-def _sum_over_slots(factors: Column) -> Column:
-    return F.aggregate("slots", F.lit(0.0), lambda total, slot: total + factors[slot])
+    A row of this matrix adds up to its period's fitted total, and its entries say how that total
+    moves with the other periods' factors.
+    """
+    size = len(periods)
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = np.zeros((size, size))
+        for batch in batches:
+            rows = batch["periods"].value_parent_indices().to_numpy()
+            columns = np.searchsorted(periods, batch["periods"].flatten().to_numpy())
+            shares = np.zeros((batch.num_rows, size))
+            shares[rows, columns] = factors[columns]
+            shares /= shares.sum(axis=1, keepdims=True)
+            matrix += (shares.T * batch["total"].to_numpy()) @ shares
+        filled = np.flatnonzero(matrix)
+        yield pa.record_batch({"entry": filled, "weight": matrix.flat[filled]})
+
+    parts = entities.select("periods", "total").mapInArrow(reduce_partition, "entry long, weight double")
+    entries, weights = parts.groupBy("entry").sum("weight").toArrow().columns
+    return np.bincount(entries, weights, minlength=size * size).reshape(size, size)

@@ -164,6 +164,21 @@ def test_raking_settles_on_a_barely_connected_table(spark):
     assert_close(rows_of(gaps), brute_force.raked_gaps(chain + island, sweeps=100_000), tolerance=1e-7)
 
 
+def test_raking_recovers_factors_of_wildly_different_sizes_along_a_long_chain(scattered):
+    chance = random.Random(10)
+    by_entity = [10 ** chance.uniform(0, 5) for _ in range(70)]
+    by_period = [10 ** chance.uniform(0, 3) for _ in range(142)]
+
+    def cells(*shifts):
+        places = [(at, 2 * at + shift) for at in range(70) for shift in shifts]
+        return [(entity, period, by_entity[entity] * by_period[period]) for entity, period in places]
+
+    known = frame(scattered, "entity int, period int, units double", cells(0, 1, 3))
+    gaps = estimate_gaps(known, "entity", "period", "units")
+    # Nobody else has a cell in the last entity's gap.
+    assert_close(rows_of(gaps), cells(2)[:-1], tolerance=1e-7)
+
+
 def test_k_means_fills_the_clusters_that_its_start_leaves_empty(spark):
     corners = [(0.0, 0.0), (0.0, 10.0), (10.0, 0.0)]
     points = frame(spark, "x double, y double", [(x + shift, y) for x, y in corners for shift in (-1, 1)])

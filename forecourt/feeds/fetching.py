@@ -23,7 +23,8 @@ def incremental_requests(series_ids: DataFrame, staged: DataFrame) -> DataFrame:
 
 def recorded_service(responses: DataFrame) -> Service:
     """A service that answers each request with the latest recorded response of its series."""
-    latest = series.last_responses(responses, "series_id")
+    # Bodies compress too well for their file size to say whether they could be broadcast.
+    latest = series.last_responses(responses, "series_id").hint("merge")
     return lambda requests: requests.join(latest, "series_id", "left")
 
 

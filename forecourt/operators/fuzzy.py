@@ -4,8 +4,8 @@ Cut a name into pieces, and two edits leave all but two of the pieces intact. Ev
 therefore filed under each way of masking two of its pieces, and every query looks up each way in
 which it could have come from such a mask. Only names that meet in a bucket are compared.
 
-Names that differ only within the masked pieces all fall into one bucket. If that makes it
-crowded, the same search is applied to the masked text, which is a third as long.
+Names that differ only within the masked pieces all fall into one bucket. If it is crowded with
+both candidates and queries, the same search is applied to the masked text, which is a third as long.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from forecourt.runtime import materialize
 
 MAX_EDITS = 2
 PIECES = 6
-CROWDED_BUCKET = 500
+CROWDED_BUCKET = 300
 
 # A mask is two pieces and the number of characters by which each has grown in the query.
 Mask = tuple[int, int, int, int]
@@ -42,10 +42,10 @@ def closest_names(
     meetings = []
     while True:
         filed, sought = _masked(filed, _masks([0])), _masked(sought, _masks([-1, 0, 1]))
-        sizes = filed.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").count()
-        crowded = materialize(sizes.where(f"count > {crowded_bucket}"), "crowded-buckets")
-        roomy = filed.join(crowded, "bucket", "left_anti")
-        meetings.append(sought.drop("rest").join(roomy.drop("rest"), ["bucket", "scope"]))
+        crowded = _crowded_buckets(filed, sought, crowded_bucket)
+        # Spark sizes an exploded frame like its input, and would take it for small enough to broadcast.
+        roomy = filed.join(crowded, "bucket", "left_anti").drop("rest").hint("merge")
+        meetings.append(sought.drop("rest").join(roomy, ["bucket", "scope"]))
         if crowded.isEmpty():
             break
         filed = materialize(filed.join(crowded, "bucket", "left_semi"), "crowded-candidates")
@@ -61,6 +61,17 @@ def closest_names(
     )
 
 
+def _crowded_buckets(filed: DataFrame, sought: DataFrame, limit: int) -> DataFrame:
+    """The buckets that would take more than `limit` comparisons for each name that is in them."""
+    sizes = filed.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").agg(F.count("*").alias("filed"))
+    large = materialize(sizes.where(f"filed > {limit}"), "large-buckets")
+    if large.isEmpty():
+        return large
+    visits = sought.groupBy("bucket").agg(F.count("*").alias("sought")).hint("merge")
+    crowded = large.join(visits, "bucket").where(f"filed * sought > {limit} * (filed + sought)")
+    return materialize(crowded, "crowded-buckets")
+
+
 def _masks(growths: list[int]) -> list[Mask]:
     """Of two adjacent pieces only the joint growth matters, so one mask stands for each sum."""
     masks = {}

@@ -126,8 +126,8 @@ def test_components_of_chains_hubs_and_loops_that_no_task_sees_whole(scattered):
     assert len(labels) == sum(map(len, found.values()))
 
 
-@pytest.mark.parametrize("crowded_bucket", [500, 12])
-def test_fuzzy_search_misses_nothing(spark, crowded_bucket):
+@pytest.mark.parametrize(("crowded_bucket", "is_refined"), [(300, False), (6, True)])
+def test_fuzzy_search_misses_nothing(spark, crowded_bucket, is_refined):
     chance = random.Random(6)
     letters = "ab \N{AUTOMOBILE}"
 
@@ -153,6 +153,7 @@ def test_fuzzy_search_misses_nothing(spark, crowded_bucket):
     matches = closest_names(frame(spark, columns, queries), frame(spark, columns, candidates), crowded_bucket)
     found = {key: (distance, matched) for key, matched, distance in rows_of(matches)}
     assert found == brute_force.closest(queries, candidates)
+    assert any("crowded-queries" in path for path in matches.inputFiles()) == is_refined
 
 
 def test_raking_settles_on_a_barely_connected_table(spark):

@@ -39,7 +39,7 @@ def replay(lake: Lake, name: str, batches: int) -> DataFrame:
         if len(rows.inputFiles()) >= batches:
             folder = table.base
         else:
-            options = {"maxRecordsPerFile": math.ceil(rows.count() / batches), MARK_SUCCESS: True}
+            options = {"maxRecordsPerFile": _rows_per_file(rows.count(), batches), MARK_SUCCESS: True}
             rows.write.options(**options).mode("append").parquet(folder)
     files_per_batch = max(1, len(reader.parquet(folder).inputFiles()) // batches)
     stream = lake.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -64,3 +64,9 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _rows_per_file(rows: int, files: int) -> int:
+    """An even share, or one row less if even shares would leave nothing for the last file."""
+    share = math.ceil(rows / files)
+    return max(1, share if share * (files - 1) < rows else share - 1)

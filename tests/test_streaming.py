@@ -13,7 +13,7 @@ from forecourt.sources.tables import Table
 from forecourt.streaming import loaders, streams
 from forecourt.streaming.upserts import UpsertTable
 from tests.odd_tables import ODD_TABLES, STG_SALES
-from tests.support import TABLES, arrow_table, assert_close, frame, rows_of, run_sql
+from tests.support import TABLES, arrow_table, assert_close, frame, in_order, rows_of, run_sql
 
 
 def stop_after_loading(monkeypatch, batches):
@@ -80,6 +80,15 @@ def test_a_streamed_warehouse_keeps_its_ids_across_batches_and_stops(spark, odd_
         assert all(len(set(side)) == len(ids_and_names) for side in zip(*ids_and_names))
 
 
+@pytest.mark.parametrize("rows", [3, 4, 10])
+def test_a_replay_has_enough_batches_and_every_row_once(spark, tables, lake_dir, rows):
+    lake, batches = Lake.open(spark, tables(stg_sales=STG_SALES[:rows]), lake_dir), []
+    streams.drain(lake, "all", streams.replay(lake, "stg_sales", 3), lambda one: batches.append(rows_of(one)))
+
+    assert len(batches) >= 3
+    assert in_order(row for batch in batches for row in batch) == in_order(STG_SALES[:rows])
+
+
 def test_an_upsert_table_merges_its_loads_now_and_then(spark, lake_dir):
     table = Table(spark, lake_dir, {"key": "int", "turn": "int"})
     newest = UpsertTable(table, ["key"], [F.desc("turn")], max_loads=2)

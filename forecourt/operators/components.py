@@ -3,11 +3,12 @@
 In each pass every task solves the edges that it happens to hold, and every node then merges into
 the best-ranked root that any task found for it. Ranks are redrawn for each pass, so the graph
 shrinks by a constant factor on average, whatever its diameter. A hub's edges may lie in any
-number of tasks.
+number of tasks. Once the graph has shrunk to one chunk, a single task finishes it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -28,10 +29,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """Give each `node` of the undirected edges `(a, b)` its `component`, named after one member."""
     merges = []
     for draw in count():
-        ranked = edges.selectExpr("a", "b", f"xxhash64(a, {draw})", f"xxhash64(b, {draw})")
+        edges = materialize(edges, "edges")
+        chunks = max(math.ceil(edges.count() / edges_per_chunk), 1)
+        ranked = edges.coalesce(chunks).selectExpr("a", "b", f"xxhash64(a, {draw})", f"xxhash64(b, {draw})")
         solved = ranked.mapInArrow(_solver(edges_per_chunk), "node long, root long, rank long")
         stars = materialize(solved, "components")
-        if merges and stars.isEmpty():
+        if chunks == 1:
             break
         merged = stars.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
         merges.append(merged)
@@ -42,7 +45,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             .distinct()
         )
 
-    labels = merges.pop()
+    labels = stars.selectExpr("node", "root AS component")
     for earlier in reversed(merges):
         relabelled = look_up(earlier, labels.toDF("component", "later"), ["component"], "left")
         labels = relabelled.selectExpr("node", "coalesce(later, component) AS component")

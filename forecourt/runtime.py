@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.session import runs_in_one_process
@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 # A million rows of a few numbers each make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -70,6 +71,12 @@ def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows
 
 
+def broadcast_if_light(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Hint a broadcast of materialized `rows` of varying width if the sum of their sizes allows it."""
+    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if total <= MAX_BROADCAST_BYTES else rows
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, wait for all of them and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -28,6 +28,9 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: st
             texts = batch.cast(pa.string())
             for rows in slices(utf8_of(texts)[1]):
                 yield function(texts[rows])
+        # The worker outlives the task, and would sit on the memory of its cache while it is idle.
+        del function
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

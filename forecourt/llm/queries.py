@@ -22,13 +22,13 @@ from forecourt.llm.near_duplicates import NearDuplicates
 from forecourt.llm.neighbours import VectorIndex
 from forecourt.llm.pieces import decode_pieces, encode_pieces
 from forecourt.llm.quality import QualityModel
+from forecourt.llm.settings import apply_corpus_settings
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.token_store import TokenStore
 from forecourt.llm.toxicity import ToxicityModel
 from forecourt.llm.training import is_held_out
 from forecourt.llm.vocabularies import BYTE_LEVEL_FILE, PIECE_FILE
 from forecourt.runtime import materialize, scratch_folder
-from forecourt.session import apply_job_settings
 
 TOXICITY_THRESHOLD = 0.7
 CONTEXT_TOKENS = 512
@@ -42,7 +42,7 @@ JUNK, ABUSIVE_PROSE, CLEAN_PROSE = range(3)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    apply_job_settings(spark)
+    apply_corpus_settings(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

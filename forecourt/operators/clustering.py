@@ -22,10 +22,11 @@ SAME_POINT = 1e-12
 Centres = Mapping[int, Sequence[float]]
 
 
-def k_means(points: DataFrame, features: Sequence[str], start: Column, k: int) -> DataFrame:
+def k_means(points: DataFrame, features: Sequence[str], start: Column, k: int, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add `cluster`, from 0 to `k - 1`, and the `distance` to the mean of that cluster.
 
     `start` is the first cluster of each point. Every pass reads `points`, so pass a stored frame.
+    If the clusters have not settled after `max_passes`, that is an error and not a result.
     """
     mean = F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS mean")
     current = start.cast("int")
@@ -33,7 +34,7 @@ def k_means(points: DataFrame, features: Sequence[str], start: Column, k: int) -
     if not centres:
         return points.withColumns({"cluster": current, "distance": F.lit(0.0)})
 
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         seeded = _with_unused_clusters(points, features, centres, k)
         nearest = _nearest(features, seeded)["cluster"]
         regrouped = (
@@ -46,6 +47,8 @@ def k_means(points: DataFrame, features: Sequence[str], start: Column, k: int) -
         if moving <= SETTLED_SHARE and len(seeded) == len(centres):
             break
         current, centres = nearest, {row.cluster: row.mean for row in regrouped}
+    else:
+        raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
     cases = " ".join(f"WHEN {at} THEN {_distance(features, centre)}" for at, centre in centres.items())
     return points.withColumn("cluster", current).selectExpr("*", f"CASE cluster {cases} END AS distance")

@@ -6,13 +6,15 @@ which it could have come from such a mask. Only names that meet in a bucket are
 
 Names that differ only within the masked pieces all fall into one bucket. If it is crowded with
 both candidates and queries, the same search is applied to the masked text, which is a third as long.
+Before that, what all its candidates share at both ends is cut off, and a query pays for any edits there
+out of its two. Buckets that then hold the same candidates become one.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import union_all
@@ -22,8 +24,9 @@ MAX_EDITS = 2
 PIECES = 6
 CROWDED_BUCKET = 300
 
-# A mask is two pieces and the number of characters by which each has grown in the query.
-Mask = tuple[int, int, int, int]
+# A mask is two pieces and the number of characters by which each has grown in the query. Last
+# comes the number of edits that a query must have left to need this mask.
+Mask = tuple[int, int, int, int, int]
 
 
 def closest_names(
@@ -34,7 +37,7 @@ def closest_names(
     Gives `id`, `matched_id` and the Levenshtein `distance` for every query that has a candidate
     within two edits. The closest one wins, and among equals the smallest id.
     """
-    start = ("xxhash64(scope) AS bucket", "name AS rest")
+    start = ("xxhash64(scope) AS bucket", "name AS rest", f"{MAX_EDITS} AS edits_left")
     spellings = candidates.groupBy("scope", "name").agg(F.min("id").alias("matched_id"))
     filed = spellings.selectExpr("matched_id", "scope", "name AS matched_name", *start)
     sought = queries.selectExpr("id", "scope", "name", *start)
@@ -44,12 +47,11 @@ def closest_names(
         filed, sought = _masked(filed, _masks([0])), _masked(sought, _masks([-1, 0, 1]))
         crowded = _crowded_buckets(filed, sought, crowded_bucket)
         # Spark sizes an exploded frame like its input, and would take it for small enough to broadcast.
-        roomy = filed.join(crowded, "bucket", "left_anti").drop("rest").hint("merge")
+        roomy = filed.join(crowded, "bucket", "left_anti").drop("rest", "edits_left").hint("merge")
         meetings.append(sought.drop("rest").join(roomy, ["bucket", "scope"]))
         if crowded.isEmpty():
             break
-        filed = materialize(filed.join(crowded, "bucket", "left_semi"), "crowded-candidates")
-        sought = materialize(sought.join(crowded, "bucket", "left_semi"), "crowded-queries")
+        filed, sought = _cores(filed.join(crowded, "bucket", "left_semi"), sought.join(crowded, "bucket", "left_semi"))
 
     return (
         union_all(meetings)
@@ -72,11 +74,65 @@ def _crowded_buckets(filed: DataFrame, sought: DataFrame, limit: int) -> DataFra
     return materialize(crowded, "crowded-buckets")
 
 
+def _cores(filed: DataFrame, sought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the ends that a bucket's candidates share off them and off its queries, and name buckets by content."""
+    filed, sought = materialize(filed, "crowded-candidates"), materialize(sought, "crowded-queries")
+    ends = (
+        filed.groupBy("bucket")
+        .agg(
+            F.expr("min(rest) AS sample"),
+            F.expr(f"{_shared_length('min(rest)', 'max(rest)')} AS front"),
+            F.expr(f"{_shared_length('min(reverse(rest))', 'max(reverse(rest))')} AS back"),
+        )
+        .selectExpr("bucket", "left(sample, front) AS front", "right(sample, least(back, length(sample) - front)) AS back")
+    )
+    ends = materialize(ends, "shared-ends")
+
+    def core(front: str, back: str) -> Column:
+        return F.expr(f"substring(rest, {front} + 1, length(rest) - {front} - {back})")
+
+    filed = filed.join(ends, "bucket").withColumn("rest", core("length(front)", "length(back)")).select(*filed.columns)
+    names = materialize(filed.groupBy("bucket").agg(F.expr("bit_xor(xxhash64(matched_id, rest)) AS content")), "cores")
+
+    # An end that the query has letter for letter can be cut off without changing any distance.
+    cuts = sought.join(ends, "bucket")
+    for end, take, intact in (
+        ("front", "left", "startswith(rest, front)"),
+        ("back", "right", "endswith(substring(rest, front_cut + 1), back)"),
+    ):
+        slack = f"if({intact}, 0, edits_left)"
+        lengths = f"sequence(greatest(length({end}) - {slack}, 0), length({end}) + {slack})"
+        cuts = (
+            cuts.withColumn(f"{end}_cut", F.explode(F.expr(lengths)))
+            .withColumn("edits_left", F.expr(f"edits_left - levenshtein({take}(rest, {end}_cut), {end})"))
+            .where("edits_left >= 0")
+        )
+    sought = (
+        cuts.where("front_cut + back_cut <= length(rest)")
+        .join(names.hint("merge"), "bucket")
+        .groupBy("id", "scope", "name", F.col("content").alias("bucket"), core("front_cut", "back_cut").alias("rest"))
+        .agg(F.max("edits_left").alias("edits_left"))
+    )
+    filed = filed.join(names, "bucket").withColumn("bucket", F.col("content")).drop("content").distinct()
+    return materialize(filed, "crowded-candidates"), materialize(sought, "crowded-queries")
+
+
+def _shared_length(left: str, right: str) -> str:
+    """SQL for the number of characters with which two texts of equal length both begin."""
+    agree = f"zip_with(split({left}, ''), split({right}, ''), (one, other) -> one <=> other)"
+    return f"int(array_position(array_append({agree}, false), false)) - 1"
+
+
 def _masks(growths: list[int]) -> list[Mask]:
-    """Of two adjacent pieces only the joint growth matters, so one mask stands for each sum."""
+    """Of two adjacent pieces only the joint growth matters, so one mask stands for each sum.
+
+    A single edit lies within a mask that has the first piece, and a query without edits needs just one mask.
+    """
     masks = {}
     for (first, second), grown in product(combinations(range(PIECES), 2), product(growths, repeat=2)):
-        masks[first, second, sum(grown) if second == first + 1 else grown] = (first, second, *grown)
+        changes = (sum(grown),) if second == first + 1 else grown
+        needed = max(sum(map(abs, changes)), (first > 0) + (second > 1))
+        masks[first, second, changes] = (first, second, *grown, needed)
     return list(masks.values())
 
 
@@ -90,7 +146,8 @@ def _masked(names: DataFrame, masks: list[Mask]) -> DataFrame:
 
     intact = [between("0", "from_1"), between("to_1", "from_2"), between("to_2", "length(rest)")]
     return (
-        names.selectExpr("*", f"inline(array({listed})) AS (piece_1, piece_2, grown_1, grown_2)")
+        names.selectExpr("*", f"inline(array({listed})) AS (piece_1, piece_2, grown_1, grown_2, needed)")
+        .where("needed <= edits_left")
         .selectExpr("*", "length(rest) - grown_1 - grown_2 AS size")
         .selectExpr(
             "*",

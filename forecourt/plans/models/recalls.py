@@ -1,43 +1,45 @@
-"""Models of recalls, trained with MLlib and saved in the lake."""
+"""Models of recalls, trained on Spark and saved in the lake."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls
 from forecourt.operators.frames import look_up
+from forecourt.operators.word_model import WordModel
 from forecourt.plans.models.evaluation import report_quality
 from forecourt.runtime import materialize, side_by_side
 from forecourt.sources.lake import Lake
 from forecourt.warehouse import views
 
 RISK_YEAR = 2024
-
-# The risk model learns from the outcomes of this many years, each seen through all years before it.
 TRAINING_YEARS = 4
 RISK_FEATURES = ("own_rate", "recent_recalls", "make_rate", "volume", "age")
 
 TEST_ID_ENDINGS = ("0", "1", "2")
-WORD_SLOTS = 2**16
 
 
 def recall_risk_model(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int = RISK_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    year: int = RISK_YEAR,
+    training_years: int = TRAINING_YEARS,
 ) -> DataFrame:
     """Give each vehicle that sold in the year before `year` its probability of a recall in `year`.
 
-    A logistic regression learns from the preceding years how a vehicle's own and its make's recall
-    record carry over into the next year. `year` itself is held out. The model is saved in
-    `models/recall_risk`.
+    A logistic regression learns how a vehicle's own and its make's recall record carry over into the
+    next year. Its examples are the outcomes of the last `training_years` years, each seen through all
+    years before it. `year` itself is held out. The model is saved in `models/recall_risk`.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
-    examples = risk_examples(lake, year)
+    examples = risk_examples(lake, year, training_years)
     # One neutral example of each outcome keeps the fit defined when history is short or one-sided.
     zeros = [f"0D AS {name}" for name in RISK_FEATURES]
     neutral = spark.range(2, numPartitions=1).selectExpr("id = 1 AS recalled", *zeros)
@@ -54,7 +56,8 @@ def recall_risk_model(
     risk = F.round(vector_to_array(F.col("probability"))[1], 8)
     scored = model.transform(examples.where(f"outlook = {year}"))
     risks = scored.select("vehicle_id", risk.alias("risk"), "recalled")
-    _keep(lake, "recall_risk", model, _ranking_quality(risks))
+    folder, quality = lake.new_output("models/recall_risk"), _ranking_quality(risks)
+    side_by_side(spark, [lambda: model.save(folder), lambda: report_quality(lake, "recall_risk", quality)])
     return risks
 
 
@@ -62,34 +65,22 @@ def recall_component_classifier(spark: SparkSession, data_dir: str, lake_dir: st
     """Name the component that each recall affects from its summary, also where records lack it.
 
     Naive Bayes learns from the words of the labelled recalls, of which those whose id ends in 0, 1
-    or 2 are held out. The model is saved in `models/recall_component` and takes a `summary` column.
+    or 2 are held out. The model is saved in `models/recall_component`, for `WordModel.load`.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     described = materialize(_described_recalls(lake.read("record_files")), "recall-summaries")
-    columns = ["recall_id", "split", "component"]
-    train = described.where("split = 'train'")
-    if train.isEmpty():
-        return described.selectExpr(*columns, "string(NULL) AS predicted")
-
-    labels = StringIndexer(inputCol="component", outputCol="label").fit(train)
-    learner = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"\p{L}+", gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),
-            NaiveBayes(smoothing=0.01),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labelsArray[0]),
-        ]
-    )
-    model = learner.fit(labels.transform(train))
-    predictions = model.transform(described).select(*columns, "predicted")
+    train = described.where("split = 'train'").selectExpr("summary AS text", "component AS label")
+    model = WordModel.fit(train, lake.new_output("models/recall_component"))
+    predicted = model.predict(described.withColumnRenamed("summary", "text"))
+    predictions = materialize(predicted.select("recall_id", "split", "component", "predicted"), "components")
     accuracy = predictions.where("split = 'test'").selectExpr(
         "count(*) AS held_out_recalls", "avg(int(predicted = component)) AS accuracy"
     )
-    _keep(lake, "recall_component", model, accuracy)
+    report_quality(lake, "recall_component", accuracy)
     return predictions
 
 
-def risk_examples(lake: Lake, last_year: int) -> DataFrame:
+def risk_examples(lake: Lake, last_year: int, training_years: int = TRAINING_YEARS) -> DataFrame:
     """One row per `outlook` year and vehicle sold the year before: what was known, and what came."""
     sold = views.dated_sales(lake).selectExpr(
         "vehicle_id", "year(full_date) AS year", "1 AS sales", "units_sold AS units", "0 AS recalls"
@@ -100,7 +91,7 @@ def risk_examples(lake: Lake, last_year: int) -> DataFrame:
         .where(f"year BETWEEN 1 AND {last_year}")
         .groupBy("vehicle_id", "year")
         .agg(*(F.sum(name).alias(name) for name in ("sales", "units", "recalls")))
-        .selectExpr("*", f"explode(sequence({last_year - TRAINING_YEARS}, {last_year})) AS outlook")
+        .selectExpr("*", f"explode(sequence({last_year - training_years}, {last_year})) AS outlook")
         .selectExpr("*", "outlook - year AS ago")
         .groupBy("vehicle_id", "outlook")
         .agg(
@@ -126,13 +117,8 @@ def risk_examples(lake: Lake, last_year: int) -> DataFrame:
     )
 
 
-def _keep(lake: Lake, name: str, model: PipelineModel, quality: DataFrame) -> None:
-    folder = lake.new_output(f"models/{name}")
-    side_by_side(lake.spark, [lambda: model.save(folder), lambda: report_quality(lake, name, quality)])
-
-
 def _ranking_quality(risks: DataFrame) -> DataFrame:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", metricName="areaUnderROC", numBins=0)
     area = evaluator.evaluate(risks.withColumn("label", F.col("recalled").cast("double")))
     totals = risks.selectExpr("count(*) AS held_out_vehicles", "count_if(recalled) AS recalled")
     return totals.withColumn("area_under_roc", F.lit(area))

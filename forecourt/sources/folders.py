@@ -23,3 +23,9 @@ def list_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(list_paths(spark, path))
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave Spark's `_SUCCESS` marker in a folder that several writes have filled."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 
 from forecourt import Lake
 from forecourt.definitions import sql_definition
+from forecourt.operators.word_model import WordModel
 from forecourt.plans.models import recalls, sales
 from tests import brute_force
 from tests.support import TABLES, assert_close, frame, moment, published, rows_of, run_sql
@@ -181,11 +182,23 @@ def test_the_classifier_learns_from_training_rows_only_and_can_be_loaded_again(s
         ("R5", "train", "Brakes", "Brakes"),
         ("R7", "unlabelled", None, "Brakes"),
     ]
-    model = PipelineModel.load(lake.latest_output("models/recall_component"))
-    assert model.transform(frame(spark, "summary string", [("lamp",)])).first().predicted == "Lights"
+    model = WordModel.load(spark, lake.latest_output("models/recall_component"))
+    assert model.predict(frame(spark, "text string", [("lamp",)])).first().predicted == "Lights"
 
 
 @pytest.mark.parametrize(("recall_id", "predicted"), [("R1", None), ("R9", "Brakes")])
 def test_the_classifier_copes_with_no_or_one_training_row(spark, tables, recall_id, predicted):
     result = recalls.recall_component_classifier(spark, described(tables, (recall_id, "42", "Brakes")))
     assert rows_of(result.select("predicted")) == [(predicted,)]
+
+
+def test_the_word_model_takes_twenty_thousand_labels(spark, lake_dir):
+    own_word = "translate(string(id), '0123456789', 'abcdefghij')"
+    examples = spark.range(20_000).selectExpr(f"'the ' || {own_word} AS text", "string(id) AS label")
+    predicted = WordModel.fit(examples, lake_dir).predict(examples.where("label LIKE '%777'"))
+    assert [label for _, label, guess in rows_of(predicted) if label != guess] == []
+
+
+def test_the_risk_model_learns_from_as_many_years_as_it_is_told(spark, sample_dir):
+    examples = recalls.risk_examples(Lake.open(spark, sample_dir), 2024, training_years=7)
+    assert rows_of(examples.select("outlook").distinct()) == [(year,) for year in range(2017, 2025)]

@@ -6,14 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from forecourt.catalog import all_jobs
 from forecourt.feeds.fetching import incremental_requests
-from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds
-from forecourt.operators.gates import GateError
+from forecourt.feeds.intake import file_report
+from forecourt.feeds.runs import FEEDS, RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds, skip_days
+from forecourt.operators.gates import PASSED, GateError
 from forecourt.schemas import STORED_TABLES
 from forecourt.session import build_session
 from forecourt.sources.database import DATABASE_URL_SETTING
@@ -58,6 +60,18 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--run-time", type=_moment, help="ISO time for the audit tables (default: now, UTC)")
     daily.set_defaults(command=_run_daily)
 
+    check = commands.add_parser("check", help="judge raw files one by one, without loading them")
+    check.add_argument("--sheets", required=True, help="folder of sales sheets")
+    check.add_argument("--records", required=True, help="folder of recall record files")
+    check.add_argument("--lake", help="lake that keeps the list of faulty files (default: a new scratch folder)")
+    check.set_defaults(command=_check)
+
+    skip = commands.add_parser("skip", parents=[given], help="give up delivery days that hold a feed back")
+    skip.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    skip.add_argument("days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    skip.add_argument("--lake", required=True, help="folder of the lake")
+    skip.set_defaults(command=_skip)
+
     compact = commands.add_parser("compact", parents=[given], help="merge the loads of stored tables")
     compact.add_argument("tables", nargs="+", choices=STORED_TABLES, metavar="TABLE")
     compact.add_argument("--lake", required=True, help="folder of the lake")
@@ -97,15 +111,14 @@ def _run_daily(arguments: argparse.Namespace) -> int:
     spark = build_session()
     lake = Lake.open(spark, arguments.data, arguments.lake)
     lake.create_tables()
+    folders = {SALES_FEED: arguments.sheets, SERIES_FEED: arguments.series, RECALL_FEED: arguments.records}
     deliveries = {}
-    if arguments.sheets:
-        deliveries[SALES_FEED] = read_files(spark, arguments.sheets)
-    if arguments.series:
-        deliveries[SERIES_FEED] = read_series_files(spark, arguments.series)
+    for feed, folder in folders.items():
+        if folder:
+            read = read_series_files if feed is SERIES_FEED else read_files
+            deliveries[feed] = read(spark, folder, wanted=partial(feed.unlanded, lake))
     if arguments.fetch:
         deliveries[SERIES_FEED] = _fetch(lake, arguments.fetch)
-    if arguments.records:
-        deliveries[RECALL_FEED] = read_files(spark, arguments.records)
 
     outcomes = run_feeds(lake, deliveries, arguments.run_time)
     for outcome in outcomes:
@@ -124,6 +137,22 @@ def _fetch(lake: Lake, series_ids: Sequence[str]) -> DataFrame:
     return service(incremental_requests(wanted, lake.read("stg_series")))
 
 
+def _check(arguments: argparse.Namespace) -> int:
+    """Count the files by feed and status. The exit status is 1 unless both feeds pass."""
+    lake = Lake.open(build_session(), None, arguments.lake)
+    report = file_report(lake, read_files(lake.spark, arguments.sheets), read_files(lake.spark, arguments.records))
+    counts = sorted(report.groupBy("feed", "feed_verdict", "status").count().collect())
+    for feed, verdict, status, count in counts:
+        print(f"{feed} ({verdict}): {count} {status}")
+    return int(any(row.feed_verdict != PASSED for row in counts))
+
+
+def _skip(arguments: argparse.Namespace) -> int:
+    (feed,) = (feed for feed in FEEDS if feed.name == arguments.feed)
+    skip_days(Lake.open(build_session(), arguments.data, arguments.lake), feed, arguments.days)
+    return 0
+
+
 def _compact(arguments: argparse.Namespace) -> int:
     lake = Lake.open(build_session(), arguments.data, arguments.lake)
     for name in arguments.tables:

@@ -6,14 +6,16 @@ small deliveries is then a handful of large files, and listing or counting them
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_day
 from forecourt.functions.paths import file_name
+from forecourt.operators.incremental import absent_from
 from forecourt.schemas import LANDED_FILE, MANIFEST, ddl
 from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
@@ -22,46 +24,62 @@ from forecourt.sources.lake import Lake
 DAY_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 DAY_FOLDER = "concat('year=', year, '/month=', month, '/day=', day)"
 
+# What tells one delivery of a file from another.
+DELIVERY_KEY = ("file_path", "received_at")
+
+
+def days_of(rows: DataFrame, moment: str) -> list[date]:
+    """The UTC days on which `rows` came. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(utc_day(moment)).distinct().collect())
+
 
 @dataclass(frozen=True)
 class LandingArea:
-    """The raw files of one feed and their manifest. Landing a day again replaces that day only."""
+    """The raw files of one feed and their manifest. `count_records` adds each file's `record_count`."""
 
     lake: Lake
     feed: str
     source: str
-
-    def land(self, files: DataFrame, count_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Land delivered files, enter them in the manifest and return them as landed.
-
-        `count_records` adds each file's `record_count`.
-        """
-        day = utc_day("received_at")
-        levels = {level: F.date_format(day, pattern) for level, pattern in DAY_FOLDERS.items()}
-        days = [row[0] for row in files.withColumns(levels).selectExpr(DAY_FOLDER).distinct().collect()]
-        counted = count_records(files).withColumn("file_size_bytes", F.octet_length("body").cast("bigint"))
-        rows = counted.select(*LANDED_FILE).withColumns(levels)
-        self._raw().write_partitions(rows, len(days))
-
-        landed = self._raw().read(rows.schema).where(F.expr(DAY_FOLDER).isin(days))
-        entries = landed.withColumns(
-            {
-                "landing_folder": F.expr(DAY_FOLDER),
-                "file_name": file_name("file_path"),
-                "source": F.lit(self.source),
-                "ingestion_timestamp_utc": F.col("received_at"),
-            }
-        )
-        self._manifest().write_partitions(entries.select(*MANIFEST, *DAY_FOLDERS))
+    count_records: Callable[[DataFrame], DataFrame]
+
+    def land(self, files: DataFrame) -> DataFrame:
+        """Land delivered files in place of all that their days held, and return them as landed."""
+        days = days_of(files, "received_at")
+        self._write(self._measured(files), days)
+        return self.files(days)
+
+    def add(self, files: DataFrame, days: Sequence[date]) -> None:
+        """Land files that were delivered on `days` beside those that these days already hold."""
+        others = absent_from(self.files(days), files, DELIVERY_KEY, unique=True)
+        self._write(self._measured(files).union(others), days)
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The landed files of the given days, or of all."""
+        landed = self._raw().read(ddl(LANDED_FILE | dict.fromkeys(DAY_FOLDERS, "string")))
+        if days is not None:
+            landed = landed.where(F.concat_ws("-", *DAY_FOLDERS).isin([day.isoformat() for day in days]))
         return landed.select(*LANDED_FILE)
 
-    def files(self) -> DataFrame:
-        """The landed files of all days."""
-        return self._raw().read(ddl(LANDED_FILE))
-
     def manifest(self) -> DataFrame:
         return self._manifest().read(ddl(MANIFEST))
 
+    def _measured(self, files: DataFrame) -> DataFrame:
+        sized = self.count_records(files).withColumn("file_size_bytes", F.octet_length("body").cast("bigint"))
+        return sized.select(*LANDED_FILE)
+
+    def _write(self, files: DataFrame, days: Sequence[date]) -> None:
+        """The manifest is written last, so a file that it lists has landed."""
+        levels = {level: F.date_format(utc_day("received_at"), pattern) for level, pattern in DAY_FOLDERS.items()}
+        self._raw().write_partitions(files.withColumns(levels), len(days))
+        described = {
+            "landing_folder": F.expr(DAY_FOLDER),
+            "file_name": file_name("file_path"),
+            "source": F.lit(self.source),
+            "ingestion_timestamp_utc": F.col("received_at"),
+        }
+        entries = self.files(days).withColumns(levels).withColumns(described)
+        self._manifest().write_partitions(entries.select(*MANIFEST, *DAY_FOLDERS))
+
     def _raw(self) -> Dataset:
         return self.lake.dataset(f"raw/{self.feed}", tuple(DAY_FOLDERS), sort_by=("file_path",))
 

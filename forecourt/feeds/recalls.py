@@ -8,25 +8,36 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Collection, Mapping
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime
 from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.feeds.landing import LandingArea
+from forecourt.feeds.landing import LandingArea, days_of
+from forecourt.feeds.lookups import recalls_in_scope
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import utc_day
-from forecourt.functions.documents import MEMBERS, leaves, parse_document, part_of
+from forecourt.functions.documents import (
+    MEMBERS,
+    field_map,
+    first_list,
+    is_well_formed,
+    leaves,
+    parse_document,
+    part_of,
+    with_plain_numbers,
+)
 from forecourt.functions.numbers import to_number
 from forecourt.functions.paths import folder, folder_value
 from forecourt.functions.text import strip
 from forecourt.operators import gates
 from forecourt.operators.frames import as_rows, computed_once
-from forecourt.operators.incremental import absent_from, in_periods_of
+from forecourt.operators.incremental import absent_from
 from forecourt.runtime import side_by_side, spread
+from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -63,13 +74,12 @@ def parse(files: DataFrame) -> DataFrame:
     The list is the document itself or stands under `results` or `Results`. The count is 0 for a
     document without a list. Document and count are null for a malformed file.
     """
-    document = F.col("document")
-    lists = [part_of(document, path, f"array<{MEMBERS}>") for path in ("", ".results", ".Results")]
+    body = F.col("body")
     record_count = "if(document IS NULL, NULL, coalesce(array_size(listed), 0L))"
     return (
         spread(json_files(files))
-        .withColumn("document", computed_once(parse_document(F.col("body"))))
-        .withColumn("listed", F.coalesce(*lists))
+        .withColumn("document", computed_once(parse_document(body)))
+        .withColumn("listed", first_list(body, F.col("document"), ["", "results", "Results"], MEMBERS))
         .withColumn("record_count", F.expr(record_count))
     )
 
@@ -80,19 +90,20 @@ def counted(files: DataFrame) -> DataFrame:
 
 
 def landing_area(lake: Lake) -> LandingArea:
-    return LandingArea(lake, "recalls", SOURCE)
+    return LandingArea(lake, "recalls", SOURCE, counted)
 
 
 def ingest(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    """Land the delivered record files, enter them in the manifest and return them as landed.
+    """Land the delivered record files in place of their days, and return them as landed."""
+    landed = landing_area(lake).land(json_files(deliveries))
+    note_latest(lake)
+    return landed
 
-    The table `recalls_state` keeps the manifest row of the file that was received last.
-    """
-    area = landing_area(lake)
-    landed = area.land(json_files(deliveries), counted)
-    newest_first = area.manifest().orderBy(F.desc("ingestion_timestamp_utc"), F.desc("file_path"))
+
+def note_latest(lake: Lake) -> None:
+    """Keep in the table `recalls_state` the manifest row of the file that was received last."""
+    newest_first = landing_area(lake).manifest().orderBy(F.desc("ingestion_timestamp_utc"), F.desc("file_path"))
     lake.table("recalls_state").replace(newest_first.limit(1))
-    return landed
 
 
 def validation_counts(files: DataFrame) -> DataFrame:
@@ -154,9 +165,9 @@ def records(parsed: DataFrame, only: Collection[str] | None = None) -> DataFrame
 
 
 def cleaned_fields(raw: Column) -> Column:
-    """Clean the `leaves` of a record into `(field, text, number, list)`, sorted by field.
+    """Clean the `leaves` of a record into `(field, text, number, flag, list)`, sorted by field.
 
-    Exactly one of the three values is set, a list as its JSON text. Fields without a value are
+    Exactly one of the four values is set, a list as its JSON text. Fields without a value are
     left out, so two records are equal exactly if their arrays are.
     """
 
@@ -164,13 +175,15 @@ def cleaned_fields(raw: Column) -> Column:
         name, value = leaf["name"], leaf["value"]
 
         def field(**given: Column) -> Column:
-            values = (F.lit(given.get(kind)).alias(kind) for kind in ("text", "number", "list"))
+            values = (F.lit(given.get(kind)).alias(kind) for kind in ("text", "number", "flag", "list"))
             return F.struct(name.alias("field"), *values)
 
         is_number = reduce(operator.or_, map(name.contains, NUMERIC_WORDS), leaf["kind"] == "number")
+        # Adding zero turns minus zero into zero.
         return (
-            F.when(is_number, field(number=to_number(strip(value))))
-            .when(leaf["kind"] == "list", field(list=value))
+            F.when(is_number, field(number=to_number(strip(value)) + 0.0))
+            .when(leaf["kind"] == "list", field(list=with_plain_numbers(value)))
+            .when(leaf["kind"] == "flag", field(flag=value == "true"))
             .otherwise(field(text=strip(value)))
         )
 
@@ -181,25 +194,32 @@ def cleaned_fields(raw: Column) -> Column:
 
 
 def field_columns(raw: Column, kinds: Mapping[str, str]) -> dict[str, Column]:
-    """Pick named fields from the `leaves` of a record and clean each as `text` or as a `number`."""
+    """Pick named fields from the `leaves` of a record and clean each as its kind.
+
+    As `text`, any value is written out; as `prose`, only a JSON string counts; a `number` may be in quotes.
+    """
     names = F.transform(raw["name"], lambda name: F.replace(name, F.lit("."), F.lit("_")))
     columns = {}
     for name, kind in kinds.items():
-        text = strip(F.get(raw, F.array_position(names, name).cast("int") - 1)["value"])
+        leaf = F.get(raw, F.array_position(names, name).cast("int") - 1)
+        text = strip(F.when(leaf["kind"] == "text", leaf["value"]) if kind == "prose" else leaf["value"])
         columns[name] = to_number(text) if kind == "number" else text
     return columns
 
 
-def text_fields(files: DataFrame, *names: str) -> DataFrame:
-    """Per record: its file, its day and the named fields as cleaned text, null where that is empty."""
+def picked_fields(files: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Per record: its file, its day and the `field_columns` of `kinds`, with null for empty text."""
     # Any underscore in a name may stand for a level of nesting.
-    members = {start for name in names for start in accumulate(name.split("_"), "{}_{}".format)}
-    picked = as_rows([field_columns(F.col("leaves"), dict.fromkeys(names, "text"))])
-    filled = [f"nullif({name}, '') AS {name}" for name in names]
-    flattened = records(parse(files), members).select("*", picked)
+    members = {start for name in kinds for start in accumulate(name.split("_"), "{}_{}".format)}
+    filled = [name if kind == "number" else f"nullif({name}, '') AS {name}" for name, kind in kinds.items()]
+    flattened = records(parse(files), members).select("*", as_rows([field_columns(F.col("leaves"), kinds)]))
     return flattened.selectExpr("file_path", "ingestion_date", *filled)
 
 
+def text_fields(files: DataFrame, *names: str) -> DataFrame:
+    return picked_fields(files, dict.fromkeys(names, "text"))
+
+
 def comparable_fields(raw: Column) -> Column:
     """The `cleaned_fields` that identify a record: all but `year`, which the path overrides."""
     return cleaned_fields(F.filter(raw, lambda leaf: leaf["name"] != "year"))
@@ -220,20 +240,28 @@ def clean(files: DataFrame) -> DataFrame:
         .distinct()
     )
     values = F.transform("fields", lambda field: field.dropFields("field"))
-    return distinct.withColumn("fields", F.map_from_arrays("fields.field", values))
+    return distinct.withColumn("fields", field_map(F.col("fields.field"), values))
 
 
 def report_skipped(lake: Lake, files: DataFrame) -> None:
     """List the malformed files of a batch in the lake's audit area."""
-    malformed = counted(files).where("record_count IS NULL").select("file_path", "received_at")
+    is_malformed = F.isnull("record_count") if "record_count" in files.columns else ~is_well_formed(F.col("body"))
+    malformed = json_files(files).where(is_malformed).select("file_path", "received_at")
     if count := lake.publish(SKIPPED_FILES, malformed.hint("rebalance")).count():
         log.warning("skipped %d malformed record files, listed in %s", count, lake.path(SKIPPED_FILES))
 
 
-def transform(lake: Lake, files: DataFrame) -> DataFrame:
-    """Write the cleaned records in place of the last batch; return their distinct core columns."""
-    dataset = lake.dataset("cleaned/recalls", PARTITIONS)
-    steps = [lambda: dataset.replace(clean(files)), lambda: report_skipped(lake, files)]
+def cleaned_dataset(lake: Lake) -> Dataset:
+    return lake.dataset("cleaned/recalls", PARTITIONS)
+
+
+def transform(lake: Lake, files: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """Write the cleaned records in place of their `days`; return their distinct core columns. Other days stay."""
+    days = days_of(json_files(files), "received_at") if days is None else days
+    steps = [
+        lambda: cleaned_dataset(lake).replace_days(clean(files), "ingestion_date", days),
+        lambda: report_skipped(lake, files),
+    ]
     written, _ = side_by_side(lake.spark, steps)
     return written.select(*CORE_FIELDS, *PARTITIONS).distinct()
 
@@ -246,7 +274,7 @@ def quality_report(rows: DataFrame) -> DataFrame:
 def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Append and return the recalls that are not staged for their year, as they first landed."""
     key = (*NAMES, "year")
-    staged = in_periods_of(lake.table("stg_recalls").read_or_empty(), batch, "year")
+    staged = recalls_in_scope(lake.table("stg_recalls").read_or_empty(), batch)
     first_landed = batch.groupBy(*key).agg(F.min("ingestion_date").alias("ingestion_date"))
     unseen = absent_from(first_landed, staged, key, nullable=NAMES)
     return append_staged(lake, "stg_recalls", unseen, run_time)

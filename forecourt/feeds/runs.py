@@ -1,36 +1,51 @@
-"""Whole runs: each feed from its deliveries to staging, then all of them into the star schema."""
+"""Whole runs: each feed from its deliveries to staging, then all of them into the star schema.
+
+A run does only what is new. Deliveries are told from those that have landed by their keys, whatever their
+age, and the days that gain any are *opened* before anything is written. The landed data of all open days
+is the run's batch, and the days are closed once it is in the warehouse. What a failed gate or a stop has
+held back is therefore taken up by the next run.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls, sales, series
-from forecourt.feeds.landing import last_deliveries
+from forecourt.feeds.landing import DELIVERY_KEY, LandingArea, days_of, last_deliveries
+from forecourt.functions.dates import utc_day
 from forecourt.operators.frames import as_rows
 from forecourt.operators.gates import GateError, enforce
+from forecourt.operators.incremental import absent_from
 from forecourt.runtime import side_by_side
 from forecourt.sources.lake import Lake
+from forecourt.sources.tables import Table
 from forecourt.warehouse import star
 from forecourt.warehouse.loading import load_pending
 
 log = logging.getLogger(__name__)
 
+Days = Sequence[date]
+
 
 @dataclass(frozen=True)
 class Feed:
-    """The stages of a feed. `land` returns the landed data that makes up the run's batch."""
+    """The stages of a feed, whose deliveries are rows of the table `deliveries` and come at `arrival`."""
 
     name: str
     deliveries: str
-    land: Callable[[Lake, DataFrame], DataFrame]
+    arrival: str
+    unlanded: Callable[[Lake, DataFrame], DataFrame]
+    land: Callable[[Lake, DataFrame, Days], object]
+    landed: Callable[[Lake, Days], DataFrame]
     validate: Callable[[DataFrame], None]
-    transform: Callable[[Lake, DataFrame], DataFrame]
+    transform: Callable[[Lake, DataFrame, Days], DataFrame]
     quality_report: Callable[[DataFrame], DataFrame]
     stage: Callable[[Lake, DataFrame, datetime], DataFrame]
     fact: star.Fact
@@ -44,24 +59,33 @@ class Outcome:
     stage: str = "ingest"
     error: Exception | None = None
     added_facts: DataFrame | None = None
+    open_days: Days = ()
+
+
+def _unlanded_files(area: LandingArea, files: DataFrame) -> DataFrame:
+    landed = area.manifest().withColumnRenamed("ingestion_timestamp_utc", "received_at")
+    return absent_from(files, landed, DELIVERY_KEY, unique=True)
 
 
-def _land_sales(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    sales.ingest(lake, deliveries)
-    return last_deliveries(sales.latest_snapshot(sales.landing_area(lake).files()))
+def _unaudited_responses(lake: Lake, responses: DataFrame) -> DataFrame:
+    return absent_from(responses, lake.table("fetch_history").read_or_empty(), ["fetch_id"], unique=True)
 
 
-def _land_series(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    _, days = series.ingest(lake, deliveries)
-    return series.landed_payloads(lake, days)
+def _landed_recalls(lake: Lake, days: Days) -> DataFrame:
+    recalls.note_latest(lake)
+    return recalls.landing_area(lake).files(days)
 
 
 SALES_FEED = Feed(
     name="sales",
     deliveries="sheet_files",
-    land=_land_sales,
+    arrival="received_at",
+    unlanded=lambda lake, files: _unlanded_files(sales.landing_area(lake), sales.csv_files(files)),
+    land=lambda lake, files, days: sales.landing_area(lake).add(files, days),
+    # A snapshot may have come over several days, and only the latest one counts.
+    landed=lambda lake, _days: last_deliveries(sales.latest_snapshot(sales.landing_area(lake).files())),
     validate=sales.enforce_valid,
-    transform=sales.transform,
+    transform=lambda lake, snapshot, _days: sales.transform(lake, snapshot),
     quality_report=sales.quality_report,
     stage=sales.stage,
     fact=star.SALES,
@@ -69,7 +93,10 @@ SALES_FEED = Feed(
 SERIES_FEED = Feed(
     name="series",
     deliveries="series_responses",
-    land=_land_series,
+    arrival="fetched_at",
+    unlanded=_unaudited_responses,
+    land=series.ingest,
+    landed=series.landed_payloads,
     validate=series.enforce_valid,
     transform=series.transform,
     quality_report=series.quality_report,
@@ -79,7 +106,10 @@ SERIES_FEED = Feed(
 RECALL_FEED = Feed(
     name="recalls",
     deliveries="record_files",
-    land=recalls.ingest,
+    arrival="received_at",
+    unlanded=lambda lake, files: _unlanded_files(recalls.landing_area(lake), recalls.json_files(files)),
+    land=lambda lake, files, days: recalls.landing_area(lake).add(files, days),
+    landed=_landed_recalls,
     validate=partial(recalls.enforce_valid, skip_malformed=True),
     transform=recalls.transform,
     quality_report=recalls.quality_report,
@@ -110,14 +140,51 @@ def run_feeds(
     return outcomes
 
 
+def open_days(lake: Lake, feed: Feed) -> set[date]:
+    """The delivery days of a feed that no run has brought to the warehouse yet."""
+    return {row.day for row in _open_days_table(lake, feed).read_or_empty().collect()}
+
+
+def skip_days(lake: Lake, feed: Feed, days: Collection[date]) -> None:
+    """Close days without loading them, so that a delivery that cannot be corrected stops no later run."""
+    _set_open_days(lake, feed, open_days(lake, feed).difference(days))
+
+
+def _open_days_table(lake: Lake, feed: Feed) -> Table:
+    return lake.table(f"{feed.name}_open_days")
+
+
+def _set_open_days(lake: Lake, feed: Feed, days: Collection[date]) -> None:
+    listed = ", ".join(f"'{day}'" for day in days)
+    rows = lake.spark.range(1, numPartitions=1).selectExpr(f"explode(array({listed})) AS day")
+    _open_days_table(lake, feed).replace(rows)
+
+
+def _land_new(lake: Lake, feed: Feed, deliveries: DataFrame) -> Days:
+    """Land the deliveries that have not landed before, and return all open days."""
+    new_days = days_of(feed.unlanded(lake, deliveries), feed.arrival)
+    days = sorted(open_days(lake, feed).union(new_days))
+    if new_days:
+        _set_open_days(lake, feed, days)
+        # The keys have said which days matter. The plain bound lets the scan skip older bodies.
+        since = datetime.combine(new_days[0], datetime.min.time(), UTC)
+        of_new_days = deliveries.where((F.col(feed.arrival) >= since) & utc_day(feed.arrival).isin(new_days))
+        feed.land(lake, feed.unlanded(lake, of_new_days), new_days)
+    return days
+
+
 def _run_to_staging(lake: Lake, feed: Feed, deliveries: DataFrame, run_time: datetime) -> Outcome:
     outcome = Outcome(feed)
     try:
-        landed = feed.land(lake, deliveries)
+        outcome.open_days = _land_new(lake, feed, deliveries)
+        # A feed that has never had a delivery goes on, to fail its validation.
+        if not outcome.open_days and _open_days_table(lake, feed).exists():
+            return Outcome(feed, "warehouse")
+        landed = feed.landed(lake, outcome.open_days)
         outcome.stage = "validate"
         feed.validate(landed)
         outcome.stage = "transform"
-        batch = feed.transform(lake, landed)
+        batch = feed.transform(lake, landed, outcome.open_days)
         outcome.stage = "quality"
         enforce(feed.quality_report(batch), f"cleaned {feed.name}")
         outcome.stage = "staging"
@@ -131,6 +198,7 @@ def _run_to_staging(lake: Lake, feed: Feed, deliveries: DataFrame, run_time: dat
 def _load_warehouse(lake: Lake, staged: list[Outcome]) -> None:
     try:
         added = load_pending(lake, *(outcome.feed.fact for outcome in staged))
+        side_by_side(lake.spark, [partial(_set_open_days, lake, one.feed, []) for one in staged if one.open_days])
     except Exception as error:
         for outcome in staged:
             outcome.error = error
@@ -149,7 +217,7 @@ def _report(lake: Lake, outcomes: list[Outcome], run_time: datetime) -> None:
             "feed": outcome.feed.name,
             "stage": outcome.stage,
             "status": "FAILED" if outcome.error else "SUCCESS",
-            "detail": str(outcome.error or ""),
+            "detail": str(outcome.error or ("" if outcome.open_days else "no new deliveries")),
         }
         for outcome in outcomes
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feeds.landing import LandingArea
+from forecourt.feeds.lookups import sales_in_scope
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import label_month, year_and_month
 from forecourt.functions.delimited import cell_at, data_lines, header_names, written_cells
@@ -22,7 +23,7 @@ from forecourt.functions.paths import folder
 from forecourt.functions.text import null_if_any
 from forecourt.operators import gates
 from forecourt.operators.frames import as_rows, computed_once
-from forecourt.operators.incremental import absent_from, in_periods_of
+from forecourt.operators.incremental import absent_from
 from forecourt.runtime import spread
 from forecourt.sources.lake import Lake
 
@@ -55,7 +56,7 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 
 def landing_area(lake: Lake) -> LandingArea:
-    return LandingArea(lake, "sales", SOURCE)
+    return LandingArea(lake, "sales", SOURCE, _with_record_count)
 
 
 def ingest(lake: Lake, deliveries: DataFrame) -> None:
@@ -63,7 +64,7 @@ def ingest(lake: Lake, deliveries: DataFrame) -> None:
     files = csv_files(deliveries)
     if files.isEmpty():
         raise gates.GateError("sales delivery", "NO_FILES")
-    landing_area(lake).land(files, _with_record_count)
+    landing_area(lake).land(files)
 
 
 def newest_snapshots(files: DataFrame, count: int) -> list[str]:
@@ -83,16 +84,26 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     return files_of(files, newest_snapshots(files, 1))
 
 
+def file_checks(files: DataFrame) -> DataFrame:
+    """Per CSV file: its `snapshot`, `size` and `record_count`, and as `is_valid` whether it has Make and Model."""
+    return _with_record_count(_with_header(files)).selectExpr(
+        "snapshot", "file_path", "octet_length(body) AS size", "record_count", f"{HAS_NAME_COLUMNS} AS is_valid"
+    )
+
+
 def validation_report(files: DataFrame) -> DataFrame:
     """Per snapshot: its files, its rows, the files that lack Make or Model, and a verdict."""
-    totals = _with_header(files).groupBy("snapshot").agg(*_validation_counts())
-    return totals.withColumn("verdict", _verdict())
+    return file_checks(files).groupBy("snapshot").agg(*_validation_counts()).withColumn("verdict", _verdict())
+
+
+def snapshot_verdict(checks: DataFrame) -> DataFrame:
+    """One row with the `verdict` on the `file_checks` of a snapshot."""
+    return checks.agg(*_validation_counts()).select(_verdict().alias("verdict"))
 
 
 def enforce_valid(snapshot: DataFrame) -> None:
     """Raise unless a snapshot has files and rows, and Make and Model in every file."""
-    totals = _with_header(snapshot).agg(*_validation_counts())
-    gates.enforce_verdict(totals, _verdict(), "sales snapshot")
+    gates.enforce_verdict(snapshot_verdict(file_checks(snapshot)), F.col("verdict"), "sales snapshot")
 
 
 def cells(files: DataFrame, month_of: MonthReader = label_month) -> DataFrame:
@@ -164,7 +175,7 @@ def with_whole_units(rows: DataFrame) -> DataFrame:
 
 def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Append and return the rows whose vehicle and month are not staged yet."""
-    staged = in_periods_of(lake.table("stg_sales").read_or_empty(), batch, "sale_date")
+    staged = sales_in_scope(lake.table("stg_sales").read_or_empty(), batch)
     unseen = absent_from(with_whole_units(batch), staged, [*KEY, *PERIOD])
     return append_staged(lake, "stg_sales", unseen, run_time)
 
@@ -180,8 +191,8 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _validation_counts() -> list[Column]:
     return [
         F.count("*").alias("file_count"),
-        F.sum(F.size(data_lines(F.col("body")))).alias("row_count"),
-        F.count_if(~F.expr(HAS_NAME_COLUMNS)).alias("files_missing_columns"),
+        F.sum("record_count").alias("row_count"),
+        F.count_if(~F.col("is_valid")).alias("files_missing_columns"),
     ]
 
 

@@ -8,13 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.feeds.landing import days_of
+from forecourt.feeds.lookups import series_in_scope, series_scopes
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import to_iso_date, utc_day, year_and_month
-from forecourt.functions.documents import opens_object, parse_document, part_of
+from forecourt.functions.documents import first_list, opens_object, parse_document
 from forecourt.functions.numbers import to_number
 from forecourt.operators import gates
 from forecourt.operators.frames import as_rows, computed_once
-from forecourt.operators.incremental import absent_from, first_per_key, in_periods_of
+from forecourt.operators.incremental import absent_from, first_per_key
 from forecourt.runtime import materialize, spread
 from forecourt.schemas import DELIVERIES, ddl
 from forecourt.sources.datasets import Dataset
@@ -22,14 +24,17 @@ from forecourt.sources.lake import Lake
 
 KEY = ("series_id", "observation_date")
 LANDING_KEY = ("series_id", "ingest_date")
-LANDED_PAYLOAD = {**DELIVERIES["series_responses"], "ingest_date": "date"}
 
-# The declared shape of a payload's list. As text, a bare number reads like a quoted one; as
+# What validation needs to know of a payload. It lands with the body, which need not be parsed again for it.
+FINDINGS = {"status": "string", "record_count": "bigint", "lacks_date": "boolean", "lacks_value": "boolean"}
+LANDED_PAYLOAD = {**DELIVERIES["series_responses"], **FINDINGS, "ingest_date": "date"}
+
+# The declared shape of a listed observation. As text, a bare number reads like a quoted one; as
 # variants, the fields keep their JSON types and a null field differs from an absent one. Unread
 # is enough for counting them, and twice as fast.
-OBSERVATIONS_AS_TEXT = "array<struct<date:string,value:string>>"
-OBSERVATIONS_AS_SENT = "array<struct<date:variant,value:variant>>"
-OBSERVATIONS_UNREAD = "array<struct<>>"
+OBSERVATIONS_AS_TEXT = "struct<date:string,value:string>"
+OBSERVATIONS_AS_SENT = "struct<date:variant,value:variant>"
+OBSERVATIONS_UNREAD = "struct<>"
 
 IS_PAYLOAD = "http_status < 400 AND body IS NOT NULL"
 
@@ -46,7 +51,7 @@ def parse(responses: DataFrame, shape: str = OBSERVATIONS_AS_TEXT) -> DataFrame:
                      WHEN record_count > 0 THEN 'SUCCESS' ELSE 'NO_NEW_DATA' END"""
     return (
         responses.withColumn("document", computed_once(parsed))
-        .withColumn("observations", computed_once(part_of(document, ".observations", shape)))
+        .withColumn("observations", computed_once(first_list(body, document, ["observations"], shape)))
         .withColumn("record_count", F.expr("bigint(coalesce(array_size(observations), 0))"))
         .withColumns({"status": F.expr(status), "ingest_date": utc_day("fetched_at")})
         .drop("document")
@@ -58,58 +63,62 @@ def last_responses(responses: DataFrame, *per: str) -> DataFrame:
 
 
 def profile(responses: DataFrame) -> DataFrame:
-    """Per response: its status, its number of records and its range of date strings, as text."""
+    """Per response: its `FINDINGS` and its range of date strings, as text."""
     sent = F.filter("observations.date", lambda value: F.schema_of_variant(value) == "STRING")
     return (
-        parse(spread(responses), "array<struct<date:variant>>")
+        _examined(responses)
         .withColumn("dates", F.array_remove(sent.cast("array<string>"), ""))
         .selectExpr(
             "fetch_id",
             *LANDING_KEY,
             "fetched_at",
-            "status",
-            "record_count",
+            *FINDINGS,
             "array_min(dates) AS min_date",
             "array_max(dates) AS max_date",
         )
     )
 
 
-def ingest(lake: Lake, responses: DataFrame) -> tuple[DataFrame, list[date]]:
+def ingest(lake: Lake, responses: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Land the last successful payload of each series and day, and audit every response.
 
-    Returns the audit rows, which also go into `fetch_history`, and the days that got payloads.
+    A payload that has landed before competes too, so one that is logged late replaces no newer one.
+    Returns the audit rows, which also go into `fetch_history`. `days` are those of the responses, if known.
     """
+    days = days_of(responses, "fetched_at") if days is None else days
     profiled = materialize(profile(responses), "fetch-profile")
-    winners = last_responses(profiled.where("status = 'SUCCESS'"), *LANDING_KEY)
-    days = [row[0] for row in winners.select("ingest_date").distinct().collect()]
-    _land(lake, responses.join(winners, "fetch_id", "left_semi"), days)
+    stored, turn = landed_payloads(lake, days), ["fetch_id", *LANDING_KEY, "fetched_at"]
+    contenders = profiled.where("status = 'SUCCESS'").select(turn).union(stored.select(turn))
+    winners = last_responses(contenders, *LANDING_KEY).selectExpr("fetch_id", "true AS landed")
+    # Stored, because the files that the winners were picked from are about to be replaced.
+    judged = materialize(profiled.join(winners, "fetch_id", "left").fillna({"landed": False}), "fetch-audit")
+
+    landing = judged.where("landed")
+    # Bodies compress too well for their file size to say whether they could be broadcast.
+    payloads = responses.join(landing.select("fetch_id", *FINDINGS, "ingest_date").hint("shuffle_hash"), "fetch_id")
+    kept = absent_from(stored, landing, LANDING_KEY, unique=True)
+    _raw(lake).write_partitions(payloads.select(*LANDED_PAYLOAD).union(kept), len(days))
 
     history = lake.table("fetch_history")
-    audit = (
-        profiled.join(winners.selectExpr("fetch_id", "true AS landed"), "fetch_id", "left")
-        .fillna({"landed": False})
-        .withColumnRenamed("fetched_at", "ingestion_timestamp_utc")
-        .select(*history.columns)
-    )
+    audit = judged.withColumnRenamed("fetched_at", "ingestion_timestamp_utc").select(*history.columns)
     history.append(absent_from(audit, history.read_or_empty(), ["fetch_id"], unique=True))
-    return audit, days
+    return audit
 
 
-def landed_payloads(lake: Lake, days: Sequence[date]) -> DataFrame:
-    return _raw(lake).read(ddl(LANDED_PAYLOAD)).where(F.col("ingest_date").isin(days))
+def landed_payloads(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """The landed payloads of the given days, or of all."""
+    landed = _raw(lake).read(ddl(LANDED_PAYLOAD))
+    return landed if days is None else landed.where(F.col("ingest_date").isin(days))
 
 
 def validation_report(responses: DataFrame) -> DataFrame:
     """Per series: its payloads, what is wrong with them, and a verdict."""
-    parsed = parse(spread(responses), OBSERVATIONS_AS_SENT)
-    return parsed.groupBy("series_id").agg(*_validation_counts()).withColumn("verdict", _verdict())
+    return _examined(responses).groupBy("series_id").agg(*_validation_counts()).withColumn("verdict", _verdict())
 
 
 def enforce_valid(responses: DataFrame) -> None:
     """Raise for the first rule of `validation_report` that the payloads fail as a whole."""
-    totals = parse(spread(responses), OBSERVATIONS_AS_SENT).agg(*_validation_counts())
-    gates.enforce_verdict(totals, _verdict(), "series payloads")
+    gates.enforce_verdict(_examined(responses).agg(*_validation_counts()), _verdict(), "series payloads")
 
 
 def typed_observations(parsed: DataFrame, *carried: str) -> DataFrame:
@@ -134,19 +143,23 @@ def landed_observations(landed: DataFrame) -> DataFrame:
     return valid_observations(parse(spread(landed)), *LANDING_KEY)
 
 
-def write_cleaned(lake: Lake, observations: DataFrame) -> DataFrame:
-    """Write typed observations in place of the last batch and read them back.
+def cleaned_dataset(lake: Lake) -> Dataset:
+    """Typed observations by the day of their payload.
 
-    A folder per series and month would hold a row or two. Folders are per year instead, and files
-    are sorted, so that filters on series and month skip row groups by their statistics.
+    A folder per series and month would hold a row or two. Files are sorted instead, so that filters
+    on series, year and month skip pages by their statistics.
     """
+    return lake.dataset("cleaned/series", ("ingest_date",), sort_by=KEY)
+
+
+def write_cleaned(lake: Lake, observations: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Write the observations that were fetched on `days` and read them back. Other days stay."""
     rows = gates.require_columns(observations, [*KEY, "value"], "cleaned series")
-    cleaned = lake.dataset("cleaned/series", ("year",), sort_by=KEY)
-    return cleaned.replace(rows.withColumns(year_and_month("observation_date")))
+    return cleaned_dataset(lake).replace_days(rows.withColumns(year_and_month("observation_date")), "ingest_date", days)
 
 
-def transform(lake: Lake, landed: DataFrame) -> DataFrame:
-    return write_cleaned(lake, landed_observations(landed))
+def transform(lake: Lake, landed: DataFrame, days: Sequence[date]) -> DataFrame:
+    return write_cleaned(lake, landed_observations(landed), days)
 
 
 def quality_report(rows: DataFrame) -> DataFrame:
@@ -160,7 +173,7 @@ def quality_report(rows: DataFrame) -> DataFrame:
 
 def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Append and return the observations that are not staged yet, as they were first published."""
-    staged = in_periods_of(lake.table("stg_series").read_or_empty(), batch, "observation_date")
+    staged = series_in_scope(lake.table("stg_series").read_or_empty(), series_scopes(batch))
     first_days = batch.groupBy(*KEY).agg(F.min("ingest_date").alias("ingest_date"))
     unseen = absent_from(first_days, staged, KEY)
     first_published = batch.join(unseen, [*KEY, "ingest_date"], "left_semi")
@@ -171,23 +184,22 @@ def _raw(lake: Lake) -> Dataset:
     return lake.dataset("raw/series", ("ingest_date",), sort_by=("series_id",))
 
 
-def _land(lake: Lake, responses: DataFrame, days: Sequence[date]) -> None:
-    """Rewrite the folders of `days`, keeping the payloads of the series that did not come again."""
-    payloads = responses.withColumn("ingest_date", utc_day("fetched_at")).select(*LANDED_PAYLOAD)
-    if _raw(lake).exists():
-        kept = absent_from(landed_payloads(lake, days), payloads, LANDING_KEY, unique=True)
-        payloads = payloads.union(kept)
-    _raw(lake).write_partitions(payloads, len(days))
+def _examined(responses: DataFrame) -> DataFrame:
+    """Responses with their `FINDINGS`."""
+    if FINDINGS.keys() <= set(responses.columns):
+        return responses
+    lacks = "record_count > 0 AND NOT exists(observations, sent -> sent.{} IS NOT NULL)"
+    found = {f"lacks_{name}": F.expr(lacks.format(name)) for name in ("date", "value")}
+    return parse(spread(responses), OBSERVATIONS_AS_SENT).withColumns(found)
 
 
 def _validation_counts() -> list[Column]:
-    lacks = "record_count > 0 AND NOT exists(observations, sent -> sent.{} IS NOT NULL)"
     counts = {
         "payloads": f"count_if({IS_PAYLOAD})",
         "malformed": f"count_if({IS_PAYLOAD} AND status = 'FAILED')",
         "observations": "sum(record_count)",
-        "lacking_date": f"count_if({lacks.format('date')})",
-        "lacking_value": f"count_if({lacks.format('value')})",
+        "lacking_date": "count_if(lacks_date)",
+        "lacking_value": "count_if(lacks_value)",
     }
     return [F.expr(count).alias(name) for name, count in counts.items()]
 

@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON object as its names and values. Any other JSON value reads as null.
 MEMBERS = "map<string,variant>"
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string, a number, or what stands between them.
+JSON_TOKEN = r'''"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++'''
+
 
 def parse_document(body: Column) -> Column:
-    """Parse a body for `part_of`; null unless it is exactly one well-formed JSON value.
+    """Parse a body for `part_of` and `first_list`; null unless it is exactly one well-formed JSON value.
 
     Spark stops reading after the first value and so overlooks whatever trails it. The body is
     therefore parsed inside a list, followed by its own hash, which is found in second place only
-    if the body ends where its value ends.
+    if the body ends where its value ends. A body that is well-formed but too large for one variant
+    gives a document without parts, from which `first_list` knows to read it element by element.
     """
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
-    document = F.try_parse_json(sealed)
-    return F.when(F.try_variant_get(document, "$[1]", "bigint") == seal, document)
+    document = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.when(F.try_variant_get(document, "$[1]", "bigint") == seal, document)
+    return whole.when(is_well_formed(body), F.parse_json(F.lit("[]")))
+
+
+def is_well_formed(body: Column) -> Column:
+    """Whether a body of any size is exactly one JSON value. It is scanned without being built.
+
+    Only a single value is sound both as the member of an object and as the element of a list.
+    """
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit('{"body":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    is_member = F.from_json(sealed, "seal bigint", STRICT_JSON)["seal"].eqNullSafe(seal)
+    return is_member & F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
 
 
 def part_of(document: Column, path: str, kind: str) -> Column:
@@ -27,6 +45,47 @@ def part_of(document: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(document, f"$[0]{path}", kind)
 
 
+def first_list(body: Column, document: Column, keys: Sequence[str], element: str) -> Column:
+    """The first list that a body has under one of `keys`, the empty key being the body itself.
+
+    Elements that cannot be read as `element` are null. A body that is too large for one variant is cut
+    into one variant per element; if that is not possible either, the job fails rather than lose it.
+    """
+
+    def cut(key: str) -> Column:
+        return F.from_json(body, f"{key} array<variant>")[key] if key else F.from_json(body, "array<variant>")
+
+    unreadable = F.raise_error(F.concat(F.lit("a JSON value is too large to read: "), F.left(body, F.lit(200))))
+    one_by_one = F.transform(F.coalesce(*map(cut, keys), unreadable), lambda one: F.try_variant_get(one, "$", element))
+    at_once = F.coalesce(*(part_of(document, key and f".{key}", f"array<{element}>") for key in keys))
+    is_too_large = document.isNotNull() & F.try_variant_get(document, "$[1]", "bigint").isNull()
+    return F.when(is_too_large, one_by_one).otherwise(at_once)
+
+
+def with_plain_numbers(json_text: Column) -> Column:
+    """JSON text in which numbers of equal value are written alike, such as 100, 100.0 and 1e2."""
+
+    def plain(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole = F.when(number == F.rint(number), number.try_cast("bigint"))
+        is_decimal = token.rlike(r"\A-?[0-9]++[.eE]")
+        return F.when(is_decimal, F.coalesce(whole.cast("string"), number.cast("string"))).otherwise(token)
+
+    rewritten = F.array_join(F.transform(F.regexp_extract_all(json_text, F.lit(JSON_TOKEN), 0), plain), "")
+    return F.when(json_text.rlike("[0-9][.eE]"), rewritten).otherwise(json_text)
+
+
+def field_map(names: Column, values: Column) -> Column:
+    """A map of fields. Names that differed only in case are now equal, and go on as `name#2` and so forth."""
+
+    def numbered(name: Column, place: Column) -> Column:
+        turn = F.size(F.filter(F.slice(names, 1, place + 1), lambda earlier: earlier == name))
+        return F.when(turn == 1, name).otherwise(F.concat_ws("#", name, turn))
+
+    are_distinct = F.size(F.array_distinct(names)) == F.size(names)
+    return F.map_from_arrays(F.when(are_distinct, names).otherwise(F.transform(names, numbered)), values)
+
+
 def opens_object(body: Column) -> Column:
     return body.rlike(r"\A\s*+\{")
 
@@ -34,7 +93,7 @@ def opens_object(body: Column) -> Column:
 def leaves(record: Column) -> Column:
     """Flatten the MEMBERS of an object, at any depth, into an array of `(name, kind, value)`.
 
-    Names are lower-cased and joined by dots. `kind` is text (booleans too), number or list, and
+    Names are lower-cased and joined by dots. `kind` is text, flag, number or list, and
     `value` is the text itself or the JSON of any other value. Nulls are left out.
 
     A fold opens one level of a nested object per step, and takes as many steps as it has objects.
@@ -66,7 +125,8 @@ def leaves(record: Column) -> Column:
 
     def leaf(node: Column) -> Column:
         kind = (
-            F.when(node["type"].isin("STRING", "BOOLEAN"), "text")
+            F.when(node["type"] == "STRING", "text")
+            .when(node["type"] == "BOOLEAN", "flag")
             .when(node["type"].startswith("ARRAY"), "list")
             .otherwise("number")
         )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import look_up
 
-# A filter lists this many periods one by one, and beyond that names their range.
+# A filter lists this many periods one by one, and beyond that names the ranges between their widest gaps.
 MAX_LISTED_PERIODS = 100
+MAX_GAPS = 15
 
 # Enough lanes for a trillion new rows to be numbered at some millions per lane.
 ID_LANES = 65_536
@@ -43,12 +47,16 @@ def absent_from(
 def in_periods_of(stored: DataFrame, batch: DataFrame, period: str) -> DataFrame:
     """Keep the stored rows that may share a `period` with the batch, by a filter that reaches the scan.
 
-    `period` is a day, month or year, so the calendar bounds the number of its values. Null is no period.
+    `period` is a day, month or year, so the calendar bounds the number of its values. Null is one of them.
     """
-    periods = [row[0] for row in batch.select(period).dropna().distinct().collect()]
+    found = {row[0] for row in batch.select(period).distinct().collect()}
+    column, periods = F.col(period), sorted(found - {None})
+    wanted = [column.isin(periods)]
     if len(periods) > MAX_LISTED_PERIODS:
-        return stored.where(F.col(period).between(min(periods), max(periods)))
-    return stored.where(F.col(period).isin(periods))
+        widest = sorted(pairwise(periods), key=lambda gap: gap[0] - gap[1])[:MAX_GAPS]
+        ends = [periods[0], *(end for gap in sorted(widest) for end in gap), periods[-1]]
+        wanted = [column.between(first, last) for first, last in zip(ends[::2], ends[1::2])]
+    return stored.where(reduce(operator.or_, wanted, column.isNull() & (None in found)))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls
+from forecourt.functions.documents import field_map
 from forecourt.runtime import materialize
 from forecourt.sources.lake import Lake
 
+# The fields of a recall that staging leaves out, and what they are read as.
+RECALL_DETAILS = {
+    "component": "prose",
+    "summary": "prose",
+    "remedy_action": "prose",
+    "units_affected": "number",
+    "safety_rating": "number",
+}
+
 
 def records_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the record files unchanged under their UTC day; return the manifest, the latest marked."""
@@ -60,7 +70,7 @@ def records_flatten_fields(spark: SparkSession, data_dir: str, lake_dir: str | N
             "file_path",
             "record_no",
             "field",
-            "text AS text_value",
+            "coalesce(text, string(flag)) AS text_value",
             "number AS number_value",
             "json_array_length(list) AS list_size",
         )
@@ -74,10 +84,9 @@ def records_schema_drift(spark: SparkSession, data_dir: str, lake_dir: str | Non
     a field that a record lacks reads as null.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
-    records = recalls.records(recalls.parse(lake.read("record_files"))).selectExpr(
-        "file_path", "record_no", "ingestion_date", "map_from_arrays(leaves.name, leaves.value) AS fields"
-    )
-    united = lake.publish("history/recall_records", records)
+    fields = field_map(F.col("leaves.name"), F.col("leaves.value")).alias("fields")
+    records = recalls.records(recalls.parse(lake.read("record_files")))
+    united = lake.publish("history/recall_records", records.select("file_path", "record_no", "ingestion_date", fields))
 
     # Both collections below hold one entry per calendar day.
     days = united.groupBy("ingestion_date").agg(F.count("*").alias("records"))
@@ -119,6 +128,29 @@ def records_cleaning_counts(spark: SparkSession, data_dir: str, lake_dir: str |
     )
 
 
+def recall_snapshot_consolidate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Fold all daily snapshots into one current record per vehicle and recall, in `marts/current_recalls`.
+
+    Each detail is the smallest value of the last day that gave it one. A later record that lacks a field
+    therefore erases nothing, and a recall that later snapshots no longer list stays.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    latest = "(min(struct(-unix_date(ingestion_date), {0})) FILTER (WHERE {0} IS NOT NULL)).{0} AS {0}"
+    current = (
+        recalls.picked_fields(lake.read("record_files"), dict.fromkeys(recalls.NAMES, "text") | RECALL_DETAILS)
+        .dropna(subset=recalls.NAMES)
+        .groupBy(*recalls.NAMES)
+        .agg(
+            F.min("ingestion_date").alias("first_seen"),
+            F.max("ingestion_date").alias("last_seen"),
+            # The calendar bounds this set, which saves the second shuffle of a distinct count.
+            F.size(F.collect_set("ingestion_date")).cast("bigint").alias("days_seen"),
+            *(F.expr(latest.format(name)) for name in RECALL_DETAILS),
+        )
+    )
+    return lake.publish("marts/current_recalls", current)
+
+
 def manufacturer_directory(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep in `marts/manufacturers` who builds where: makes, recalls and first and last sighting.
 

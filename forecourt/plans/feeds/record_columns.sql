@@ -6,6 +6,9 @@ SELECT file_path,
        max(number_value) FILTER (name = 'model_year') AS model_year,
        max(text_value) FILTER (name = 'component') AS component,
        max(text_value) FILTER (name = 'summary') AS summary,
+       max(text_value) FILTER (name = 'remedy_action') AS remedy_action,
+       max(coalesce(number_value, try_cast(regexp_extract(text_value, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)))
+           FILTER (name = 'units_affected') AS units_affected,
        max(number_value) FILTER (name = 'safety_rating') AS safety_rating,
        max(number_value) FILTER (name = 'safety_score') AS safety_score,
        max(text_value) FILTER (name = 'manufacturer_name') AS manufacturer_name,

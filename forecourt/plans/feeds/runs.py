@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.feeds import recalls, sales, series
 from forecourt.feeds.runs import FEEDS, RECALL_FEED, SALES_FEED, SERIES_FEED, Feed, run_feeds
-from forecourt.operators.frames import row_counts
-from forecourt.schemas import STORED_TABLES
+from forecourt.functions.dates import utc_day
+from forecourt.operators.frames import row_counts, union_all
+from forecourt.runtime import materialize
+from forecourt.schemas import STORED_TABLES, ddl
 from forecourt.sources.lake import Lake
 from forecourt.warehouse.loading import with_names
 
+FIRST_RUN_CUT_OFF = datetime(2025, 12, 31, 12, tzinfo=UTC)
+
 
 def daily_run_all_feeds(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Take all three feeds to the shared star schema and return how each stored table grew.
 
-    A feed that fails a gate changes no table and does not hold up the others. Its name, stage
-    and rule are logged and kept in the table `run_log`.
+    Only deliveries that the lake has not loaded yet are worked on. A feed that fails a gate changes no table
+    and does not hold up the others. Its name, stage and rule are logged and kept in the table `run_log`.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     before = _table_sizes(lake, "rows_before")
@@ -29,6 +35,25 @@ def daily_run_all_feeds(
     )
 
 
+def daily_run_next_day(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cut_off: datetime = FIRST_RUN_CUT_OFF
+) -> DataFrame:
+    """Run the feeds on the deliveries before `cut_off` and then on all, and show what the second run adds.
+
+    There is a row for each stored table, and one for each delivery day of the raw and cleaned datasets.
+    The two runs share nothing but what the lake stores.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    offered = {feed: lake.table(feed.deliveries).read_or_empty() for feed in FEEDS}
+    run_feeds(lake, {feed: rows.where(F.col(feed.arrival) < cut_off) for feed, rows in offered.items()})
+    first = materialize(_holdings(lake), "holdings").toDF("held", "held_day", "rows_first")
+
+    run_feeds(Lake.open(spark, data_dir, lake.root), offered)
+    second = _holdings(lake).toDF("dataset", "delivery_day", "rows_second")
+    both = second.join(first, F.expr("dataset = held AND delivery_day <=> held_day"), "left").fillna({"rows_first": 0})
+    return both.selectExpr("dataset", "delivery_day", "rows_first", "rows_second - rows_first AS rows_added", "rows_second")
+
+
 def sales_feed_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Take the latest sales sheet to the warehouse; return the added facts, none if a gate fails."""
     return _run_alone(Lake.open(spark, data_dir, lake_dir), SALES_FEED)
@@ -53,3 +78,18 @@ def _run_alone(lake: Lake, feed: Feed) -> DataFrame:
 def _table_sizes(lake: Lake, column: str) -> DataFrame:
     """A table is read as the loads that it has now, so these counts hold whenever they are run."""
     return row_counts({name: lake.table(name).read_or_empty() for name in STORED_TABLES}, column)
+
+
+def _holdings(lake: Lake) -> DataFrame:
+    """The number of rows of each stored table, and of each day of the datasets that build up."""
+    core = {name: "double" if kind == "number" else "string" for name, kind in recalls.CORE_FIELDS.items()}
+    records = recalls.cleaned_dataset(lake).read(ddl(core | {"year": "int", "ingestion_date": "date"}))
+    days = {
+        "raw_sales": sales.landing_area(lake).files().select(utc_day("received_at")),
+        "raw_recalls": recalls.landing_area(lake).files().select(utc_day("received_at")),
+        "raw_series": series.landed_payloads(lake).select("ingest_date"),
+        "cleaned_series": series.cleaned_dataset(lake).read("series_id string, ingest_date date").select("ingest_date"),
+        "cleaned_recalls": records.distinct().select("ingestion_date"),
+    }
+    named = union_all(rows.toDF("day").withColumn("table_name", F.lit(name)) for name, rows in days.items())
+    return union_all([named.groupBy("table_name", "day").count(), _table_sizes(lake, "count")])

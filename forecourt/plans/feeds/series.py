@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.feeds import fetching, series
+from forecourt.feeds.landing import days_of
 from forecourt.functions.dates import to_iso_date
 from forecourt.operators.sequences import fill_backward
 from forecourt.runtime import spread
@@ -21,8 +22,7 @@ ATTEMPTS_PER_FETCH = 3
 def series_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land one payload per series and UTC day, and return the audit row of every response."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    audit, _ = series.ingest(lake, lake.read("series_responses"))
-    return audit
+    return series.ingest(lake, lake.read("series_responses"))
 
 
 def series_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,8 @@ def series_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def series_transform(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn the last good payload of each series and day into typed observations, and store them."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    return series.write_cleaned(lake, series.daily_observations(lake.read("series_responses")))
+    responses = lake.read("series_responses")
+    return series.write_cleaned(lake, series.daily_observations(responses), days_of(responses, "fetched_at"))
 
 
 def series_quality_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -79,14 +80,16 @@ def series_live_fetch(
 
     Requests start at `since`, else at the series' newest date in `series_state`, else at its beginning.
     The answers are appended to `series_responses`, where the series feed picks them up. The
-    service's address is the setting `spark.forecourt.series.url`; without it every request fails.
+    service's address is the setting `spark.forecourt.series.url`. Without it every request fails
+    unsent and nothing is stored, since the service has had no outage.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     known = lake.read("dim_indicator").select("series_id").dropna().distinct()
     states = known.join(lake.table("series_state").read_or_empty(), "series_id", "left")
     service = service or HttpService.from_settings(spark)
     answers = service(states.withColumn("since", F.coalesce(F.lit(since), "newest_date")))
-    lake.table("series_responses").append(answers)
+    if service.url:
+        lake.table("series_responses").append(answers)
     judged = series.parse(answers, series.OBSERVATIONS_UNREAD)
     return judged.select("series_id", "since", "http_status", "status", "record_count", "error")
 

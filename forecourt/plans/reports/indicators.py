@@ -57,7 +57,7 @@ def indicator_changes(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     The window runs over a series' distinct dates, so the calendar bounds it whatever the facts hold.
     """
-    observations = views.observations(Lake.open(spark, data_dir, lake_dir))
+    observations = materialize(views.observations(Lake.open(spark, data_dir, lake_dir)), "observations")
     days = Window.partitionBy("series_id").orderBy("day")
 
     def as_of(days_back: int) -> Column:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_name
 from forecourt.operators.components import connected_components
-from forecourt.operators.frames import look_up
+from forecourt.operators.frames import look_up, union_all
 from forecourt.operators.fuzzy import closest_names
 from forecourt.runtime import materialize
 from forecourt.sources.lake import Lake
-from forecourt.warehouse import views
+from forecourt.warehouse import star, views
+from forecourt.warehouse.conforming import conform, facts_of
 
 
 def vehicle_name_standardize(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -40,6 +41,26 @@ def vehicle_name_standardize(spark: SparkSession, data_dir: str, lake_dir: str |
     return lake.publish("marts/vehicle_names", mapping)
 
 
+def warehouse_conform_vehicles(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish in `marts/conformed` a copy of the warehouse in which all spellings of a vehicle are one member.
+
+    Its sales and its recalls then meet. Returns every given row of the three tables as KEPT, MOVED or
+    DROPPED. The copy is a lake of its own, which the daily run does not touch.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    conformed = Lake(spark, lake.new_output("marts/conformed"))
+    conform(lake, conformed, star.VEHICLES, vehicle_name_standardize(spark, data_dir, lake.root))
+
+    action = "CASE WHEN vehicle_id IS NULL THEN 'DROPPED' WHEN vehicle_id = old_vehicle_id THEN 'KEPT' ELSE 'MOVED' END"
+    return union_all(
+        lake.read(table.table)
+        .selectExpr(f"{table.id} AS id", "vehicle_id AS old_vehicle_id")
+        .join(conformed.read(table.table).selectExpr(f"{table.id} AS id", "vehicle_id"), "id", "left")
+        .selectExpr(f"'{table.table}' AS table_name", "*", f"{action} AS action")
+        for table in (star.VEHICLES, *facts_of(star.VEHICLES))
+    )
+
+
 def recall_vehicle_fuzzy_match(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Link each recalled vehicle without sales to the sold model of its make within two typos."""
     lake = Lake.open(spark, data_dir, lake_dir)

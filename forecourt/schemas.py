@@ -108,19 +108,22 @@ AUDIT: dict[str, Columns] = {
         "status": "string",
         "detail": "string",
     },
+    **{f"{feed}_open_days": {"day": "date"} for feed in ("sales", "series", "recalls")},
     **{f"{table}_history": LOAD_HISTORY for table in STAGING},
     **{f"{table}_merges": {"load_no": "int", "merged_at": "timestamp"} for table in STAGING},
 }
 
 LAYERS = {"deliveries": DELIVERIES, "staging": STAGING, "warehouse": WAREHOUSE, "audit": AUDIT}
 
-# The column by which a table's files are sorted, so that a scan for a few periods skips the rest.
-SORTED_BY = {
-    "stg_sales": "sale_date",
-    "stg_series": "observation_date",
-    "stg_recalls": "year",
-    "fact_sales": "date_id",
-    "fact_macro": "date_id",
+# The columns by whose ranges a load is cut into files, so that a scan for a few periods skips the rest.
+# The later ones split a period that is too large for one file.
+CLUSTERED_BY = {
+    "stg_sales": ("sale_date", "vehicle_model"),
+    "stg_series": ("observation_date", "series_id"),
+    "stg_recalls": ("year", "recall_id", "vehicle_model"),
+    "fact_sales": ("date_id", "id"),
+    "fact_macro": ("date_id", "id"),
+    "fact_recalls": ("recall_id", "id"),
 }
 
 # The nine tables that the daily run keeps.

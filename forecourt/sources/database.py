@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from forecourt.operators.incremental import absent_from
+from forecourt.operators.incremental import absent_from, in_periods_of
 from forecourt.runtime import materialize
 
 DATABASE_URL_SETTING = "spark.forecourt.database.url"
@@ -54,12 +54,14 @@ class DatabaseTable:
             numPartitions=self.connections,
         )
 
-    def append_absent(self, batch: DataFrame, keys: Sequence[str]) -> None:
+    def append_absent(self, batch: DataFrame, keys: Sequence[str], period: str | None = None) -> None:
         """Append the rows whose key the table lacks.
 
         Keys are compared in Spark, exactly and with null equal to null, whatever the database's collation.
+        If one of them is named as the `period`, the database is asked only for the batch's periods.
         """
-        self.append(materialize(absent_from(batch, self.read(), keys, nullable=keys), "database-batch"))
+        stored = in_periods_of(self.read(), batch, period) if period else self.read()
+        self.append(materialize(absent_from(batch, stored, keys, nullable=keys), "database-batch"))
 
     def append(self, rows: DataFrame) -> None:
         """Append stored rows, all or none and exactly once.

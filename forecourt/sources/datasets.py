@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folders import MARK_SUCCESS, escape_glob, path_exists
+from forecourt.sources.folders import MARK_SUCCESS, escape_glob, list_paths, path_exists
 
 # With this few partitions, every task may write a file to each of them, and no shuffle is due.
 FEW_PARTITIONS = 4
@@ -27,9 +29,11 @@ class Dataset:
         return path_exists(self.spark, self.folder)
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """Read the dataset, partition columns included, also if it has no rows."""
+        """Read the dataset, partition columns included, also if it has no rows or was never written."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
+        if not self.exists():
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(escape_glob(self.folder)).select(*schema.names)
 
     def write(self, rows: DataFrame) -> None:
@@ -45,6 +49,18 @@ class Dataset:
         self.write(rows)
         return self.read(rows.schema)
 
+    def replace_days(self, rows: DataFrame, column: str, days: Sequence[date]) -> DataFrame:
+        """Make `rows` all that the dataset holds of `days` in the partition `column`, and read them back."""
+        listed = f"{{{','.join(map(str, days))}}}"
+        pattern = "".join(f"{name}={listed if name == column else '*'}/" for name in self.partition_by) + "part-*"
+        earlier = set(list_paths(self.spark, self.folder, pattern))
+        self.write_partitions(rows, len(days))
+        # A partition for which there are no rows any more was not touched by that write.
+        stale = earlier and earlier.intersection(list_paths(self.spark, self.folder, pattern))
+        for partition in {file.rpartition("/")[0] for file in stale}:
+            Dataset(self.spark, partition).write(rows.drop(*self.partition_by).limit(0))
+        return self.read(rows.schema).where(F.col(column).isin(days))
+
     def _write(self, rows: DataFrame, overwrite_mode: str, gather: bool = True) -> None:
         if self.partition_by and gather:
             # Gathers a small partition into one file and splits a hot one over many tasks.

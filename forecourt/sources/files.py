@@ -1,43 +1,113 @@
-"""Folders of raw files, read into the shape in which the feeds take their deliveries."""
+"""Folders of raw files, read into the shape in which the feeds take their deliveries.
+
+Spark's own file scan passes over files of zero bytes and names that begin with `_` or `.`, and would so
+hide a failed upload. Here the executors list and read the files, through Arrow's file systems: a mounted
+folder, S3, GCS, Azure or HDFS. The task functions are closures, so executors need not have the library.
+"""
 
 from __future__ import annotations
 
+import os
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import SECONDS_PER_DAY, to_iso_date
 from forecourt.functions.paths import file_name, folder_value
-from forecourt.sources.folders import escape_glob, list_paths
+from forecourt.operators.frames import union_all
+from forecourt.runtime import materialize
 
+# A task that has listed this many entries hands the folders that it has not entered on to other tasks.
+ENTRIES_PER_TASK = 20_000
+BYTES_PER_TASK = 64 << 20
+# Opening a file costs about as much as reading this much of it.
+OPEN_COST_BYTES = 64 << 10
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth: its path below `folder`, its modification time, its text.
+# Picks, from deliveries that have no bodies yet, those that are worth reading.
+Choice = Callable[[DataFrame], DataFrame]
 
-    Spark's file scan passes over files of zero bytes and names that begin with `_` or `.`.
-    """
-    roots = list_paths(spark, folder)
-    if not roots:
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the folder's path within it."""
+    if "://" in folder or folder.startswith("file:"):
+        system, root = fs.FileSystem.from_uri(folder)
+        return system, root.rstrip("/")
+    return fs.LocalFileSystem(), os.path.abspath(folder)
+
+
+def list_files(spark: SparkSession, folder: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Every file at any depth: its `file_path` below `folder`, its modification time and its `size`."""
+    system, root = open_folder(folder)
+    if system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"there is no folder {folder}")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(escape_glob(folder)).selectExpr(
-        f"substring(path, {len(roots[0].rstrip('/')) + 2}) AS file_path",
-        "modificationTime AS received_at",
-        "make_valid_utf8(string(content)) AS body",
+    schema = pa.schema({"path": pa.string(), "nanos": pa.int64(), "size": pa.int64()})
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting, owed, listed = deque(batch["path"].to_pylist()), len(batch), 0
+            while waiting and (owed > 0 or listed < entries_per_task):
+                entries = system.get_file_info(fs.FileSelector(waiting.popleft()))
+                waiting += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
+                files = [{"path": e.path, "nanos": e.mtime_ns, "size": e.size} for e in entries if e.is_file]
+                owed, listed = owed - 1, listed + len(entries)
+                yield pa.RecordBatch.from_pylist(files, schema)
+            yield pa.RecordBatch.from_pylist([{"path": path} for path in waiting], schema)
+
+    listings, unentered = [], spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    while not unentered.isEmpty():
+        listings.append(materialize(unentered.mapInArrow(walk, "path string, nanos long, size long"), "listing"))
+        unentered = listings[-1].where("size IS NULL").repartition(spark.sparkContext.defaultParallelism)
+    return (
+        union_all(listings)
+        .where("size IS NOT NULL")
+        .selectExpr(
+            f"substring(path, {len(root) + 2}) AS file_path", "timestamp_micros(nanos DIV 1000) AS received_at", "size"
+        )
     )
 
 
-def read_series_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, wanted: Choice | None = None) -> DataFrame:
+    """One row per file, whatever its name or size: `file_path`, `received_at` and its text as `body`.
+
+    Files that are not `wanted`, such as those that a feed already has, are not opened.
+    """
+    return _with_bodies(list_files(spark, folder), folder, wanted).select("file_path", "received_at", "body")
+
+
+def read_series_files(spark: SparkSession, folder: str, wanted: Choice | None = None) -> DataFrame:
     """Saved payloads `series_id=<id>/<YYYY-MM-DD>.json` as responses of the series service.
 
-    A payload counts as fetched on the day in its name, or else when it was last modified.
+    A payload counts as fetched when it was last modified or, if its name has another day, at the
+    nearest moment of that day.
     """
     named_day = to_iso_date(F.substring_index(file_name("file_path"), ".", 1))
-    midnight = F.timestamp_seconds(F.unix_date(named_day).cast("bigint") * SECONDS_PER_DAY)
-    payloads = read_files(spark, folder).where("file_path LIKE '%.json'")
-    return payloads.select(
-        F.xxhash64("file_path", "received_at").alias("fetch_id"),
-        folder_value("file_path", "series_id").alias("series_id"),
-        F.coalesce(midnight, "received_at").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        "body",
-    ).where("series_id != ''")
+    midnight = F.unix_date(named_day).cast("bigint") * SECONDS_PER_DAY
+    not_before = F.greatest("received_at", F.timestamp_seconds(midnight))
+    response = {
+        # It grows with the modification time, so that a corrected file wins over its earlier copy.
+        "fetch_id": F.shiftright(F.xxhash64("file_path"), 1) + F.unix_micros("received_at"),
+        "series_id": folder_value("file_path", "series_id"),
+        "fetched_at": F.least(not_before, F.timestamp_seconds(midnight + SECONDS_PER_DAY - 1)),
+        "http_status": F.lit(200),
+    }
+    payloads = list_files(spark, folder).withColumns(response).where("file_path LIKE '%.json' AND series_id != ''")
+    return _with_bodies(payloads, folder, wanted).select(*response, "body")
+
+
+def _with_bodies(files: DataFrame, folder: str, wanted: Choice | None) -> DataFrame:
+    system, root = open_folder(folder)
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for path in (path for batch in batches for path in batch.to_pylist()):
+            with system.open_input_file(f"{root}/{path}") as file:
+                yield pa.array([file.read()], pa.binary())
+
+    files = materialize(wanted(files), "listing") if wanted else files
+    cost = files.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(cost // BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    body = F.make_valid_utf8(F.arrow_udf(read, "binary")("file_path").cast("string"))
+    return files.repartition(tasks, "file_path").withColumn("body", body)

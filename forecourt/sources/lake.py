@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import scratch_folder, side_by_side
-from forecourt.schemas import LAYERS, SORTED_BY, STORED_TABLES
+from forecourt.schemas import CLUSTERED_BY, LAYERS, STORED_TABLES
 from forecourt.session import apply_job_settings
 from forecourt.sources.datasets import Dataset
 from forecourt.sources.folders import list_paths
@@ -41,7 +41,7 @@ class Lake:
             if name in tables:
                 base = self.base and f"{self.base.rstrip('/')}/{name}.parquet"
                 folder = self.path(f"{layer}/{name}")
-                return Table(self.spark, folder, tables[name], base, SORTED_BY.get(name))
+                return Table(self.spark, folder, tables[name], base, CLUSTERED_BY.get(name, ()))
         raise KeyError(f"no table is called {name}")
 
     def read(self, name: str) -> DataFrame:

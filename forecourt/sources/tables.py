@@ -2,7 +2,8 @@
 
 Every write goes to a new folder `version=V/load=N` and counts once Spark has left its `_SUCCESS`
 marker there. A job that dies halfway therefore changes nothing, and the rows of one load can be
-read back without scanning the table.
+read back without scanning the table. Changes to stored rows go to folders `version=V/revision=N`,
+and take the place of those rows when the table is read.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.operators.frames import union_all
+from forecourt.operators.incremental import first_per_key
 from forecourt.schemas import Columns, ddl
 from forecourt.sources.folders import MARK_SUCCESS, escape_glob, list_paths, path_exists
 
-LOAD_FOLDER = re.compile(r".*/version=(\w+)/load=(\d+)")
+LOAD_FOLDER = re.compile(r".*/version=(\w+)/(?:load|revision)=(\d+)")
 
 # A table's first version, depending on whether its loads add to given data or to nothing.
 ON_BASE = "base"
@@ -30,9 +34,13 @@ class Load(NamedTuple):
     version: str
     folder: str
 
+    @property
+    def is_revision(self) -> bool:
+        return self.folder.endswith(f"/revision={self.number}")
+
     @property
     def is_append(self) -> bool:
-        return self.version != str(self.number)
+        return self.version != str(self.number) and not self.is_revision
 
 
 @dataclass(frozen=True)
@@ -40,14 +48,15 @@ class Table:
     """A table with fixed columns and one writer at a time.
 
     `base` names Parquet data that the table starts from, if it exists. It is only ever read,
-    which makes the table a copy of it that costs nothing to take.
+    which makes the table a copy of it that costs nothing to take. Each file of a load holds one range
+    of the columns `cluster_by`.
     """
 
     spark: SparkSession
     folder: str
     columns: Columns
     base: str | None = None
-    sort_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return bool(self.paths())
@@ -58,11 +67,11 @@ class Table:
             self.append(self._scan())
 
     def read(self) -> DataFrame:
-        return self._scan(*self._existing_paths())
+        return self._revised(self._scan(*self._existing_paths()))
 
     def read_or_empty(self) -> DataFrame:
         """Read the target of a load, which need not exist before its first load."""
-        return self._scan(*self.paths())
+        return self._revised(self._scan(*self.paths()))
 
     def read_as_stored(self) -> DataFrame:
         """Read the columns that the files really have instead of the declared ones."""
@@ -74,12 +83,10 @@ class Table:
         return self._scan(*(load.folder for load in current if load.number > number))
 
     def read_newest(self) -> DataFrame:
-        """Read the last write that had any rows."""
-        paths = self.paths()
-        for path in reversed(paths[1:]):
-            if not (rows := self._scan(path)).isEmpty():
-                return rows
-        return self._scan(*paths[:1])
+        """Read the last load that had any rows, and all revisions, since these may add rows too."""
+        paths, revisions = self.paths(), [revision.folder for revision in self._revisions()]
+        filled = ([path] for path in reversed(paths[1:]) if not self._scan(path).isEmpty())
+        return self._scan(*next(filled, paths[:1]), *revisions)
 
     def appends_after(self, number: int) -> dict[int, DataFrame]:
         """The rows of each append after load `number`, by its number, even if they were compacted since."""
@@ -100,13 +107,28 @@ class Table:
         number = self._next_number()
         return self._write(rows, str(number), number)
 
+    def revise(self, rows: DataFrame) -> None:
+        """Put `rows`, all or none, in place of the rows with the same first column, or else add them.
+
+        Nothing that is stored is rewritten. Reading pays for a join until the table is compacted.
+        """
+        self.create()
+        self._write(rows, self._current()[0], self._next_number(), "revision")
+
     def compact(self) -> None:
-        """Rewrite the table as one load. The scan packs small files together, so no shuffle is needed."""
+        """Rewrite the table, with its revisions worked in, as one load."""
         self.replace(self.read())
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first, including those of replaced versions."""
-        return self._find("version=*/load=*/_SUCCESS")
+        return self._find("version=*/*=*/_SUCCESS")
+
+    def original_loads(self) -> list[Load]:
+        """The appends that, together with `base`, hold each row once as it first arrived."""
+        loads = self.loads()
+        if loads and loads[0].version != FROM_EMPTY and not self._has_base():
+            raise FileNotFoundError(f"{self.folder} began as a given table: name its data folder too")
+        return [load for load in loads if load.is_append]
 
     def last_number(self) -> int:
         """The number of the newest finished load, or 0 if there is none."""
@@ -115,13 +137,12 @@ class Table:
     def paths(self) -> list[str]:
         """The Parquet paths that make up the table now."""
         version, current = self._current()
-        folders = [load.folder for load in current]
+        folders = [load.folder for load in current if not load.is_revision]
         return [self.base, *folders] if version == ON_BASE else folders
 
     def _current(self) -> tuple[str, list[Load]]:
         """The current version and its loads."""
-        loads = self.loads()
-        has_base = self.base is not None and path_exists(self.spark, self.base)
+        loads, has_base = self.loads(), self._has_base()
         if not loads:
             return (ON_BASE if has_base else FROM_EMPTY), []
         version = loads[-1].version
@@ -129,6 +150,22 @@ class Table:
             raise FileNotFoundError(f"{self.folder} only adds to a given table: name its data folder too")
         return version, [load for load in loads if load.version == version]
 
+    def _has_base(self) -> bool:
+        return self.base is not None and path_exists(self.spark, self.base)
+
+    def _revisions(self) -> list[Load]:
+        if not list_paths(self.spark, self.folder, "version=*/revision=*"):
+            return []
+        return [load for load in self._current()[1] if load.is_revision]
+
+    def _revised(self, rows: DataFrame) -> DataFrame:
+        turns = [self._scan(load.folder).withColumn("turn", F.lit(load.number)) for load in self._revisions()]
+        if not turns:
+            return rows
+        key, revisions = rows.columns[:1], union_all(turns)
+        newest = first_per_key(revisions, key, [F.desc("turn")]).drop("turn")
+        return rows.join(revisions, key, "left_anti").unionByName(newest)
+
     def _existing_paths(self) -> list[str]:
         if paths := self.paths():
             return paths
@@ -140,7 +177,7 @@ class Table:
 
     def _next_number(self) -> int:
         """Unfinished loads keep their numbers, so that no folder is ever written twice."""
-        return 1 + max((load.number for load in self._find("version=*/load=*")), default=0)
+        return 1 + max((load.number for load in self._find("version=*/*=*")), default=0)
 
     def _scan(self, *paths: str) -> DataFrame:
         if paths:
@@ -148,11 +185,11 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, version: str, number: int) -> DataFrame:
-        folder = f"{self.folder}/version={version}/load={number}"
+    def _write(self, rows: DataFrame, version: str, number: int, kind: str = "load") -> DataFrame:
+        folder = f"{self.folder}/version={version}/{kind}={number}"
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
         rows = rows.selectExpr(*typed)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
+        if self.cluster_by:
+            rows = rows.orderBy(*self.cluster_by)
         rows.write.option(MARK_SUCCESS, True).parquet(folder)
         return self._scan(folder)

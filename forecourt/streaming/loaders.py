@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls, sales, series
+from forecourt.feeds.lookups import series_in_scope, series_scopes
 from forecourt.operators.frames import look_up, union_all
 from forecourt.operators.incremental import absent_from, first_per_key
+from forecourt.runtime import materialize
 from forecourt.schemas import Columns
 from forecourt.sources.lake import Lake
 from forecourt.sources.tables import Table
@@ -76,8 +78,9 @@ def stream_series_load(spark: SparkSession, data_dir: str, lake_dir: str | None
     observations = series.valid_observations(parsed, "series_id", "fetch_id", "fetched_at")
 
     def load(batch: DataFrame) -> None:
-        earliest = first_per_key(batch, first.key, first.precedence)
-        first.upsert(absent_from(earliest, lake.read("stg_series"), series.KEY))
+        earliest = materialize(first_per_key(batch, first.key, first.precedence), "observations")
+        staged = series_in_scope(lake.read("stg_series"), series_scopes(earliest))
+        first.upsert(absent_from(earliest, staged, series.KEY))
 
     drain(lake, "first_observations", observations, load)
     return first.read()
@@ -89,15 +92,20 @@ def stream_new_recall_alerts(spark: SparkSession, data_dir: str, lake_dir: str |
     The alert table itself is the memory: a recall that is in it is never raised again.
     """
     lake = Lake.open(spark, data_dir, lake_dir)
-    alerts = _target(lake, "recall_alerts", RECALL_ALERTS)
+    alerts = _target(lake, "recall_alerts", RECALL_ALERTS, cluster_by=("recall_id", "vehicle_model"))
     vehicle = ["vehicle_make", "vehicle_model"]
     vehicles = views.vehicles(lake, "make", "model").toDF("vehicle_id", *vehicle)
-    known_vehicles = vehicles.selectExpr(*vehicle, "true AS known_vehicle").distinct()
-    known_recalls = lake.read("fact_recalls").join(vehicles, "vehicle_id").select(*recalls.NAMES)
 
     def load(batch: DataFrame) -> None:
-        sighted = batch.groupBy(*recalls.NAMES).agg(F.min("file_path").alias("file_path"))
-        unseen = absent_from(sighted, union_all([known_recalls, alerts.read_or_empty()]), recalls.NAMES)
+        sighted = materialize(batch.groupBy(*recalls.NAMES).agg(F.min("file_path").alias("file_path")), "sightings")
+        in_range = F.col("recall_id").between(*sighted.agg(F.min("recall_id"), F.max("recall_id")).first())
+        facts, raised = (
+            stored.where(in_range).join(sighted, "recall_id", "left_semi")
+            for stored in (lake.read("fact_recalls"), alerts.read_or_empty())
+        )
+        members = vehicles.join(sighted, vehicle, "left_semi")
+        unseen = absent_from(sighted, union_all([facts.join(members, "vehicle_id"), raised]), recalls.NAMES)
+        known_vehicles = members.selectExpr(*vehicle, "true AS known_vehicle").distinct()
         alerts.append(look_up(unseen, known_vehicles, vehicle, "left").fillna({"known_vehicle": False}))
 
     sightings = recalls.text_fields(follow(lake, "record_files"), *recalls.NAMES).dropna()
@@ -147,5 +155,5 @@ def stream_ingestion_monitor(spark: SparkSession, data_dir: str, lake_dir: str |
     return days.read().drop("responses")
 
 
-def _target(lake: Lake, name: str, columns: Columns) -> Table:
-    return Table(lake.spark, lake.path(f"streams/{name}"), columns)
+def _target(lake: Lake, name: str, columns: Columns, cluster_by: tuple[str, ...] = ()) -> Table:
+    return Table(lake.spark, lake.path(f"streams/{name}"), columns, cluster_by=cluster_by)

@@ -3,47 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from forecourt.runtime import spread
 from forecourt.schemas import ddl
-from forecourt.sources.folders import MARK_SUCCESS, escape_glob, path_exists
+from forecourt.sources.folders import MARK_SUCCESS, escape_glob, list_paths
 from forecourt.sources.lake import Lake
+from forecourt.sources.tables import Table
 
 # Bounds the work that a stop can cost when a stream has a long backlog.
 MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def follow(lake: Lake, name: str) -> DataFrame:
-    """Stream a given table, be it one Parquet file or a folder that gains files."""
+    """Stream every row of a table once: its given files, also late ones, and what the lake has appended.
+
+    Unfinished loads are left for a later run, and compacted copies of rows are not streamed again.
+    """
     table = lake.table(name)
-    if not table.base or not path_exists(lake.spark, table.base):
-        raise FileNotFoundError(f"there is no {name}.parquet in {lake.base}")
-    # Spark takes a plain path for a folder; as a glob pattern it may name a file as well.
-    pattern = f"{escape_glob(lake.base)}/{{{name}.parquet}}"
-    reader = lake.spark.readStream.schema(ddl(table.columns))
-    return spread(reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern), table.read())
+    return spread(_arrivals(table), table.read())
 
 
 def replay(lake: Lake, name: str, batches: int) -> DataFrame:
-    """Stream a given table in at least `batches` micro-batches, if it has the rows for them.
+    """Stream what `follow` would, but each arrival in at least `batches` micro-batches if it has the rows.
 
-    A table of too few files is first cut into more under `replay/`, once per lake.
+    A stream cannot take less than a file at a time, so what has arrived is first cut up under `replay/`.
     """
-    table = lake.table(name)
-    reader = lake.spark.read.schema(ddl(table.columns))
-    rows, folder = reader.parquet(table.base), lake.path(f"replay/{name}")
-    if not path_exists(lake.spark, f"{folder}/_SUCCESS"):
-        if len(rows.inputFiles()) >= batches:
-            folder = table.base
-        else:
-            options = {"maxRecordsPerFile": _rows_per_file(rows.count(), batches), MARK_SUCCESS: True}
-            rows.write.options(**options).mode("append").parquet(folder)
-    files_per_batch = max(1, len(reader.parquet(folder).inputFiles()) // batches)
-    stream = lake.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return stream.parquet(folder)
+    table, root = lake.table(name), lake.path(f"replay/{name}")
+
+    def finished_cuts(arrival: str = "*") -> list[str]:
+        return [marker.split("/")[-2] for marker in list_paths(lake.spark, root, f"{arrival}-*/_SUCCESS")]
+
+    def cut(arrival: DataFrame, number: int) -> None:
+        if not finished_cuts(f"{number:08}"):
+            options = {"maxRecordsPerFile": _rows_per_file(arrival.count(), batches), MARK_SUCCESS: True}
+            arrival.write.options(**options).parquet(f"{root}/{number:08}-{uuid.uuid4().hex}")
+
+    _run(lake, f"replay_{name}", _arrivals(table), cut, "append")
+    cuts = finished_cuts()
+    newest_files = list_paths(lake.spark, root, f"{_any_of(cuts[-1:])}/part-*")
+    reader = lake.spark.readStream.option("maxFilesPerTrigger", max(1, len(newest_files) // batches))
+    return reader.schema(ddl(table.columns)).parquet(f"{escape_glob(root)}/{_any_of(cuts)}")
 
 
 def drain(
@@ -53,11 +56,15 @@ def drain(
 
     The batch during which a run stopped is handed over again, so `load` must be idempotent.
     """
+    _run(lake, name, stream, lambda batch, _number: load(batch), output_mode)
+
+
+def _run(lake: Lake, name: str, stream: DataFrame, load: Callable[[DataFrame, int], object], output_mode: str) -> None:
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", lake.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, _number: load(batch))
+        .foreachBatch(load)
         .start()
     )
     try:
@@ -66,6 +73,20 @@ def drain(
         query.stop()
 
 
+def _arrivals(table: Table) -> DataFrame:
+    """Always two sources, as the checkpoint expects, even while one of them has no files."""
+    reader = table.spark.readStream.schema(ddl(table.columns)).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    parent, _, given = (table.base or f"{table.folder}/given").rpartition("/")
+    numbers = [str(load.number) for load in table.original_loads()]
+    appended = reader.parquet(f"{escape_glob(table.folder)}/version=*/load={_any_of(numbers)}")
+    return reader.parquet(f"{escape_glob(parent)}/{_any_of([given])}").union(appended)
+
+
+def _any_of(names: Sequence[str]) -> str:
+    """A glob pattern. Unlike a plain path, it may name a single file, or nothing at all."""
+    return f"{{{','.join(names) or 'none'}}}"
+
+
 def _rows_per_file(rows: int, files: int) -> int:
     """An even share, or one row less if even shares would leave nothing for the last file."""
     share = math.ceil(rows / files)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import as_rows, union_all
 from forecourt.operators.gates import GateError
 from forecourt.sources.lake import Lake
 from forecourt.warehouse.star import DIMENSIONS, FACTS, Dimension, Fact
@@ -14,8 +14,7 @@ from forecourt.warehouse.star import DIMENSIONS, FACTS, Dimension, Fact
 def integrity_report(lake: Lake) -> DataFrame:
     """One row per table and primary, natural or foreign key, with its number of violations."""
     checks = [_unique_keys(lake, table) for table in (*DIMENSIONS, *FACTS)]
-    checks += [_foreign_key(lake, fact, target) for fact in FACTS for target in fact.dimensions]
-    return union_all(checks).selectExpr(
+    return union_all([*checks, _foreign_keys(lake)]).selectExpr(
         "table_name", "rule", "rows_checked", "violations", "violations = 0 AS passed"
     )
 
@@ -37,14 +36,27 @@ def _unique_keys(lake: Lake, table: Dimension | Fact) -> DataFrame:
     return totals.unpivot(["table_name", "rows_checked"], None, "rule", "violations")
 
 
-def _foreign_key(lake: Lake, fact: Fact, target: Dimension) -> DataFrame:
-    """Facts are counted per id first, so the join sees a hot id once."""
-    used = lake.read(fact.table).groupBy(target.id).agg(F.count("*").alias("facts"))
-    known = lake.read(target.table).selectExpr(target.id, "true AS known").distinct()
-    is_orphan = f"{target.id} IS NOT NULL AND known IS NULL"
-    return used.join(known, target.id, "left").selectExpr(
-        f"'{fact.table}' AS table_name",
-        f"'{target.id}' AS rule",
-        "coalesce(sum(facts), 0) AS rows_checked",
-        f"coalesce(sum(facts) FILTER (WHERE {is_orphan}), 0) AS violations",
+def _foreign_keys(lake: Lake) -> DataFrame:
+    """All foreign keys in one scan of each table. Facts are counted per id first, so the join sees a hot id once."""
+
+    def references(fact: Fact, facts: int) -> list[dict]:
+        ids = {target.id: F.col(target.id) if facts else None for target in fact.dimensions}
+        return [{"table_name": fact.table, "rule": rule, "id": key, "facts": facts} for rule, key in ids.items()]
+
+    # A reference that counts for nothing gives an empty fact table its rows in the report.
+    blanks = lake.spark.range(1, numPartitions=1).select(as_rows(row for fact in FACTS for row in references(fact, 0)))
+    used = union_all([*(lake.read(fact.table).select(as_rows(references(fact, 1))) for fact in FACTS), blanks])
+    known = union_all(
+        lake.read(target.table).selectExpr(f"'{target.id}' AS rule", f"{target.id} AS id", "true AS known")
+        for target in DIMENSIONS
+    )
+    return (
+        used.groupBy("table_name", "rule", "id")
+        .agg(F.sum("facts").alias("facts"))
+        .join(known.distinct(), ["rule", "id"], "left")
+        .groupBy("table_name", "rule")
+        .agg(
+            F.expr("sum(facts) AS rows_checked"),
+            F.expr("sum(if(id IS NOT NULL AND known IS NULL, facts, 0)) AS violations"),
+        )
     )

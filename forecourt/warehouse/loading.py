@@ -29,17 +29,20 @@ def load_pending(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
     """Do what `load_staged` does, at the cost of the rows that were staged since the last call.
 
     Once the facts are written, the table `<staging>_merges` gets the number of the last staging
-    load that they cover. Without such a mark, the whole staging table is loaded.
+    load that they cover. Without such a mark, the whole staging table is loaded. If nothing was
+    staged since, nothing is written.
     """
-    pending, increments, marks = {}, [], []
+    added, pending, increments, marks = {}, {}, [], []
     for fact in facts:
         staging, merges = lake.table(fact.staging), lake.table(f"{fact.staging}_merges")
-        mark = lake.spark.sql(f"SELECT {staging.last_number()} AS load_no, now() AS merged_at")
-        marks.append(partial(merges.append, mark))
-        if merged := merges.greatest("load_no"):
-            increments.append(fact)
+        last, merged = staging.last_number(), merges.greatest("load_no")
+        if merged and merged == last:
+            added[fact] = lake.table(fact.table).read_or_empty().limit(0)
+            continue
+        marks.append(partial(merges.append, lake.spark.sql(f"SELECT {last} AS load_no, now() AS merged_at")))
+        increments += [fact] if merged else []
         pending[fact] = staging.read_after(merged) if merged else staging.read()
-    added = load_star(lake, pending, increments)
+    added |= load_star(lake, pending, increments)
     side_by_side(lake.spark, marks)
     return added
 
@@ -98,8 +101,8 @@ def load_facts(lake: Lake, fact: Fact, staged: DataFrame, is_increment: bool = F
 def upsert_facts(lake: Lake, fact: Fact, latest: DataFrame) -> DataFrame:
     """Insert or update facts from staged rows that hold each key once; return the changes.
 
-    The changes have the fact's columns, `action` (INSERT or UPDATE) and `old_value`. The merged
-    table is written as a new version, so the earlier one stays readable until it is complete.
+    The changes have the fact's columns, `action` (INSERT or UPDATE) and `old_value`. They are
+    all that is written, in one revision of the table, so a stop leaves the table as it was.
     """
     load_dimensions(lake, {fact: latest})
     table = lake.table(fact.table)
@@ -120,8 +123,7 @@ def upsert_facts(lake: Lake, fact: Fact, latest: DataFrame) -> DataFrame:
     )
     changes = materialize(changed, "fact-changes")
     if not changes.isEmpty():
-        untouched = absent_from(stored, changes, [fact.id], unique=True)
-        table.replace(untouched.unionByName(changes.select(*stored.columns)))
+        table.revise(changes)
     return changes
 
 

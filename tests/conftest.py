@@ -31,8 +31,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def scattered(spark: SparkSession) -> SparkSession:
+    """A session that neither merges small partitions nor broadcasts, as with large inputs."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -99,6 +99,15 @@ def assert_close(actual: list[tuple], expected: Iterable[Sequence], tolerance: f
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def rows_scanned(rows: DataFrame, table: str) -> int:
+    """Run `rows` and return how many rows the Parquet reader decoded of `table`, before any filter."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (scans.apply(at) for at in range(scans.size()) if table in scans.apply(at).relation().inputFiles()[0])
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def files_under(folder: str) -> dict[Path, int]:
     """Every file below `folder` with the time at which it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

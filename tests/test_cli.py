@@ -38,6 +38,14 @@ def test_raw_folders_become_a_lake_for_reports_and_databases(spark, tmp_path, la
         "series: stopped at quality: cleaned series failed not_all_zero",
         "recalls: added 1 facts",
     ]
+    assert cli.main(["skip", "series", "2025-03-01", "--lake", lake_dir]) == 0
+    assert cli.main(["daily", "--lake", lake_dir, *folders]) == 0
+    assert cli.main(["check", folders[0], folders[2]]) == 0
+    assert capsys.readouterr().out.splitlines()[2:] == [
+        "recalls: added 0 facts",
+        "recalls (PASSED): 1 OK",
+        "sales (PASSED): 1 OK",
+    ]
     assert cli.main(["compact", "fact_sales", "--lake", lake_dir]) == 0
     report = str(tmp_path / "report")
     assert cli.main(["run", "recalls_per_units_sold", "--lake", lake_dir, "--output", report]) == 0

@@ -10,15 +10,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt import GateError, Lake
-from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, run_feeds
+from forecourt.definitions import sql_definition
+from forecourt.feeds import recalls
+from forecourt.feeds.runs import RECALL_FEED, SALES_FEED, SERIES_FEED, open_days, run_feeds, skip_days
 from forecourt.feeds.staging import load_history
+from forecourt.plans.feeds.runs import daily_run_next_day
 from forecourt.schemas import STORED_TABLES
 from forecourt.sources.folders import MARK_SUCCESS
 from forecourt.warehouse import star
 from forecourt.warehouse.integrity import enforce_integrity
 from forecourt.warehouse.loading import with_names
 from tests.odd_tables import RECALL, payload
-from tests.support import day, frame, moment, rows_of
+from tests.support import day, files_under, frame, moment, rows_of, run_sql
 
 MONDAY = moment("2025-01-06T06:00")
 TUESDAY = moment("2025-01-07T06:00")
@@ -53,8 +56,10 @@ def test_a_second_run_adds_nothing_and_the_next_day_only_what_is_new(spark, lake
     assert named(lake, star.SALES) == SALES_FACTS
     assert (len(monday["dim_date"]), len(monday["dim_vehicle"])) == (2, 2)
 
-    run_feeds(lake, deliveries(spark), MONDAY)
+    written = files_under(lake.root)
+    assert not any(one.error for one in run_feeds(lake, deliveries(spark), MONDAY))
     assert contents(lake) == monday
+    assert all("run_log" in path.parts for path, _ in files_under(lake.root).items() ^ written.items())
 
     restated = deliveries(
         spark,
@@ -104,7 +109,7 @@ def test_a_corrected_file_takes_the_place_of_the_one_that_failed(spark, lake):
 
 
 def test_an_unforeseen_error_is_raised_after_the_other_feeds_are_loaded(spark, lake):
-    def no_space(_lake, _deliveries):
+    def no_space(_lake, _deliveries, _days):
         raise OSError("no space left")
 
     given = deliveries(spark)
@@ -143,3 +148,82 @@ def test_a_run_that_dies_within_each_of_its_writes_in_turn_still_completes(spark
 def test_the_integrity_gate_names_a_violated_key(spark, odd_dir):
     with pytest.raises(GateError, match="dim_date failed natural_key"):
         enforce_integrity(Lake.open(spark, odd_dir))
+
+
+def test_all_feeds_recover_from_stops_in_landing_and_cleaning(spark, lake_dir, monkeypatch):
+    write = DataFrameWriter.parquet
+    for doomed in (("/raw/",), ("_manifest", "/fetch_history/"), ("/cleaned/",)):
+
+        def dying(writer, folder, doomed=doomed):
+            """Dies just after a dataset is written, and just before a landing is recorded."""
+            if not any(name in folder for name in doomed):
+                return write(writer, folder)
+            if "/audit/" not in folder:
+                write(writer, folder)
+            raise OSError("died")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+            patch.setattr(DataFrameWriter, "parquet", dying)
+            run_feeds(Lake.open(spark, None, lake_dir), deliveries(spark))
+
+    lake = Lake.open(spark, None, lake_dir)
+    assert lake.read("run_log").where("status = 'FAILED'").count() == 9
+    run_feeds(lake, {feed: rows.limit(0) for feed, rows in deliveries(spark).items()})
+    assert named(lake, star.SALES) == SALES_FACTS
+    assert named(lake, star.MACRO) == [(day("2020-01-01"), "A", 3.5)]
+    assert named(lake, star.RECALLS) == [("Acme", "Bolt", "R1", 2025)]
+    assert rows_of(lake.read("fetch_history").select("fetch_id", "landed")) == [(6, True)]
+    assert [spark.read.parquet(lake.path(f"raw/{feed}")).count() for feed in ("sales", "series", "recalls")] == [1, 1, 1]
+
+
+def test_a_late_file_joins_its_day_and_no_other_day_is_rewritten(spark, lake):
+    def file(name, received):
+        return f"year=2025/{name}.json", received, json.dumps([{**RECALL, "Recall_ID": name}])
+
+    def tuesday():
+        raw, cleaned = "raw/recalls/year=2025/month=01/day=07", "cleaned/recalls/year=2025/ingestion_date=2025-01-07"
+        return files_under(lake.path(raw)) | files_under(lake.path(cleaned))
+
+    early = [file("a", MONDAY), file("b", TUESDAY)]
+    run_feeds(lake, {RECALL_FEED: frame(spark, "record_files", early)})
+    untouched = tuesday()
+    run_feeds(lake, {RECALL_FEED: frame(spark, "record_files", [early[1], file("c", MONDAY)])})
+
+    assert untouched and tuesday() == untouched
+    assert recalls.landing_area(lake).manifest().count() == 3
+    cleaned = recalls.cleaned_dataset(lake).read("recall_id string, ingestion_date date")
+    assert rows_of(cleaned) == [("a", MONDAY.date()), ("b", TUESDAY.date()), ("c", MONDAY.date())]
+
+
+def test_a_day_that_a_gate_held_back_is_taken_up_until_it_is_skipped(spark, lake):
+    def run(received, *observations):
+        (outcome,) = run_feeds(lake, {SERIES_FEED: deliveries(spark, received, observations=observations)[SERIES_FEED]})
+        return outcome.error and outcome.error.rule
+
+    assert run(MONDAY, ("2020-01-01", "0")) == "not_all_zero"
+    assert run(TUESDAY, {"date": "2020-02-01"}) == "MISSING_COLUMNS"
+    assert open_days(lake, SERIES_FEED) == {MONDAY.date(), TUESDAY.date()}
+    skip_days(lake, SERIES_FEED, [TUESDAY.date()])
+    assert run(moment("2025-01-08T06:00"), ("2020-03-01", "1")) is None
+    assert named(lake, star.MACRO) == [(day("2020-01-01"), "A", 0.0), (day("2020-03-01"), "A", 1.0)]
+    assert not open_days(lake, SERIES_FEED)
+
+
+def test_two_runs_hold_the_same_days_as_one_run_on_everything(spark, sample_dir, lake_dir):
+    result = rows_of(daily_run_next_day(spark, sample_dir, lake_dir))
+    days = {
+        "raw_sales": f"SELECT ingestion_timestamp_utc FROM ({sql_definition('sales_ingest')})",
+        "raw_recalls": f"SELECT ingestion_timestamp_utc FROM ({sql_definition('records_ingest')})",
+        "raw_series": f"SELECT ingestion_timestamp_utc FROM ({sql_definition('series_ingest')}) WHERE landed",
+        "cleaned_series": f"SELECT ingest_date FROM ({sql_definition('series_transform')})",
+        "cleaned_recalls": f"SELECT ingestion_date FROM ({sql_definition('records_transform')})",
+    }
+    for dataset, sql in days.items():
+        expected = run_sql(sample_dir, f"SELECT moment::DATE, count(*) FROM ({sql}) AS days(moment) GROUP BY 1")
+        assert [(row[1], row[4]) for row in result if row[0] == dataset] == rows_of(expected)
+
+    assert all(added == 0 for _, delivered, _, added, _ in result if delivered and delivered < day("2025-12-31"))
+    assert all(first == 0 for _, delivered, first, _, _ in result if delivered and delivered > day("2025-12-31"))
+    assert {name for name, delivered, _, added, _ in result if not delivered and added} >= {"stg_series", "fact_sales"}
+    lake = Lake.open(spark, sample_dir, lake_dir)
+    assert lake.read("fetch_history").count() == lake.read("series_responses").count()

@@ -122,7 +122,7 @@ def test_leaves_are_found_at_any_depth(spark):
     (found,) = evaluate(spark, flattened, [json.dumps(record)])
     assert {tuple(leaf.values()) for leaf in found} == {
         ("text", "text", " a "),
-        ("flag", "text", "false"),
+        ("flag", "flag", "false"),
         ("list", "list", '[{"x":1}]'),
         ("sum.n", "number", "1.5"),
         (".".join("k" * 60), "text", "end"),

@@ -7,6 +7,7 @@ import pytest
 
 from forecourt import GateError
 from forecourt.feeds import recalls, sales, series
+from forecourt.plans.feeds.recalls import records_cleaning_counts, records_schema_drift
 from tests.odd_tables import RECALL, RECORD_FILES, SHEET_FILES, payload
 from tests.support import day, files_under, frame, in_order, moment, published, rows_of
 
@@ -108,3 +109,63 @@ def test_a_cleaned_sheet_replaces_the_one_before(spark, lake):
     sales.transform(lake, delivered(spark, "Make,Model,Jan-20\na,b,1", suffix=".csv"))
     batch = sales.transform(lake, delivered(spark, "Make,Model,Feb-20\na,b,2", suffix=".csv"))
     assert rows_of(batch) == [(day("2020-02-01"), "a", "b", 2.0, 2020, 2)]
+
+
+def test_an_answer_that_is_logged_late_replaces_no_newer_payload(spark, lake):
+    for fetch_id, hour in ((1, "18"), (2, "06")):
+        response = (fetch_id, "A", moment(f"2025-01-05T{hour}:00"), 200, payload(("2020-01-01", hour)))
+        series.ingest(lake, frame(spark, "series_responses", [response]))
+
+    assert rows_of(series.landed_payloads(lake).select("fetch_id")) == [(1,)]
+    assert rows_of(lake.read("fetch_history").select("fetch_id", "landed")) == [(1, True), (2, False)]
+
+
+def test_a_cleaned_day_is_replaced_even_by_nothing_and_other_days_stay(spark, lake):
+    listed = json.dumps([RECALL])
+    recalls.transform(lake, frame(spark, "record_files", [("a.json", NOON, listed), ("b.json", NEXT_NOON, listed)]))
+    assert recalls.transform(lake, frame(spark, "record_files", [("a.json", NOON, "[]")])).isEmpty()
+    cleaned = recalls.cleaned_dataset(lake).read("recall_id string, ingestion_date date")
+    assert rows_of(cleaned) == [("R1", NEXT_NOON.date())]
+
+
+def test_records_are_equal_by_the_value_and_kind_of_their_fields(spark, tables):
+    distinct_records = {
+        '[{"a": [100, {"b": -0.0}]}, {"a": [1e2, {"b": 0}]}, {"a": [100.00, {"b": 0}]}]': 1,
+        '[{"a": [0.0000001]}, {"a": [1e-7]}]': 1,
+        '[{"score": "-0"}, {"score": "0"}]': 1,
+        '[{"a": true}, {"a": "true"}]': 2,
+        '[{"a": ["1.0", 1.5]}, {"a": ["1", 1.5]}]': 2,
+        '[{"a": [9007199254740993, 0.5]}, {"a": [9007199254740992, 0.5]}]': 2,
+    }
+    files = [(f"{at}.json", NOON, body) for at, body in enumerate(distinct_records)]
+    counts = rows_of(records_cleaning_counts(spark, tables(record_files=files)).select("file_path", "rows_after"))
+    assert [count for _, count in counts] == list(distinct_records.values())
+
+
+def test_field_names_that_differ_only_in_case_stop_nothing_and_lose_nothing(spark, tables, lake):
+    files = [("a.json", NOON, '[{"Note": "x", "NOTE": "y"}]')]
+    recalls.transform(lake, frame(spark, "record_files", files))
+    fields = spark.read.parquet(lake.path("cleaned/recalls")).selectExpr("explode(fields)")
+
+    assert rows_of(fields.select("key", "value.text")) == [("note", "x"), ("note#2", "y")]
+    assert records_schema_drift(spark, tables(record_files=files)).count() == 2
+
+
+def huge_file(spark, opening, element, closing):
+    """One file of 140 MB, which is more than one variant can hold."""
+    filler = f"replace('{element}', '#', repeat('x', int(1000000 + id)))"
+    body = f"concat('{opening}', repeat({filler}, 140), '{closing}') AS body"
+    return spark.range(1, numPartitions=16).selectExpr("'a.json' AS file_path", "now() AS received_at", body)
+
+
+def test_a_body_too_large_for_one_variant_gives_its_records(spark):
+    files = huge_file(spark, '{"Results": [', '{"Summary": "#"},', '7, {"Recall_ID": "R9"}]}')
+    assert rows_of(recalls.parse(files).selectExpr("record_count", "string(listed[141].Recall_ID)")) == [(142, "R9")]
+
+    cut_off = huge_file(spark, "[", '{"Summary": "#"},', "")
+    assert rows_of(recalls.parse(cut_off).select("record_count")) == [(None,)]
+
+
+def test_a_single_record_too_large_to_read_is_an_error_and_not_a_skipped_file(spark):
+    with pytest.raises(Exception, match="too large to read"):
+        recalls.parse(huge_file(spark, '[{"Steps": [', '"#",', "0]}]")).select("record_count").collect()

@@ -13,7 +13,7 @@ from forecourt.operators.clustering import k_means
 from forecourt.operators.components import connected_components
 from forecourt.operators.frames import union_all
 from forecourt.operators.fuzzy import closest_names
-from forecourt.operators.incremental import absent_from, in_periods_of, new_id
+from forecourt.operators.incremental import MAX_GAPS, absent_from, in_periods_of, new_id
 from forecourt.operators.raking import estimate_gaps
 from forecourt.operators.sequences import fill_backward, smooth_exponentially
 from forecourt.operators.statistics import least_squares
@@ -21,15 +21,6 @@ from tests import brute_force
 from tests.support import assert_close, day, frame, rows_of
 
 
-@pytest.fixture
-def scattered(spark):
-    """A session that neither merges small partitions nor broadcasts, as with large inputs."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def test_union_aligns_columns_by_name(spark):
     frames = [frame(spark, "a int, b string", [(1, "x")]), frame(spark, "c int, a int", [(3, 2)])]
     assert rows_of(union_all(frames)) == [(1, "x", None), (2, None, 3)]
@@ -44,7 +35,8 @@ def test_null_keys_match_only_where_asked(spark):
 def test_stored_rows_are_narrowed_to_the_periods_of_the_batch(spark):
     stored = spark.range(1_000)
     assert in_periods_of(stored, spark.range(0, 1_000, 500), "id").count() == 2
-    assert in_periods_of(stored, spark.range(100, 501, 2), "id").count() == 401
+    assert in_periods_of(stored, spark.range(100, 501, 2), "id").count() == 401 - MAX_GAPS
+    assert in_periods_of(stored, spark.range(800, 1_000).union(spark.range(1)), "id").count() == 201
     assert in_periods_of(stored, spark.range(0), "id").count() == 0
 
 
@@ -206,3 +198,34 @@ def test_least_squares_is_null_where_the_fit_is_not_unique(spark):
     fits = least_squares(table, "key", "y", ["a", "b"])
     expected = [(key, 30, *brute_force.least_squares(points)) for key, points in groups.items()]
     assert_close(rows_of(fits), expected)
+
+
+def test_fuzzy_search_among_names_with_long_common_ends_misses_nothing(spark):
+    chance = random.Random(8)
+    front, back = "Grand Touring Limited Edition with the extended wheelbase and the towing kit ", " hybrid"
+    candidates = [(number, "x", f"{front}{number * 37}{back}") for number in range(250)] + [(999, "x", "other")]
+
+    def mistyped(name):
+        for _ in range(chance.randrange(4)):
+            at = chance.choice([chance.randint(0, len(name)), len(front) + chance.randint(-2, 6)])
+            name = name[:at] + chance.choice(["", "7", " "]) + name[at + chance.randrange(2) :]
+        return name
+
+    queries = [(at, scope, mistyped(name)) for at, scope, name in candidates]
+    columns = "id bigint, scope string, name string"
+    sought, filed = frame(spark, columns, queries), frame(spark, columns, candidates)
+    all_pairs = (
+        sought.join(filed.toDF("matched_id", "scope", "other"), "scope")
+        .withColumn("distance", F.levenshtein("name", "other", 2))
+        .where("distance >= 0")
+        .groupBy("id")
+        .agg(F.min(F.struct("distance", "matched_id")).alias("best"))
+    )
+    expected = rows_of(all_pairs.select("id", "best.matched_id", "best.distance"))
+    assert rows_of(closest_names(sought, filed, crowded_bucket=12)) == expected
+
+
+def test_k_means_that_has_not_settled_is_an_error(spark):
+    points = spark.range(100).selectExpr("double(id * id) AS x", "id")
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        k_means(points, ["x"], F.col("id") % 2, k=2, max_passes=1)

@@ -72,7 +72,7 @@ def test_daily_runs_need_no_broadcast_and_do_not_reread_history(large, odd_dir,
 
     staging = written_plans[f"{lake_dir}/staging/stg_sales/version=base/load=2"]
     facts = written_plans[f"{lake_dir}/warehouse/fact_sales/version=base/load=2"]
-    assert re.search(r"PushedFilters: [^\n]*In\(sale_date", staging)
+    assert re.search(r"PushedFilters: [^\n]*In\(month", staging)
     assert re.search(r"PushedFilters: [^\n]*In\(date_id", facts)
     assert "stg_sales/version=base/load=2" in facts and "stg_sales.parquet" not in facts
 

@@ -2,17 +2,21 @@
 
 import json
 import os
+from functools import partial
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from forecourt import Lake
+from forecourt.feeds import sales
+from forecourt.feeds.intake import FAULTY_FILES, take_in_folders
+from forecourt.feeds.runs import RECALL_FEED, run_feeds
 from forecourt.plans.feeds.series import ingestion_state, series_incremental_fetch, series_live_fetch
 from forecourt.plans.feeds.staging import staging_database_load
 from forecourt.sources.database import DatabaseTable, embedded_database_url
-from forecourt.sources.files import read_files, read_series_files
+from forecourt.sources.files import list_files, read_files, read_series_files
 from forecourt.sources.service import URL_SETTING, HttpService
 from tests.odd_tables import payload
-from tests.support import day, frame, moment, rows_of, write_files
+from tests.support import day, frame, moment, published, rows_of, write_files
 
 NOON = moment("2025-01-05T12:00")
 
@@ -28,7 +32,49 @@ def test_files_are_read_whole_with_their_path_below_the_folder(spark, tmp_path):
 def test_saved_payloads_are_read_as_responses(spark, tmp_path):
     folder = write_files(tmp_path, {"series_id=GDP/2024-03-01.json": "{}", "notes.json": "{}"})
     responses = read_series_files(spark, folder).drop("fetch_id")
-    assert rows_of(responses) == [("GDP", moment("2024-03-01T00:00"), 200, "{}")]
+    assert rows_of(responses) == [("GDP", moment("2024-03-01T23:59:59"), 200, "{}")]
+
+
+def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    files = {".b.json": "[]", "_hidden/_a.csv": "Make", "data.gz": "not packed", "empty.csv": ""}
+    assert rows_of(read_files(spark, write_files(tmp_path, files)).drop("received_at")) == list(files.items())
+
+
+def test_a_large_tree_is_listed_by_many_tasks(spark, tmp_path):
+    files = {f"{a}/{b}/file": "" for a in range(3) for b in range(3)}
+    listing = list_files(spark, f"file://{write_files(tmp_path, files)}", entries_per_task=2)
+    assert rows_of(listing.select("file_path", "size")) == [(name, 0) for name in files]
+    assert len({path.rpartition("/")[0] for path in listing.inputFiles()}) == 3
+
+
+def test_files_that_have_landed_are_not_opened_again(spark, tmp_path, lake):
+    folder = write_files(tmp_path / "raw", {"old.json": "[{}]"})
+    run_feeds(lake, {RECALL_FEED: read_files(spark, folder)})
+    files = read_files(spark, write_files(tmp_path / "raw", {"new.json": "[{}]"}), partial(RECALL_FEED.unlanded, lake))
+    os.remove(f"{folder}/old.json")
+    assert not run_feeds(lake, {RECALL_FEED: files})[0].error
+
+
+def test_an_upload_of_zero_bytes_is_named_and_stops_the_sales_feed_alone(spark, tmp_path, lake):
+    sheets = {"1/a.csv": "Make,Model,Jan-20\na,b,1", "1/_b.csv": "make\nx", "2/a.csv": "", "2/a.tmp": "é"}
+    records = {".a.json": "[{}, {}]", "b.json": "[", "b.metadata.json": ""}
+    report = take_in_folders(lake, write_files(tmp_path / "sheets", sheets), write_files(tmp_path / "records", records))
+
+    assert rows_of(report) == [
+        ("recalls", ".a.json", 8, "OK", 2, "MALFORMED"),
+        ("recalls", "b.json", 1, "INVALID", 0, "MALFORMED"),
+        ("recalls", "b.metadata.json", 0, "IGNORED", 0, "MALFORMED"),
+        ("sales", "1/_b.csv", 6, "INVALID", 1, "EMPTY"),
+        ("sales", "1/a.csv", 23, "OK", 1, "EMPTY"),
+        ("sales", "2/a.csv", 0, "ZERO_BYTES", 0, "EMPTY"),
+        ("sales", "2/a.tmp", 2, "IGNORED", 0, "EMPTY"),
+    ]
+    assert rows_of(published(lake, FAULTY_FILES).select("file_path")) == [("1/_b.csv",), ("2/a.csv",), ("b.json",)]
+    assert rows_of(lake.read("run_log").select("feed", "stage", "status")) == [
+        ("recalls", "warehouse", "SUCCESS"),
+        ("sales", "validate", "FAILED"),
+    ]
+    assert sales.landing_area(lake).manifest().count() == 3 and not lake.table("stg_sales").exists()
 
 
 def test_one_failed_request_stops_no_other(spark, tables, tmp_path, lake_dir):
@@ -58,9 +104,11 @@ def test_one_failed_request_stops_no_other(spark, tables, tmp_path, lake_dir):
     assert Lake.open(spark, data_dir, lake_dir).read("series_responses").count() == 5
 
 
-def test_without_an_address_every_request_fails_and_says_why(spark, tables):
-    result = series_live_fetch(spark, tables(dim_indicator=[(1, "A")]))
+def test_without_an_address_every_request_fails_says_why_and_is_no_outage(spark, tables, lake_dir):
+    data_dir = tables(dim_indicator=[(1, "A")])
+    result = series_live_fetch(spark, data_dir, lake_dir)
     assert rows_of(result.select("status", "error")) == [("FAILED", f"{URL_SETTING} is not set")]
+    assert Lake.open(spark, data_dir, lake_dir).read("series_responses").isEmpty()
 
 
 def test_a_fetch_goes_on_from_the_stored_state(spark, tables, lake_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt import Lake
 from forecourt.definitions import sql_definition
+from forecourt.sources.folders import MARK_SUCCESS
 from forecourt.sources.tables import Table
 from forecourt.streaming import loaders, streams
 from forecourt.streaming.upserts import UpsertTable
@@ -97,3 +98,51 @@ def test_an_upsert_table_merges_its_loads_now_and_then(spark, lake_dir):
 
     assert len(table.paths()) == 2
     assert rows_of(newest.read()) == [(0, 3), (10, 0), (11, 1), (12, 2), (13, 3)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+@pytest.mark.parametrize("read", [streams.follow, lambda lake, name: streams.replay(lake, name, 3)])
+def test_late_files_and_appends_are_streamed_once_and_nothing_else_is(spark, tmp_path, lake_dir, read, files):
+    given, seen = tmp_path / "data" / "dim_indicator.parquet", []
+    given.mkdir(parents=True)
+    lake = Lake.open(spark, str(given.parent), lake_dir)
+    table = lake.table("dim_indicator")
+
+    def deliver(number):
+        pq.write_table(arrow_table(table.columns, [(number, "given")]), given / f"part-{number}.parquet")
+
+    def catch_up():
+        streams.drain(lake, "all", read(lake, "dim_indicator"), lambda batch: seen.extend(rows_of(batch)))
+
+    for number in range(files):
+        deliver(number)
+    catch_up()
+    deliver(7)
+    table.append(frame(spark, "dim_indicator", [(8, "appended")]))
+    unfinished = frame(spark, "dim_indicator", [(0, "unfinished")]).write.option(MARK_SUCCESS, False)
+    unfinished.parquet(f"{table.folder}/version=base/load=2")
+    catch_up()
+    table.compact()
+    table.append(frame(spark, "dim_indicator", [(9, "appended after a compaction")]))
+    catch_up()
+
+    assert sorted(number for number, _ in seen) == [*range(files), 7, 8, 9]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (loaders.stream_sheet_loader, "sheet_files"),
+        (loaders.stream_series_load, "series_responses"),
+        (loaders.stream_ingestion_monitor, "series_responses"),
+        (loaders.stream_new_recall_alerts, "record_files"),
+        (loaders.stream_sales_warehouse_load, "stg_sales"),
+    ],
+)
+def test_every_stream_takes_up_what_the_lake_appends(spark, tables, odd_dir, lake_dir, job, table):
+    data_dir = tables(**{**ODD_TABLES, table: ODD_TABLES[table][:1]})
+    job(spark, data_dir, lake_dir)
+    Lake.open(spark, data_dir, lake_dir).table(table).append(frame(spark, table, ODD_TABLES[table][1:]).coalesce(1))
+
+    expected = run_sql(odd_dir, sql_definition(job.__name__))
+    assert_close(rows_of(job(spark, data_dir, lake_dir).select(*expected.column_names)), rows_of(expected))

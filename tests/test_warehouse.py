@@ -3,15 +3,17 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt import Lake
 from forecourt.plans.warehouse import loads, vehicles
+from forecourt.sources.folders import MARK_SUCCESS
 from forecourt.warehouse import star
 from forecourt.warehouse.integrity import enforce_integrity
-from forecourt.warehouse.loading import load_staged
+from forecourt.warehouse.loading import load_staged, load_star, upsert_facts
 from tests import brute_force
 from tests.odd_tables import payload
-from tests.support import assert_close, day, in_order, moment, rows_of, run_sql
+from tests.support import assert_close, day, files_under, frame, in_order, moment, rows_of, run_sql
 
 
 def test_loads_keep_stored_rows_number_new_ones_above_them_and_add_nothing_twice(spark, odd_dir, lake_dir):
@@ -97,3 +99,57 @@ def test_families_equal_a_merge_of_all_recalls(request, spark, data):
         for vehicle in family
     ]
     assert rows_of(vehicles.recall_vehicle_families(spark, data_dir)) == in_order(expected)
+
+
+def test_a_revision_writes_only_its_changes_and_counts_only_when_it_is_complete(spark, lake, monkeypatch):
+    def staged(*months):
+        return frame(spark, "stg_series", [(day(f"2020-0{month}-01"), "A", value, 2020, month) for month, value in months])
+
+    def values():
+        return sorted(value for *_, value in rows_of(facts.read()))
+
+    facts, write = lake.table("fact_macro"), DataFrameWriter.parquet
+    load_star(lake, {star.MACRO: staged((1, 1.0), (2, 2.0))})
+    stored = files_under(facts.folder)
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda w, to: write(w.option(MARK_SUCCESS, "/revision=" not in to), to))
+        upsert_facts(lake, star.MACRO, staged((2, 9.0)))
+    assert values() == [1.0, 2.0]
+
+    upsert_facts(lake, star.MACRO, staged((2, 2.1), (3, 3.0)))
+    upsert_facts(lake, star.MACRO, staged((2, 2.2), (3, 3.0)))
+    assert stored.items() <= files_under(facts.folder).items()
+    assert spark.read.parquet(facts.loads()[-1].folder).count() == 1
+
+    highest = facts.greatest("id")
+    assert load_star(lake, {star.MACRO: staged((3, 0.0), (4, 4.0))}, [star.MACRO])[star.MACRO].first().id > highest
+    facts.compact()
+    assert values() == [1.0, 2.2, 3.0, 4.0]
+
+
+@pytest.mark.parametrize("sheet", ["Make,Model,Jan-20\nAcme,Bolt,-5", "Make,Model,Jan-20\nAcme,Bolt,5\nZeta,Arc,-1"])
+def test_a_sheet_that_fails_a_gate_restates_nothing(spark, tables, lake_dir, sheet):
+    data_dir = tables(
+        sheet_files=[("export/a.csv", moment("2025-01-01T00:00"), sheet)],
+        dim_date=[(1, day("2020-01-01"), 2020, 1, None)],
+        dim_vehicle=[(1, "Acme", "Bolt")],
+        fact_sales=[(1, 1, 1, 100)],
+    )
+    assert loads.sales_restatement_upsert(spark, data_dir, lake_dir).isEmpty()
+    assert rows_of(Lake.open(spark, data_dir, lake_dir).read("fact_sales")) == [(1, 1, 1, 100)]
+
+
+def test_conforming_moves_facts_drops_collisions_and_changes_nothing_twice(spark, tables, lake_dir):
+    data_dir = tables(
+        dim_vehicle=[(1, "Acme", "Bolt X"), (2, "ACME", "bolt-x"), (3, "acme", "Bolt  X "), (4, "Acme", None)],
+        fact_sales=[(10, 1, 2, 5), (11, 1, 1, 6), (12, 2, 1, 7), (13, 3, 3, 8), (14, 3, 2, 9), (15, 1, 99, 1)],
+        fact_recalls=[(20, 2, None, 2020), (21, 3, None, 2021), (22, 3, "R1", 2021)],
+    )
+    result = vehicles.warehouse_conform_vehicles(spark, data_dir, lake_dir)
+    assert rows_of(result.where("action != 'KEPT'").select("id", "vehicle_id")) == [
+        *[(2, None), (3, None)],
+        *[(10, None), (13, 1), (14, None)],
+        *[(20, 1), (21, None), (22, 1)],
+    ]
+    copy = Lake.open(spark, data_dir, lake_dir).latest_output("marts/conformed")
+    assert rows_of(vehicles.warehouse_conform_vehicles(spark, None, copy).groupBy("action").count()) == [("KEPT", 8)]

@@ -45,7 +45,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.documents_per_page,
+            # The sizes of pages and row groups are looked at only every so many rows.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": self.documents_per_page,
         }
 
 

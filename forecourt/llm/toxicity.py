@@ -23,7 +23,7 @@ from forecourt.llm.lexicon_learning import learn_lexicon
 from forecourt.llm.training import labelled_sample, minimize, sigmoid
 
 # The intercept and the slopes for amount and density of abuse that hold until labels say otherwise.
-DEFAULT_CURVE = (-4.0, 4.0, 1.0)
+DEFAULT_CURVE = (-4.0, 5.0, 3.0)
 CURVE_PRECISION = 0.5
 
 

@@ -38,6 +38,7 @@ HEADER_LINES = {
 }
 MAX_LINE_BYTES = 1 << 20
 READ_BYTES = 1 << 24
+UNKNOWN_TYPE = "application/octet-stream"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
@@ -82,7 +83,7 @@ def _records(stream: BinaryIO) -> Iterator[tuple[int, Record]]:
                 offset += len(line)
                 continue
             if stray.strip():
-                yield offset - len(stray), _remark("application/octet-stream", stray)
+                yield offset - len(stray), _remark(UNKNOWN_TYPE, stray)
             stray.clear()
 
             block = _read(stream, int(header["length"]))
@@ -93,7 +94,7 @@ def _records(stream: BinaryIO) -> Iterator[tuple[int, Record]]:
     except (EOFError, OSError, zlib.error) as error:
         fault = f"the archive cannot be unpacked from here on: {error}"
     if stray.strip():
-        yield offset - len(stray), _remark("application/octet-stream", stray)
+        yield offset - len(stray), _remark(UNKNOWN_TYPE, stray)
     if fault:
         yield offset, _remark("text/plain", fault.encode())
 
@@ -102,7 +103,7 @@ def _converted(header: re.Match[bytes], block: bytes, is_description: bool) -> R
     is_http = block.startswith(b"HTTP/") and header["url"].lower().startswith((b"http:", b"https:"))
     is_answer = is_http or header["url"].startswith(b"dns:")
     head, payload = split_response(block) if is_http else (b"", block)
-    declared = "application/octet-stream" if header["type"] in (b"", b"-", b"no-type") else header["type"].decode("latin-1")
+    declared = UNKNOWN_TYPE if header["type"] in (b"", b"-", b"no-type") else header["type"].decode("latin-1")
     return {
         "record_type": "warcinfo" if is_description else "response" if is_answer else "resource",
         "date": _iso_date(header["date"]),

@@ -96,7 +96,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products
 
 
-def squared_distances_of_pairs(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def squared_distances_of_pairs(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Between `left[rows]` and `right[columns]`, from the differences."""
     result, step = np.empty(len(rows)), VALUES_PER_STEP // left.shape[1] + 1
     for start in range(0, len(rows), step):

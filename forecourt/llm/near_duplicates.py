@@ -68,7 +68,7 @@ class NearDuplicates:
         return survivors.union(docs.where("doc_id IS NULL"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
-        texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS text_hash", "text")
+        texts = docs.selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS text_hash", "text").where("id IS NOT NULL")
         sketches = self._sketches(texts)
         first = F.min(F.struct("id", "text_hash", "signature")).alias("first")
         sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
@@ -79,7 +79,11 @@ class NearDuplicates:
         named = look_up(components, least, ["component"]).selectExpr("node AS id", "least")
         of_sets = sets.join(named, "id", "left").selectExpr("digest", "coalesce(least, id) AS least")
         return sketches.join(of_sets, "digest", "left").selectExpr(
-            "id AS doc_id", "n_shingles", "coalesce(least, id) AS component_id", "component_id = id AS kept", "text_hash"
+            "id AS doc_id",
+            "n_shingles",
+            "coalesce(least, id) AS component_id",
+            "component_id = id AS kept",
+            "text_hash",
         )
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
@@ -156,8 +160,8 @@ def _set_test(
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         total, shared = sizes[left] + sizes[right], np.zeros(len(left), np.int64)
-        possible = suffices(np.minimum(sizes[left], sizes[right]), total) & index.are_close(symbols[left], symbols[right])
-        pairs = np.flatnonzero(possible)
+        sizes_fit = suffices(np.minimum(sizes[left], sizes[right]), total)
+        pairs = np.flatnonzero(sizes_fit & index.are_close(symbols[left], symbols[right]))
         for run in np.split(pairs, np.flatnonzero(np.diff(left[pairs])) + 1) if len(pairs) else ():
             own, others = sets[left[run[0]]], right[run]
             is_own[own] = True

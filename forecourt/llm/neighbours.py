@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -200,30 +201,6 @@ class VectorIndex:
 
     def _scan(self, queries: DataFrame, k: int, confidence: float) -> DataFrame:
         """Bring each block of queries together with each segment of a list in their `lists`."""
-        quantizer = self.quantizer
-
-        def search_cell(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            found = []
-            if len(asking) and len(stored):
-                ids, copies, originals = (stored[name][0].values.to_numpy() for name in ("ids", "earlier_copies", "originals"))
-                # Equal vectors tie, so only the first k, and one in place of the query itself, can be chosen.
-                counts = copies <= k
-                blocks = [np.frombuffer(block.as_buffer(), np.float32) for block in stored["blocks"][0].values]
-                blocks = [block.reshape(len(ids), -1)[counts] for block in blocks]
-                segment = Segment(ids[counts], originals.reshape(len(ids), -1)[counts], blocks)
-                for batch in asking.combine_chunks().to_batches(ROWS_PER_STEP):
-                    vectors = _matrix(batch["embedding"])
-                    rotated = quantizer.rotated_offsets(vectors, stored["list"][0].as_py())
-                    step = Queries(batch["query_id"].to_numpy(), vectors, rotated, batch["bound"].to_numpy())
-                    found.append(scan(segment, step, k, confidence))
-            return pa.table(
-                {
-                    "query_id": pa.chunked_array([each.query_ids for each in found], pa.int64()),
-                    "vec_id": pa.chunked_array([each.ids for each in found], pa.int64()),
-                    "score": pa.chunked_array([each.distances for each in found], pa.float64()),
-                }
-            )
-
         requests = queries.select("query_id", "embedding", "bound", F.explode("lists").alias("list"))
         demand = np.zeros_like(self.list_sizes)
         for number, count in requests.groupBy("list").count().collect():
@@ -238,6 +215,7 @@ class VectorIndex:
         )
         stored = with_parts(self.segments).selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
         cell = ["list", "segment", "batch"]
+        search_cell = partial(_search_cell, quantizer=self.quantizer, k=k, confidence=confidence)
         return asking.groupBy(cell).cogroup(stored.groupBy(cell)).applyInArrow(search_cell, FOUND_SCHEMA)
 
     def _brute_force(self, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
@@ -263,6 +241,26 @@ class VectorIndex:
         return _nearest(candidates.where("query_id != vec_id"), k)
 
 
+def _search_cell(asking: pa.Table, stored: pa.Table, *, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
+    """Scan the one segment in `stored` for a block of queries."""
+    ids, copies, originals = (stored[name][0].values.to_numpy() for name in ("ids", "earlier_copies", "originals"))
+    # Equal vectors tie, so only the first k, and one in place of the query itself, can be chosen.
+    counts = copies <= k
+    blocks = [
+        np.frombuffer(block.as_buffer(), np.float32).reshape(len(ids), -1) for block in stored["blocks"][0].values
+    ]
+    segment = Segment(ids[counts], originals.reshape(len(ids), -1)[counts], [block[counts] for block in blocks])
+
+    batches = []
+    for batch in asking.combine_chunks().to_batches(ROWS_PER_STEP):
+        vectors = _matrix(batch["embedding"])
+        rotated = quantizer.rotated_offsets(vectors, stored["list"][0].as_py())
+        queries = Queries(batch["query_id"].to_numpy(), vectors, rotated, batch["bound"].to_numpy())
+        found = scan(segment, queries, k, confidence)
+        batches.append(pa.record_batch({"query_id": found.query_ids, "vec_id": found.ids, "score": found.distances}))
+    return pa.Table.from_batches(batches)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))

@@ -25,7 +25,7 @@ CHUNK_BYTES = 128
 # So many bytes before a chunk nearly always decide the state in which it is entered.
 LOOK_BACK_BYTES = 16
 CHUNKS_PER_SCAN = 4096
-# A compiled transition takes about 200 bytes.
+# A compiled transition takes about 400 bytes.
 MAX_TRANSITIONS = 600_000
 
 

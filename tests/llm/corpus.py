@@ -55,7 +55,9 @@ def labelled_corpus(size: int = 420) -> list[tuple[int, str, int, int]]:
             for insult in chance.choices(INSULTS, k=3):
                 words.insert(chance.randrange(len(words)), insult)
         elif kind == 1:
-            words = chance.choice([[f"{word.upper()}!!" for word in words], [word for word in words[:9] for _ in range(9)]])
+            words = chance.choice(
+                [[f"{word.upper()}!!" for word in words], [word for word in words[:9] for _ in range(9)]]
+            )
         rows.append((doc_id, " ".join(words), int(kind != 1), int(kind == 0)))
     return rows
 
@@ -63,8 +65,12 @@ def labelled_corpus(size: int = 420) -> list[tuple[int, str, int, int]]:
 def write_corpus(folder: Path, docs: Iterable[Sequence], labels: Iterable[Sequence] = ()) -> str:
     """Write rows of id, text and source, and rows of id, quality and toxic."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table({"doc_id": "bigint", "text": "string", "source": "string"}, docs), folder / "documents.parquet")
-    pq.write_table(arrow_table({"doc_id": "bigint", "quality": "int", "toxic": "int"}, labels), folder / "labels.parquet")
+    pq.write_table(
+        arrow_table({"doc_id": "bigint", "text": "string", "source": "string"}, docs), folder / "documents.parquet"
+    )
+    pq.write_table(
+        arrow_table({"doc_id": "bigint", "quality": "int", "toxic": "int"}, labels), folder / "labels.parquet"
+    )
     return str(folder)
 
 

@@ -26,7 +26,9 @@ def test_targets_agree_with_their_sql_and_copies_with_their_rate(spark, any_corp
 def test_what_a_full_source_cannot_take_is_shared_out_until_none_is_above(spark):
     sources = [("a", 10, 5.0), ("b", 200, 2.0), ("c", 790, 1.0), ("empty", 0, 5.0), ("unwanted", 0, None)]
     rates = Mix().rates(frame(spark, SOURCES, sources)).select("source", "target", "rate")
-    expected = [("a", 30.0, 3.0), ("b", 600.0, 3.0), ("c", 370.0, 370 / 790), ("empty", 0.0, 0.0), ("unwanted", 0.0, 0.0)]
+    expected = [
+        ("a", 30.0, 3.0), ("b", 600.0, 3.0), ("c", 370.0, 370 / 790), ("empty", 0.0, 0.0), ("unwanted", 0.0, 0.0)
+    ]
     assert_close(rows_of(rates), expected)
 
     too_much = Mix(budget=9.0, max_epochs=2.0).rates(frame(spark, SOURCES, sources[:3]))
@@ -35,7 +37,9 @@ def test_what_a_full_source_cannot_take_is_shared_out_until_none_is_above(spark)
 
 def test_copies_come_near_the_target_and_depend_on_the_seed_alone(spark, scattered):
     def mixed(session, partitions, seed=0):
-        docs = session.range(30_000, numPartitions=partitions).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', NULL) AS source")
+        docs = session.range(30_000, numPartitions=partitions).selectExpr(
+            "id AS doc_id", "if(id % 3 = 0, 'a', NULL) AS source"
+        )
         rates = Mix().rates(frame(session, SOURCES, [("a", 10_000, 4.0), (None, 20_000, 1.0)]))
         return rows_of(Mix(seed=seed).apply(docs, rates).select("source", "doc_id", "copy"))
 
@@ -49,12 +53,16 @@ def test_many_sources_are_weighted_in_code_point_order_with_null_last(scattered)
     names = [*sorted(["Z", "a", "é", "￿", "\N{AUTOMOBILE}", "", *map(str, range(500))]), None]
     docs = frame(scattered, "source string", [(name,) for name in reversed(names)])
     weighted = weighted_in_turn(source_sizes(docs, F.lit(1)), [5, 2, 1])
-    assert dict(rows_of(weighted.select("source", "weight"))) == {name: (5, 2, 1)[at % 3] for at, name in enumerate(names)}
+    assert dict(rows_of(weighted.select("source", "weight"))) == {
+        name: (5, 2, 1)[at % 3] for at, name in enumerate(names)
+    }
 
 
 def test_repeated_rows_null_ids_unknown_sources_and_clashing_columns(spark):
     docs = frame(spark, "doc_id bigint, source string", [(1, "a"), (1, "a"), (None, "a"), (2, "unknown")])
-    clashing = docs.withColumns({name: F.lit("given") for name in ("rate", "copies", "copy", "weight", "own", "theirs")})
+    clashing = docs.withColumns(
+        {name: F.lit("given") for name in ("rate", "copies", "copy", "weight", "own", "theirs")}
+    )
     mixed = Mix().apply(clashing, Mix(budget=2.0).rates(frame(spark, SOURCES, [("a", 3, 1.0)])))
     expected = [(doc_id, copy, "given") for doc_id, copy in [(None, 0), (None, 1), (1, 0), (1, 0), (1, 1), (1, 1)]]
     assert rows_of(mixed.select("doc_id", "copy", "weight")) == expected

@@ -82,6 +82,12 @@ def test_linking_covers_all_pairs_of_a_group_whatever_its_hub(scattered):
         return lambda left, right: np.abs(items.to_numpy()[left] - items.to_numpy()[right]) <= 4
 
     items = frame(scattered, "id bigint, item int", places.items()).withColumn("bytes", F.lit(1))
-    found = link_within_groups(frame(scattered, "group int, id bigint, hub bigint, size int", members), items, comparer, 30)
-    links = [(a, b) for nodes in groups.values() for a in nodes for b in nodes if a < b and abs(places[a] - places[b]) <= 4]
-    assert {frozenset(row[1]) for row in found.groupBy("component").agg(F.collect_set("node")).collect()} == components(links)
+    found = link_within_groups(
+        frame(scattered, "group int, id bigint, hub bigint, size int", members), items, comparer, 30
+    )
+    links = [
+        (a, b) for nodes in groups.values() for a in nodes for b in nodes if a < b and abs(places[a] - places[b]) <= 4
+    ]
+    assert {
+        frozenset(row[1]) for row in found.groupBy("component").agg(F.collect_set("node")).collect()
+    } == components(links)

@@ -29,7 +29,9 @@ def test_the_sample_is_searched_with_high_recall_and_exact_scores(spark, sample_
 
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall >= 0.9 and {row[4] for row in found} == {recall}
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [math.dist(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12
+    )
 
 
 def test_ties_go_to_the_smaller_id_also_in_a_list_of_many_segments(spark):

@@ -20,7 +20,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     data_dir = write_corpus(tmp_path, docs + docs[:30], [(row[0], *row[2:]) for row in rows])
 
     clashing = ("score", "predicted", "keep", "kept", "rate", "copies", "given", "own", "ids", "with.dot")
-    current = given = spark.read.parquet(f"{data_dir}/documents.parquet").withColumns(dict.fromkeys(clashing, F.lit("x")))
+    current = given = spark.read.parquet(f"{data_dir}/documents.parquet").withColumns(
+        dict.fromkeys(clashing, F.lit("x"))
+    )
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         assert current.dtypes == given.dtypes and set(current.first()[3:]) == {"x"}
@@ -32,7 +34,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(kept["quality"]) == clean | {1_002, 1_003, 1_004, 1_005}
     assert kept["near_duplicates"] == Counter(clean | {1_002})
     per_source = Counter(doc_id % 3 for doc_id in kept["mixing"].elements())
-    assert kept["mixing"].keys() <= kept["near_duplicates"].keys() and per_source[0] > 2 * per_source[1] > 2 * per_source[2]
+    assert kept["mixing"].keys() <= kept[
+        "near_duplicates"
+    ].keys() and per_source[0] > 2 * per_source[1] > 2 * per_source[2]
     assert kept["sentencepiece"] == kept["mixing"]
     assert all(row.ids == piece_model().encode(texts[row.doc_id]) for row in current.collect())
 

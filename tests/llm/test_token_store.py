@@ -64,7 +64,9 @@ def test_a_segment_is_encoded_once_until_the_cache_is_full(capacity, encoded):
 
 
 @pytest.mark.parametrize(("dictionary", "encoding"), [(True, "RLE_DICTIONARY"), (False, "DELTA_BINARY_PACKED")])
-def test_files_have_the_encodings_row_groups_and_page_indexes_for_selective_reads(spark, tmp_path, dictionary, encoding):
+def test_files_have_the_encodings_row_groups_and_page_indexes_for_selective_reads(
+    spark, tmp_path, dictionary, encoding
+):
     store = TokenStore(spark.newSession(), str(tmp_path / "store"))
     text = "array_join(transform(sequence(1, 60), n -> string(pmod(hash(id, n), 300))), ' ') AS text"
     layout = Layout(row_group_bytes=24_000, documents_per_page=20, dictionary=dictionary, compression="none")

@@ -71,7 +71,9 @@ def test_learning_finds_the_terms_and_is_misled_neither_by_copies_nor_by_look_al
     rows = [(at, f"{text} blockheed" if at % 9 == 0 else text, toxic) for at, text, _, toxic in rows]
     copied = [*prose(chance, 150), "innocent", "dolt", "nitwit"]
     rows += [(1_000 + at, " ".join(edited(chance, copied, 1)), 1) for at in range(60)]
-    labelled = frame(spark, "doc_id bigint, text string, toxic int", [*rows, *rows[:9], (None, "x", 1), (5_000, None, None)])
+    labelled = frame(
+        spark, "doc_id bigint, text string, toxic int", [*rows, *rows[:9], (None, "x", 1), (5_000, None, None)]
+    )
     model = ToxicityModel.fit(labelled, labelled)
 
     assert {term.text for term in model.lexicon.terms} == set(INSULTS)
@@ -81,7 +83,9 @@ def test_learning_finds_the_terms_and_is_misled_neither_by_copies_nor_by_look_al
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
     toxic = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
     scores = rows_of(queries.toxicity_scores(spark, sample_dir))
-    outcomes = [(toxic[doc_id], predicted) for doc_id, held_out, _, predicted, _ in scores if held_out and doc_id in toxic]
+    outcomes = [
+        (toxic[doc_id], predicted) for doc_id, held_out, _, predicted, _ in scores if held_out and doc_id in toxic
+    ]
 
     assert all(row[1] == is_held_out(row[0]) and 0 <= row[2] <= 1 and row[3] == (row[2] >= 0.7) for row in scores)
     assert outcomes.count((1, 1)) >= 4 * outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 1

@@ -61,5 +61,6 @@ def _accounts(feed: str, files: DataFrame, checks: DataFrame, verdict: Column) -
         "CASE WHEN size = 0 THEN 'ZERO_BYTES' WHEN is_valid THEN 'OK' ELSE 'INVALID' END AS status",
         "coalesce(record_count, 0L) AS record_count",
     )
-    ignored = files.join(checks, "file_path", "left_anti").selectExpr("file_path", "octet_length(body)", "'IGNORED'", "0")
-    return used.union(ignored).select(F.lit(feed).alias("feed"), "*", verdict.alias("feed_verdict"))
+    ignored = files.join(checks, "file_path", "left_anti")
+    every_file = used.union(ignored.selectExpr("file_path", "octet_length(body)", "'IGNORED'", "0"))
+    return every_file.select(F.lit(feed).alias("feed"), "*", verdict.alias("feed_verdict"))

@@ -22,7 +22,9 @@ SAME_POINT = 1e-12
 Centres = Mapping[int, Sequence[float]]
 
 
-def k_means(points: DataFrame, features: Sequence[str], start: Column, k: int, max_passes: int = MAX_PASSES) -> DataFrame:
+def k_means(
+    points: DataFrame, features: Sequence[str], start: Column, k: int, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Add `cluster`, from 0 to `k - 1`, and the `distance` to the mean of that cluster.
 
     `start` is the first cluster of each point. Every pass reads `points`, so pass a stored frame.

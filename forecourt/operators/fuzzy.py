@@ -84,7 +84,7 @@ def _cores(filed: DataFrame, sought: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.expr(f"{_shared_length('min(rest)', 'max(rest)')} AS front"),
             F.expr(f"{_shared_length('min(reverse(rest))', 'max(reverse(rest))')} AS back"),
         )
-        .selectExpr("bucket", "left(sample, front) AS front", "right(sample, least(back, length(sample) - front)) AS back")
+        .selectExpr("bucket", "left(sample, front) AS front", "right(substring(sample, front + 1), back) AS back")
     )
     ends = materialize(ends, "shared-ends")
 

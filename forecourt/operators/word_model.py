@@ -51,7 +51,9 @@ class WordModel:
 
         Ties go to the least label, and a text without a known word gets the commonest one.
         """
-        texts = rows.select("text").distinct().select(F.sha2("text", 256).alias("digest"), _words("text").alias("words"))
+        texts = rows.select("text").distinct().select(
+            F.sha2("text", 256).alias("digest"), _words("text").alias("words")
+        )
         best = (
             texts.select("digest", F.size("words").alias("size"), F.explode("words").alias("word"))
             # Spark sizes an exploded frame like its input, and would take it for small enough to broadcast.

@@ -51,7 +51,9 @@ def daily_run_next_day(
     run_feeds(Lake.open(spark, data_dir, lake.root), offered)
     second = _holdings(lake).toDF("dataset", "delivery_day", "rows_second")
     both = second.join(first, F.expr("dataset = held AND delivery_day <=> held_day"), "left").fillna({"rows_first": 0})
-    return both.selectExpr("dataset", "delivery_day", "rows_first", "rows_second - rows_first AS rows_added", "rows_second")
+    return both.selectExpr(
+        "dataset", "delivery_day", "rows_first", "rows_second - rows_first AS rows_added", "rows_second"
+    )
 
 
 def sales_feed_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -173,7 +173,9 @@ def test_all_feeds_recover_from_stops_in_landing_and_cleaning(spark, lake_dir, m
     assert named(lake, star.MACRO) == [(day("2020-01-01"), "A", 3.5)]
     assert named(lake, star.RECALLS) == [("Acme", "Bolt", "R1", 2025)]
     assert rows_of(lake.read("fetch_history").select("fetch_id", "landed")) == [(6, True)]
-    assert [spark.read.parquet(lake.path(f"raw/{feed}")).count() for feed in ("sales", "series", "recalls")] == [1, 1, 1]
+    assert [
+        spark.read.parquet(lake.path(f"raw/{feed}")).count() for feed in ("sales", "series", "recalls")
+    ] == [1, 1, 1]
 
 
 def test_a_late_file_joins_its_day_and_no_other_day_is_rewritten(spark, lake):

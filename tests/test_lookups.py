@@ -23,12 +23,16 @@ def monthly(spark, names):
 
 def test_a_batch_of_one_month_skips_the_files_of_other_periods(scattered, lake_dir):
     lake = Lake.open(scattered, None, lake_dir)
-    sales = monthly(scattered, 20).selectExpr("*", "day AS sale_date", "'Acme' AS vehicle_make", "name AS vehicle_model")
+    sales = monthly(scattered, 20).selectExpr(
+        "*", "day AS sale_date", "'Acme' AS vehicle_make", "name AS vehicle_model"
+    )
     lake.table("stg_sales").append(sales.withColumn("units_sold", F.lit(1)))
     load_staged(lake, star.SALES)
 
     for table, period in (("stg_sales", "sale_date"), ("fact_sales", "date_id")):
-        files = sorted(pq.read_table(path, partitioning=None)[period].to_pylist() for path in lake.read(table).inputFiles())
+        files = sorted(
+            pq.read_table(path, partitioning=None)[period].to_pylist() for path in lake.read(table).inputFiles()
+        )
         assert len(files) == 8 and all(max(earlier) <= min(later) for earlier, later in pairwise(files))
 
     met = lookups.sales_in_scope(lake.read("stg_sales"), frame(scattered, "year int, month int", [(2019, 12)]))

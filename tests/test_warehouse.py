@@ -103,7 +103,9 @@ def test_families_equal_a_merge_of_all_recalls(request, spark, data):
 
 def test_a_revision_writes_only_its_changes_and_counts_only_when_it_is_complete(spark, lake, monkeypatch):
     def staged(*months):
-        return frame(spark, "stg_series", [(day(f"2020-0{month}-01"), "A", value, 2020, month) for month, value in months])
+        return frame(
+            spark, "stg_series", [(day(f"2020-0{month}-01"), "A", value, 2020, month) for month, value in months]
+        )
 
     def values():
         return sorted(value for *_, value in rows_of(facts.read()))
@@ -112,7 +114,9 @@ def test_a_revision_writes_only_its_changes_and_counts_only_when_it_is_complete(
     load_star(lake, {star.MACRO: staged((1, 1.0), (2, 2.0))})
     stored = files_under(facts.folder)
     with monkeypatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", lambda w, to: write(w.option(MARK_SUCCESS, "/revision=" not in to), to))
+        patch.setattr(
+            DataFrameWriter, "parquet", lambda w, to: write(w.option(MARK_SUCCESS, "/revision=" not in to), to)
+        )
         upsert_facts(lake, star.MACRO, staged((2, 9.0)))
     assert values() == [1.0, 2.0]
 

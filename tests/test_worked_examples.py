@@ -28,7 +28,9 @@ def star(sales=(), macro=()):
         "dim_vehicle": VEHICLES,
         "dim_indicator": [(number, name) for name, number in SERIES.items()],
         "fact_sales": [(at, month(text).toordinal(), *rest) for at, (text, *rest) in enumerate(sales)],
-        "fact_macro": [(at, month(text).toordinal(), SERIES[name], value) for at, (text, name, value) in enumerate(macro)],
+        "fact_macro": [
+            (at, month(text).toordinal(), SERIES[name], value) for at, (text, name, value) in enumerate(macro)
+        ],
     }
 
 
@@ -122,7 +124,9 @@ def test_a_series_that_leads_alternating_sales_by_a_month(check):
 
 def test_the_month_of_a_recall_counts_neither_as_before_nor_as_after(check):
     sales = [("2020-01", 1, 99), ("2020-02", 1, 30), ("2020-04", 1, 10), ("2020-05", 1, 99), ("2020-08", 1, 5)]
-    listed = [("Acme", model, "R1", 2020, day(seen)) for model in ("Bolt", "New") for seen in ("2020-05-31", "2020-07-01")]
+    listed = [
+        ("Acme", model, "R1", 2020, day(seen)) for model in ("Bolt", "New") for seen in ("2020-05-31", "2020-07-01")
+    ]
     check(
         "recall_sales_impact",
         star(sales) | {"stg_recalls": listed},
@@ -186,7 +190,9 @@ def test_a_weekend_is_no_gap_but_four_days_are(check):
 
 
 def test_the_profile_tells_null_from_blank_from_padded(spark, tables):
-    rows = [(None, name, value, None, None) for name, value in [("a", 0.0), ("a ", -0.0), (" ", math.nan), (None, None)]]
+    rows = [
+        (None, name, value, None, None) for name, value in [("a", 0.0), ("a ", -0.0), (" ", math.nan), (None, None)]
+    ]
     profile = JOBS["staging_column_profile"](spark, tables(stg_series=rows))
     assert rows_of(profile.where("column_name IN ('series_id', 'value', 'recall_id')")) == [
         ("stg_recalls", "recall_id", 0, 0, 0, 0, 0),
@@ -203,7 +209,9 @@ def test_a_fact_matches_if_any_staged_figure_equals_it(check):
 
 
 def test_the_spelling_with_the_most_facts_is_the_standard(check):
-    spellings = [(1, "ÉCLAIR", "Bolt-X "), (2, "Éclair", "bolt  x"), (3, "Eclair", "bolt x"), (4, None, "a"), (5, None, "a")]
+    spellings = [
+        (1, "ÉCLAIR", "Bolt-X "), (2, "Éclair", "bolt  x"), (3, "Eclair", "bolt x"), (4, None, "a"), (5, None, "a")
+    ]
     check(
         "vehicle_name_standardize",
         star([("2020-01", 2, 0)]) | {"dim_vehicle": spellings},
@@ -230,7 +238,9 @@ def test_each_detail_of_a_recall_comes_from_the_last_day_that_gave_it(check):
     maker = {"Manufacturer": {"Name": " Acme Works ", "Site": {"Country": "Valdoré"}}}
     first = [{**RECALL, **maker, "Summary": "old", "Units_Affected": " 12 ", "Remedy": {"Action": "tighten"}}]
     later = [{**RECALL, **maker, "Summary": text, "Component": 7, "Units_Affected": "many"} for text in ("b", "a", " ")]
-    files = {"record_files": [("a.json", NOON, json.dumps(first)), ("b.json", moment("2025-02-01T00:00"), json.dumps(later))]}
+    files = {
+        "record_files": [("a.json", NOON, json.dumps(first)), ("b.json", moment("2025-02-01T00:00"), json.dumps(later))]
+    }
     seen = (NOON.date(), day("2025-02-01"))
 
     check("recall_snapshot_consolidate", files, ("Acme", "Bolt", "R1", *seen, 2, "Brakes", "a", "tighten", 12.0, None))

@@ -45,7 +45,9 @@ def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer,
 
     labelled = items.join(stars.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     tiles = _tiles(members.where("size > 2").select("group", "id"), labelled, block_bytes)
-    return connected_components(stars.toDF("a", "b").union(_edges_of(tiles, comparer).distinct()))
+    # A tile that is done again may span the same components by other edges, so they are stored before any shuffle.
+    edges = materialize(_edges_of(tiles, comparer), "edges").distinct()
+    return connected_components(stars.toDF("a", "b").union(edges))
 
 
 def _tiles(members: DataFrame, labelled: DataFrame, block_bytes: int) -> DataFrame:
@@ -55,7 +57,8 @@ def _tiles(members: DataFrame, labelled: DataFrame, block_bytes: int) -> DataFra
         sized.groupBy("group", "label")
         .agg(F.sum("bytes").alias("bytes"))
         .groupBy("group")
-        .agg(F.max_by("label", "bytes").alias("main"), F.max("bytes").alias("settled"), F.sum("bytes").alias("total"))
+        .agg(F.max(F.struct("bytes", "label")).alias("heaviest"), F.sum("bytes").alias("total"))
+        .selectExpr("group", "total", "heaviest.label AS main", "heaviest.bytes AS settled")
         .where("total > settled")
         .selectExpr(
             "group",

@@ -125,8 +125,8 @@ class NearDuplicates:
         # The original of a family of copies has the most popular keys, which makes it the best hub.
         members = close.join(buckets.groupBy("id").agg(F.sum("size").alias("popularity")), "id")
         members = materialize(members, "neighbours")
-        hubs = members.groupBy("group").agg(F.max_by("id", "popularity").alias("hub"), F.count("*").alias("size"))
-        return look_up(members, hubs, ["group"])
+        hub = F.max(F.struct("popularity", "id"))["id"].alias("hub")
+        return look_up(members, members.groupBy("group").agg(hub, F.count("*").alias("size")), ["group"])
 
     def _confirmed(self, members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The components of the links that the full sets confirm."""

@@ -174,9 +174,10 @@ def quality_report(rows: DataFrame) -> DataFrame:
 def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Append and return the observations that are not staged yet, as they were first published."""
     staged = series_in_scope(lake.table("stg_series").read_or_empty(), series_scopes(batch))
-    first_days = batch.groupBy(*KEY).agg(F.min("ingest_date").alias("ingest_date"))
+    first_days = batch.groupBy(*KEY).agg(F.min("ingest_date").alias("first_day"))
     unseen = absent_from(first_days, staged, KEY)
-    first_published = batch.join(unseen, [*KEY, "ingest_date"], "left_semi")
+    # Not an equality, so that the join is by key alone and finds `unseen` partitioned already.
+    first_published = batch.join(unseen, list(KEY)).where("ingest_date <= first_day")
     return append_staged(lake, "stg_series", first_published, run_time)
 
 

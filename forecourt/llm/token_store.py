@@ -1,7 +1,7 @@
 """A tokenized corpus as Parquet files from which single documents and columns can be read.
 
 `<folder>/shards` holds one row per document, in ascending `doc_id` within and across the files.
-The ids are a dictionary-encoded list column and the metadata columns are delta-encoded. Row groups
+The ids are a dictionary-encoded list column and the counts are delta-encoded. Row groups
 and pages have set sizes, and page indexes let a reader skip the pages outside a range of ids.
 `<folder>/manifest` has one row per shard and is written last, so a store that has one is complete.
 """
@@ -9,6 +9,7 @@ and pages have set sizes, and page indexes let a reader skip the pages outside a
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.token_ids import token_ids
 from forecourt.runtime import broadcast_if_small
+from forecourt.sources.folders import escape_glob
 
-SHARD_SCHEMA = "doc_id long, shard int, n_tokens long, ids array<int>"
+OWN_COLUMNS = ("doc_id", "shard", "n_tokens", "ids", "row", "text")
 MANIFEST_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 
 
@@ -40,7 +42,8 @@ class Layout:
             "compression": self.compression,
             # This version of the format delta-encodes the integer columns that have no dictionary.
             "parquet.writer.version": "PARQUET_2_0",
-            "parquet.enable.dictionary": False,
+            "parquet.enable.dictionary#doc_id": False,
+            "parquet.enable.dictionary#n_tokens": False,
             "parquet.enable.dictionary#ids.list.element": self.dictionary,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
@@ -56,21 +59,33 @@ class TokenStore:
     spark: SparkSession
     folder: str
 
-    def write(self, docs: DataFrame, tokenizer: str, end_id: int | None, layout: Layout = Layout()) -> None:
-        """Encode every text, append `end_id` and store the ids. The folder must not hold a store yet.
+    def write(
+        self,
+        docs: DataFrame,
+        tokenizer: str,
+        end_id: int | None,
+        layout: Layout = Layout(),
+        metadata: Sequence[str] = (),
+    ) -> None:
+        """Encode every whole text, append `end_id` and store the ids. The folder must not hold a store yet.
 
         A null or empty text is its end id alone. Rows that share a `doc_id` are all stored, in the
-        order of their texts, and a null `doc_id` comes first. Other columns are not stored. No rows
-        give an empty store.
+        order of their texts, and a null `doc_id` comes first. Of the other columns, those named as
+        `metadata` are stored too, and the rest are ignored whatever their names. No rows give an empty store.
         """
+        if taken := [name for name in metadata if name.lower() in OWN_COLUMNS]:
+            raise ValueError(f"the store needs the names {taken} itself")
         cores = self.spark.sparkContext.defaultParallelism
         shards = max(math.ceil(docs.count() / layout.documents_per_shard), cores)
         # Texts are ordered before they are encoded, or finding the ranges would encode them once more.
-        ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(shards, "doc_id")
-        encoded = ordered.sortWithinPartitions("doc_id", "text").select(
-            "doc_id", token_ids("text", tokenizer, end_id).alias("ids")
+        rows = (
+            docs.select(F.col("doc_id").cast("long"), "text", *metadata)
+            .repartitionByRange(shards, "doc_id")
+            .sortWithinPartitions("doc_id", "text")
+            .withColumn("ids", token_ids("text", tokenizer, end_id))
+            .withColumns({"shard": F.spark_partition_id(), "n_tokens": F.size("ids").cast("long")})
+            .select("doc_id", "shard", "n_tokens", "ids", *metadata)
         )
-        rows = encoded.selectExpr("doc_id", "spark_partition_id() AS shard", "bigint(size(ids)) AS n_tokens", "ids")
         rows.write.options(**layout.write_options(), maxRecordsPerFile=0).parquet(f"{self.folder}/shards")
 
         per_shard = self._shards().groupBy("shard").agg(
@@ -84,10 +99,10 @@ class TokenStore:
 
     def manifest(self) -> DataFrame:
         """Each shard with its range of ids, its counts and, as `start`, the number of ids before it."""
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.folder}/manifest")
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{escape_glob(self.folder)}/manifest")
 
     def tokens(self, first_doc_id: int | None = None, last_doc_id: int | None = None) -> DataFrame:
-        """`doc_id`, `n_tokens` and `ids` of the documents in a range, each with its `shard` and `row`.
+        """`doc_id`, `n_tokens`, `ids` and metadata of the documents in a range, each with its `shard` and `row`.
 
         Only the pages that the range touches are decoded, and only those of the selected columns.
         """
@@ -109,4 +124,4 @@ class TokenStore:
         )
 
     def _shards(self) -> DataFrame:
-        return self.spark.read.schema(SHARD_SCHEMA).parquet(f"{self.folder}/shards")
+        return self.spark.read.parquet(f"{escape_glob(self.folder)}/shards")

@@ -85,10 +85,11 @@ def test_files_have_the_encodings_row_groups_and_page_indexes_for_selective_read
 
 def test_null_and_repeated_ids_are_all_stored_and_no_store_is_overwritten(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path))
-    docs = docs_of(spark, [(1, "b c"), (1, "a"), (None, "a"), (1, "a")], "ids", "shard", "n_tokens")
-    store.write(docs, BYTE_LEVEL_FILE, None)
+    docs = docs_of(spark, [(1, "b c"), (1, "a"), (None, "a"), (1, "a")], "ids", "shard", "n_tokens", "source")
+    store.write(docs, BYTE_LEVEL_FILE, None, metadata=["source"])
     placed = store.positions().select("doc_id", "start", "n_tokens")
 
     assert rows_of(placed) == [(None, 0, 1), (1, 1, 1), (1, 2, 1), (1, 3, 2)]
+    assert rows_of(store.tokens().groupBy("source").sum("n_tokens")) == [("given", 5)]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         store.write(docs, BYTE_LEVEL_FILE, None)

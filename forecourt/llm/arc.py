@@ -49,6 +49,7 @@ def convert_archives(
 
     Of responses with one payload of at least `min_revisit_bytes`, that with the least `precedence`, an
     expression over the columns of `arc_records`, stays whole and the others become revisit records.
+    Ties go to the least record id. Other columns of `archives` are ignored, and no rows give no records.
     """
     write_warc(with_revisits(arc_records(archives), precedence, min_revisit_bytes), folder)
 

@@ -38,7 +38,11 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
-    """Add each text's Merkle `tree` and, as `fingerprint`, its root. Nothing is shuffled."""
+    """Add each text's Merkle `tree` and, as `fingerprint`, its root.
+
+    A null text is the empty one, and texts of any length are hashed whole. Each row gives one, also if it
+    is repeated or has no id, and columns of these names are replaced. Nothing is shuffled.
+    """
     return docs.withColumn("tree", merkle_tree("text")).withColumn("fingerprint", F.col("tree.root"))
 
 

@@ -57,9 +57,9 @@ class Mix:
     def repetitions(self, docs: DataFrame, rates: DataFrame) -> DataFrame:
         """Add to each document its source's `source_size`, `target` and `rate`, and its number of `copies`.
 
-        The null source is a source like any other. A source that `rates` lacks gets no copies. Rows
-        that share a `doc_id` share the draw. Spark broadcasts `rates` if their files are small, and
-        otherwise splits the join of a hot source.
+        The null source is a source like any other. A source that `rates` lacks gets no copies. Each row
+        gives one; rows that share a `doc_id`, or have none, share the draw. Columns of these names are replaced.
+        Spark broadcasts `rates` if their files are small, and otherwise splits the join of a hot source.
         """
         added = ["source_size", "target", "rate"]
         own, theirs = docs.drop(*added, "copies").alias("own"), rates.alias("theirs")

@@ -44,6 +44,7 @@ class NearDuplicates:
 
     A text that is null or has no words is linked with nothing. Rows that share a `doc_id` are one
     document; if their texts differ, that with the least hash counts. A row without `doc_id` takes no part.
+    Texts of any length are shingled whole, other columns play no part, and no rows give none.
     """
 
     shingle_words: int = 5

@@ -41,6 +41,8 @@ def encode_pieces(docs: DataFrame, model: str, verify: bool = True) -> DataFrame
     """Add the `ids` of each whole text, without begin or end ids, and their number `n_tokens`.
 
     A null or empty text has no ids. A character outside the vocabulary becomes the ids of its bytes.
+    Of equally scored merges the leftmost goes first. Each row gives one, also if it is repeated or has no
+    id, and columns of these names are replaced. Nothing is shuffled.
     """
     codec = PieceCodec(read_vocabulary(model), verify)
     encoded = docs.withColumn("ids", map_texts("text", codec.encoder, "array<int>"))
@@ -51,7 +53,8 @@ def decode_pieces(rows: DataFrame, model: str, verify: bool = True) -> DataFrame
     """Add the text that each row's `ids` spell, as `decoded`.
 
     Null ids are skipped, and a null or empty list is the empty text. Each byte that is not part of a
-    character becomes U+FFFD. An id outside the vocabulary fails the job.
+    character becomes U+FFFD. An id outside the vocabulary fails the job. Each row gives one, and a
+    column of that name is replaced.
     """
     codec = PieceCodec(read_vocabulary(model), verify)
 

@@ -35,6 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     `tokenizer` is the file of a byte-level BPE for the `tokenizers` library, and the counts are that
     library's: nothing is added, and the string of an added token counts as one. A null or empty text
     has no bytes and no tokens. Texts of any length are counted whole, and nothing is shuffled.
+    Each row gives one, also if it is repeated or has no id, and columns of these names are replaced.
     """
     definition = json.loads(read_vocabulary(tokenizer))
     if not is_plain_byte_level(definition):

@@ -68,8 +68,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float) -> DataFrame:
         """Add each whole text's `score` from 0 to 1, `predicted` (1 from `threshold` on) and `n_matches`.
 
-        A text without a match, such as a null or empty one, gets the curve's lowest score. Nothing is
-        shuffled.
+        A text without a match, such as a null or empty one, gets the curve's lowest score. Each row gives
+        one, also if it is repeated or has no id, and columns of these names are replaced. Nothing is shuffled.
         """
         measures, (intercept, by_amount, by_density) = self._measures(), self.curve
         log_odds = intercept + by_amount * measures["amount"] + by_density * measures["density"]

@@ -41,7 +41,7 @@ def load_pending(lake: Lake, *facts: Fact) -> dict[Fact, DataFrame]:
             continue
         marks.append(partial(merges.append, lake.spark.sql(f"SELECT {last} AS load_no, now() AS merged_at")))
         increments += [fact] if merged else []
-        pending[fact] = staging.read_after(merged) if merged else staging.read()
+        pending[fact] = staging.read_after(merged) if merged else staging.read_or_empty()
     added |= load_star(lake, pending, increments)
     side_by_side(lake.spark, marks)
     return added

@@ -47,6 +47,8 @@ SKIPPED_FILES = "audit/recalls_skipped_files"
 NAMES = ("vehicle_make", "vehicle_model", "recall_id")
 PARTITIONS = ("year", "ingestion_date")
 
+VALUE_KINDS = ("text", "number", "flag", "list")
+
 # A field whose name contains one of these words is read as a number.
 NUMERIC_WORDS = ("rating", "score", "year")
 
@@ -175,7 +177,7 @@ def cleaned_fields(raw: Column) -> Column:
         name, value = leaf["name"], leaf["value"]
 
         def field(**given: Column) -> Column:
-            values = (F.lit(given.get(kind)).alias(kind) for kind in ("text", "number", "flag", "list"))
+            values = (F.lit(given.get(kind)).alias(kind) for kind in VALUE_KINDS)
             return F.struct(name.alias("field"), *values)
 
         is_number = reduce(operator.or_, map(name.contains, NUMERIC_WORDS), leaf["kind"] == "number")
@@ -188,7 +190,7 @@ def cleaned_fields(raw: Column) -> Column:
         )
 
     def has_value(field: Column) -> Column:
-        return F.coalesce(field["text"], field["list"]).isNotNull() | field["number"].isNotNull()
+        return reduce(operator.or_, (field[kind].isNotNull() for kind in VALUE_KINDS))
 
     return F.sort_array(F.filter(F.transform(raw, cleaned), has_value))
 

@@ -20,6 +20,8 @@ from forecourt.llm.words import Words, scramble
 from forecourt.runtime import materialize
 
 FEATURE_BITS = 18
+# About how sharply the loss of one example bends, once most examples are well graded.
+TYPICAL_CURVATURE = 0.003
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,9 @@ class QualityModel:
         values, _ = elements_of(table["values"].combine_chunks())
         counts = table["weight"].to_numpy() / table["weight"].to_numpy().mean()
         objective = cumulative_link_loss(slots, values, offsets, ranks, counts, len(grades), penalty)
-        best = minimize(objective, np.r_[np.zeros(len(grades) - 1), weights], tolerance=1e-5)
+        usage = np.bincount(slots, np.repeat(counts, np.diff(offsets)) * values**2, len(weights))
+        curvature = penalty + TYPICAL_CURVATURE * (1 + np.r_[np.full(len(grades) - 1, counts.sum()), usage])
+        best = minimize(objective, np.zeros(len(curvature)), 1e-5, curvature)
         return cls(grades, _ordered(best[: len(grades) - 1]), best[len(grades) - 1 :])
 
     def grade(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:

@@ -13,8 +13,11 @@ from forecourt.operators.frames import union_all
 from forecourt.runtime import broadcast_if_small, materialize
 
 MAX_LABELS = 32
+REMEMBERED_STEPS = 10
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# Earlier steps, each with the change in the gradient that it made.
+History = deque[tuple[np.ndarray, np.ndarray]]
 
 
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -53,15 +56,18 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -values))
 
 
-def minimize(objective: Objective, start: np.ndarray, tolerance: float = 1e-7, memory: int = 10) -> np.ndarray:
+def minimize(
+    objective: Objective, start: np.ndarray, tolerance: float = 1e-7, curvature: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Minimize a smooth function that returns its value and gradient, by L-BFGS.
 
     It goes on until a step gains less than `tolerance` times the value, or than `tolerance` itself.
+    A rough guess at the `curvature` along each axis saves steps and does not move the minimum.
     """
     point, (value, gradient) = start, objective(start)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=memory)
+    history: History = deque(maxlen=REMEMBERED_STEPS)
     while True:
-        step = _quasi_newton_step(gradient, history)
+        step = _quasi_newton_step(gradient, history, curvature)
         while True:
             new_value, new_gradient = objective(point + step)
             if new_value <= value + 1e-4 * (gradient @ step):
@@ -76,15 +82,15 @@ def minimize(objective: Objective, start: np.ndarray, tolerance: float = 1e-7, m
         point, value, gradient = point + step, new_value, new_gradient
 
 
-def _quasi_newton_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _quasi_newton_step(gradient: np.ndarray, history: History, curvature: np.ndarray | float) -> np.ndarray:
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1.0)
+        return -gradient / curvature / max(np.linalg.norm(gradient / curvature), 1.0)
     step, shares = -gradient, []
     for moved, changed in reversed(history):
         shares.append((moved @ step) / (moved @ changed))
         step -= shares[-1] * changed
     moved, changed = history[-1]
-    step *= (moved @ changed) / (changed @ changed)
+    step *= (moved @ changed) / (changed @ (changed / curvature)) / curvature
     for (moved, changed), share in zip(history, reversed(shares)):
         step += (share - (changed @ step) / (moved @ changed)) * moved
     return step

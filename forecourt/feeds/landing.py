@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import utc_day
+from forecourt.functions.dates import is_one_of, utc_day
 from forecourt.functions.paths import file_name
 from forecourt.operators.incremental import absent_from
 from forecourt.schemas import LANDED_FILE, MANIFEST, ddl
@@ -55,9 +55,9 @@ class LandingArea:
 
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The landed files of the given days, or of all."""
-        landed = self._raw().read(ddl(LANDED_FILE | dict.fromkeys(DAY_FOLDERS, "string")))
+        landed = self._raw().read(ddl(LANDED_FILE | dict.fromkeys(DAY_FOLDERS, "int")))
         if days is not None:
-            landed = landed.where(F.concat_ws("-", *DAY_FOLDERS).isin([day.isoformat() for day in days]))
+            landed = landed.where(is_one_of("make_date(year, month, day)", days))
         return landed.select(*LANDED_FILE)
 
     def manifest(self) -> DataFrame:
@@ -78,7 +78,7 @@ class LandingArea:
             "ingestion_timestamp_utc": F.col("received_at"),
         }
         entries = self.files(days).withColumns(levels).withColumns(described)
-        self._manifest().write_partitions(entries.select(*MANIFEST, *DAY_FOLDERS))
+        self._manifest().write_partitions(entries.select(*MANIFEST, *DAY_FOLDERS), count=1)
 
     def _raw(self) -> Dataset:
         return self.lake.dataset(f"raw/{self.feed}", tuple(DAY_FOLDERS), sort_by=("file_path",))

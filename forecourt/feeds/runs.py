@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from forecourt.feeds import recalls, sales, series
 from forecourt.feeds.landing import DELIVERY_KEY, LandingArea, days_of, last_deliveries
-from forecourt.functions.dates import utc_day
 from forecourt.operators.frames import as_rows
 from forecourt.operators.gates import GateError, enforce
 from forecourt.operators.incremental import absent_from
@@ -166,10 +165,9 @@ def _land_new(lake: Lake, feed: Feed, deliveries: DataFrame) -> Days:
     days = sorted(open_days(lake, feed).union(new_days))
     if new_days:
         _set_open_days(lake, feed, days)
-        # The keys have said which days matter. The plain bound lets the scan skip older bodies.
-        since = datetime.combine(new_days[0], datetime.min.time(), UTC)
-        of_new_days = deliveries.where((F.col(feed.arrival) >= since) & utc_day(feed.arrival).isin(new_days))
-        feed.land(lake, feed.unlanded(lake, of_new_days), new_days)
+        # The keys have said how far back new deliveries go. This bound only lets the scan skip older bodies.
+        recent = deliveries.where(F.col(feed.arrival) >= datetime.combine(new_days[0], time.min, UTC))
+        feed.land(lake, feed.unlanded(lake, recent), new_days)
     return days
 
 

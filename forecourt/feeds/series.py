@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.feeds.landing import days_of
 from forecourt.feeds.lookups import series_in_scope, series_scopes
 from forecourt.feeds.staging import append_staged
-from forecourt.functions.dates import to_iso_date, utc_day, year_and_month
+from forecourt.functions.dates import is_one_of, to_iso_date, utc_day, year_and_month
 from forecourt.functions.documents import first_list, opens_object, parse_document
 from forecourt.functions.numbers import to_number
 from forecourt.operators import gates
@@ -108,7 +108,7 @@ def ingest(lake: Lake, responses: DataFrame, days: Sequence[date] | None = None)
 def landed_payloads(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     """The landed payloads of the given days, or of all."""
     landed = _raw(lake).read(ddl(LANDED_PAYLOAD))
-    return landed if days is None else landed.where(F.col("ingest_date").isin(days))
+    return landed if days is None else landed.where(is_one_of("ingest_date", days))
 
 
 def validation_report(responses: DataFrame) -> DataFrame:
@@ -152,14 +152,15 @@ def cleaned_dataset(lake: Lake) -> Dataset:
     return lake.dataset("cleaned/series", ("ingest_date",), sort_by=KEY)
 
 
-def write_cleaned(lake: Lake, observations: DataFrame, days: Sequence[date]) -> DataFrame:
+def write_cleaned(lake: Lake, observations: DataFrame, days: Sequence[date], by_day: bool = False) -> DataFrame:
     """Write the observations that were fetched on `days` and read them back. Other days stay."""
     rows = gates.require_columns(observations, [*KEY, "value"], "cleaned series")
-    return cleaned_dataset(lake).replace_days(rows.withColumns(year_and_month("observation_date")), "ingest_date", days)
+    dated = rows.withColumns(year_and_month("observation_date"))
+    return cleaned_dataset(lake).replace_days(dated, "ingest_date", days, by_day)
 
 
 def transform(lake: Lake, landed: DataFrame, days: Sequence[date]) -> DataFrame:
-    return write_cleaned(lake, landed_observations(landed), days)
+    return write_cleaned(lake, landed_observations(landed), days, by_day=True)
 
 
 def quality_report(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether the SQL expression `day` is among `days`. `isin` would make several calls to the JVM for each."""
+    listed = ", ".join(f"DATE '{each}'" for each in days)
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
 def year_and_month(day: Column | str) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day)}
 

@@ -123,7 +123,6 @@ CLUSTERED_BY = {
     "stg_recalls": ("year", "recall_id", "vehicle_model"),
     "fact_sales": ("date_id", "id"),
     "fact_macro": ("date_id", "id"),
-    "fact_recalls": ("recall_id", "id"),
 }
 
 # The nine tables that the daily run keeps.

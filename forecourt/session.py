@@ -14,10 +14,14 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+MIN_LISTING_TASKS = 8
+
 # Set only on the sessions that the library starts itself. No result depends on them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A small batch that falls into many partition folders is otherwise written by one or two tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,6 +40,9 @@ def build_session(
 def apply_job_settings(spark: SparkSession) -> None:
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
+    # By default Spark starts a task for each partition folder that it lists, which costs more than the listing.
+    listers = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listers)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

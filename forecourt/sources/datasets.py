@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.dates import is_one_of
 from forecourt.sources.folders import MARK_SUCCESS, escape_glob, list_paths, path_exists
 
 # With this few partitions, every task may write a file to each of them, and no shuffle is due.
@@ -41,25 +41,32 @@ class Dataset:
         self._write(rows, "static")
 
     def write_partitions(self, rows: DataFrame, count: int | None = None) -> None:
-        """Replace the partitions that `rows` fall in, `count` of them if that is known, and keep the rest."""
-        self._write(rows, "dynamic", gather=count is None or count > FEW_PARTITIONS)
+        """Replace the partitions that `rows` fall in, and keep the rest.
+
+        `count` is the number of partitions that one input file's rows fall in, if that is known.
+        """
+        # With nothing to keep, the partitions need not be moved into place one by one.
+        self._write(rows, "dynamic" if self.exists() else "static", gather=count is None or count > FEW_PARTITIONS)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole dataset and read it back."""
         self.write(rows)
         return self.read(rows.schema)
 
-    def replace_days(self, rows: DataFrame, column: str, days: Sequence[date]) -> DataFrame:
-        """Make `rows` all that the dataset holds of `days` in the partition `column`, and read them back."""
+    def replace_days(self, rows: DataFrame, column: str, days: Sequence[date], by_day: bool = False) -> DataFrame:
+        """Make `rows` all that the dataset holds of `days` in the partition `column`, and read them back.
+
+        Rows that come `by_day`, straight from files of one day each, are not shuffled.
+        """
         listed = f"{{{','.join(map(str, days))}}}"
         pattern = "".join(f"{name}={listed if name == column else '*'}/" for name in self.partition_by) + "part-*"
         earlier = set(list_paths(self.spark, self.folder, pattern))
-        self.write_partitions(rows, len(days))
+        self.write_partitions(rows, 1 if by_day else len(days))
         # A partition for which there are no rows any more was not touched by that write.
         stale = earlier and earlier.intersection(list_paths(self.spark, self.folder, pattern))
         for partition in {file.rpartition("/")[0] for file in stale}:
             Dataset(self.spark, partition).write(rows.drop(*self.partition_by).limit(0))
-        return self.read(rows.schema).where(F.col(column).isin(days))
+        return self.read(rows.schema).where(is_one_of(column, days))
 
     def _write(self, rows: DataFrame, overwrite_mode: str, gather: bool = True) -> None:
         if self.partition_by and gather:

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
@@ -15,7 +15,9 @@ SLICE_BYTES = 4 << 20
 TextFunction = Callable[[pa.StringArray], pa.Array]
 
 
-def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: str) -> Column:
+def map_texts(
+    text: Column | str, start: Callable[[], TextFunction], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Apply a function from an array of whole texts to an array of results of the type `returns`.
 
     Each task calls `start` once to get the function, which may therefore keep a cache. A null text
@@ -26,7 +28,7 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: st
         function = start()
         for batch in batches:
             texts = batch.cast(pa.string())
-            for rows in slices(utf8_of(texts)[1]):
+            for rows in slices(utf8_of(texts)[1], slice_bytes):
                 yield function(texts[rows])
         # The worker outlives the task, and would sit on the memory of its cache while it is idle.
         del function
@@ -35,6 +37,21 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], returns: st
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def once_per_worker(start: Callable[[], TextFunction]) -> Callable[[], TextFunction]:
+    """A `start` for `map_texts` whose function, with its cache, serves all the tasks that one worker runs in a row.
+
+    A worker keeps the value of a broadcast until it gets a task that does not use it.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
+
+    def resume() -> TextFunction:
+        if not shelf.value:
+            shelf.value.append(start())
+        return shelf.value[0]
+
+    return resume
+
+
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add the named fields of `struct` as columns."""
     return rows.withColumns({name: struct[name] for name in names})

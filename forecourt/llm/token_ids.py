@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from forecourt.llm.batches import elements_of, lists_of, map_texts, offsets_of, slices, utf8_of
+from forecourt.llm.batches import elements_of, lists_of, map_texts, offsets_of, once_per_worker, slices, utf8_of
 from forecourt.llm.segments import SegmentCache
 from forecourt.llm.vocabularies import added_token_pattern, is_plain_byte_level, read_vocabulary
 
 # The library needs some hundred bytes for each byte that it is given, and is fastest while they fit in cache.
 CALL_BYTES = 2048
+# Each lookup passes once over the cache, so it should serve much text.
+LOOKUP_BYTES = 8 << 20
 
 LETTER, STOP, SPACE, VISIBLE = 1, 2, 4, 8
 # The first bytes, in UTF-8, of the white space beyond ASCII.
@@ -25,7 +27,8 @@ BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 def token_ids(text: Column | str, tokenizer: str, end_id: int | None = None) -> Column:
     """The ids of a whole text, without added special tokens, followed by `end_id` if one is given."""
     definition = read_vocabulary(tokenizer)
-    return map_texts(text, lambda: TokenEncoder(definition, end_id).encode, "array<int>")
+    start = once_per_worker(lambda: TokenEncoder(definition, end_id).encode)
+    return map_texts(text, start, "array<int>", LOOKUP_BYTES)
 
 
 class TokenEncoder:
@@ -71,10 +74,14 @@ class TokenEncoder:
         return cuts
 
     def _encode_segments(self, segments: pa.StringArray) -> pa.ListArray:
-        words, bounds = segments.to_numpy(zero_copy_only=False).tolist(), utf8_of(segments)[1]
+        """Segments are given to the library as one text wherever its pattern is sure to split them again."""
+        data, bounds = utf8_of(segments)
+        content, ends_text = data.tobytes(), ~self._cuts(data, bounds[[0, -1]])[bounds]
+        ends_text[[run.start for run in slices(bounds, CALL_BYTES)]] = True
+        texts = [content[start:end].decode() for start, end in pairwise(bounds[ends_text].tolist())]
         encodings = (
-            self._tokenizer.encode_batch_fast([words[run]], is_pretokenized=True, add_special_tokens=False)[0]
-            for run in slices(bounds, CALL_BYTES)
+            self._tokenizer.encode_batch_fast([texts[run]], is_pretokenized=True, add_special_tokens=False)[0]
+            for run in slices(bounds[ends_text], CALL_BYTES)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))

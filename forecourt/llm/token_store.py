@@ -19,6 +19,8 @@ from forecourt.llm.token_ids import token_ids
 from forecourt.runtime import broadcast_if_small
 from forecourt.sources.folders import escape_glob
 
+# There are as many shards as the session has shuffle partitions, unless they would get too small or too large.
+MIN_SHARD_DOCUMENTS = 250
 OWN_COLUMNS = ("doc_id", "shard", "n_tokens", "ids", "row", "text")
 MANIFEST_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 
@@ -75,8 +77,8 @@ class TokenStore:
         """
         if taken := [name for name in metadata if name.lower() in OWN_COLUMNS]:
             raise ValueError(f"the store needs the names {taken} itself")
-        cores = self.spark.sparkContext.defaultParallelism
-        shards = max(math.ceil(docs.count() / layout.documents_per_shard), cores)
+        count, partitions = docs.count(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        shards = max(math.ceil(count / layout.documents_per_shard), min(partitions, count // MIN_SHARD_DOCUMENTS), 1)
         # Texts are ordered before they are encoded, or finding the ranges would encode them once more.
         rows = (
             docs.select(F.col("doc_id").cast("long"), "text", *metadata)

@@ -12,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.batches import lists_of
+from forecourt.llm.batches import lists_of, utf8_of
+from forecourt.llm.words import scramble
 
 CACHE_BYTES = 48 << 20
+SLOT_BITS = 23
 
 
 class SegmentCache:
@@ -40,17 +42,27 @@ class SegmentCache:
     def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
         if self._segments.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
-        wanted_as = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[wanted_as[known]] = known
-
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._segments) + np.arange(len(new))
+        slots = _slots(distinct)
+        places = self._places[slots]
+        # A slot only suggests a place. A segment that another has pushed out of it is encoded again.
+        is_new = pc.not_equal(self._segments.take(places), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        self._places[slots[is_new]] = places[is_new] = len(self._segments) + np.arange(len(new))
         self._segments = pa.concat_arrays([self._segments, new])
         self._ids = pa.concat_arrays([self._ids, self._encode(new)])
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._segments = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._places = np.zeros(1 << SLOT_BITS, np.int32)
+        self._segments = pa.array([""], pa.string())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+
+
+def _slots(segments: pa.StringArray) -> np.ndarray:
+    """A quick hash of each segment: of its length and its first and last eight bytes."""
+    data, offsets = utf8_of(segments)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lengths = np.diff(offsets)
+    surplus = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    first, last = eights[offsets[:-1]] << surplus, eights[np.maximum(offsets[:-1], offsets[1:] - 8)] << surplus
+    return scramble(scramble(first) + last + lengths.astype(np.uint64)) >> (64 - SLOT_BITS)

@@ -16,8 +16,6 @@ from forecourt.llm.vocabularies import added_token_pattern, is_plain_byte_level,
 
 # The library needs some hundred bytes for each byte that it is given, and is fastest while they fit in cache.
 CALL_BYTES = 2048
-# Each lookup passes once over the cache, so it should serve much text.
-LOOKUP_BYTES = 8 << 20
 
 LETTER, STOP, SPACE, VISIBLE = 1, 2, 4, 8
 # The first bytes, in UTF-8, of the white space beyond ASCII.
@@ -28,7 +26,7 @@ def token_ids(text: Column | str, tokenizer: str, end_id: int | None = None) ->
     """The ids of a whole text, without added special tokens, followed by `end_id` if one is given."""
     definition = read_vocabulary(tokenizer)
     start = once_per_worker(lambda: TokenEncoder(definition, end_id).encode)
-    return map_texts(text, start, "array<int>", LOOKUP_BYTES)
+    return map_texts(text, start, "array<int>")
 
 
 class TokenEncoder:

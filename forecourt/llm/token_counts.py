@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import map_texts, offsets_of
+from forecourt.llm.batches import map_texts, offsets_of, once_per_worker
 from forecourt.llm.transducer import ADDED_TOKEN, END, CountingTransducer
 from forecourt.llm.vocabularies import added_token_pattern, byte_merges, is_plain_byte_level, read_vocabulary
 
@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     merges, added_tokens = byte_merges(definition), added_token_pattern(definition)
     counts = {
         "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
-        "n_tokens": map_texts("text", lambda: TokenCounter(merges, added_tokens).count, "long"),
+        "n_tokens": map_texts("text", once_per_worker(lambda: TokenCounter(merges, added_tokens).count), "long"),
     }
     return docs.withColumns(counts).withColumn("over_limit", F.col("n_tokens") > limit)
 

@@ -6,6 +6,7 @@ hash says so, about one in eight. Where sections end thus depends on content, no
 inserting a paragraph changes one branch instead of all later ones.
 
 Equal roots mean equal texts. Where roots differ, only the sections that differ need to be opened.
+A leaf also keeps a short mark of each of its sentences, which tells how much of an edited paragraph is left.
 """
 
 from __future__ import annotations
@@ -18,16 +19,29 @@ from pyspark.sql import functions as F
 # The last hexadecimal digits of the hashes of paragraphs that end a section.
 SECTION_ENDS = ("0", "8")
 
+# A sentence ends with its stops, Latin or East Asian, or after 1,000 characters. It has at most 1,023.
+SENTENCE = r"(?s).[^.!?。！？]{0,999}+[.!?。！？\n]{0,23}+"
+# The bits of a sentence's mark that hold its length. The others are those of its hash.
+LENGTH_MASK = 1023
+
 
 def merkle_tree(text: Column | str) -> Column:
-    """A struct of the `root`, the `sections` (hash, first, size) and the `paragraphs` (hash, n_chars).
+    """A struct of the `root`, the `sections` (hash, first, size) and the `paragraphs` (hash, n_chars, sentences).
 
     Paragraphs are numbered from 1, and `first` is that of a section's first. A null text is the
     empty one, which is one empty paragraph. The work is linear in the length of the text.
     """
 
+    def mark(sentence: Column) -> Column:
+        return F.xxhash64(sentence).bitwiseAND(~LENGTH_MASK).bitwiseOR(F.length(sentence))
+
     def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"))
+        sentences = F.regexp_extract_all(F.concat(paragraph, F.lit("\n")), F.lit(SENTENCE), 0)
+        return F.struct(
+            _hash("paragraph", paragraph).alias("hash"),
+            F.length(paragraph).alias("n_chars"),
+            F.transform(sentences, mark).alias("sentences"),
+        )
 
     def tree(paragraphs: Column, sections: Column) -> Column:
         root = _hash("root", F.array_join(sections["hash"], ""))
@@ -47,18 +61,17 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """How alike two trees are, from 0 to 1: the share of their text that lies in paragraphs both have.
+    """How alike two trees are, from 0 to 1: the share of their text that the leaves of both hold.
 
-    A paragraph weighs its characters and one line feed, however often and wherever it stands.
+    A paragraph that both have counts whole, with its line feed, and one that differs for the sentences that
+    both have. A sentence weighs its characters, however often and wherever it stands.
     """
 
     def leaves(tree: Column) -> Column:
-        # As strings, because Spark intersects those through a hash set, but structs pair by pair.
-        named = F.transform(tree["paragraphs"], lambda leaf: F.concat_ws(":", leaf["n_chars"] + 1, leaf["hash"]))
-        return F.array_distinct(named)
+        return F.array_distinct(F.flatten(tree["paragraphs"]["sentences"]))
 
-    def weight(names: Column) -> Column:
-        return F.aggregate(names, F.lit(0.0), lambda total, name: total + F.substring_index(name, ":", 1).cast("long"))
+    def weight(marks: Column) -> Column:
+        return F.aggregate(marks, F.lit(0.0), lambda total, mark: total + mark.bitwiseAND(LENGTH_MASK))
 
     def shared(ours: Column, theirs: Column) -> Column:
         return 2 * weight(F.array_intersect(ours, theirs)) / (weight(ours) + weight(theirs))
@@ -75,8 +88,10 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     both versions have is another. A document that one side lacks is removed or added whole, and of
     several rows with one `doc_id`, that with the smallest fingerprint counts.
     """
+    bare_leaves = F.transform("tree.paragraphs", lambda leaf: leaf.dropFields("sentences"))
+    bare = F.col("tree").withField("paragraphs", bare_leaves)
     old, new = (
-        side.groupBy("doc_id").agg(F.min_by("tree", "tree.root").alias("tree")).alias(name)
+        side.groupBy("doc_id").agg(F.min_by(bare, "tree.root").alias("tree")).alias(name)
         for name, side in (("old", before), ("new", after))
     )
     pairs = old.join(new, F.expr("old.doc_id <=> new.doc_id"), "full").where("NOT old.tree.root <=> new.tree.root")

@@ -48,6 +48,19 @@ def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
     assert found == [(0, 1.0), (1, 0.667), (2, 0.0), (3, 0.5), (4, 0.0)]
 
 
+def test_paragraphs_that_differ_still_count_for_their_common_sentences(spark):
+    unpunctuated = " ".join(prose(random.Random(0), 1_000))[:3_999]
+    pairs = [
+        (0, "It rains. We stay.", "It rains. We walk."),
+        (1, "雨です。行く。", "雨です。来る。"),
+        (2, unpunctuated, unpunctuated[:2_000] + unpunctuated[2_000:].upper()),
+        (3, "." * 5_000, "?" * 5_000),
+    ]
+    alike = likeness(merkle_tree("one"), merkle_tree("other"))
+    found = rows_of(frame(spark, "at int, one string, other string", pairs).select("at", F.round(alike, 3)))
+    assert found == [(0, 0.474), (1, 0.5), (2, 0.5), (3, 0.0)]
+
+
 def test_edits_are_located_by_paragraph(spark):
     rewritten = [*LINES[:49], "changed", *LINES[50:120], *LINES[121:]]
     before = trees(spark, [(1, LINES), (2, LINES), (2, LINES), (3, "abc"), (4, "a"), (None, "aa")])

@@ -67,7 +67,7 @@ class SpanFinder:
             self._dismissed = set(self._lexicon.ordinary)
         words = words_of(text)
         unsure = set(words) - self._dismissed
-        matches = {word: match for word in unsure if (match := self._matcher.match(word))}
+        matches = {word: match for word in unsure if (match := self._matcher.recognize(word))}
         self._dismissed |= unsure - matches.keys()
         return len(words), list(self._spans(text, words, matches)) if matches else []
 

@@ -9,6 +9,7 @@ most words are dismissed after three or four dictionary lookups.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -16,6 +17,11 @@ from dataclasses import dataclass, field
 EDIT_LENGTHS = (5, 9)
 MAX_REMEMBERED_STEPS = 200_000
 
+# Digits, signs and Cyrillic letters, and the Latin letters for which they are written to get past a filter.
+LOOK_ALIKES = str.maketrans("013457", "oieast") | str.maketrans("!$@", "isa") | str.maketrans("аеіорсух", "aeiopcyx")
+STRETCHED = re.compile(r"(.)\1\1++")
+DISGUISED = re.compile(f"[{''.join(map(chr, LOOK_ALIKES))}]|{STRETCHED.pattern}")
+
 
 @dataclass(frozen=True)
 class Term:
@@ -75,6 +81,20 @@ class TermMatcher:
                 return None
         return frontier.best
 
+    def recognize(self, word: str) -> tuple[Term, int] | None:
+        """As `match`, but look-alike characters and stretched letters, however many, are together one edit.
+
+        Without them the word must spell the term exactly. A number is never a disguise.
+        """
+        if (match := self.match(word)) or not DISGUISED.search(word) or word.isdigit():
+            return match
+        plain = word.translate(LOOK_ALIKES)
+        for shortened in (r"\1", r"\1\1"):
+            term, edits = self.match(STRETCHED.sub(shortened, plain)) or (None, None)
+            if edits == 0:
+                return term, 1
+        return None
+
     def _step(self, frontier: _Frontier, letter: str) -> _Frontier:
         moves = []
         for (node, awaited), edits in frontier.reached.items():

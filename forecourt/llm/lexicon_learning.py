@@ -123,7 +123,7 @@ def _resemblance(terms: Sequence[Term]) -> TextFunction:
     matcher = TermMatcher(terms)
 
     def resembled(words: pa.StringArray) -> pa.Array:
-        matches = map(matcher.match, words.to_pylist())
+        matches = map(matcher.recognize, words.to_pylist())
         found = [(match[0].text, match[1]) if match else (None, None) for match in matches]
         return pa.array(found, pa.struct({"term": pa.string(), "edits": pa.int64()}))
 

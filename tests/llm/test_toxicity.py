@@ -58,6 +58,13 @@ def test_abuse_is_caught_through_misspelling_and_mention_is_not(spark):
     assert predictions(spark, SEEDED, verdicts) == list(verdicts.values())
 
 
+def test_a_disguise_counts_as_one_edit_however_many_letters_it_changes(spark):
+    model = ToxicityModel(Lexicon([*SEEDED.lexicon.terms, Term("sot")], ordinary=frozenset({"s0t"})))
+    text = "D0LT n17w17 dooooolt numbskulllllll d\N{CYRILLIC SMALL LETTER O}lt l4ckw1773d b0lt doolt 507 s0t"
+    _, terms, edits = zip(*rows_of(model.spans(docs_of(spark, [(1, text)])).select("start", "term", "edits")))
+    assert terms == ("dolt", "nitwit", "dolt", "numbskull", "dolt", "lackwit") and set(edits) == {1}
+
+
 def test_spans_say_where_and_why(spark):
     spans = SEEDED.spans(docs_of(spark, [(1, "İt wrote “Nitwitt”. And so on and so on, you dolt")], "word", "start"))
     assert rows_of(spans.select("start", "end", "word", "term", "edits", "cues")) == [

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.token_ids import token_ids
-from forecourt.runtime import broadcast_if_small
+from forecourt.runtime import broadcast_if_small, materialize
 from forecourt.sources.folders import escape_glob
 
 # There are as many shards as the session has shuffle partitions, unless they would get too small or too large.
@@ -71,19 +71,15 @@ class TokenStore:
     ) -> None:
         """Encode every whole text, append `end_id` and store the ids. The folder must not hold a store yet.
 
-        A null or empty text is its end id alone. Rows that share a `doc_id` are all stored, in the
-        order of their texts, and a null `doc_id` comes first. Of the other columns, those named as
-        `metadata` are stored too, and the rest are ignored whatever their names. No rows give an empty store.
+        A null or empty text is its end id alone. Rows that share a `doc_id` are all stored, shorter texts
+        first and in several shards if need be, and a null `doc_id` comes first. Of the other columns, those named
+        as `metadata` are stored too, and the rest are ignored whatever their names. No rows give an empty store.
         """
         if taken := [name for name in metadata if name.lower() in OWN_COLUMNS]:
             raise ValueError(f"the store needs the names {taken} itself")
-        count, partitions = docs.count(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(math.ceil(count / layout.documents_per_shard), min(partitions, count // MIN_SHARD_DOCUMENTS), 1)
         # Texts are ordered before they are encoded, or finding the ranges would encode them once more.
         rows = (
-            docs.select(F.col("doc_id").cast("long"), "text", *metadata)
-            .repartitionByRange(shards, "doc_id")
-            .sortWithinPartitions("doc_id", "text")
+            _in_shards(docs.select(F.col("doc_id").cast("long"), "text", *metadata), layout.documents_per_shard)
             .withColumn("ids", token_ids("text", tokenizer, end_id))
             .withColumns({"shard": F.spark_partition_id(), "n_tokens": F.size("ids").cast("long")})
             .select("doc_id", "shard", "n_tokens", "ids", *metadata)
@@ -127,3 +123,21 @@ class TokenStore:
 
     def _shards(self) -> DataFrame:
         return self.spark.read.parquet(f"{escape_glob(self.folder)}/shards")
+
+
+def _in_shards(docs: DataFrame, documents_per_shard: int) -> DataFrame:
+    """The rows in the order of the store, one partition for each shard."""
+    per_id = docs.groupBy("doc_id").count()
+    count, commonest = per_id.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(math.ceil(count / documents_per_shard), min(partitions, count // MIN_SHARD_DOCUMENTS), 1)
+
+    order = ["doc_id", F.octet_length("text"), F.xxhash64("text")]
+    if commonest <= documents_per_shard:
+        # Ranges of ids alone are found without reading any text.
+        ranged = docs.repartitionByRange(shards, "doc_id")
+    else:
+        # Equal rows differ only by their number. It is stored, so that a task that runs again routes them alike.
+        numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        ranged = numbered.repartitionByRange(shards, *order, "row").drop("row")
+    return ranged.sortWithinPartitions(*order, "text")

@@ -93,3 +93,18 @@ def test_null_and_repeated_ids_are_all_stored_and_no_store_is_overwritten(spark,
     assert rows_of(store.tokens().groupBy("source").sum("n_tokens")) == [("given", 5)]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         store.write(docs, BYTE_LEVEL_FILE, None)
+
+
+@pytest.mark.parametrize("hot_id", [None, 150])
+def test_an_id_of_very_many_rows_is_split_over_shards_in_the_same_order(spark, tmp_path, hot_id):
+    rows = [(doc_id, "a b") for doc_id in range(300)] + [(hot_id, text) for text in ["a", "a", "b", "a b c"] * 150]
+    whole, split = (TokenStore(spark, str(tmp_path / name)) for name in ("whole", "split"))
+    whole.write(docs_of(spark, rows, "serial"), BYTE_LEVEL_FILE, 2, metadata=["serial"])
+    split.write(docs_of(spark, rows, "serial"), BYTE_LEVEL_FILE, 2, Layout(documents_per_shard=100), ["serial"])
+
+    def content(store):
+        placed = store.positions().select("shard", "row", "start").join(store.tokens(), ["shard", "row"])
+        return rows_of(placed.selectExpr("start", "doc_id", "string(ids)", "serial"))
+
+    assert max(shard.n_documents for shard in split.manifest().collect()) <= 150
+    assert content(split) == content(whole) and split.tokens().count() == len(rows)

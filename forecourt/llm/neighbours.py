@@ -242,7 +242,9 @@ class VectorIndex:
 
 
 def _search_cell(asking: pa.Table, stored: pa.Table, *, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
-    """Scan the one segment in `stored` for a block of queries."""
+    """Scan the one segment in `stored` for a block of queries. Both are filled by hash, so either may be empty."""
+    if not (len(asking) and len(stored)):
+        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
     ids, copies, originals = (stored[name][0].values.to_numpy() for name in ("ids", "earlier_copies", "originals"))
     # Equal vectors tie, so only the first k, and one in place of the query itself, can be chosen.
     counts = copies <= k

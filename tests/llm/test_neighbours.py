@@ -69,3 +69,11 @@ def test_the_scan_abandons_most_candidates_early_and_keeps_the_nearest():
 
     assert found.ids.tolist() == [row[2] for row in nearest(dict(enumerate(vectors)), range(40), 10)]
     assert found.pairs_per_block[1] < 0.05 * found.pairs_per_block[0]
+
+
+def test_segments_so_small_that_some_stay_empty_change_no_result(spark):
+    points = np.random.default_rng(3).normal(size=(40, 4)).tolist()
+    rows = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    tiny, usual = VectorIndex.build(rows, segment_values=1), VectorIndex.build(rows)
+    asked = rows.where("vec_id < 12")
+    assert rows_of(tiny.search(asked, 3)) == rows_of(usual.search(asked, 3))

@@ -72,7 +72,8 @@ class QualityModel:
         """Add `expected_grade`, the `tail_probability` of `min_grade` or better, and whether to `keep`.
 
         Whole texts are read and nothing is shuffled. A text that is null or has no words is of the
-        lowest grade, with a tail probability of 0.
+        lowest grade, with a tail probability of 0. A text right at `min_probability` is kept. Each row gives
+        one, also if it is repeated or has no id, and columns of these names are replaced.
         """
         grades, thresholds, weights = self.grades, self.thresholds, self.weights
 

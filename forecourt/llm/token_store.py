@@ -134,7 +134,6 @@ def _in_shards(docs: DataFrame, documents_per_shard: int) -> DataFrame:
 
     order = ["doc_id", F.octet_length("text"), F.xxhash64("text")]
     if commonest <= documents_per_shard:
-        # Ranges of ids alone are found without reading any text.
         ranged = docs.repartitionByRange(shards, "doc_id")
     else:
         # Equal rows differ only by their number. It is stored, so that a task that runs again routes them alike.

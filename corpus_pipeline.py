@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries
-from forecourt.llm.mixing import source_sizes, weighted_in_turn, word_count
 from forecourt.llm.near_duplicates import NearDuplicates
 from forecourt.llm.pieces import encode_pieces
 from forecourt.llm.settings import apply_corpus_settings
@@ -42,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each row as often as the mix takes it; copies keep their `doc_id`. The null source is the last."""
-    sources = weighted_in_turn(source_sizes(docs, word_count("text")), queries.SOURCE_WEIGHTS)
-    return queries.MIX.apply(_shielded(docs, "doc_id", "source"), queries.MIX.rates(sources)).select("given.*")
+    rates = queries.source_rates(queries.document_sizes(docs))
+    return queries.MIX.apply(_shielded(docs, "doc_id", "source"), rates).select("given.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Sizes are summed per source and each source gets a rate, its target over its size. A document is then
 emitted floor(rate) times, and once more with the probability of the rate's fraction. That draw is a
 hash of the document's id, so it depends neither on partitioning nor on a task being run again.
+A source of few documents scatters widely around its target, so each source can be given the best of several seeds.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ class Mix:
             raise ValueError("the budget must not be negative and max_epochs must be positive")
 
     def rates(self, sources: DataFrame) -> DataFrame:
-        """Add `target` and `rate` to one row per `source` with its `source_size` and `weight`.
+        """Add `target`, `rate` and a `trial` of 0 to one row per `source` with its `source_size` and `weight`.
 
         Targets follow the weights until a source is at its limit; what it cannot take is shared among
         the others, by weight again. If all are at their limit, the mix stays below its budget. A source
@@ -52,7 +53,27 @@ class Mix:
                 break
             level = raised
         target = F.least(limit, weight * level)
-        return sources.withColumns({"target": target, "rate": F.zeroifnull(F.try_divide(target, size))})
+        rate = F.zeroifnull(F.try_divide(target, size))
+        return sources.withColumns({"target": target, "rate": rate, "trial": F.lit(0)})
+
+    def balanced(self, sized: DataFrame, rates: DataFrame, trials: int = 32) -> DataFrame:
+        """`rates` with that `trial` for each source, of `trials` seeds, whose copies come nearest to its target.
+
+        `sized` has each document's `doc_id`, `source` and `size`; a null size is 0 and other columns are ignored.
+        All trials are summed in one pass, before the shuffle. Ties go to the earlier trial, and a source without
+        documents gets the first. Only a document that is a large part of its source has its chance of a further
+        copy changed noticeably.
+        """
+
+        def outcome(trial: int) -> Column:
+            taken = F.zeroifnull(F.sum(F.col("own.size") * self._copies(F.lit(trial))))
+            return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(trial).alias("trial"))
+
+        best = F.array_min(F.array(*map(outcome, range(trials))))["trial"]
+        rated = _by_source(sized.select("doc_id", "source", "size"), rates)
+        chosen = rated.groupBy("own.source", "target").agg(best.alias("trial"))
+        trial = F.zeroifnull("theirs.trial").alias("trial")
+        return materialize(_by_source(rates.drop("trial"), chosen).select("own.*", trial), "source-rates")
 
     def repetitions(self, docs: DataFrame, rates: DataFrame) -> DataFrame:
         """Add to each document its source's `source_size`, `target` and `rate`, and its number of `copies`.
@@ -62,18 +83,21 @@ class Mix:
         Spark broadcasts `rates` if their files are small, and otherwise splits the join of a hot source.
         """
         added = ["source_size", "target", "rate"]
-        own, theirs = docs.drop(*added, "copies").alias("own"), rates.alias("theirs")
-        joined = own.join(theirs, F.col("own.source").eqNullSafe(F.col("theirs.source")), "left")
-        rate = F.zeroifnull("rate")
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 11) / 2.0**53
-        copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-        return joined.select("own.*", *(f"theirs.{name}" for name in added)).withColumn("copies", copies)
+        copies = self._copies(F.col("theirs.trial")).alias("copies")
+        rated = _by_source(docs.drop(*added, "copies"), rates)
+        return rated.select("own.*", *(f"theirs.{name}" for name in added), copies)
 
     def apply(self, docs: DataFrame, rates: DataFrame) -> DataFrame:
         """The mixed corpus: one row for each copy of `repetitions`, numbered from 0 in `copy`."""
         taken = self.repetitions(docs, rates).where("copies > 0")
         return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
+    def _copies(self, trial: Column) -> Column:
+        """How often a row of `_by_source` is emitted."""
+        rate = F.zeroifnull("theirs.rate")
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), trial, "own.doc_id"), 11) / 2.0**53
+        return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters between ASCII white space; 0 for a null text."""
@@ -101,3 +125,8 @@ def weighted_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     weight = F.lit([float(weight) for weight in weights])[turn.cast("int")]
     weighted = placed.join(parts, "part").select("source", "source_size", weight.alias("weight"))
     return materialize(weighted, "source-weights")
+
+
+def _by_source(own: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Each row of `own` beside the row that `theirs` has for its source, if any, under these two names."""
+    return own.alias("own").join(theirs.alias("theirs"), F.expr("own.source <=> theirs.source"), "left")

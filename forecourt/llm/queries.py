@@ -60,6 +60,16 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(read_table(spark, data_dir, "documents"), ratings)
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `source` and `size` in words, stored so that the words are counted once."""
+    return materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+
+
+def source_rates(sized: DataFrame) -> DataFrame:
+    """The target, rate and seed of each source of `document_sizes`."""
+    return MIX.balanced(sized, MIX.rates(weighted_in_turn(source_sizes(sized, F.col("size")), SOURCE_WEIGHTS)))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and say which were held out from learning."""
     scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"), TOXICITY_THRESHOLD)
@@ -113,10 +123,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the sources 5, 2, 1 in turn, and show how many words the mix takes of every document."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    rates = MIX.rates(weighted_in_turn(source_sizes(sized, F.col("size")), SOURCE_WEIGHTS))
-    return MIX.repetitions(sized, rates).selectExpr(
+    sized = document_sizes(read_table(spark, data_dir, "documents"))
+    return MIX.repetitions(sized, source_rates(sized)).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "rate", "copies"
     )
 

@@ -49,6 +49,32 @@ def test_copies_come_near_the_target_and_depend_on_the_seed_alone(spark, scatter
     assert len(set(copies)) == len(copies) and copies == mixed(scattered, 7) != mixed(spark, 1, seed=1)
 
 
+def test_small_sources_come_near_their_targets_and_long_documents_keep_their_chance(spark, scattered):
+    def mixed(session, partitions, trials):
+        sized = session.range(4_000, numPartitions=partitions).selectExpr(
+            "id AS doc_id", "nullif(string(id % 80), '0') AS source", "if(id < 800, 900, 100) + id % 7 AS size"
+        )
+        mix = Mix(budget=0.4)
+        rates = mix.rates(source_sizes(sized, F.col("size")).withColumn("weight", F.col("source_size")))
+        return mix.repetitions(sized, mix.balanced(sized, rates, trials)).toArrow().sort_by("doc_id").to_pandas()
+
+    def misses(rows):
+        return ((rows["copies"] * rows["size"] / rows["target"]).groupby(rows["source"], dropna=False).sum() - 1).abs()
+
+    single, balanced = mixed(spark, 1, trials=1), mixed(spark, 1, trials=32)
+    assert misses(balanced).max() < 0.1 < 0.3 < misses(single).max() and (misses(balanced) <= misses(single)).all()
+    assert balanced.groupby(balanced["size"] > 500)["copies"].mean().tolist() == pytest.approx([0.4, 0.4], abs=0.03)
+    assert balanced.equals(mixed(scattered, 7, trials=32))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a", None), (1, "a", None), (None, "a", 0), (2, "unknown", 5)]])
+def test_sources_without_documents_or_sizes_keep_the_first_trial(spark, rows):
+    sized = frame(spark, "doc_id bigint, source string, size bigint", rows)
+    clashing = sized.withColumns({name: F.lit("given") for name in ("trial", "target", "rate")})
+    rates = Mix().rates(frame(spark, SOURCES, [("a", 3, 1.0), (None, 4, 1.0)]))
+    assert rows_of(Mix().balanced(clashing, rates)) == rows_of(rates)
+
+
 def test_many_sources_are_weighted_in_code_point_order_with_null_last(scattered):
     names = [*sorted(["Z", "a", "é", "￿", "\N{AUTOMOBILE}", "", *map(str, range(500))]), None]
     docs = frame(scattered, "source string", [(name,) for name in reversed(names)])
@@ -61,7 +87,7 @@ def test_many_sources_are_weighted_in_code_point_order_with_null_last(scattered)
 def test_repeated_rows_null_ids_unknown_sources_and_clashing_columns(spark):
     docs = frame(spark, "doc_id bigint, source string", [(1, "a"), (1, "a"), (None, "a"), (2, "unknown")])
     clashing = docs.withColumns(
-        {name: F.lit("given") for name in ("rate", "copies", "copy", "weight", "own", "theirs")}
+        {name: F.lit("given") for name in ("rate", "copies", "copy", "weight", "trial", "own", "theirs")}
     )
     mixed = Mix().apply(clashing, Mix(budget=2.0).rates(frame(spark, SOURCES, [("a", 3, 1.0)])))
     expected = [(doc_id, copy, "given") for doc_id, copy in [(None, 0), (None, 1), (1, 0), (1, 0), (1, 1), (1, 1)]]

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import offsets_of, owners_of, slices
 from forecourt.operators.components import connected_components
-from forecourt.operators.frames import look_up
 from forecourt.runtime import materialize
 
 # An entry of a tile is compared with all columns, with all entries after it, or only by others.
@@ -35,7 +34,8 @@ def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer,
     `members` has a row for each `group` and `id` in it, with the group's `size` and the id of its `hub`.
     `items` has for each `id` the `item` that `comparer` needs and the `bytes` that it counts for.
     """
-    spokes = members.where("id != hub").select("hub", "id").distinct()
+    # An id is in few groups, so one shuffle by id serves both to drop its repeats and to fetch its item.
+    spokes = members.where("id != hub").select("hub", "id").repartition("id").distinct()
     hubs = items.selectExpr("id AS hub", "bytes AS hub_bytes", "item AS hub_item")
     with_hubs = spokes.join(items, "id").join(hubs, "hub").selectExpr(
         f"array(struct({ROW} AS role, hub AS label, hub_bytes AS bytes, hub_item AS item),"
@@ -44,16 +44,20 @@ def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer,
     stars = connected_components(_edges_of(with_hubs, comparer))
 
     labelled = items.join(stars.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    tiles = _tiles(members.where("size > 2").select("group", "id"), labelled, block_bytes)
+    sized = materialize(members.where("size > 2").select("group", "id").join(labelled.drop("item"), "id"), "members")
+    plans = materialize(_plans(sized, block_bytes), "tile-plans")
+    if plans.isEmpty():
+        return stars
+
+    tiles = _tiles(sized.join(plans, "group").join(items.select("id", "item"), "id"))
     # A tile that is done again may span the same components by other edges, so they are stored before any shuffle.
     edges = materialize(_edges_of(tiles, comparer), "edges").distinct()
     return connected_components(stars.toDF("a", "b").union(edges))
 
 
-def _tiles(members: DataFrame, labelled: DataFrame, block_bytes: int) -> DataFrame:
-    """The tiles that cover, in each group of several labels, all pairs but those within the heaviest."""
-    sized = materialize(members.join(labelled.drop("item"), "id"), "members")
-    plans = (
+def _plans(sized: DataFrame, block_bytes: int) -> DataFrame:
+    """Each group of several labels: the heaviest as `main`, and how many blocks it and the others fill."""
+    return (
         sized.groupBy("group", "label")
         .agg(F.sum("bytes").alias("bytes"))
         .groupBy("group")
@@ -68,13 +72,15 @@ def _tiles(members: DataFrame, labelled: DataFrame, block_bytes: int) -> DataFra
             f"if(total > {block_bytes}, ceil(settled / {block_bytes}), 0) AS main_blocks",
         )
     )
+
+
+def _tiles(planned: DataFrame) -> DataFrame:
+    """From members with their item and their group's plan, tiles that cover all pairs but those within `main`."""
     block = """CASE WHEN label != main THEN pmod(xxhash64(id), open_blocks)
                     WHEN main_blocks > 0 THEN open_blocks + pmod(xxhash64(id), main_blocks) ELSE 0 END"""
     role = f"CASE WHEN label = main OR block > other THEN {COLUMN} WHEN block = other THEN {BOTH} ELSE {ROW} END"
     return (
-        look_up(sized, plans, ["group"])
-        .join(labelled.select("id", "item"), "id")
-        .withColumn("block", F.expr(block))
+        planned.withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, open_blocks + if(label = main, 0, main_blocks) - 1))"))
         .groupBy("group", F.least("block", "other"), F.greatest("block", "other"))
         .agg(F.collect_list(F.struct(F.expr(role).alias("role"), "label", "bytes", "item")).alias("entries"))

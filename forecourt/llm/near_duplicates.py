@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from forecourt.llm.batches import map_texts, offsets_of, utf8_of
 from forecourt.llm.linking import link_within_groups
 from forecourt.llm.minhash import MultiIndex, shingle_sets
-from forecourt.operators.frames import look_up
 from forecourt.runtime import broadcast_if_small, materialize
 
 # A block of texts holds as many bytes as `block_size` texts of this length.
@@ -76,8 +75,8 @@ class NearDuplicates:
         sets = materialize(sets, "sets")
 
         components = self._confirmed(self._neighbourhoods(sets), sets, texts)
-        least = components.groupBy("component").agg(F.min("node").alias("least"))
-        named = look_up(components, least, ["component"]).selectExpr("node AS id", "least")
+        least = materialize(components.groupBy("component").agg(F.min("node").alias("least")), "least-ids")
+        named = components.join(least, "component").selectExpr("node AS id", "least")
         of_sets = sets.join(named, "id", "left").selectExpr("digest", "coalesce(least, id) AS least")
         return sketches.join(of_sets, "digest", "left").selectExpr(
             "id AS doc_id",
@@ -127,7 +126,8 @@ class NearDuplicates:
         members = close.join(buckets.groupBy("id").agg(F.sum("size").alias("popularity")), "id")
         members = materialize(members, "neighbours")
         hub = F.max(F.struct("popularity", "id"))["id"].alias("hub")
-        return look_up(members, members.groupBy("group").agg(hub, F.count("*").alias("size")), ["group"])
+        groups = materialize(members.groupBy("group").agg(hub, F.count("*").alias("size")), "hubs")
+        return materialize(members.join(groups, "group").drop("popularity"), "neighbourhoods")
 
     def _confirmed(self, members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The components of the links that the full sets confirm."""

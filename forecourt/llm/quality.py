@@ -7,6 +7,7 @@ expected grade to rank by, and a tail probability to select by that never rises
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import elements_of, lists_of, map_texts, owners_of, utf8_of, with_fields
+from forecourt.llm.batches import elements_of, lists_of, map_texts, owners_of, slices, utf8_of, with_fields
 from forecourt.llm.training import Objective, labelled_sample, minimize, sigmoid
 from forecourt.llm.words import Words, scramble
 from forecourt.runtime import materialize
@@ -22,6 +23,8 @@ from forecourt.runtime import materialize
 FEATURE_BITS = 18
 # About how sharply the loss of one example bends, once most examples are well graded.
 TYPICAL_CURVATURE = 0.003
+# Sums over features take about this many at a time, so that no work array is as large as the sample.
+BLOCK_ENTRIES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class QualityModel:
         values, _ = elements_of(table["values"].combine_chunks())
         counts = table["weight"].to_numpy() / table["weight"].to_numpy().mean()
         objective = cumulative_link_loss(slots, values, offsets, ranks, counts, len(grades), penalty)
-        usage = np.bincount(slots, np.repeat(counts, np.diff(offsets)) * values**2, len(weights))
+        usage = _sums_by_slot(slots, values**2, offsets, counts, len(weights))
         curvature = penalty + TYPICAL_CURVATURE * (1 + np.r_[np.full(len(grades) - 1, counts.sum()), usage])
         best = minimize(objective, np.zeros(len(curvature)), 1e-5, curvature)
         return cls(grades, _ordered(best[: len(grades) - 1]), best[len(grades) - 1 :])
@@ -79,8 +82,7 @@ class QualityModel:
 
         def judge(texts: pa.StringArray) -> pa.StructArray:
             words = Words.of(texts)
-            slots, values, offsets = hashed_features(words)
-            position = np.add.reduceat(weights[slots] * values, offsets[:-1])
+            position = _positions(*hashed_features(words), weights)
             has_words = np.diff(words.offsets) > 0
             at_least = sigmoid(position[:, None] - np.r_[-np.inf, thresholds, np.inf]) * has_words[:, None]
             expected = pa.nulls(len(texts), pa.float64())
@@ -132,12 +134,11 @@ def cumulative_link_loss(
 
     Its argument is the first threshold, the logarithms of the gaps to the others, and then the weights.
     """
-    lengths, slots = np.diff(offsets), slots.astype(np.intp)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         steps, weights = parameters[: n_grades - 1], parameters[n_grades - 1 :]
         bounds = np.r_[-np.inf, _ordered(steps), np.inf]
-        position = np.add.reduceat(weights[slots] * values, offsets[:-1])
+        position = _positions(slots, values, offsets, weights)
         above_floor, below_ceiling = position - bounds[ranks], bounds[ranks + 1] - position
         # sigmoid(a) - sigmoid(-b) = sigmoid(a) sigmoid(b) (1 - exp(-a - b)), which cancels nothing.
         width = -np.expm1(-np.diff(bounds))[ranks]
@@ -147,12 +148,35 @@ def cumulative_link_loss(
 
         by_threshold = np.bincount(ranks, by_floor, n_grades)[1:] + np.bincount(ranks, by_ceiling, n_grades)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.r_[1.0, np.exp(steps[1:])]
-        by_weight = np.bincount(slots, np.repeat(-by_floor - by_ceiling, lengths) * values, len(weights))
+        by_weight = _sums_by_slot(slots, values, offsets, -by_floor - by_ceiling, len(weights))
         return counts @ losses + penalty * (weights @ weights) / 2, np.r_[by_step, by_weight + penalty * weights]
 
     return objective
 
 
+def _positions(slots: np.ndarray, values: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text, the sum of its values times the `weights` of their slots."""
+    sums = np.empty(len(offsets) - 1)
+    for texts, entries in _blocks(offsets):
+        sums[texts] = np.add.reduceat(weights.take(slots[entries]) * values[entries], offsets[texts] - entries.start)
+    return sums
+
+
+def _sums_by_slot(
+    slots: np.ndarray, values: np.ndarray, offsets: np.ndarray, factors: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """For each slot, the sum of its values times the `factors` of their texts."""
+    sums, lengths = np.zeros(n_slots), np.diff(offsets)
+    for texts, entries in _blocks(offsets):
+        np.add.at(sums, slots[entries], np.repeat(factors[texts], lengths[texts]) * values[entries])
+    return sums
+
+
+def _blocks(offsets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Runs of whole texts, each with the run of their features."""
+    return ((texts, slice(offsets[texts.start], offsets[texts.stop])) for texts in slices(offsets, BLOCK_ENTRIES))
+
+
 def _ordered(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.r_[steps[:1], np.exp(steps[1:])])
 

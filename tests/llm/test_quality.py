@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from forecourt.llm import queries
-from forecourt.llm.quality import QualityModel, cumulative_link_loss
-from forecourt.llm.training import is_held_out, labelled_sample, minimize
+from forecourt.llm.batches import offsets_of, owners_of
+from forecourt.llm.quality import BLOCK_ENTRIES, QualityModel, cumulative_link_loss
+from forecourt.llm.training import is_held_out, labelled_sample, minimize, sigmoid
 from tests.llm.corpus import ODD_DOCS, docs_of, prose, sample_rows
 from tests.support import frame, rows_of
 
@@ -38,6 +39,17 @@ def test_the_gradient_is_that_of_the_loss():
     assert objective(minimize(objective, point, tolerance=1e-12))[1] == pytest.approx(np.zeros(9), abs=1e-3)
 
 
+def test_with_two_grades_the_loss_is_logistic_also_where_examples_span_blocks():
+    chance, offsets = np.random.default_rng(1), offsets_of([1, 3 * BLOCK_ENTRIES, *[BLOCK_ENTRIES // 3] * 7, 2])
+    slots, values, ranks = chance.integers(0, 6, offsets[-1]), chance.normal(0, 0.01, offsets[-1]), np.arange(10) % 2
+    point = chance.normal(size=7)
+    loss, gradient = cumulative_link_loss(slots, values, offsets, ranks, np.ones(10), n_grades=2, penalty=0.0)(point)
+
+    matrix = np.c_[-np.ones(10), np.bincount(6 * owners_of(offsets) + slots, values, 60).reshape(10, 6)]
+    assert loss == pytest.approx(np.sum(np.logaddexp(0, matrix @ point) - ranks * (matrix @ point)))
+    assert gradient == pytest.approx((sigmoid(matrix @ point) - ranks) @ matrix)
+
+
 def test_unseen_documents_get_their_grade_and_tails_that_fall_with_the_grade(spark, model):
     unseen = frame(spark, "doc_id bigint, text string, grade int", graded_rows(random.Random(4), range(80)))
     columns = ["doc_id", "grade", "expected_grade", "tail_probability"]

@@ -5,6 +5,9 @@ large, at one comparison per member. Only where several components remain are th
 largest compared with all others. That happens in *tiles* of two blocks of bounded size, each tile in
 whichever task it falls to, and a tile skips the pairs that it has already connected. So every pair of a
 group is either compared or known to be connected, and at most one edge per member leaves a tile.
+
+Tiles grow with the square of a group. One that would need many is *crowded*, and is first split by a prefix
+filter, which parts only those pairs that have too little in common to be linked.
 """
 
 from __future__ import annotations
@@ -18,22 +21,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import offsets_of, owners_of, slices
+from forecourt.llm.prefixes import Overlap, split_groups
 from forecourt.operators.components import connected_components
 from forecourt.runtime import materialize
 
 # An entry of a tile is compared with all columns, with all entries after it, or only by others.
 ROW, BOTH, COLUMN = range(3)
 
+# With up to this many blocks outside its largest component, a group is tiled at a few copies per member.
+MAX_OPEN_BLOCKS = 4
+
 # Given a batch of items, it returns a function that tells for two arrays of places which pairs are linked.
 Comparer = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer, block_bytes: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, items: DataFrame, comparer: Comparer, block_bytes: int, overlap: Overlap | None = None
+) -> DataFrame:
     """Give each `node` that is linked to another its `component`, named after one member.
 
     `members` has a row for each `group` and `id` in it, with the group's `size` and the id of its `hub`.
     `items` has for each `id` the `item` that `comparer` needs and the `bytes` that it counts for.
+    Crowded groups are split by the `overlap` of linked items, if that is given.
     """
+    stars = connected_components(_hub_edges(members, items, comparer))
+    sized, plans = _planned(_labelled(members.where("size > 2"), items, stars), block_bytes)
+    if plans.isEmpty():
+        return stars
+    if overlap is None or plans.where("is_crowded").isEmpty():
+        return _completed(stars, sized.join(plans, "group"), items, comparer)
+
+    crowded = sized.join(plans.where("is_crowded"), "group", "semi").select("group", "id")
+    parts = materialize(split_groups(crowded.join(items, "id"), overlap), "parts")
+    stars = connected_components(stars.toDF("a", "b").union(_hub_edges(parts, items, comparer)))
+    parts = parts.selectExpr("struct(group AS whole, hub) AS group", "id")
+    parts, part_plans = _planned(_labelled(parts, items, stars), block_bytes)
+    return _completed(stars, _cheaper(sized, plans, parts, part_plans), items, comparer)
+
+
+def gather_groups(members: DataFrame, items: DataFrame, comparer: Comparer, block_bytes: int) -> DataFrame:
+    """Like `link_within_groups`, for a caller that confirms the links: a component may be too large, never too small.
+
+    Groups with the same largest component are pooled, so a family that is in many groups is tiled once.
+    A crowded pool is not tiled at all, but becomes one component.
+    """
+    stars = connected_components(_hub_edges(members, items, comparer))
+    sized, plans = _planned(_labelled(members.where("size > 2"), items, stars), block_bytes)
+    if plans.isEmpty():
+        return stars
+
+    pooled = sized.join(plans, "group").selectExpr("main AS group", "id", "bytes", "label").distinct()
+    pooled, plans = _planned(pooled, block_bytes)
+    if not (crowded := plans.where("is_crowded")).isEmpty():
+        stars = stars.union(pooled.join(crowded, "group").select("id", "main"))
+    return _completed(stars, pooled.join(plans.where("NOT is_crowded"), "group"), items, comparer)
+
+
+def _hub_edges(members: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
     # An id is in few groups, so one shuffle by id serves both to drop its repeats and to fetch its item.
     spokes = members.where("id != hub").select("hub", "id").repartition("id").distinct()
     hubs = items.selectExpr("id AS hub", "bytes AS hub_bytes", "item AS hub_item")
@@ -41,22 +85,39 @@ def link_within_groups(members: DataFrame, items: DataFrame, comparer: Comparer,
         f"array(struct({ROW} AS role, hub AS label, hub_bytes AS bytes, hub_item AS item),"
         f" struct({COLUMN} AS role, id AS label, bytes, item)) AS entries"
     )
-    stars = connected_components(_edges_of(with_hubs, comparer))
+    return _edges_of(with_hubs, comparer)
 
+
+def _labelled(members: DataFrame, items: DataFrame, stars: DataFrame) -> DataFrame:
     labelled = items.join(stars.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    sized = materialize(members.where("size > 2").select("group", "id").join(labelled.drop("item"), "id"), "members")
-    plans = materialize(_plans(sized, block_bytes), "tile-plans")
-    if plans.isEmpty():
-        return stars
+    return members.select("group", "id").join(labelled.drop("item"), "id")
+
+
+def _planned(labelled: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The members and their groups' plans, both stored."""
+    sized = materialize(labelled, "members")
+    return sized, materialize(_plans(sized, block_bytes), "tile-plans")
+
+
+def _cheaper(sized: DataFrame, plans: DataFrame, parts: DataFrame, part_plans: DataFrame) -> DataFrame:
+    """Members with their group's plan. A crowded group gives way to its parts if their tiles hold fewer bytes."""
+    costs = part_plans.groupBy(F.col("group.whole").alias("group")).agg(F.sum("tiled_bytes").alias("split_bytes"))
+    unsplit = plans.join(costs, "group", "left").where("NOT is_crowded OR split_bytes >= tiled_bytes")
+    unsplit = materialize(unsplit.drop("split_bytes"), "tile-plans")
+    split = part_plans.join(unsplit.selectExpr("group AS unsplit"), F.expr("group.whole = unsplit"), "anti")
+    whole = sized.join(unsplit, "group").withColumn("group", F.expr("struct(group AS whole, main AS hub)"))
+    return parts.join(split, "group").unionByName(whole)
+
 
-    tiles = _tiles(sized.join(plans, "group").join(items.select("id", "item"), "id"))
+def _completed(stars: DataFrame, planned: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
+    tiles = _tiles(planned.join(items.select("id", "item"), "id"))
     # A tile that is done again may span the same components by other edges, so they are stored before any shuffle.
     edges = materialize(_edges_of(tiles, comparer), "edges").distinct()
     return connected_components(stars.toDF("a", "b").union(edges))
 
 
 def _plans(sized: DataFrame, block_bytes: int) -> DataFrame:
-    """Each group of several labels: the heaviest as `main`, and how many blocks it and the others fill."""
+    """Each group of several labels: the heaviest as `main`, the blocks it and the others fill, and the cost."""
     return (
         sized.groupBy("group", "label")
         .agg(F.sum("bytes").alias("bytes"))
@@ -70,6 +131,8 @@ def _plans(sized: DataFrame, block_bytes: int) -> DataFrame:
             f"ceil((total - settled) / {block_bytes}) AS open_blocks",
             # A group that fits into one block is one tile.
             f"if(total > {block_bytes}, ceil(settled / {block_bytes}), 0) AS main_blocks",
+            "double(total) * open_blocks + double(total - settled) * main_blocks AS tiled_bytes",
+            f"open_blocks > {MAX_OPEN_BLOCKS} AS is_crowded",
         )
     )
 

@@ -2,10 +2,11 @@
 
 1. Each text becomes a shingle set, and documents with equal sets are represented by one.
 2. Signatures meet in the buckets of a `MultiIndex`, which misses no pair within its radius. Those
-   within the radius of one another form *neighbourhoods*.
-3. Within a neighbourhood, links are confirmed on the full sets. Only these texts are shuffled.
+   within the radius of one another form *neighbourhoods*, and so does a crowd too large to compare in pairs.
+3. Within a neighbourhood, links are confirmed on the full sets. Only these texts are shuffled. A crowded
+   neighbourhood is first split by its rarest shingles, which loses no link.
 
-Both joins go through `link_within_groups`, so no bucket or neighbourhood is capped, none has to fit
+Both joins go through `linking`, so no bucket or neighbourhood is capped, none has to fit
 into a task, and pairs are never rows. Shingles are compared by their 64-bit hashes.
 """
 
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import map_texts, offsets_of, utf8_of
-from forecourt.llm.linking import link_within_groups
+from forecourt.llm.linking import gather_groups, link_within_groups
 from forecourt.llm.minhash import MultiIndex, shingle_sets
+from forecourt.llm.prefixes import Overlap
 from forecourt.runtime import broadcast_if_small, materialize
 
 # A block of texts holds as many bytes as `block_size` texts of this length.
@@ -120,7 +122,7 @@ class NearDuplicates:
         buckets = materialize(keyed.join(materialize(shared, "shared-keys"), "group"), "buckets")
         signature_bytes = index.length * index.symbol_type.itemsize
         items = sets.selectExpr("id", f"{signature_bytes} AS bytes", "signature AS item")
-        close = link_within_groups(buckets, items, compare, self.block_size * signature_bytes).toDF("id", "group")
+        close = gather_groups(buckets, items, compare, self.block_size * signature_bytes).toDF("id", "group")
 
         # The original of a family of copies has the most popular keys, which makes it the best hub.
         members = close.join(buckets.groupBy("id").agg(F.sum("size").alias("popularity")), "id")
@@ -141,7 +143,9 @@ class NearDuplicates:
         def compare(batch: pa.StructArray) -> PairTest:
             return _set_test(index, batch.field("signature"), *shingle_sets(batch.field("text"), width), threshold)
 
-        return link_within_groups(members, materialize(items, "texts"), compare, self.block_size * TYPICAL_TEXT_BYTES)
+        overlap = Overlap(lambda batch: shingle_sets(batch.field("text"), width), threshold / (1 + threshold))
+        block_bytes = self.block_size * TYPICAL_TEXT_BYTES
+        return link_within_groups(members, materialize(items, "texts"), compare, block_bytes, overlap)
 
 
 def _symbols(index: MultiIndex, signatures: pa.BinaryArray) -> np.ndarray:

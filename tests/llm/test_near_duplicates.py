@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import queries
+from forecourt.llm import linking, queries
 from forecourt.llm.linking import link_within_groups
 from forecourt.llm.minhash import MultiIndex, shingle_sets
 from forecourt.llm.near_duplicates import NearDuplicates
@@ -38,6 +38,26 @@ def test_no_link_is_lost_in_chains_and_in_groups_that_span_many_tiles(spark):
     assert rows_of(found) == duplicate_classes(docs, 3, "0.85")
 
 
+@pytest.mark.parametrize("block_size", [16, 512])
+def test_a_large_ragged_family_is_copied_into_few_tiles(spark, monkeypatch, block_size):
+    chance, copied, tiles_of = random.Random(8), [], linking._tiles
+    base = prose(chance, 150)
+    texts = [base, *(edited(chance, base, chance.choice([1, 2, 7, 8, 9, 14])) for _ in range(500))]
+    texts += [edited(chance, text, 1) for text in texts[:20]]
+    docs = list(enumerate(map(" ".join, texts)))
+
+    def counting(planned):
+        tiles = tiles_of(planned)
+        copied.append(tiles.selectExpr("coalesce(sum(size(entries)), 0)").first()[0])
+        return tiles
+
+    monkeypatch.setattr(linking, "_tiles", counting)
+    found = NearDuplicates(shingle_words=3, threshold=0.85, block_size=block_size).classes(docs_of(spark, docs))
+
+    assert rows_of(found) == duplicate_classes(docs, 3, "0.85")
+    assert sum(copied) <= 3 * len(docs)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(prose(random.Random(6), 200))
     rows = [(2, text), (2, text), (3, f"{text.upper()} more"), (4, None), (5, ""), (None, text), (6, "a"), (6, "b")]

@@ -6,6 +6,7 @@ small deliveries is then a handful of large files, and listing or counting them
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import is_one_of, utc_day
 from forecourt.functions.paths import file_name
 from forecourt.operators.incremental import absent_from
+from forecourt.runtime import spread
 from forecourt.schemas import LANDED_FILE, MANIFEST, ddl
 from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
@@ -27,6 +29,21 @@ DAY_FOLDER = "concat('year=', year, '/month=', month, '/day=', day)"
 # What tells one delivery of a file from another.
 DELIVERY_KEY = ("file_path", "received_at")
 
+# Bodies of this size take a task some seconds to clean.
+BODY_BYTES_PER_TASK = 32 << 20
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files out to all cores, landed ones by their recorded size.
+
+    A scan of landed files may have many splits and yet most of its rows in one: a snapshot comes on one day.
+    """
+    if "file_size_bytes" not in files.columns:
+        return spread(files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    total = files.agg(F.sum("file_size_bytes")).first()[0] or 1
+    return files.repartition(cores * math.ceil(total / (cores * BODY_BYTES_PER_TASK)))
+
 
 def days_of(rows: DataFrame, moment: str) -> list[date]:
     """The UTC days on which `rows` came. The calendar bounds their number."""

@@ -7,7 +7,6 @@ pages of other periods, or to the database if `staged` is a `DatabaseTable`'s.
 from __future__ import annotations
 
 import operator
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,11 +43,9 @@ def series_in_scope(staged: DataFrame, scopes: DataFrame) -> DataFrame:
     The scan reaches back only for the series that need it, by name, and the join then cuts each exactly.
     """
     earliest = scopes.orderBy("start_date", "series_id").take(MAX_NAMED_SERIES + 1)
-    starting = defaultdict(list)
-    for series_id, start_date in earliest[:MAX_NAMED_SERIES]:
-        starting[start_date].append(series_id)
-    day = F.col("observation_date")
-    ranges = [F.col("series_id").isin(named) & (day >= start_date) for start_date, named in starting.items()]
+    day, named = F.col("observation_date"), [scope.series_id for scope in earliest[:MAX_NAMED_SERIES]]
+    # One range serves all named series: with a range for each, the filter costs far more than the scan.
+    ranges = [F.col("series_id").isin(named) & (day >= first.start_date) for first in earliest[:1]]
     ranges += [day >= others.start_date for others in earliest[MAX_NAMED_SERIES:]]
 
     is_in_scope = (F.col("series_id") == F.col("scope")) & (day >= F.col("start_date"))

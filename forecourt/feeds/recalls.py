@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.feeds.landing import LandingArea, days_of
+from forecourt.feeds.landing import LandingArea, days_of, spread_files
 from forecourt.feeds.lookups import recalls_in_scope
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import utc_day
@@ -36,7 +36,7 @@ from forecourt.functions.text import strip
 from forecourt.operators import gates
 from forecourt.operators.frames import as_rows, computed_once
 from forecourt.operators.incremental import absent_from
-from forecourt.runtime import side_by_side, spread
+from forecourt.runtime import side_by_side
 from forecourt.sources.datasets import Dataset
 from forecourt.sources.lake import Lake
 
@@ -49,6 +49,9 @@ PARTITIONS = ("year", "ingestion_date")
 
 VALUE_KINDS = ("text", "number", "flag", "list")
 
+# The shape of listed records that are only counted.
+RECORDS_UNREAD = "struct<>"
+
 # A field whose name contains one of these words is read as a number.
 NUMERIC_WORDS = ("rating", "score", "year")
 
@@ -70,8 +73,8 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.where("file_path LIKE '%.json' AND file_path NOT LIKE '%.metadata.json'")
 
 
-def parse(files: DataFrame) -> DataFrame:
-    """Give each record file its `document`, its `listed` values and their `record_count`.
+def parse(files: DataFrame, shape: str = MEMBERS) -> DataFrame:
+    """Give each record file its `document`, its `listed` values in the given `shape` and their `record_count`.
 
     The list is the document itself or stands under `results` or `Results`. The count is 0 for a
     document without a list. Document and count are null for a malformed file.
@@ -79,16 +82,16 @@ def parse(files: DataFrame) -> DataFrame:
     body = F.col("body")
     record_count = "if(document IS NULL, NULL, coalesce(array_size(listed), 0L))"
     return (
-        spread(json_files(files))
+        spread_files(json_files(files))
         .withColumn("document", computed_once(parse_document(body)))
-        .withColumn("listed", first_list(body, F.col("document"), ["", "results", "Results"], MEMBERS))
+        .withColumn("listed", first_list(body, F.col("document"), ["", "results", "Results"], shape))
         .withColumn("record_count", F.expr(record_count))
     )
 
 
 def counted(files: DataFrame) -> DataFrame:
     """Record files with their `record_count`. Landed files bring it along and are not parsed again."""
-    return files if "record_count" in files.columns else parse(files)
+    return files if "record_count" in files.columns else parse(files, RECORDS_UNREAD)
 
 
 def landing_area(lake: Lake) -> LandingArea:

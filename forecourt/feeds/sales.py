@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.feeds.landing import LandingArea
+from forecourt.feeds.landing import LandingArea, spread_files
 from forecourt.feeds.lookups import sales_in_scope
 from forecourt.feeds.staging import append_staged
 from forecourt.functions.dates import label_month, year_and_month
@@ -24,7 +24,6 @@ from forecourt.functions.text import null_if_any
 from forecourt.operators import gates
 from forecourt.operators.frames import as_rows, computed_once
 from forecourt.operators.incremental import absent_from
-from forecourt.runtime import spread
 from forecourt.sources.lake import Lake
 
 SOURCE = "used_cars_csv"
@@ -176,7 +175,8 @@ def with_whole_units(rows: DataFrame) -> DataFrame:
 def stage(lake: Lake, batch: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Append and return the rows whose vehicle and month are not staged yet."""
     staged = sales_in_scope(lake.table("stg_sales").read_or_empty(), batch)
-    unseen = absent_from(with_whole_units(batch), staged, [*KEY, *PERIOD])
+    # The model comes first, because a join sorts fastest by a first key that seldom ties.
+    unseen = absent_from(with_whole_units(batch), staged, [*reversed(KEY), *PERIOD])
     return append_staged(lake, "stg_sales", unseen, run_time)
 
 
@@ -185,7 +185,7 @@ def _with_record_count(files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    return spread(csv_files(files)).withColumn("header", computed_once(header_names(F.col("body"))))
+    return spread_files(csv_files(files)).withColumn("header", computed_once(header_names(F.col("body"))))
 
 
 def _validation_counts() -> list[Column]:

@@ -21,7 +21,8 @@ def append_staged(lake: Lake, table_name: str, rows: DataFrame, run_time: dateti
     between its append and its record.
     """
     table, history = lake.table(table_name), lake.table(f"{table_name}_history")
-    appended = table.append(rows)
+    # The table reads its rows twice to order them. After a shuffle, the join that found them runs only once.
+    appended = table.append(rows.hint("rebalance"))
 
     unrecorded = table.appends_after(history.greatest("load_no"))
     groups = [F.col(name) if name in table.columns else F.lit(None).alias(name) for name in HISTORY_GROUPS]

@@ -16,8 +16,13 @@ WHITE_SPACE = (
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends; `trim` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends; `trim` only knows the plain space.
+
+    Searching the list of spaces is slow, so text with printable ASCII at both ends is passed as it is.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_any(text: Column, placeholders: Sequence[str]) -> Column:

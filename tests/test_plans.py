@@ -1,6 +1,8 @@
 """The shape of the physical plans: what decides whether a job that works on samples works on everything."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -82,6 +84,23 @@ def test_the_latest_snapshot_is_picked_in_the_scan(large, odd_dir):
     assert "StringStartsWith(file_path,export_6)" in plan
 
 
+def test_one_large_landed_day_is_cleaned_by_all_cores(spark, lake):
+    cores = spark.sparkContext.defaultParallelism
+    # Made up for the test: many days of one file each, and then a day that holds most of the files.
+    days = [*range(2 * cores), *[2 * cores] * 20 * cores]
+    arrivals = [moment("2025-01-01T06:00") + timedelta(days=number) for number in days]
+
+    def delivered(suffix, body):
+        rows = [(f"{came:%Y%m%d}/{number}.{suffix}", came, body) for number, came in enumerate(arrivals)]
+        return frame(spark, "sheet_files", rows)
+
+    sheets = sales.landing_area(lake).land(delivered("csv", "Make,Model,Jan-20\nAcme,Bolt,1"))
+    records = recalls.ingest(lake, delivered("json", '[{"recall_id": "R1"}]'))
+    for rows in (sales.cells(sales.latest_snapshot(sheets)), recalls.records(recalls.parse(records))):
+        per_task = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+        assert len(per_task) == cores and max(per_task.values()) <= 2 * per_task.total() / cores
+
+
 def test_bodies_are_parsed_in_one_place_of_a_plan(large, odd_dir):
     lake = Lake.open(large, odd_dir)
     observations = series.daily_observations(lake.read("series_responses"))

@@ -16,6 +16,8 @@ from forecourt.operators.frames import look_up
 from forecourt.plans.feeds.runs import daily_run_all_feeds
 from forecourt.plans.reports.sales import top_models_by_make_year
 from forecourt.runtime import MAX_BROADCAST_ROWS, broadcast_if_small
+from forecourt.warehouse import star
+from forecourt.warehouse.loading import load_staged
 from tests.support import frame, moment
 
 # A join without keys, Python on executors, or a window that is not partitioned.
@@ -101,6 +103,13 @@ def test_one_large_landed_day_is_cleaned_by_all_cores(spark, lake):
         assert len(per_task) == cores and max(per_task.values()) <= 2 * per_task.total() / cores
 
 
+def test_staged_history_is_grouped_only_after_the_stored_facts_are_taken_off(large, odd_dir, lake_dir, written_plans):
+    load_staged(Lake.open(large, odd_dir, lake_dir), star.SALES)
+    plan = written_plans[f"{lake_dir}/warehouse/fact_sales/version=base/load=1"]
+    after, before = re.split(r"Join \[vehicle_id[^\n]*LeftAnti", plan)
+    assert "min(units_sold" in after and "min(units_sold" not in before
+
+
 def test_bodies_are_parsed_in_one_place_of_a_plan(large, odd_dir):
     lake = Lake.open(large, odd_dir)
     observations = series.daily_observations(lake.read("series_responses"))
